@@ -1,0 +1,45 @@
+"""A stored summary of counts that is corrected batch by batch."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.change_feed import IS_DELETE
+from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.merge_table import MergeTable
+
+
+class CountTable:
+    """One count per key. A batch writes only the keys it touches, and deletes those at zero.
+
+    Batch numbers must rise. Repeating one does nothing, which makes replays harmless.
+    """
+
+    def __init__(self, folder: Location, key_schema: str, count: str):
+        self.key = StructType.fromDDL(key_schema).names
+        self.count = count
+        schema = f"{key_schema}, {count} bigint, batch_no bigint"
+        self._table = MergeTable(folder, schema, self.key, "batch_no")
+
+    def create(self, counts: DataFrame | None = None) -> None:
+        """Start from these counts, or empty. Does nothing if the table exists."""
+        self._table.create(counts)
+
+    def has_applied(self, batch: int) -> bool:
+        return self._table.has_merged(batch)
+
+    def replace(self, batch: int, counts: DataFrame) -> None:
+        """Set the counts of the given keys."""
+        marks = {"batch_no": F.lit(batch), IS_DELETE: F.col(self.count) == 0}
+        self._table.merge(batch, counts.withColumns(marks))
+
+    def add(self, batch: int, amounts: DataFrame) -> None:
+        """Add signed amounts, any number per key, to the stored counts."""
+        net = amounts.groupBy(*self.key).agg(F.sum(self.count).alias("net"))
+        touched = lookup(net.where(F.col("net") != 0), self.read(), self.key, "left")
+        total = F.coalesce(self.count, F.lit(0)) + F.col("net")
+        self.replace(batch, touched.select(*self.key, total.alias(self.count)))
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*self.key, self.count)
