@@ -1,12 +1,15 @@
 """The 38 columns of the notifications table, as expressions over a parsed subscription."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import as_json, exact_flag, first_of, joined
 from tallyhouse.functions.schedules import weekday_code
 from tallyhouse.operators.documents import is_corrupt, member
-from tallyhouse.plans.subscriptions.documents import list_values
+from tallyhouse.plans.subscriptions.documents import FLAG_MEMBERS, list_values
 
 # Each flag column, with the list that it looks at and the word that it looks for.
 FLAG_COLUMNS = {
@@ -48,6 +51,9 @@ def notification_columns(document_id: Column) -> list[Column]:
     def listed(name: str) -> Column:
         return joined(list_values(name).cast("array<string>"))
 
+    unreadable_flags = [member(name).isNotNull() & flag(name).isNull() for name in FLAG_MEMBERS]
+    is_faulty = reduce(or_, unreadable_flags, is_corrupt())
+
     # The names and the order are the ones that the table's readers rely on.
     layout = {
         "document_id": document_id,
@@ -77,7 +83,7 @@ def notification_columns(document_id: Column) -> list[Column]:
         "created_on_time": text("created_on_time"),
         "created_by_user_id": text("created_by_user_id"),
         "updated_on_time": text("updated_on_time"),
-        "corrupt_record": F.when(is_corrupt(), F.col("document")),
+        "corrupt_record": F.when(is_faulty, F.col("document")),
         "allZones": flag("allZones"),
         "recipientUserIds": listed("recipientUserIds"),
         "zones": listed("zones"),

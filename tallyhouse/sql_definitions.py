@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def sql_definition(job: Callable) -> str | None:
-    """The text of the ``<job>.sql`` file beside the job's code, if there is one."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def sql_definition(job: Callable, name: str | None = None) -> str | None:
+    """The text of ``<name>.sql`` beside the job's code, if any. The name defaults to the job's."""
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
