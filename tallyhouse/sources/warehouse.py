@@ -44,7 +44,11 @@ class Warehouse:
         """A new database in which these input tables of a folder are catalog tables."""
         inputs = cls.fresh(spark)
         for table in tables:
-            inputs.attach(table, datasets.table_path(data_dir, table), datasets.SCHEMAS[table])
+            path = datasets.table_path(data_dir, table)
+            # The catalog takes a missing folder for an empty table, which would wipe the outputs.
+            if not Location(spark, path).exists():
+                raise FileNotFoundError(f"input table {table} is not at {path}")
+            inputs.attach(table, path, datasets.SCHEMAS[table])
         return inputs
 
     def name(self, table: str) -> str:
