@@ -33,6 +33,15 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn``, which later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it. It cannot
+    do that with a generator, so the value is exploded from an array of one.
+    """
+    return F.explode(F.array(value))
+
+
 def snake_case(name: str) -> str:
     """Turn an export-style header such as ``Start Station`` into ``start_station``."""
     return name.lower().replace(" ", "_")

@@ -29,6 +29,11 @@ def portable_fingerprint(names: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("|", *[F.coalesce(part, F.lit("N")) for part in framed]))
 
 
+def hash_bucket(values: Sequence[Column], buckets: Column | int, seed: int = 0) -> Column:
+    """A number from 0 to ``buckets - 1`` that depends only on the values and the seed."""
+    return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(buckets))
+
+
 def uniform_draw(value: Column, seed: int) -> Column:
     """A number in [0, 1) that looks random but depends only on the value and the seed."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(2**53)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import is_word
+
 
 def joined(values: Column) -> Column:
     """The non-null values joined by commas; ``''`` for a missing or empty array."""
@@ -35,10 +37,10 @@ def lower_cased(values: Column) -> Column:
 
 
 def exact_flag(values: Column, word: str) -> Column:
-    """Whether the `joined` values as a whole are the lower-case word, ignoring case."""
-    return F.lower(joined(values)) == word
+    """Whether the `joined` values as a whole are the word, in any case. Never null."""
+    return is_word(joined(values), word)
 
 
 def membership_flag(values: Column, word: str) -> Column:
-    """Whether any one value is the lower-case word, ignoring case. Never null."""
-    return F.exists(or_empty(values), lambda value: F.lower(value).eqNullSafe(word))
+    """Whether any one value is the word, in any case. Never null."""
+    return F.exists(or_empty(values), lambda value: is_word(value, word))

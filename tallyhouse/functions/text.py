@@ -1,4 +1,6 @@
-"""Name folding, strict integers and CSV records."""
+"""Words, name folding, strict integers and CSV records."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,11 @@ from pyspark.sql import functions as F
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def is_word(text: Column, word: str) -> Column:
+    """Whether the whole text is this ASCII word, in any case. Never null."""
+    return text.isNotNull() & text.rlike(rf"(?i)\A{re.escape(word)}\z")
+
+
 def fold_name(name: Column) -> Column:
     """A name in composed Unicode form, lower case and with single blanks; null if then empty.
 
@@ -24,16 +31,17 @@ def strict_integer(text: Column, data_type: str) -> Column:
 
 
 def csv_fields(line: Column, count: int) -> Column:
-    """The unquoted fields of a CSV record, empty ones as null.
+    """The fields of a CSV record as they are written, for `csv_value`.
 
     The result is null unless the line is exactly ``count`` well-quoted fields. ``from_csv``
     cannot tell that: it repairs stray and unclosed quotes without saying so.
     """
+    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}\z")
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.when(well_formed, F.when(line.contains('"'), matched).otherwise(F.split(line, ",")))
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(well_formed, F.transform(fields, unquote))
+def csv_value(field: Column) -> Column:
+    """One of the `csv_fields` with its quoting undone; null if it is empty, quoted or not."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -25,6 +25,11 @@ def utc_second(text: Column | str) -> Column:
     return F.regexp_extract(text, rf"\A{_UTC_SECOND}\z", 1).try_cast("timestamp_ntz")
 
 
+def is_weekend(day: Column | str) -> Column:
+    """Whether a date or zoneless time falls on a Saturday or Sunday."""
+    return F.weekday(day) >= 5
+
+
 def month_label(time: Column) -> Column:
     """The month of a date or zoneless time, as ``yyyy-MM``."""
     return F.substring_index(time.cast("date").cast("string"), "-", 2)

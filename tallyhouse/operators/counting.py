@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
-from tallyhouse.operators.skew import key_bucket
+from tallyhouse.functions.fingerprints import hash_bucket
 
 # The counter grid of `heavy_hitters`: independent hashings, and counters per possible heavy key.
 HASHINGS = 2
@@ -20,6 +20,13 @@ def count_by(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
     return rows.groupBy(columns(key)).agg(F.count("*").alias(count))
 
 
+def add_counts(counts: DataFrame, amounts: DataFrame, count: str) -> DataFrame:
+    """Add signed amounts, any number per key, to a `count_by`. Keys that fall to zero go."""
+    key = [name for name in counts.columns if name != count]
+    totals = counts.unionByName(amounts).groupBy(columns(key)).agg(F.sum(count).alias(count))
+    return totals.where(column(count) != 0)
+
+
 def most_frequent_first(key: Sequence[str], count: str) -> list[Column]:
     """The sort order of a summary: highest count first, ties by key with nulls first."""
     return [column(count).desc(), *columns(key)]
@@ -46,7 +53,7 @@ def heavy_hitters(rows: DataFrame, key: Sequence[str], share: float, count: str)
     if not 0 < share < 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
     width = int(COUNTERS_PER_HEAVY_KEY / share)
-    cells = [key_bucket(key, width, seed) + seed * width for seed in range(HASHINGS)]
+    cells = [hash_bucket(columns(key), width, seed) + seed * width for seed in range(HASHINGS)]
     grid = rows.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count()
     threshold = F.col("additions") / HASHINGS * share
     full_cells = F.filter("cells", lambda cell: cell["count"] > threshold)["cell"]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from tallyhouse.functions.columns import column
+from tallyhouse.functions.columns import column, computed_once, quote
 from tallyhouse.functions.json_text import (
     CORRUPT_RECORD,
     from_strict_json,
@@ -36,17 +36,16 @@ def parse_documents(rows: DataFrame, schema: StructType, text: str = "document")
         .when(has_repeated_member(document), _by_last_values(document, schema))
         .otherwise(first_try)
     )
-    # Exploding a one-element array keeps later filters from being given a parse of their own.
     return (
         rows.withColumn("_first_try", from_strict_json(document, schema))
-        .withColumn(MEMBERS, F.explode(F.array(members)))
+        .withColumn(MEMBERS, computed_once(members))
         .drop("_first_try")
     )
 
 
-def member(name: str) -> Column:
-    """One top-level member of a document read by `parse_documents`."""
-    return F.col(MEMBERS)[name]
+def member(*path: str) -> Column:
+    """A member of a document read by `parse_documents`, by the names that lead to it."""
+    return F.col(".".join(map(quote, (MEMBERS, *path))))
 
 
 def is_object() -> Column:
@@ -60,14 +59,18 @@ def is_corrupt() -> Column:
 
 
 def _by_last_values(document: Column, schema: StructType) -> Column:
+    """Parse after a trip through untyped values, which leaves only the last of each member."""
     untyped = StructType(
         [
             field if field.dataType == StringType() else StructField(field.name, VariantType())
             for field in schema
         ]
     )
-    parsed = from_strict_json(F.to_json(from_strict_json(document, untyped)), schema)
-    return F.transform(
-        F.array(parsed),
-        lambda one: one.withField(CORRUPT_RECORD, F.when(one[CORRUPT_RECORD].isNotNull(), document)),
-    )[0]
+
+    def with_original_text(parsed: Column) -> Column:
+        original = F.when(parsed[CORRUPT_RECORD].isNotNull(), document)
+        return parsed.withField(CORRUPT_RECORD, original)
+
+    reparsed = from_strict_json(F.to_json(from_strict_json(document, untyped)), schema)
+    # As a lambda's argument the struct is parsed once, and not once for each field that is copied.
+    return F.transform(F.array(reparsed), with_original_text)[0]

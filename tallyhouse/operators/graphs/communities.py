@@ -44,8 +44,8 @@ def modularity_communities(edges: DataFrame, tolerance: float = 2e-4) -> DataFra
         members = _singletons(links, "source", "weight")
         while True:
             members, _ = _settle(links, members, volume, tolerance, keep)
-            groups = _singletons(members, "label", "degree")
-            groups, merged = _settle(keep(_between(links, members)), groups, volume, tolerance, keep)
+            groups, bridges = _singletons(members, "label", "degree"), _between(links, members)
+            groups, merged = _settle(keep(bridges), groups, volume, tolerance, keep)
             if not merged:
                 return materialize(name_groups(members).select("node", "degree", "label"))
             members = relabel(members, groups, "label")

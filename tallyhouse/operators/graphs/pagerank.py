@@ -35,7 +35,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its source that each edge passes on, and a loop on which a node ``stays``."""
+    """The ``share`` of its source that each edge passes on, and loops on which a node ``stays``."""
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     share = damping * F.col("weight") / F.col("leaving")
     moves = lookup(edges, leaving, ["source"]).select(

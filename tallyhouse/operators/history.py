@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.fingerprints import row_fingerprint
-from tallyhouse.operators.counting import count_by
-from tallyhouse.operators.skew import cluster_by_key, repeat_rows
+from tallyhouse.operators.pairing import matching_pairs
+from tallyhouse.sources.scratch import Keep, materialize
 
 
 def snapshot_changes(
@@ -18,74 +18,74 @@ def snapshot_changes(
     key: str,
     tracked: Sequence[str],
     record_date: date | None = None,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """One row per pair of an older and a newer row with equal key and other tracked values.
 
-    Keys on one side only and null keys give nothing; repeated keys multiply. See
-    `changes_against` for the columns. Of the older side only key and fingerprint are shuffled.
+    This is an inner join: keys on one side only and null keys give nothing, and repeated keys
+    multiply. See `history_rows` for the columns. Of the older side only key and fingerprint move.
     """
-    older, newer = _with_common_types(older, newer, [key, *tracked])
-    has_key = column(key).isNotNull()
-    older, newer = cluster_by_key([fingerprinted(older, key, tracked), newer.where(has_key)], [key])
-    index = count_by(older, [key, "hash_key"], "copies")
-    return changes_against(index, newer, key, tracked, record_date)
+    older, newer = _keyed_with_common_types(older, newer, key, tracked)
+    prints = fingerprinted(older, key, tracked)
+    changed = matching_pairs(prints, newer, [key], has_changed(key, tracked), keep)
+    return history_rows(changed, key, tracked, record_date)
+
+
+def preview_changes(
+    older: DataFrame,
+    newer: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    limit: int,
+    record_date: date | None = None,
+) -> DataFrame:
+    """`snapshot_changes` among each side's lowest few rows by key and values, nulls last."""
+    order = [part.asc_nulls_last() for part in columns([key, *tracked])]
+    sides = _keyed_with_common_types(older, newer, key, tracked)
+    older, newer = [side.orderBy(order).limit(limit) for side in sides]
+    changed = fingerprinted(older, key, tracked).join(newer, key).where(has_changed(key, tracked))
+    return history_rows(changed, key, tracked, record_date)
+
+
+def fingerprint(key: str, tracked: Sequence[str]) -> Column:
+    """The fingerprint by which a history tells two states of a record apart."""
+    return row_fingerprint([key, *tracked])
 
 
 def fingerprinted(snapshot: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """The key of each row that has one, and ``hash_key``, a fingerprint of key and values."""
-    keyed = snapshot.where(column(key).isNotNull())
-    return keyed.select(column(key), row_fingerprint([key, *tracked]).alias("hash_key"))
+    """All that a comparison needs of the older side: the key and ``hash_key``, its fingerprint."""
+    return snapshot.select(column(key), fingerprint(key, tracked).alias("hash_key"))
 
 
-def fingerprint_index(snapshot: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """All that a comparison needs of the older side: key, ``hash_key`` and ``copies``."""
-    return count_by(fingerprinted(snapshot, key, tracked), [key, "hash_key"], "copies")
+def has_changed(key: str, tracked: Sequence[str]) -> Column:
+    """Whether a newer row differs from the `fingerprinted` older row that it is paired with."""
+    return F.col("hash_key") != fingerprint(key, tracked)
 
 
-def changes_against(
-    index: DataFrame,
-    newer: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    record_date: date | None = None,
+def history_rows(
+    changed: DataFrame, key: str, tracked: Sequence[str], record_date: date | Column | None = None
 ) -> DataFrame:
-    """`snapshot_changes` with the older side given as its `fingerprint_index`.
+    """Lay out pairs of a `fingerprinted` older row and a newer row as rows of a history table.
 
     The columns are the key, the newer values as ``<name>_new``, ``record_date`` (text, by default
     today), ``flag`` ('1') and both fingerprints, ``hash_key`` and ``hash_key_new``.
-
-    Identical rows are counted before the join and repeated after it, so a million copies of an
-    unchanged row cost one comparison instead of a million million.
     """
-    versions = count_by(newer, [key, *tracked], "new_copies")
-    versions = versions.withColumn("hash_key_new", row_fingerprint([key, *tracked]))
     day = F.current_date() if record_date is None else F.lit(record_date)
-    changed = (
-        index.join(versions, key)
-        .where(F.col("hash_key") != F.col("hash_key_new"))
-        .select(
-            column(key),
-            *[column(name).alias(f"{name}_new") for name in tracked],
-            day.cast("string").alias("record_date"),
-            F.lit("1").alias("flag"),
-            "hash_key",
-            "hash_key_new",
-            (F.col("copies") * F.col("new_copies")).alias("pairs"),
-        )
+    return changed.select(
+        column(key),
+        *[column(name).alias(f"{name}_new") for name in tracked],
+        day.cast("string").alias("record_date"),
+        F.lit("1").alias("flag"),
+        "hash_key",
+        fingerprint(key, tracked).alias("hash_key_new"),
     )
-    return repeat_rows(changed, "pairs")
-
-
-def first_rows(snapshot: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
-    """The ``order`` columns of the lowest rows by them, nulls last: a repeatable row limit."""
-    by = columns(order)
-    return snapshot.select(by).orderBy([part.asc_nulls_last() for part in by]).limit(limit)
 
 
-def _with_common_types(
-    older: DataFrame, newer: DataFrame, names: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _keyed_with_common_types(
+    older: DataFrame, newer: DataFrame, key: str, tracked: Sequence[str]
+) -> list[DataFrame]:
     """Fingerprints depend on types, so a column widened between the snapshots is aligned first."""
+    names = [key, *tracked]
     common = older.select(columns(names)).union(newer.select(columns(names))).schema
     typed = [column(name).cast(field.dataType).alias(name) for name, field in zip(names, common)]
-    return older.select(typed), newer.select(typed)
+    return [side.where(column(key).isNotNull()).select(typed) for side in (older, newer)]

@@ -42,8 +42,8 @@ def _value_counts(name: str, table: DataFrame) -> DataFrame:
 
 
 def _cell(field: StructField) -> Column:
-    value, nothing = column(field.name), F.lit(None)
-    number, text = (value, nothing) if isinstance(field.dataType, IntegralType) else (nothing, value)
+    value, null = column(field.name), F.lit(None)
+    number, text = (value, null) if isinstance(field.dataType, IntegralType) else (null, value)
     return F.struct(
         F.lit(field.name).alias("column_name"),
         number.cast("bigint").alias("number"),

@@ -1,20 +1,19 @@
-"""Shuffles and joins that stay balanced when one key holds a large share of the rows."""
+"""Finding the keys that hold a large share of the rows, and shuffling in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import column, columns, sum_or_zero
+from tallyhouse.functions.fingerprints import hash_bucket
 
 # Keys are counted in this many hash buckets, which bounds what a task holds and what is collected.
 LOAD_BUCKETS = 8192
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 5_000
-# One task makes at most this many copies of a row at a time.
-COPIES_PER_CHUNK = 100_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,50 +22,62 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def key_bucket(key: Sequence[str], buckets: int, seed: int = 0) -> Column:
-    """The hash bucket of a row's key, from 0 to ``buckets - 1``."""
-    return F.pmod(F.xxhash64(F.lit(seed), *columns(key)), F.lit(buckets))
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets of the keys that would overload a task. False if there are none."""
+    """The hash buckets of the keys that would overload a task. False if there are none.
+
+    ``bucket`` is a row's bucket, ``sizes`` has each hot bucket's rows per table, and ``totals``
+    all rows per table.
+    """
 
-    key: Sequence[str]
-    buckets: Sequence[int]
-    rows: int
+    bucket: Column
+    sizes: Mapping[int, Sequence[int]]
+    totals: Sequence[int]
 
     def __bool__(self) -> bool:
-        return bool(self.buckets)
+        return bool(self.sizes)
+
+    @property
+    def rows(self) -> int:
+        """The rows in all hot buckets together."""
+        return sum(map(sum, self.sizes.values()))
 
     def condition(self) -> Column:
         """True for every row of a hot key, and for the few other keys in the same buckets."""
-        return key_bucket(self.key, LOAD_BUCKETS).isin(*self.buckets)
+        return self.bucket.isin(*self.sizes) if self else F.lit(False)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Find the keys with more than half a shuffle partition's fair share of the rows.
+def find_hot_keys(tables: Sequence[DataFrame], key: Sequence[str]) -> HotKeys:
+    """Find the keys with more than half a shuffle partition's fair share of the tables' rows.
 
     Runs one job, which reads only the key columns and shuffles only bucket counts.
     """
-    counts = rows.groupBy(key_bucket(key, LOAD_BUCKETS).alias("bucket")).count()
-    large = F.when(F.col("count") >= MIN_HOT_ROWS, F.struct("bucket", "count"))
-    total, candidates = counts.agg(F.sum("count"), F.collect_list(large)).first()
-    share = 1 / LOAD_BUCKETS + 0.5 / shuffle_partitions(rows.sparkSession)
-    hot = {bucket: size for bucket, size in candidates if size > share * total}
-    return HotKeys(key, sorted(hot), sum(hot.values()))
-
-
-def cluster_by_key(tables: Sequence[DataFrame], key: Sequence[str]) -> list[DataFrame]:
-    """Partition the tables by key if no key is hot; otherwise return them as they are.
-
-    Once clustered, every grouping and join that includes the key shares that one shuffle. With a
-    hot key they shuffle one by one instead, each combining the key's rows before they move.
+    places = range(len(tables))
+    labelled = [tables[place].select(*columns(key), F.lit(place).alias("_of")) for place in places]
+    keys = reduce(DataFrame.union, labelled)
+    # Hashes depend on types, so every table's key is hashed as the type that they have in common.
+    typed = [column(name).cast(field.dataType) for name, field in zip(key, keys.schema)]
+    bucket = hash_bucket(typed, LOAD_BUCKETS)
+    counts = keys.groupBy(bucket.alias("bucket")).agg(
+        F.count("*").alias("rows"),
+        F.array(*[F.count_if(F.col("_of") == place) for place in places]).alias("sizes"),
+    )
+    candidates, *totals = counts.agg(
+        F.collect_list(F.when(F.col("rows") >= MIN_HOT_ROWS, F.struct("bucket", "sizes"))),
+        *[sum_or_zero(F.col("sizes")[place]) for place in places],
+    ).first()
+    limit = sum(totals) * (1 / LOAD_BUCKETS + 0.5 / shuffle_partitions(keys.sparkSession))
+    hot = {number: sizes for number, sizes in sorted(candidates) if sum(sizes) > limit}
+    return HotKeys(bucket, hot, totals)
+
+
+def cluster_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition the rows by key if no key is hot; otherwise return them as they are.
+
+    Once clustered, every grouping that includes the key shares that one shuffle. With a hot key
+    they shuffle one by one instead, each combining the key's rows before they move.
     """
-    all_keys = reduce(DataFrame.union, [table.select(columns(key)) for table in tables])
-    if find_hot_keys(all_keys, key):
-        return list(tables)
-    return [table.repartition(*columns(key)) for table in tables]
+    return rows if find_hot_keys([rows], key) else rows.repartition(*columns(key))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -79,18 +90,3 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "in
     aliases = {name: f"_key_{place}" for place, name in enumerate(key)}
     same_key = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row as often as its column ``copies`` says (at least once), and drop that.
-
-    A row's first chunk of copies is made in place; further chunks are dealt out over the cluster.
-    """
-    offsets = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = rows.hint("rebalance").withColumn("_offset", F.explode(offsets))
-    first = chunks.where(F.col("_offset") == 0)
-    further = chunks.where(F.col("_offset") > 0)
-    further = further.repartition(shuffle_partitions(rows.sparkSession), *columns(chunks.columns))
-    size = F.least(F.col(copies) - F.col("_offset"), F.lit(COPIES_PER_CHUNK))
-    repeated = first.union(further).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return repeated.drop(copies, "_offset", "_copy")

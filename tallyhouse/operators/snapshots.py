@@ -5,6 +5,8 @@ rather than joined, so repeated keys are combined before they are shuffled and n
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, columns, differs, sum_or_zero
 from tallyhouse.functions.fingerprints import row_fingerprint
 from tallyhouse.operators.counting import count_by
+from tallyhouse.operators.pairing import grid_join
 from tallyhouse.operators.skew import cluster_by_key, lookup
 from tallyhouse.operators.windows import SplitWindow, group_sum
 from tallyhouse.sources.scratch import materialize
@@ -44,7 +47,6 @@ def snapshot_diff(
         row_fingerprint(older.columns).alias("_whole"),
         IS_NEW,
     )
-    [prints] = cluster_by_key([prints], [key])
     totals = [F.sum(side).alias(side) for side in ("old_rows", "new_rows")]
     one_sided = F.bool_or((F.col("old_rows") == 0) | (F.col("new_rows") == 0))
     change_type = (
@@ -54,7 +56,7 @@ def snapshot_diff(
         .otherwise("untracked")
     )
     return (
-        tally(prints, [key, "_tracked", "_whole"])
+        tally(cluster_by_key(prints, [key]), [key, "_tracked", "_whole"])
         .groupBy(column(key), "_tracked")
         .agg(*totals, one_sided.alias("differ"))
         .groupBy(column(key))
@@ -101,10 +103,9 @@ def key_audit(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     # The null key can hold billions of distinct rows, too many to count by 64 bits.
     halves = {f"_print_{seed}": row_fingerprint(older.columns, seed) for seed in (0, 1)}
     prints = stacked(older, newer).withColumns(halves).select(column(key), *halves, IS_NEW)
-    [prints] = cluster_by_key([prints], [key])
     old_rows, new_rows, no_key = F.col("old_rows"), F.col("new_rows"), column(key).isNull()
     return (
-        tally(prints, [key, *halves])
+        tally(cluster_by_key(prints, [key]), [key, *halves])
         .groupBy(column(key))
         .agg(
             F.sum(old_rows).alias("old_rows"),
@@ -181,15 +182,15 @@ def rekey_matches(
         in_new=group_sum(F.col("new_rows")),
     )
     vanished, appeared = F.col("in_new") == 0, F.col("in_old") == 0
-    one_sided = materialize(sightings.where(vanished | appeared))
+    is_identified = reduce(and_, [part.isNotNull() for part in columns(identity)])
+    one_sided = materialize(sightings.where((vanished | appeared) & is_identified))
     old_key, new_key = f"old_{key}", f"new_{key}"
-    pairs = (
-        one_sided.where(vanished)
-        .withColumnRenamed(key, old_key)
-        .join(one_sided.where(appeared).withColumnRenamed(key, new_key), list(identity))
-        .select(columns([old_key, new_key]))
-        .distinct()
+    matches = grid_join(
+        one_sided.where(vanished).select(column(key).alias(old_key), *columns(identity)),
+        one_sided.where(appeared).select(column(key).alias(new_key), *columns(identity)),
+        identity,
     )
+    pairs = matches.select(columns([old_key, new_key])).distinct()
     counted = lookup(pairs, count_by(pairs, [old_key], "of_old"), [old_key])
     counted = lookup(counted, count_by(pairs, [new_key], "of_new"), [new_key])
     is_unambiguous = (F.col("of_old") == 1) & (F.col("of_new") == 1)

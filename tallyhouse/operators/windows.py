@@ -62,7 +62,7 @@ class SplitWindow:
         The rows only guide the balance, so a cheaper, earlier form of the windowed rows will do.
         """
         self.key, self.order = list(key), list(order)
-        self._hot = find_hot_keys(rows, key)
+        self._hot = find_hot_keys([rows], key)
         self._cuts = self._sample_cuts(rows) if self._hot else None
 
     def cluster(self, rows: DataFrame) -> DataFrame:

@@ -17,38 +17,46 @@ NOTIFICATIONS_TABLE = "notifications"
 DUMP_TABLE = "userdata_entry"
 
 
-def flatten_notifications(store: DataFrame, infer_types: bool = False) -> DataFrame:
+def flatten_notifications(
+    store: DataFrame, infer_types: bool = False, keep_keys: bool = False
+) -> DataFrame:
     """One notifications row per non-null subscription document, malformed ones included.
 
+    With the recorded schema this is a single pass without a shuffle. ``infer_types`` spends
+    another pass on learning the members' types; a flag that is then widened to text, such as
+    "yes" or 1, is converted instead of lost.
+
     The store key is spliced into the text before parsing, so a malformed row has no
-    ``document_id`` and shows its key only in ``corrupt_record``. With the recorded schema this is
-    a single pass without a shuffle. ``infer_types`` spends another pass on learning the members'
-    types; a flag that is then widened to text, such as "yes" or 1, is converted instead of lost.
+    ``document_id`` and shows its key only in ``corrupt_record``. With ``keep_keys`` the text is
+    parsed as it stands, and every row has its store key.
     """
-    document = F.col("document")
-    spliced = (
-        subscription_rows(store)
-        .where(document.isNotNull())
-        .select(splice_json_key(document, "document_id", F.col("document_id")).alias("document"))
-    )
+    key, document = F.col("document_id"), F.col("document")
+    rows = subscription_rows(store).where(document.isNotNull())
+    if not keep_keys:
+        rows = rows.select(splice_json_key(document, "document_id", key).alias("document"))
+        key = member("document_id")
     schema = recorded_schema()
     if infer_types:
-        schema = with_inferred_leaves(schema, infer_schema(spliced))
-    return parse_documents(spliced, schema).select(notification_columns(member("document_id")))
+        schema = with_inferred_leaves(schema, infer_schema(rows))
+    return parse_documents(rows, schema).select(notification_columns(key.cast("string")))
 
 
 def build_notifications(
-    source: Warehouse, target: Warehouse, infer_types: bool = False, dump: str = DUMP_TABLE
+    source: Warehouse, target: Warehouse, infer_types: bool = False
 ) -> DataFrame:
     """Overwrite the target's notifications table from the source's dump."""
-    flat = flatten_notifications(source.read(dump), infer_types)
+    flat = flatten_notifications(source.read(DUMP_TABLE), infer_types)
     return target.publish(NOTIFICATIONS_TABLE, flat)
 
 
 def notifications_rebuild(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Flatten every subscription document, by the recorded schema, into the notifications table."""
+    """Flatten every subscription document, by the recorded schema, into the notifications table.
+
+    Lists become comma-joined text, events and channels become flags, and the schedule becomes a
+    weekday code. A malformed or mistyped document stays, with its text in ``corrupt_record``.
+    """
     source = Warehouse.of_inputs(spark, data_dir, DUMP_TABLE)
     return build_notifications(source, warehouse or Warehouse.fresh(spark))
 
@@ -56,18 +64,25 @@ def notifications_rebuild(
 def notifications_rebuild_inferred(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the notifications table with member types inferred from all the documents."""
+    """Rebuild the notifications table with member types inferred from all the documents.
+
+    The columns are the same as with the recorded schema, but values that the store's writers have
+    begun to send as another type are kept where they can be converted.
+    """
     source = Warehouse.of_inputs(spark, data_dir, DUMP_TABLE)
     return build_notifications(source, warehouse or Warehouse.fresh(spark), infer_types=True)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = job_parser(__doc__, database="warehouse")
-    parser.add_argument("--dump", default=DUMP_TABLE, help="the dump's table in the source database")
+    parser.add_argument("--table", default=NOTIFICATIONS_TABLE, help="default: %(default)s")
+    parser.add_argument("--dump", default=DUMP_TABLE, help="the dump's name in --source-database")
     parser.add_argument("--infer-types", action="store_true", help="infer the members' types")
+    parser.add_argument("--keep-keys", action="store_true", help="give every row its store key")
     options = parser.parse_args(arguments)
     source, target = open_databases(options, NOTIFICATIONS_TABLE, DUMP_TABLE)
-    build_notifications(source, target, options.infer_types, options.dump)
+    flat = flatten_notifications(source.read(options.dump), options.infer_types, options.keep_keys)
+    target.publish(options.table, flat)
 
 
 if __name__ == "__main__":

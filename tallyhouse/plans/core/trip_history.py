@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import with_snake_case_names
-from tallyhouse.operators.history import first_rows, snapshot_changes
+from tallyhouse.operators.history import preview_changes, snapshot_changes
 from tallyhouse.plans.core.command_line import job_parser, open_databases
 from tallyhouse.plans.trips import NEWER_SNAPSHOT_DATE, TRACKED, TRIP_ID
 from tallyhouse.sources.datasets import SNAPSHOT_TABLES, load_snapshots
@@ -25,7 +25,7 @@ def changed_trips(
     """
     sides = [with_snake_case_names(side) for side in (older, newer)]
     if limit is not None:
-        sides = [first_rows(side, [TRIP_ID, *TRACKED], limit) for side in sides]
+        return preview_changes(*sides, TRIP_ID, TRACKED, limit, run_date)
     return snapshot_changes(*sides, TRIP_ID, TRACKED, run_date)
 
 
@@ -35,11 +35,12 @@ def build_history(
     run_date: date | None = None,
     mode: str = "overwrite",
     limit: int | None = None,
+    table: str = HISTORY_TABLE,
 ) -> DataFrame:
     """Store the changes from ``trip_data`` to ``trip_data_new``, dated today unless told a date."""
     with source.as_current():
         older, newer = map(source.spark.table, SNAPSHOT_TABLES)
-    return target.publish(HISTORY_TABLE, changed_trips(older, newer, run_date, limit), mode)
+    return target.publish(table, changed_trips(older, newer, run_date, limit), mode)
 
 
 def trip_history_rebuild(
@@ -48,7 +49,11 @@ def trip_history_rebuild(
     warehouse: Warehouse | None = None,
     run_date: date = NEWER_SNAPSHOT_DATE,
 ) -> DataFrame:
-    """Replace the history table with the trips that changed between the two snapshots."""
+    """Replace the history table with the trips that changed between the two snapshots.
+
+    Only start date, duration and start station are tracked, and only updates are reported. For
+    inserts, deletes and edits of other columns, see ``trip_snapshot_diff``.
+    """
     source = Warehouse.of_inputs(spark, data_dir, *SNAPSHOT_TABLES)
     return build_history(source, warehouse or Warehouse.fresh(spark), run_date)
 
@@ -61,12 +66,13 @@ def trip_history_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = job_parser(__doc__)
+    parser.add_argument("--table", default=HISTORY_TABLE, help="default: %(default)s")
     parser.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     parser.add_argument("--mode", choices=PUBLISH_MODES, default="overwrite")
     parser.add_argument("--limit", type=int, help="compare only this many rows of each snapshot")
     options = parser.parse_args(arguments)
     source, target = open_databases(options, HISTORY_TABLE, *SNAPSHOT_TABLES)
-    build_history(source, target, options.run_date, options.mode, options.limit)
+    build_history(source, target, options.run_date, options.mode, options.limit, options.table)
 
 
 if __name__ == "__main__":

@@ -21,29 +21,36 @@ def pair_count_summary(trips: DataFrame) -> DataFrame:
     return count_by(trips, [spelling_in(trips, name) for name in STATION_PAIR], "trips")
 
 
-def build_summary(source: Warehouse, target: Warehouse, mode: str = "error") -> DataFrame:
+def build_summary(
+    source: Warehouse, target: Warehouse, mode: str = "error", table: str = SUMMARY_TABLE
+) -> DataFrame:
     """Store the summary of ``trip_data``, and return it with the most frequent pair first.
 
     By default an existing summary is left untouched and the job fails. A stored table has no row
     order, so sorting is left to the reader instead of adding a shuffle to the write.
     """
-    stored = target.publish(SUMMARY_TABLE, pair_count_summary(source.read("trip_data")), mode)
+    stored = target.publish(table, pair_count_summary(source.read("trip_data")), mode)
     return stored.orderBy(most_frequent_first(stored.columns[:2], "trips"))
 
 
 def trip_summary_create(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Count trips per station pair into a new summary table, most frequent first."""
+    """Count trips per station pair into a new summary table, most frequent first.
+
+    The job fails, and changes nothing, if the warehouse already has the table.
+    """
     source = Warehouse.of_inputs(spark, data_dir, "trip_data")
     return build_summary(source, warehouse or Warehouse.fresh(spark))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = job_parser(__doc__)
-    parser.add_argument("--mode", choices=PUBLISH_MODES, default="error", help="if the table exists")
+    parser.add_argument("--table", default=SUMMARY_TABLE, help="default: %(default)s")
+    parser.add_argument("--mode", choices=PUBLISH_MODES, default="error", help="default: error")
     options = parser.parse_args(arguments)
-    build_summary(*open_databases(options, SUMMARY_TABLE, "trip_data"), options.mode)
+    source, target = open_databases(options, SUMMARY_TABLE, "trip_data")
+    build_summary(source, target, options.mode, options.table)
 
 
 if __name__ == "__main__":

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.text import csv_fields, strict_integer
+from tallyhouse.functions.columns import computed_once
+from tallyhouse.functions.text import csv_fields, csv_value, strict_integer
 from tallyhouse.plans.trips import TRIP_ID
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.datasets import EXPORT_LINES, TRIPS, load
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Warehouse
 
 HEADER_START = "trip id,"
@@ -23,22 +23,22 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     Empty lines and header lines are skipped. Nothing is trimmed, and dates stay text.
     """
     text, fields = F.col("line_text"), F.col("fields")
-    values, overflows = {}, []
+    values, bad_numbers = {}, []
     for place, field in enumerate(TRIPS):
-        values[field.name] = raw = F.get(fields, place)
+        values[field.name] = raw = csv_value(F.get(fields, place))
         if field.dataType != StringType():
             values[field.name] = strict_integer(raw, field.dataType.simpleString())
-            overflows.append(raw.isNotNull() & F.col(field.name).isNull())
+            bad_numbers.append(raw.isNotNull() & F.col(field.name).isNull())
     reason = (
         F.when(fields.isNull(), "bad_fields")
-        .when(reduce(or_, overflows), "bad_number")
+        .when(reduce(or_, bad_numbers), "bad_number")
         .when(F.col(TRIP_ID).isNull(), "no_id")
     )
     return (
         lines.where((text != "") & ~text.startswith(HEADER_START))
-        .withColumn("fields", csv_fields(text, len(TRIPS)))
+        .withColumn("fields", computed_once(csv_fields(text, len(TRIPS))))
         .withColumns(values)
-        .withColumn("reject_reason", reason)
+        .withColumn("reject_reason", computed_once(reason))
         .drop("fields")
     )
 
@@ -61,9 +61,11 @@ def load_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     trips, quarantine = export_tables(warehouse)
     is_good = F.col("reject_reason").isNull()
-    with cached(parse_export_lines(lines)) as parsed:
-        for table, rows in ((trips, parsed.where(is_good)), (quarantine, parsed.where(~is_good))):
-            table.append(table.next_batch(), table.unseen(rows, ["file_name"]))
+    for table, belongs in ((trips, is_good), (quarantine, ~is_good)):
+        rows = parse_export_lines(table.unseen(lines, "file_name")).where(belongs)
+        batch = table.next_batch()
+        if batch == 0 or not rows.isEmpty():
+            table.append(batch, rows)
     return trips.read()
 
 

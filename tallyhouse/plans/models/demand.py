@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_or_zero
+from tallyhouse.functions.times import is_weekend
 from tallyhouse.operators.counting import count_by
 from tallyhouse.plans.trips import BASE_SNAPSHOT_DATE, with_valid_start
 from tallyhouse.sources.datasets import load_snapshots
@@ -74,8 +75,8 @@ def forecast_departures(history: DataFrame, first_day: date, horizon: int) -> Da
 
     weighted = F.col("departures") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)
     volumes = [
-        sum_or_zero(F.when(_is_weekend("day"), weighted)).alias("weekend"),
-        sum_or_zero(F.when(~_is_weekend("day"), weighted)).alias("working"),
+        sum_or_zero(F.when(is_weekend("day"), weighted)).alias("weekend"),
+        sum_or_zero(F.when(~is_weekend("day"), weighted)).alias("working"),
     ]
     everyone = history.agg(*volumes).first()
 
@@ -84,7 +85,7 @@ def forecast_departures(history: DataFrame, first_day: date, horizon: int) -> Da
         expected = overall * everyone[kind]
         return overall * (F.col(kind) + PRIOR_DEPARTURES) / (expected + PRIOR_DEPARTURES)
 
-    own_share = F.when(_is_weekend("forecast_day"), share("weekend")).otherwise(share("working"))
+    own_share = F.when(is_weekend("forecast_day"), share("weekend")).otherwise(share("working"))
     return (
         history.groupBy("station")
         .agg(*volumes)
@@ -129,7 +130,3 @@ def station_demand_forecast(
         stored = warehouse.publish(FORECAST_TABLE, compared)
         warehouse.publish(ERROR_TABLE, forecast_errors(stored, history, first_day))
     return stored
-
-
-def _is_weekend(day: str) -> Column:
-    return F.weekday(day) >= 5

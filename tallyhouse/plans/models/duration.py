@@ -1,7 +1,7 @@
 """Predicting ride time, to fill missing durations and to check recorded ones.
 
-The logarithm of a duration is modelled as a linear function of distance, rider type and start
-time, plus an offset per route. Offsets are shrunk towards zero, so a busy route is predicted by
+The logarithm of a duration is modelled as a linear function of distance, rider type and kind of
+day, plus an offset per route. Offsets are shrunk towards zero, so a busy route is predicted by
 its own history and a rare or unseen one by its length.
 """
 
@@ -15,22 +15,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import great_circle_km
+from tallyhouse.functions.text import is_word
+from tallyhouse.functions.times import is_weekend
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.trips import BASE_SNAPSHOT_DATE, STATION_PAIR, TRIP_ID, with_valid_start
 from tallyhouse.sources.datasets import load
-from tallyhouse.sources.scratch import scratch_tables
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_TABLE = "duration_model"
 OFFSET_TABLE = "duration_model_routes"
 ERROR_TABLE = "duration_model_errors"
+PREDICTION_TABLE = "trip_duration_predictions"
+
+# Trips that agree in these columns get the same prediction.
+RIDE_KIND = [*STATION_PAIR, "is_casual", "is_weekend"]
 
 MAX_CREDIBLE_SECONDS = 86_400
 # Predicted when there is nothing to learn from.
 DEFAULT_SECONDS = 600.0
 # A route's offset is computed as if it had this many more trips, all of them without error.
 PRIOR_TRIPS = 4.0
-# One trip can pull its route's offset by at most this much, in logarithms.
+# One kind of ride can pull its route's offset by at most this much, in logarithms.
 MAX_PULL = 1.5
 # Added to distances, since even the shortest ride takes some time.
 OVERHEAD_KM = 0.2
@@ -46,21 +52,28 @@ class DurationModel:
     offsets: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "DurationModel":
-        """Learn from rows of `with_features` that have a credible duration."""
-        label = F.log("duration")
+    def fit(cls, rides: DataFrame, stations: DataFrame) -> "DurationModel":
+        """Learn from the rows of `with_ride_kind` that have a credible duration.
+
+        Least squares on each kind's mean, weighted by its trips, has the same solution as on the
+        trips themselves, so the regression sees only one row per kind.
+        """
+        training = rides.where(_is_credible())
+        kinds = training.groupBy(RIDE_KIND).agg(
+            F.count("*").alias("trips"), F.avg(F.log("duration")).alias("label")
+        )
+        examples = materialize(_with_features(kinds, stations))
         # Credible durations take at most 86,400 values, which bounds the exact median's memory.
-        rows, median = training.agg(F.count("*"), F.median("duration")).first()
+        [median] = training.agg(F.median("duration")).first()
         intercept, weights = math.log(DEFAULT_SECONDS), []
-        if rows:
-            examples = training.select(
-                array_to_vector(F.col("features")).alias("features"), label.alias("label")
-            )
-            fitted = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+        if median is not None:
+            regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="trips")
+            vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+            fitted = regression.fit(vectors)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        pull = _clamp(label - _linear(intercept, weights), -MAX_PULL, MAX_PULL)
-        offset = F.sum(pull) / (F.count("*") + PRIOR_TRIPS)
-        offsets = training.groupBy(STATION_PAIR).agg(offset.alias("offset"))
+        pull = _clamp(F.col("label") - _linear(intercept, weights), -MAX_PULL, MAX_PULL)
+        offset = F.sum(pull * F.col("trips")) / (F.sum("trips") + PRIOR_TRIPS)
+        offsets = examples.groupBy(STATION_PAIR).agg(offset.alias("offset"))
         return cls(intercept, weights, median or DEFAULT_SECONDS, offsets)
 
     @classmethod
@@ -76,42 +89,19 @@ class DurationModel:
         warehouse.publish(OFFSET_TABLE, self.offsets)
         warehouse.publish(MODEL_TABLE, terms)
 
-    def score(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds``, always a credible duration, to rows of `with_features`."""
+    def score(self, rides: DataFrame, stations: DataFrame) -> DataFrame:
+        """Add ``predicted_seconds``, always a credible duration, to rows of `with_ride_kind`."""
         logarithm = _linear(self.intercept, self.weights) + F.coalesce("offset", F.lit(0.0))
         predicted = _clamp(F.exp(logarithm), 1, MAX_CREDIBLE_SECONDS)
-        with_offset = lookup(trips, self.offsets, STATION_PAIR, "left")
-        return with_offset.withColumn("predicted_seconds", predicted).drop("offset")
+        known = lookup(_with_features(rides, stations), self.offsets, STATION_PAIR, "left")
+        return known.select(*rides.columns, predicted.alias("predicted_seconds"))
 
 
-def with_features(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """The trips with a valid start, and as ``features`` what is known without the ride's timing."""
-    for end in ("start", "end"):
-        positions = stations.select(
-            F.col("station").alias(f"{end}_station"),
-            F.struct("latitude", "longitude").alias(f"{end}_position"),
-        )
-        trips = trips.join(positions, f"{end}_station", "left")
-    km = F.col("km")
-    comes_back = F.coalesce(F.col("start_station") == F.col("end_station"), F.lit(False))
-    length = F.when(~comes_back, F.log(km + OVERHEAD_KM))
-    hour_angle = F.hour("started_at") * (math.tau / 24)
-    features = [
-        length,
-        length * length,
-        comes_back,
-        ~comes_back & km.isNull(),
-        F.lower("rider_type") == "casual",
-        F.weekday("started_at") >= 5,
-        F.sin(hour_angle),
-        F.cos(hour_angle),
-    ]
-    numbers = F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
-    return (
-        with_valid_start(trips)
-        .withColumn("km", great_circle_km(F.col("start_position"), F.col("end_position")))
-        .select(TRIP_ID, "duration", "started_at", *STATION_PAIR, numbers.alias("features"))
-    )
+def with_ride_kind(trips: DataFrame) -> DataFrame:
+    """The trips with a valid start, with ``started_at`` and the columns of `RIDE_KIND`."""
+    is_casual = is_word(F.col("rider_type"), "casual")
+    traits = {"is_casual": is_casual, "is_weekend": is_weekend("started_at")}
+    return with_valid_start(trips).withColumns(traits)
 
 
 def prediction_errors(scored: DataFrame, median_seconds: float) -> DataFrame:
@@ -133,21 +123,44 @@ def trip_duration_model(
     warehouse: Warehouse | None = None,
     first_scored_day: date = BASE_SNAPSHOT_DATE,
 ) -> DataFrame:
-    """Learn ride time from the earlier trips, save the model, and score the later trips with it."""
+    """Learn ride time from the earlier trips, save the model, and score the later trips with it.
+
+    A prediction never depends on the duration or end time of a scored trip. The model's error is
+    stored beside that of always predicting the median.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
-    trips, stations = load(spark, data_dir, "trip_data_new"), load(spark, data_dir, "stations")
+    rides = with_ride_kind(load(spark, data_dir, "trip_data_new"))
+    stations = load(spark, data_dir, "stations")
     is_scored = F.col("started_at").cast("date") >= first_scored_day
-    with scratch_tables(spark) as keep:
-        prepared = keep(with_features(trips, stations))
-        DurationModel.fit(prepared.where(~is_scored & _is_credible())).save(warehouse)
-        model = DurationModel.load(warehouse)
-        scores = model.score(prepared.where(is_scored))
-        scores = scores.select(TRIP_ID, "duration", "predicted_seconds")
-        stored = warehouse.publish("trip_duration_predictions", scores)
+    DurationModel.fit(rides.where(~is_scored), stations).save(warehouse)
+
+    model = DurationModel.load(warehouse)
+    scores = model.score(rides.where(is_scored), stations)
+    scores = scores.select(TRIP_ID, "duration", "predicted_seconds")
+    stored = warehouse.publish(PREDICTION_TABLE, scores)
     warehouse.publish(ERROR_TABLE, prediction_errors(stored, model.median_seconds))
     return stored
 
 
+def _with_features(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``features``, the regression's inputs. An unknown distance is an input of its own."""
+    placed = rides
+    for end in ("start", "end"):
+        positions = stations.select(
+            F.col("station").alias(f"{end}_station"),
+            F.struct("latitude", "longitude").alias(f"{end}_position"),
+        )
+        placed = placed.join(positions, f"{end}_station", "left")
+    km = great_circle_km(F.col("start_position"), F.col("end_position"))
+    comes_back = F.coalesce(F.col("start_station") == F.col("end_station"), F.lit(False))
+    length = F.when(~comes_back, F.log(F.col("km") + OVERHEAD_KM))
+    is_unplaced = ~comes_back & F.col("km").isNull()
+    traits = F.col("is_casual"), F.col("is_weekend")
+    features = [length, length * length, comes_back, is_unplaced, *traits]
+    numbers = F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
+    return placed.withColumn("km", km).select(*rides.columns, numbers.alias("features"))
+
+
 def _is_credible() -> Column:
     return F.col("duration").between(1, MAX_CREDIBLE_SECONDS)
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.trips import with_valid_start
@@ -26,7 +26,6 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
         .count()
     )
     counts = F.array(*[F.expr(f"sum(if(hour = {hour}, count, 0))") for hour in HOURS])
-    peak_hour = F.array_position("counts", F.array_max("counts")) - 1
     return (
         by_hour.groupBy("station")
         .agg(F.sum("count").alias("departures"), counts.alias("counts"))
@@ -34,7 +33,7 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
         .select(
             "station",
             "departures",
-            peak_hour.cast("int").alias("peak_hour"),
+            _place_in(F.col("counts"), F.array_max("counts")).alias("peak_hour"),
             F.transform("counts", lambda count: count / F.col("departures")).alias("profile"),
         )
     )
@@ -42,14 +41,17 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 
 def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add a ``cluster_id`` from 0, by k-means run until no station changes its cluster."""
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
+    few = sorted(row.profile for row in profiles.select("profile").distinct().take(clusters + 1))
+    if len(few) <= clusters:
+        # K-means fails on too few distinct points, and each of them is a cluster anyway.
+        own = _place_in(F.lit(few).cast("array<array<double>>"), F.col("profile"))
+        return profiles.withColumn("cluster_id", own)
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     kmeans = KMeans(k=clusters, initSteps=3, tol=0.0, maxIter=1_000)
     fits = [kmeans.setSeed(seed).fit(points) for seed in range(STARTS)]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     used = [number for number, size in enumerate(best.summary.clusterSizes) if size]
-    cluster_id = (F.array_position(F.lit(used), F.col("prediction")) - 1).cast("int")
+    cluster_id = _place_in(F.lit(used), F.col("prediction"))
     return best.transform(points).select(*profiles.columns, cluster_id.alias("cluster_id"))
 
 
@@ -71,3 +73,8 @@ def station_usage_clusters(
             "station", "departures", "peak_hour", "cluster_id", distance.alias("distance")
         )
         return warehouse.publish("station_clusters", placed)
+
+
+def _place_in(values: Column, value: Column) -> Column:
+    """Where the value first stands in the array, counted from 0."""
+    return (F.array_position(values, value) - 1).cast("int")

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.change_feed import IS_DELETE
-from tallyhouse.operators.history import changes_against, fingerprint_index, fingerprinted
+from tallyhouse.operators.change_feed import IS_DELETE, latest_per_key
+from tallyhouse.operators.history import fingerprint, fingerprinted, has_changed, history_rows
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.trips import HISTORY_SCHEMA, TRACKED, TRIP_ID
 from tallyhouse.sources.batch_table import BatchTable
@@ -42,57 +42,71 @@ def merge_loads(table: MergeTable, revisions: DataFrame) -> None:
 def trip_revisions_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep a stored trip table current by merging each night's inserts, updates and deletes."""
+    """Keep a stored trip table current by merging each night's inserts, updates and deletes.
+
+    The table starts as the newer snapshot. Of a revised trip only the greatest ``revision_id``
+    counts, whenever it was loaded; other snapshot rows stay as they are, repeats included.
+    """
     table = current_trips(warehouse or Warehouse.fresh(spark))
     table.create(load(spark, data_dir, "trip_data_new"))
     merge_loads(table, load(spark, data_dir, "trip_revisions"))
     return table.read()
 
 
-def changes_of_load(snapshot_index: DataFrame, revisions: DataFrame, night: date) -> DataFrame:
-    """The history rows of one load: what its winning revisions changed in the rows they replace.
+def nightly_history(warehouse: Warehouse) -> BatchTable:
+    """The history table that grows by one batch per load date."""
+    return BatchTable(warehouse.folder / "trip_history_nightly", HISTORY_SCHEMA)
+
+
+def replacing_revisions(revisions: DataFrame) -> DataFrame:
+    """Per trip and load, the write that takes effect that night, if there is one.
 
-    A trip's rows before the load are its latest earlier revision or, if it has none, its rows in
-    the snapshot, which is given as its `fingerprint_index`.
+    ``before`` is the revision that stood until then, and is null while the snapshot's rows do.
     """
-    revision = F.struct("revision_id", IS_DELETE, TRIP_ID, *TRACKED)
-    before, after = F.col("before"), F.col("after")
-    replaced = (
-        revisions.where(F.col("load_date") <= night)
-        .groupBy(TRIP_ID)
-        .agg(
-            F.max(F.when(F.col("load_date") < night, revision)).alias("before"),
-            F.max(revision).alias("after"),
-        )
-        .where(~after[IS_DELETE] & ~before.eqNullSafe(after))
-    )
-    first_revised = replaced.where(before.isNull()).select(TRIP_ID)
-    from_snapshot = lookup(snapshot_index, first_revised, [TRIP_ID], "left_semi")
-    earlier = replaced.where(~before[IS_DELETE]).select("before.*")
-    from_feed = fingerprinted(earlier, TRIP_ID, TRACKED).withColumn("copies", F.lit(1))
-    older = from_snapshot.unionByName(from_feed)
-    return changes_against(older, replaced.select("after.*"), TRIP_ID, TRACKED, night)
+    needed = revisions.select("revision_id", "load_date", IS_DELETE, TRIP_ID, *TRACKED)
+    # A trip has one row per night here, so the window stays small however often it is revised.
+    nightly = latest_per_key(needed, [TRIP_ID, "load_date"], "revision_id")
+    nights = Window.partitionBy(TRIP_ID).orderBy("load_date")
+    state = F.struct("revision_id", IS_DELETE, fingerprint(TRIP_ID, TRACKED).alias("hash_key"))
+    standing = F.max(state).over(nights.rowsBetween(Window.unboundedPreceding, -1))
+    is_newer = F.col("before").isNull() | (F.col("revision_id") > F.col("before.revision_id"))
+    return nightly.withColumn("before", standing).where(is_newer & ~F.col(IS_DELETE))
+
+
+def changes_of_loads(snapshot: DataFrame, replacing: DataFrame) -> DataFrame:
+    """The history rows, dated by load, of `replacing_revisions` and the rows that they replace."""
+    first = replacing.where(F.col("before").isNull())
+    of_snapshot = lookup(fingerprinted(snapshot, TRIP_ID, TRACKED), first, [TRIP_ID])
+    later = replacing.where(~F.col("before")[IS_DELETE])
+    pairs = of_snapshot.unionByName(later.withColumn("hash_key", F.col("before.hash_key")))
+    changed = pairs.where(has_changed(TRIP_ID, TRACKED))
+    return history_rows(changed, TRIP_ID, TRACKED, F.col("load_date"))
 
 
 def append_loads(history: BatchTable, snapshot: DataFrame, revisions: DataFrame) -> None:
-    """Append the changes of every load date that the history lacks, reading the snapshot once."""
+    """Append the changes of each load date that the history lacks, in a commit of its own.
+
+    However many nights are pending, they share one pass over the snapshot and the revisions.
+    """
     pending = [night for night in load_dates(revisions) if not history.has(batch_number(night))]
     if not pending:
         return
-    revised = revisions.where(F.col("load_date").isin(pending)).select(TRIP_ID).distinct()
     with scratch_tables(snapshot.sparkSession) as keep:
-        touched = lookup(snapshot, revised, [TRIP_ID], "left_semi")
-        index = keep(fingerprint_index(touched, TRIP_ID, TRACKED))
+        replacing = keep(replacing_revisions(revisions).where(F.col("load_date").isin(pending)))
+        changes = keep(changes_of_loads(snapshot, replacing).hint("rebalance", "record_date"))
         for night in pending:
-            history.append(batch_number(night), changes_of_load(index, revisions, night))
+            of_night = changes.where(F.col("record_date") == night.isoformat())
+            history.append(batch_number(night), of_night)
 
 
 def trip_history_append(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Grow the history table by each night's changed trips, instead of rebuilding it."""
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "trip_history_nightly"
-    history = BatchTable(folder, HISTORY_SCHEMA)
+    """Grow the history table by each night's changed trips, instead of rebuilding it.
+
+    Inserts, deletes, repeated deliveries and revisions that arrive after a newer one add nothing.
+    """
+    history = nightly_history(warehouse or Warehouse.fresh(spark))
     snapshot = load(spark, data_dir, "trip_data_new")
     append_loads(history, snapshot, load(spark, data_dir, "trip_revisions"))
     return history.read()

@@ -17,7 +17,6 @@ from tallyhouse.operators.counting import (
 )
 from tallyhouse.operators.landmarks import Landmarks
 from tallyhouse.operators.quantiles import MEDIAN, exact_statistics
-from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.snapshots import stacked, tally
 from tallyhouse.plans.trips import STATION_PAIR, on_a_route
 from tallyhouse.sources.datasets import load, load_snapshots

@@ -1,9 +1,11 @@
-"""Reports for running the stations: bike balance, relocations and ride times."""
+"""Reports for running the stations: bike balance, relocations, ride times and stray names."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import fold_name
 from tallyhouse.functions.times import wall_clock_day
+from tallyhouse.operators.counting import count_by
 from tallyhouse.operators.windows import SplitWindow, previous
 from tallyhouse.plans.trips import STATION_PAIR, TRIP_ID, with_valid_start
 from tallyhouse.sources.datasets import load
@@ -59,10 +61,28 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ride-time percentiles per start station, and overall under a null station."""
     trips = load(spark, data_dir, "trip_data_new")
     timed = trips.where(F.col("start_station").isNotNull() & (F.col("duration") > 0))
-    estimates = F.percentile_approx("duration", list(DURATION_QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("duration", [*DURATION_QUANTILES.values()], QUANTILE_ACCURACY)
     named = [F.col("estimates")[place].alias(name) for place, name in enumerate(DURATION_QUANTILES)]
     return (
         timed.rollup("start_station")
         .agg(F.count("*").alias("trips"), estimates.alias("estimates"))
         .select("start_station", "trips", *named)
     )
+
+
+def unknown_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names that trips use but the station table lacks, and the station each may mean.
+
+    Such trips have no city or position in any report. ``mentions`` counts a name as start and as
+    end, and ``likely_station`` is the station that differs only in case, blanks or Unicode form.
+    """
+    stations, trips = load(spark, data_dir, "stations"), load(spark, data_dir, "trip_data_new")
+    mentioned = trips.select(F.explode(F.array(*STATION_PAIR)).alias("name")).dropna()
+    names = count_by(mentioned, ["name"], "mentions")
+    unknown = names.join(stations, F.col("name") == F.col("station"), "left_anti")
+    by_folded_name = stations.withColumn("folded", fold_name(F.col("station"))).groupBy("folded")
+    return (
+        unknown.withColumn("folded", fold_name(F.col("name")))
+        .join(by_folded_name.agg(F.min("station").alias("likely_station")), "folded", "left")
+        .drop("folded")
+    )

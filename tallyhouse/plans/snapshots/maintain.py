@@ -4,37 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_or_zero
-from tallyhouse.functions.fingerprints import portable_fingerprint
 from tallyhouse.functions.times import wall_clock_day
 from tallyhouse.operators.counting import count_by
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.snapshots import count_deltas, partition_differences, upsert
-from tallyhouse.plans.trips import STATION_PAIR, STATION_PAIR_SCHEMA, TRACKED, TRIP_ID
+from tallyhouse.plans.trips import STATION_PAIR, SUMMARY_SCHEMA, TRIP_ID
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.count_table import CountTable
-from tallyhouse.sources.datasets import TRIPS, load, load_snapshots
+from tallyhouse.sources.datasets import TRIPS, load_snapshots
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versioned_table import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 DAILY_TABLE = "trips_by_day"
 START_DAY = "start_day"
 
 
-def portable_index(trips: DataFrame) -> DataFrame:
-    """The ``row_count`` per trip id and portable ``fingerprint`` of the tracked values."""
-    fingerprint = portable_fingerprint([TRIP_ID, *TRACKED])
-    keyed = trips.where(F.col(TRIP_ID).isNotNull()).withColumn("fingerprint", fingerprint)
-    return count_by(keyed, [TRIP_ID, "fingerprint"], "row_count")
-
-
-def trip_fingerprint_index(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Store fingerprints of the base snapshot, so that changes can be detected without it."""
-    index = portable_index(load(spark, data_dir, "trip_data"))
-    return (warehouse or Warehouse.fresh(spark)).publish("trip_fingerprints", index)
-
-
 def upsert_snapshot(warehouse: Warehouse, number: int, snapshot: DataFrame) -> DataFrame:
     """Upsert a numbered snapshot into the table with one row per trip, and return the table.
 
@@ -43,11 +27,11 @@ def upsert_snapshot(warehouse: Warehouse, number: int, snapshot: DataFrame) -> D
     without an id go to a reject table.
     """
     schema = snapshot.withColumn("merge_action", F.lit("")).schema
-    versions = BatchTable(warehouse.folder / "trips_upserted", schema)
+    trips = VersionedTable(warehouse.folder / "trips_upserted", schema)
     rejects = BatchTable(warehouse.folder / "trips_without_id", TRIPS)
     rejects.append(number, snapshot.where(F.col(TRIP_ID).isNull()))
-    versions.append(number, upsert(versions.read_last(), snapshot, TRIP_ID))
-    return versions.read_last()
+    trips.replace(number, upsert(trips.read(), snapshot, TRIP_ID))
+    return trips.read()
 
 
 def trip_snapshot_upsert(
@@ -60,9 +44,9 @@ def trip_snapshot_upsert(
     return upsert_snapshot(warehouse, 1, newer)
 
 
-def running_summary(warehouse: Warehouse) -> CountTable:
+def running_summary(warehouse: Warehouse) -> VersionedTable:
     """The stored station-pair summary that `advance_summary` keeps."""
-    return CountTable(warehouse.folder / "trip_summary_running", STATION_PAIR_SCHEMA, "trips")
+    return VersionedTable(warehouse.folder / "trip_summary_running", SUMMARY_SCHEMA)
 
 
 def advance_summary(
@@ -71,7 +55,7 @@ def advance_summary(
     """Apply the difference of two snapshots to the stored summary, once per step number.
 
     Returns the step's ledger: per pair the count before, the rows added and removed, and the count
-    after. Only pairs whose count moves are written, and those that fall to zero are deleted.
+    after. Pairs that fall to zero are in the ledger, but are deleted from the summary.
     """
     summary = running_summary(warehouse)
     before = summary.read().withColumnRenamed("trips", "old_trips")
@@ -85,7 +69,7 @@ def advance_summary(
     ledgers = BatchTable(warehouse.folder / "trip_summary_ledger", ledger.schema)
     ledgers.append(number, ledger)
     stored = ledgers.read([number])
-    summary.replace(number, stored.where(F.col("trips") != F.col("old_trips")))
+    summary.replace(number, stored.where(F.col("trips") != 0))
     return stored
 
 
@@ -95,7 +79,7 @@ def trip_summary_incremental(
     """Store the base snapshot's summary, then bring it up to the newer one by the difference."""
     warehouse = warehouse or Warehouse.fresh(spark)
     older, newer = load_snapshots(spark, data_dir)
-    running_summary(warehouse).create(count_by(older, STATION_PAIR, "trips"))
+    running_summary(warehouse).replace(0, count_by(older, STATION_PAIR, "trips"))
     return advance_summary(warehouse, 1, older, newer)
 
 

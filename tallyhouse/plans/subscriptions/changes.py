@@ -11,6 +11,7 @@ from tallyhouse.operators.change_feed import IS_DELETE
 from tallyhouse.operators.documents import is_object, member, parse_documents
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.snapshots import changed_fields
+from tallyhouse.operators.versions import version_history
 from tallyhouse.operators.windows import SplitWindow, previous
 from tallyhouse.plans.subscriptions.documents import (
     list_values,
@@ -22,10 +23,14 @@ from tallyhouse.plans.subscriptions.flat_row import notification_columns
 from tallyhouse.sources.datasets import load
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge_table import MergeTable
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 SCALAR_SETTINGS = ["name", "enabled", "notification_delay_minutes"]
 LIST_SETTINGS = ["events", "notification_types", "device_serial_numbers"]
+SETTINGS = SCALAR_SETTINGS + LIST_SETTINGS
+
+_WRITE = ["document_id", "mutation_id", "mutated_at"]
 
 
 def open_current_notifications(folder: Location, dump: DataFrame) -> MergeTable:
@@ -44,7 +49,7 @@ def open_current_notifications(folder: Location, dump: DataFrame) -> MergeTable:
 def merge_mutations(table: MergeTable, mutations: DataFrame) -> None:
     """Merge one delivery of the feed, parsing only the writes that are newer than the table."""
     changes = table.effective(subscription_rows(mutations))
-    table.merge(table.next_batch(), _flatten_versions(changes))
+    table.commit(table.next_batch(), _flatten_versions(changes))
 
 
 def notifications_upsert(
@@ -67,21 +72,12 @@ def setting_changes(dump: DataFrame, mutations: DataFrame) -> DataFrame:
     key, feed = ["document_id"], subscription_rows(mutations)
     mutated = lookup(subscription_rows(dump), feed.select(key).distinct(), key, "left_semi")
     versions = feed.unionByName(one_document_per_key(mutated), allowMissingColumns=True)
-    settings = F.struct(
-        *[member(name).alias(name) for name in SCALAR_SETTINGS],
-        *[joined(list_values(name)).alias(name) for name in LIST_SETTINGS],
-    )
-    is_readable = is_object() & ~F.col(IS_DELETE).eqNullSafe(True)
-    write = [*key, "mutation_id", "mutated_at"]
-    names = SCALAR_SETTINGS + LIST_SETTINGS
-    parsed = parse_documents(versions, recorded_schema(*names))
-    parsed = parsed.select(*write, F.when(is_readable, settings).alias("settings"))
-
     window = SplitWindow(feed, key, ["mutation_id"])
-    paired = window.add(window.cluster(parsed).distinct(), before=previous("settings"))
+    distinct = window.cluster(_settings_of(versions)).distinct()
+    paired = window.add(distinct, before=previous("settings"))
     before, after = F.col("before.settings"), F.col("settings")
     changed = paired.where(before != after)
-    return changed.select(*write, changed_fields(before, after, names, "setting"))
+    return changed.select(*_WRITE, changed_fields(before, after, SETTINGS, "setting"))
 
 
 def subscription_change_history(
@@ -94,6 +90,48 @@ def subscription_change_history(
     return (warehouse or Warehouse.fresh(spark)).publish("subscription_change_history", changes)
 
 
+def setting_versions(dump: DataFrame, mutations: DataFrame) -> DataFrame:
+    """One row per period in which a subscription had the same settings; see `version_history`.
+
+    A write that is no JSON object ends the period, as a delete does, since nothing can act on it.
+    """
+    starts = one_document_per_key(subscription_rows(dump))
+    documents = subscription_rows(mutations).unionByName(starts, allowMissingColumns=True)
+    states = materialize(_settings_of(documents)).select(
+        *_WRITE, "settings.*", F.col("settings").isNull().alias(IS_DELETE)
+    )
+    is_from_dump = F.col("mutation_id").isNull()
+    return version_history(
+        states.where(is_from_dump & ~F.col(IS_DELETE)),
+        states.where(~is_from_dump),
+        "document_id",
+        SETTINGS,
+        sequence="mutation_id",
+        changed_at="mutated_at",
+    )
+
+
+def subscription_version_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store each subscription's settings with their validity, to look up what held at a time."""
+    versions = setting_versions(
+        load(spark, data_dir, "userdata_entry"), load(spark, data_dir, "userdata_mutations")
+    )
+    return (warehouse or Warehouse.fresh(spark)).publish("subscription_versions", versions)
+
+
+def _settings_of(versions: DataFrame) -> DataFrame:
+    """Replace each document by the struct ``settings``: null for a delete or a malformed one."""
+    settings = F.struct(
+        *[member(name).alias(name) for name in SCALAR_SETTINGS],
+        *[joined(list_values(name)).alias(name) for name in LIST_SETTINGS],
+    )
+    is_readable = is_object() & ~F.col(IS_DELETE).eqNullSafe(True)
+    parsed = parse_documents(versions, recorded_schema(*SETTINGS))
+    return parsed.select(*_WRITE, F.when(is_readable, settings).alias("settings"))
+
+
 def _flatten_versions(versions: DataFrame) -> DataFrame:
     """Flatten under the store's key. Writing a null document removes the key, as a delete does."""
     return parse_documents(versions, recorded_schema()).select(

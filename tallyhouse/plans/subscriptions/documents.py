@@ -76,7 +76,7 @@ def recorded_schema(*names: str) -> StructType:
 
 def list_values(name: str) -> Column:
     """The values of a list member, as an array; null if the list or its values are missing."""
-    return member(name)["values"]
+    return member(name, "values")
 
 
 def subscription_rows(store: DataFrame) -> DataFrame:

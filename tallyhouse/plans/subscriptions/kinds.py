@@ -77,8 +77,8 @@ def document_kinds_inferred_tables(
     schemas = infer_schemas(store.where(F.col("kind").isin(*KINDS_WITHOUT_SCHEMA)), "kind")
     listings = []
     for kind in KINDS_WITHOUT_SCHEMA:
-        flat = flatten_by_schema(store.where(F.col("kind") == kind), schemas.get(kind, StructType()))
-        table = f"{kind}_documents"
+        table, documents = f"{kind}_documents", store.where(F.col("kind") == kind)
+        flat = flatten_by_schema(documents, schemas.get(kind, StructType()))
         listings.append(_column_listing(kind, table, warehouse.publish(table, flat)))
     return reduce(DataFrame.union, listings)
 

@@ -105,7 +105,8 @@ def approx_subscription_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         "devices": list_values("device_serial_numbers"),
         "recipients": list_values("recipientUserIds"),
     }
-    facts = _facts(parsed.where(member("enabled")), {"device_type": member("device_type")}, **reached)
+    enabled = parsed.where(member("enabled"))
+    facts = _facts(enabled, {"device_type": member("device_type")}, **reached)
     # Values are hashed first because the sketch would ignore an empty string.
     sketches = facts.groupBy("device_type", "fact").agg(
         F.count("*").alias("rows"),
@@ -148,7 +149,8 @@ def _facts(parsed: DataFrame, carried: dict[str, Column], **lists: Column) -> Da
     """A ``(fact, value)`` row per non-null list value, and a 'subscriptions' row per document."""
     named = {"subscriptions": F.array(F.lit("")), **lists}
     entries = [
-        F.struct(F.lit(fact).alias("fact"), values.alias("values")) for fact, values in named.items()
+        F.struct(F.lit(fact).alias("fact"), values.alias("values"))
+        for fact, values in named.items()
     ]
     return (
         parsed.withColumns(carried)

@@ -31,7 +31,7 @@ def subscriptions_nested_table(
 ) -> DataFrame:
     """Store subscriptions typed and with lists as arrays; what is no JSON object is rejected."""
     plain = ["subscription_id", "account_user_id", "name", "enabled"]
-    lists = ["events", "notification_types", "device_serial_numbers", "nest_zone_ids", "time_blocks"]
+    lists = "events", "notification_types", "device_serial_numbers", "nest_zone_ids", "time_blocks"
     delay, created = "notification_delay_minutes", "created_on_time"
     typed = {
         **{name: member(name) for name in plain},

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.times import wall_clock_time
 from tallyhouse.sources.datasets import TRIPS
 
@@ -13,7 +14,7 @@ TRIP_COLUMNS = TRIPS.names
 # A trip counts as changed, and gets a history row, when one of these columns changes.
 TRACKED = ["start_date", "duration", "start_station"]
 STATION_PAIR = ["start_station", "end_station"]
-STATION_PAIR_SCHEMA = "start_station string, end_station string"
+SUMMARY_SCHEMA = "start_station string, end_station string, trips bigint"
 HISTORY_SCHEMA = (
     "trip_id bigint, start_date_new string, duration_new int, start_station_new string, "
     "record_date string, flag string, hash_key bigint, hash_key_new bigint"
@@ -30,6 +31,5 @@ def on_a_route(trips: DataFrame) -> DataFrame:
 
 def with_valid_start(trips: DataFrame) -> DataFrame:
     """The trips whose start date is valid, with that time as ``started_at``."""
-    # Exploding a one-element array keeps the filter from parsing the date a second time.
-    parsed = trips.withColumn("started_at", F.explode(F.array(wall_clock_time("start_date"))))
+    parsed = trips.withColumn("started_at", computed_once(wall_clock_time("start_date")))
     return parsed.where(F.col("started_at").isNotNull())

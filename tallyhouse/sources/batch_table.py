@@ -3,70 +3,47 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import column
+from tallyhouse.operators.pruning import within_range_of
 from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.files import MARK_SUCCESS, Location
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.stored_table import StoredTable
 
 
-class BatchTable:
+class BatchTable(StoredTable):
     """A Parquet table with one partition folder, ``batch=<number>``, per load or micro-batch.
 
     A batch counts only once Spark has marked its write as complete. Readers therefore never see
     half a batch, a failed one is simply written again, and a finished one is never touched.
     """
 
-    def __init__(self, folder: Location, schema: StructType | str):
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return [batch for batch in self.folder.numbers("batch") if self.has(batch)]
+        return [batch for batch in self.folder.numbers("batch=") if self.has(batch)]
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def has(self, batch: int) -> bool:
-        return self._folder_of(batch).is_complete()
+        return self._part(batch).is_complete()
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as this batch. Does nothing if the batch is already stored."""
         if not self.has(batch):
-            typed = [column(field.name).cast(field.dataType) for field in self.schema.toNullable()]
-            writer = rows.select(typed).write.mode("overwrite").options(**MARK_SUCCESS)
-            writer.parquet(self._folder_of(batch).path)
+            self._write_part(self._part(batch), rows)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
-        chosen = self.batches() if batches is None else batches
-        reader = self.folder.spark.read.schema(self.schema)
-        return reader.parquet(*[self._folder_of(batch).path for batch in chosen])
-
-    def read_last(self) -> DataFrame:
-        """The rows of the last finished batch, for a table whose batches are whole versions."""
-        return self.read(self.batches()[-1:])
-
-    def spanning(self, rows: DataFrame, name: str) -> DataFrame:
-        """The stored rows within the range of values that ``rows`` has in the named column.
-
-        If the column rises over time, Parquet statistics let the scan skip most of the table.
-        """
-        value = column(name)
-        lowest, highest = rows.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
-        data_type = self.schema[name].dataType
-        return self.read().where(
-            value.between(F.lit(lowest).cast(data_type), F.lit(highest).cast(data_type))
-        )
+        return self._read_parts(map(self._part, self.batches() if batches is None else batches))
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. Its first column, never null, bounds the search."""
-        if not self.batches():
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key, which is never null, is not stored yet."""
+        batches = self.batches()
+        if not batches:
             return rows
-        stored = self.spanning(rows, key[0]).select(columns(key)).distinct()
-        return lookup(rows, stored, key, "left_anti")
+        stored = within_range_of(self.read(batches), rows, key).select(column(key)).distinct()
+        return lookup(rows, stored, [key], "left_anti")
 
-    def _folder_of(self, batch: int) -> Location:
+    def _part(self, batch: int) -> Location:
         return self.folder / f"batch={batch}"

@@ -20,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> "Location":
+        """The same place with its scheme and full path, as the catalog needs it."""
+        file_system, path = self.resolve()
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self.resolve()
         return file_system.exists(path)
@@ -28,17 +33,14 @@ class Location:
         """Whether a Spark write to this folder has run to its end."""
         return (self / SUCCESS_MARKER).exists()
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if there is no such folder."""
-        file_system, path = self.resolve()
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
-
-    def numbers(self, label: str) -> list[int]:
-        """The numbers of the sub-folders called ``<label>=<number>``, ascending."""
-        parts = [name.partition("=") for name in self.names()]
-        return sorted(int(number) for found, _, number in parts if found == label)
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a glob; none if there is no such folder."""
+        file_system, path = (self / pattern).resolve()
+        return [status.getPath().getName() for status in file_system.globStatus(path) or []]
+
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of the entries called ``<prefix><number>``, ascending."""
+        return sorted(int(name.removeprefix(prefix)) for name in self.names(f"{prefix}[0-9]*"))
 
     def size(self) -> int:
         """The bytes stored under this location."""

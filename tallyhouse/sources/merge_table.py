@@ -10,6 +10,8 @@ from tallyhouse.functions.columns import columns
 from tallyhouse.operators.change_feed import IS_DELETE, apply_changes, latest_per_key, newer_than
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.stored_table import StoredTable
+from tallyhouse.sources.versioned_table import VersionedTable
 
 # Pending changes are folded into the base once there are this many batches of them ...
 MAX_PENDING_BATCHES = 256
@@ -18,100 +20,100 @@ MAX_PENDING_SHARE = 0.25
 MIN_COMPACTION_BYTES = 128 * 1024 * 1024
 
 
-class MergeTable:
+class MergeTable(StoredTable):
     """A keyed table stored as a base, plus the batches of changes merged since.
 
     A merge writes only its own changes, and reading reconciles them with the base: per key, the
     greatest ``sequence`` wins, whenever it arrived. Deletes stay as markers, so a late older
-    write cannot revive a key. Stored files are never altered, so a failed merge or compaction
-    leaves the previous state readable. There must be only one writer at a time.
+    write cannot revive a key. Files in use are never altered, so a failed merge or compaction
+    leaves the previous state readable.
     """
 
     def __init__(
         self, folder: Location, schema: StructType | str, key: Sequence[str], sequence: str
     ):
         """``schema`` lists the table's columns, among them the key and the sequence."""
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(folder, schema)
         self.key = list(key)
         self.sequence = sequence
         self._stored = StructType([*self.schema.fields, StructField(IS_DELETE, BooleanType())])
-        self._bases = BatchTable(folder / "base", self._stored)
+        self._base = VersionedTable(folder / "base", self._stored)
 
-    def exists(self) -> bool:
-        return bool(self._bases.batches())
-
-    def create(self, rows: DataFrame | None = None) -> None:
-        """Start the table from rows that predate every change. Does nothing if it exists.
+    def create(self, rows: DataFrame) -> None:
+        """Start the table from rows that predate every change. Does nothing if it has a base.
 
         The rows are stored as they are, repeated keys included, with a null sequence.
         """
-        if not self.exists():
-            first = self._bases.read() if rows is None else rows
-            unchanged = {self.sequence: F.lit(None), IS_DELETE: F.lit(False)}
-            self._bases.append(0, first.withColumns(unchanged))
+        unchanged = {self.sequence: F.lit(None), IS_DELETE: F.lit(False)}
+        self._base.replace(0, rows.withColumns(unchanged))
 
     def has_merged(self, batch: int) -> bool:
-        return any(self._changes(base).has(batch) for base in self._bases_with_changes())
+        return any(changes.has(batch) for changes in self._all_changes())
 
     def next_batch(self) -> int:
-        following = [self._changes(base).next_batch() for base in self._bases_with_changes()]
-        return max(following, default=0)
+        return max((changes.next_batch() for changes in self._all_changes()), default=0)
 
     def merge(self, batch: int, changes: DataFrame) -> None:
-        """Commit rows with the table's columns and ``is_delete``, unless this batch is in."""
+        """Commit the latest per key of rows with the table's columns and ``is_delete``."""
+        self.commit(batch, latest_per_key(changes, self.key, self.sequence))
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        """Commit rows with the table's columns, one per key."""
+        self.commit(batch, rows.withColumn(IS_DELETE, F.lit(False)))
+
+    def commit(self, batch: int, changes: DataFrame) -> None:
+        """Store changes that are already one per key. Does nothing if this batch is in."""
         if self.has_merged(batch):
             return
-        base = self._current_base()
-        self._changes(base).append(batch, latest_per_key(changes, self.key, self.sequence))
-        if self._needs_compaction(base):
+        self._pending().append(batch, changes)
+        if self._needs_compaction():
             self.compact()
 
     def effective(self, changes: DataFrame) -> DataFrame:
         """The changes that would take effect: each key's latest, if newer than what is stored."""
         latest = latest_per_key(changes, self.key, self.sequence)
-        base = self._current_base()
-        stored = self._changes(base).read()
-        if base > 0:
-            stored = stored.unionByName(self._bases.read([base]))
+        stored = self._pending().read()
+        if self._compactions():
+            stored = stored.unionByName(self._base.read())
         return newer_than(latest, stored, self.key, self.sequence)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        live = self._reconciled(self._current_base()).where(~F.col(IS_DELETE))
-        return live.select(columns(self.schema.names))
+        return self._reconciled().where(~F.col(IS_DELETE)).select(columns(self.schema.names))
 
     def compact(self) -> None:
-        """Write a new base that includes the pending changes. Earlier bases are left in place."""
-        base = self._current_base()
-        self._bases.append(base + 1, self._reconciled(base))
+        """Write a new base that includes the pending changes, so that reading needs no join."""
+        self._base.replace(self._compactions() + 1, self._reconciled())
 
-    def _reconciled(self, base: int) -> DataFrame:
-        rows, pending = self._bases.read([base]), self._changes(base)
+    def _reconciled(self) -> DataFrame:
+        rows, pending = self._base.read(), self._pending()
         if not pending.batches():
             return rows
         changes = latest_per_key(pending.read(), self.key, self.sequence)
-        if base > 0:
+        if self._base.version() is None:
+            return changes
+        if self._compactions():
             changes = newer_than(changes, rows, self.key, self.sequence)
         return apply_changes(rows, changes, self.key)
 
-    def _needs_compaction(self, base: int) -> bool:
-        pending = self._changes(base).folder
+    def _needs_compaction(self) -> bool:
+        pending = self._pending().folder
         if len(pending.names()) >= MAX_PENDING_BATCHES:
             return True
         pending_bytes = pending.size()
         if pending_bytes < MIN_COMPACTION_BYTES:
             return False
-        return pending_bytes >= MAX_PENDING_SHARE * (self._bases.folder / f"batch={base}").size()
+        return pending_bytes >= MAX_PENDING_SHARE * self._base.size()
+
+    def _compactions(self) -> int:
+        """How often the base was rewritten. Until the first time it holds no sequence."""
+        return self._base.version() or 0
 
-    def _current_base(self) -> int:
-        bases = self._bases.batches()
-        if not bases:
-            raise FileNotFoundError(f"no table has been created at {self.folder.path}")
-        return bases[-1]
+    def _pending(self) -> BatchTable:
+        return self._changes(self._compactions())
 
-    def _bases_with_changes(self) -> list[int]:
-        return (self.folder / "changes").numbers("base")
+    def _all_changes(self) -> list[BatchTable]:
+        return [self._changes(base) for base in (self.folder / "changes").numbers("base=")]
 
     def _changes(self, base: int) -> BatchTable:
         return BatchTable(self.folder / "changes" / f"base={base}", self._stored)

@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         path = context.getCheckpointDir()
@@ -40,14 +40,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and return them without their lineage.
 
     Unlike ``checkpoint()``, a written table is columnar and has a known size, so later joins can
-    prune its columns and broadcast it when, and only when, it is small.
+    prune its columns and broadcast it when, and only when, it is small. The table is removed when
+    the application ends.
     """
-    return _write_and_read(rows, shared_folder(rows.sparkSession) / unique_name("rows"))
+    own_folder = shared_folder(rows.sparkSession) / unique_name("rows")
+    written = _write_and_read(rows, own_folder)
+    file_system, path = own_folder.resolve()
+    file_system.deleteOnExit(path)
+    return written
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Give a loop its own `materialize`, whose tables are removed when the block ends."""
+    """Give a block its own `materialize`, whose tables are removed when the block ends."""
     own_folder = shared_folder(spark) / unique_name("scratch")
     own_folder.make_folder()
     steps = count()
@@ -58,15 +63,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         file_system.delete(path, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a block of several actions. Lost parts are recomputed from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -1,5 +1,6 @@
 """A catalog database and its folder: where jobs publish their tables."""
 
+import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -28,10 +29,11 @@ class Warehouse:
         """Open the database, creating it (at ``location``, if given) when there is none."""
         self.spark = spark
         self.database = database
+        folder = Location(spark, str(location)).absolute() if location else None
         if not spark.catalog.databaseExists(quote(database)):
-            placed = f" LOCATION {_sql_text(location)}" if location else ""
+            placed = f" LOCATION {_sql_text(folder.path)}" if folder else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{placed}")
-        self.folder = Location(spark, str(location or self._catalog_location()))
+        self.folder = folder or Location(spark, self._catalog_location())
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -41,10 +43,12 @@ class Warehouse:
 
     @classmethod
     def of_inputs(cls, spark: SparkSession, data_dir: str, *tables: str) -> "Warehouse":
-        """A new database in which these input tables of a folder are catalog tables."""
-        inputs = cls.fresh(spark)
+        """The database, one per folder, in which these of its input tables are catalog tables."""
+        folder = Location(spark, str(data_dir)).absolute().path
+        database = f"tallyhouse_inputs_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+        inputs = cls(spark, database, (shared_folder(spark) / database).path)
         for table in tables:
-            path = datasets.table_path(data_dir, table)
+            path = datasets.table_path(folder, table)
             # The catalog takes a missing folder for an empty table, which would wipe the outputs.
             if not Location(spark, path).exists():
                 raise FileNotFoundError(f"input table {table} is not at {path}")
@@ -112,14 +116,12 @@ class Warehouse:
     ) -> None:
         """Overwrite just the partitions that the rows fall in, and the ``emptied`` with nothing."""
         name = self.name(table)
-        stored = self.read(table)
-        writer = rows.select(columns(stored.columns)).write.partitionBy(partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            (self.folder / table).path, mode="overwrite"
-        )
+        rows = rows.select(columns(self.read(table).columns))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition).parquet((self.folder / table).path)
+        nothing = rows.drop(partition).limit(0)
         for value in emptied:
-            spec = f"PARTITION ({quote(partition)} = {'NULL' if value is None else _sql_text(value)})"
-            nothing = rows.select(columns(stored.columns)).drop(partition).limit(0)
+            spec = f"PARTITION ({quote(partition)} = {_sql_text(value)})"
             self.spark.sql(f"INSERT OVERWRITE {name} {spec} TABLE {{nothing}}", nothing=nothing)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
         self.spark.catalog.recoverPartitions(name)
@@ -175,5 +177,7 @@ class Warehouse:
         return described.where(F.col("info_name") == "Location").first()["info_value"]
 
 
-def _sql_text(text: object) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _sql_text(value: object) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_text import is_json_object
 from tallyhouse.operators.change_feed import IS_DELETE
 from tallyhouse.operators.documents import is_object, parse_documents
 from tallyhouse.plans.subscriptions.documents import (
@@ -15,14 +16,9 @@ from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.datasets import MUTATIONS, load
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge_table import MergeTable
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feed import Feed
 
-QUARANTINE_SCHEMA = (
-    "mutation_id bigint, mutated_at timestamp_ntz, document_id string, document string"
-)
-
 
 def follow_subscription_writes(feed: Feed, folder: Location) -> DataFrame:
     """Append one flat row per subscription write, however often it is delivered; return the table.
@@ -30,24 +26,21 @@ def follow_subscription_writes(feed: Feed, folder: Location) -> DataFrame:
     The table has ``mutation_id``, ``mutated_at`` and the notifications columns. Writes whose
     document is null or no JSON object go to ``quarantine``, also once each.
     """
-    writes = subscription_rows(feed.read(MUTATIONS)).where(~F.col(IS_DELETE))
-    flat = parse_documents(writes, recorded_schema()).select(
-        "mutation_id",
-        "mutated_at",
-        *notification_columns(F.col("document_id")),
-        is_object().alias("is_sound"),
-    )
-    table = BatchTable(folder / "notifications", flat.drop("is_sound").schema)
-    quarantine = BatchTable(folder / "quarantine", QUARANTINE_SCHEMA)
+    layout = ["mutation_id", "mutated_at", *notification_columns(F.col("document_id"))]
+
+    def flattened(writes: DataFrame) -> DataFrame:
+        return parse_documents(writes, recorded_schema()).where(is_object()).select(layout)
+
+    stream = subscription_rows(feed.read(MUTATIONS)).where(~F.col(IS_DELETE)).drop(IS_DELETE)
+    table = BatchTable(folder / "notifications", flattened(stream).schema)
+    quarantine = BatchTable(folder / "quarantine", stream.schema)
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived) as rows:
-            broken = rows.where("NOT is_sound").withColumnRenamed("corrupt_record", "document")
-            for target, part in ((table, rows.where("is_sound")), (quarantine, broken)):
-                fresh = target.unseen(part.select(target.schema.names), ["mutation_id"])
-                target.append(batch, fresh.distinct())
+    def store(writes: DataFrame, batch: int) -> None:
+        table.append(batch, flattened(table.unseen(writes, "mutation_id").distinct()))
+        broken = writes.where(~is_json_object(F.col("document")))
+        quarantine.append(batch, quarantine.unseen(broken, "mutation_id").distinct())
 
-    feed.run(flat, store, folder / "checkpoint")
+    feed.run(stream, store, folder / "checkpoint")
     return table.read()
 
 
@@ -66,7 +59,7 @@ def stream_notifications_ingest(
 ) -> DataFrame:
     """Flatten the subscription writes of the change feed into an append-only table."""
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_notifications_ingest"
-    feed = feed or Feed.replaying(load(spark, data_dir, "userdata_mutations"), folder / "arrivals")
+    feed = feed or Feed.replaying(data_dir, "userdata_mutations", folder)
     write = ["mutation_id", "document_id", "mutated_at"]
     settings = ["accountuserid", "enabled", "serialnumber", "from_time", "to_time", "days_of_week"]
     return follow_subscription_writes(feed, folder).select(*write, *settings)
@@ -77,5 +70,5 @@ def stream_document_store_mirror(
 ) -> DataFrame:
     """Keep a table of keys and documents in step with the store, from its dump and change feed."""
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_document_store_mirror"
-    feed = feed or Feed.replaying(load(spark, data_dir, "userdata_mutations"), folder / "arrivals")
+    feed = feed or Feed.replaying(data_dir, "userdata_mutations", folder)
     return follow_store(feed, folder, load(spark, data_dir, "userdata_entry"))

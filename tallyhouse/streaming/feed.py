@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.datasets import load, table_path
 from tallyhouse.sources.files import MARK_SUCCESS, Location
 
 REPLAY_BATCHES = 3
+REPLAY_ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -25,14 +27,17 @@ class Feed:
     poll_interval: str | None = None
 
     @classmethod
-    def replaying(cls, table: DataFrame, folder: Location, batches: int = REPLAY_BATCHES) -> "Feed":
-        """A feed that delivers a stored table's rows unchanged, for backfilling a streaming job."""
-        if not folder.is_complete():
-            rows_per_batch = math.ceil(table.count() / batches)
-            writer = table.write.mode("overwrite").options(**MARK_SUCCESS)
-            writer.option("maxRecordsPerFile", rows_per_batch).parquet(folder.path)
-        files = sum(name.endswith(".parquet") for name in folder.names())
-        return cls(folder, max(1, math.ceil(files / batches)))
+    def replaying(cls, data_dir: str, table: str, job_folder: Location) -> "Feed":
+        """A feed that delivers an input table's rows unchanged, for backfilling a streaming job.
+
+        The table's files are read where they lie. Only if they are too few to make several
+        batches is the table first cut into smaller ones, under the job's folder.
+        """
+        folder = Location(job_folder.spark, table_path(data_dir, table))
+        if len(folder.names("*.parquet")) < REPLAY_BATCHES:
+            folder = job_folder / "arrivals"
+            _cut_into_files(load(folder.spark, data_dir, table), folder)
+        return cls(folder, max(1, math.ceil(len(folder.names("*.parquet")) / REPLAY_BATCHES)))
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows, by a declared schema."""
@@ -57,3 +62,11 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _cut_into_files(table: DataFrame, folder: Location) -> None:
+    """Write the table once; a restarted stream must find the very files that it has begun on."""
+    if not folder.is_complete():
+        rows_per_file = min(math.ceil(table.count() / REPLAY_BATCHES), REPLAY_ROWS_PER_FILE)
+        writer = table.write.mode("overwrite").options(**MARK_SUCCESS)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)

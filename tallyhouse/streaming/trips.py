@@ -5,41 +5,45 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.times import hour_start, wall_clock_time
 from tallyhouse.operators.change_feed import IS_DELETE
-from tallyhouse.operators.counting import count_by
-from tallyhouse.operators.history import changes_against, fingerprint_index
+from tallyhouse.operators.counting import add_counts, count_by
+from tallyhouse.operators.history import snapshot_changes
+from tallyhouse.operators.pruning import within_range_of
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.trips import (
     HISTORY_SCHEMA,
     NEWER_SNAPSHOT_DATE,
     STATION_PAIR,
-    STATION_PAIR_SCHEMA,
+    SUMMARY_SCHEMA,
     TRACKED,
     TRIP_ID,
 )
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.count_table import CountTable
 from tallyhouse.sources.datasets import REVISIONS, TRIPS, load
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge_table import MergeTable
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import scratch_tables
+from tallyhouse.sources.versioned_table import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feed import Feed
 
-_STATION_HOUR_SCHEMA = "start_station string, hour_start timestamp_ntz"
+STATION_HOUR = ["start_station", "hour_start"]
+HOURS_SCHEMA = "start_station string, hour_start timestamp_ntz, departures bigint"
+DEPARTURES_SCHEMA = "start_station string, hour_start timestamp_ntz, trip_id bigint"
+TRIP_ROUTES_SCHEMA = "trip_id bigint, start_station string, end_station string, revision_id bigint"
 
 
 def follow_pair_counts(feed: Feed, folder: Location) -> DataFrame:
     """Keep a stored count of the arriving trips per station pair, and return it.
 
     The running counts are Spark's streaming state, one row per pair, and each batch stores the
-    pairs that it moved.
+    pairs that it moved. A count only ever grows, so the greatest one stored is the current one.
     """
-    summary = CountTable(folder / "summary", STATION_PAIR_SCHEMA, "trips")
-    summary.create()
+    summary = MergeTable(folder / "summary", SUMMARY_SCHEMA, STATION_PAIR, sequence="trips")
     counts = count_by(feed.read(TRIPS), STATION_PAIR, "trips")
-    feed.run(counts, lambda moved, batch: summary.replace(batch, moved), folder / "checkpoint")
+    feed.run(counts, lambda moved, batch: summary.upsert(batch, moved), folder / "checkpoint")
     return summary.read()
 
 
@@ -47,25 +51,24 @@ def follow_hourly_departures(feed: Feed, folder: Location) -> DataFrame:
     """Keep a stored count of distinct trips per station and hour of event time, and return it.
 
     Exact counts without a lateness limit must remember every departure. They are remembered in a
-    table, of which a batch reads only its own span of hours, and not in executor memory. Rows
-    without id, station or valid start go to ``rejects``.
+    table instead of executor memory, and a batch recounts just the station hours that it touches.
+    Rows without id, station or valid start go to ``rejects``.
     """
-    hours = CountTable(folder / "hours", _STATION_HOUR_SCHEMA, "departures")
-    counted = BatchTable(folder / "counted", f"{_STATION_HOUR_SCHEMA}, trip_id bigint")
+    hours = MergeTable(folder / "hours", HOURS_SCHEMA, STATION_HOUR, sequence="departures")
+    departures = BatchTable(folder / "departures", DEPARTURES_SCHEMA)
     rejects = BatchTable(folder / "rejects", TRIPS)
-    departure = ["hour_start", "start_station", TRIP_ID]
-    is_unusable = F.expr(" OR ".join(f"{name} IS NULL" for name in departure))
-
-    def store(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived) as trips:
-            rejects.append(batch, trips.where(is_unusable))
-            usable = trips.where(~is_unusable).select(departure)
-            counted.append(batch, counted.unseen(usable, departure).distinct())
-        hours.add(batch, counted.read([batch]).withColumn("departures", F.lit(1)))
-
-    hours.create()
-    timed = feed.read(TRIPS).withColumn("hour_start", hour_start(wall_clock_time("start_date")))
-    feed.run(timed, store, folder / "checkpoint")
+    is_unusable = F.expr(" OR ".join(f"{name} IS NULL" for name in departures.schema.names))
+
+    def store(trips: DataFrame, batch: int) -> None:
+        rejects.append(batch, trips.where(is_unusable))
+        departures.append(batch, trips.where(~is_unusable))
+        touched = departures.read([batch]).select(STATION_HOUR)
+        nearby = within_range_of(departures.read(), touched, "hour_start")
+        recount = lookup(nearby, touched.distinct(), STATION_HOUR, "left_semi").distinct()
+        hours.upsert(batch, count_by(recount, STATION_HOUR, "departures"))
+
+    hour = computed_once(hour_start(wall_clock_time("start_date")))
+    feed.run(feed.read(TRIPS).withColumn("hour_start", hour), store, folder / "checkpoint")
     return hours.read()
 
 
@@ -74,17 +77,16 @@ def follow_history(
 ) -> DataFrame:
     """Append the arriving trips that differ from the base snapshot to a history, and return it.
 
-    The base is reduced once to ids and fingerprints, stored in id order so that a batch reads only
-    the range of ids that it spans.
+    A batch reads only the range of ids that it spans, and a small one does not shuffle the base.
     """
-    index = BatchTable(folder / "base_index", "trip_id bigint, hash_key bigint, copies bigint")
     history = BatchTable(folder / "history", HISTORY_SCHEMA)
 
     def store(trips: DataFrame, batch: int) -> None:
-        older = index.spanning(trips, TRIP_ID)
-        history.append(batch, changes_against(older, trips, TRIP_ID, TRACKED, record_date))
+        older = within_range_of(base, trips, TRIP_ID)
+        with scratch_tables(folder.spark) as keep:
+            changes = snapshot_changes(older, trips, TRIP_ID, TRACKED, record_date, keep)
+            history.append(batch, changes)
 
-    index.append(0, fingerprint_index(base, TRIP_ID, TRACKED).orderBy(TRIP_ID, "hash_key"))
     feed.run(feed.read(TRIPS).select(TRIP_ID, *TRACKED), store, folder / "checkpoint")
     return history.read()
 
@@ -95,21 +97,21 @@ def follow_revised_counts(feed: Feed, folder: Location, snapshot: DataFrame) ->
     A second table remembers each trip's pair and latest revision. A revision that is newer than
     that takes the trip's rows back from their pairs and, unless it deletes, adds one to its own.
     """
-    trip_schema = f"trip_id bigint, {STATION_PAIR_SCHEMA}, revision_id bigint"
-    trips = MergeTable(folder / "trips", trip_schema, [TRIP_ID], "revision_id")
-    summary = CountTable(folder / "summary", STATION_PAIR_SCHEMA, "trips")
+    trips = MergeTable(folder / "trips", TRIP_ROUTES_SCHEMA, [TRIP_ID], "revision_id")
+    summary = VersionedTable(folder / "summary", SUMMARY_SCHEMA)
 
     def store(revisions: DataFrame, batch: int) -> None:
-        with cached(trips.effective(revisions)) as winners:
+        with scratch_tables(folder.spark) as keep:
+            winners = keep(trips.effective(revisions))
             replaced = lookup(trips.read(), winners.select(TRIP_ID), [TRIP_ID], "left_semi")
             taken = replaced.select(*STATION_PAIR, F.lit(-1).alias("trips"))
             given = winners.where(~F.col(IS_DELETE)).select(*STATION_PAIR, F.lit(1).alias("trips"))
             # The summary goes first: its amounts can only be derived while the trips are unmerged.
-            summary.add(batch, taken.union(given))
-            trips.merge(batch, winners)
+            summary.replace(batch + 1, add_counts(summary.read(), taken.union(given), "trips"))
+            trips.commit(batch, winners)
 
     trips.create(snapshot)
-    summary.create(count_by(snapshot, STATION_PAIR, "trips"))
+    summary.replace(0, count_by(snapshot, STATION_PAIR, "trips"))
     stream = feed.read(REVISIONS).select(*trips.schema.names, IS_DELETE)
     feed.run(stream, store, folder / "checkpoint")
     return summary.read()
@@ -120,8 +122,7 @@ def stream_trip_summary(
 ) -> DataFrame:
     """Keep the station-pair summary current from a feed, by default the base snapshot's rows."""
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_trip_summary"
-    feed = feed or Feed.replaying(load(spark, data_dir, "trip_data"), folder / "arrivals")
-    return follow_pair_counts(feed, folder)
+    return follow_pair_counts(feed or Feed.replaying(data_dir, "trip_data", folder), folder)
 
 
 def stream_hourly_departures(
@@ -129,7 +130,7 @@ def stream_hourly_departures(
 ) -> DataFrame:
     """Count departures per station and hour from a feed, by default the newer snapshot's rows."""
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_hourly_departures"
-    feed = feed or Feed.replaying(load(spark, data_dir, "trip_data_new"), folder / "arrivals")
+    feed = feed or Feed.replaying(data_dir, "trip_data_new", folder)
     return follow_hourly_departures(feed, folder)
 
 
@@ -142,7 +143,7 @@ def stream_trip_history(
 ) -> DataFrame:
     """Append changed trips to the history as the files of the newer snapshot arrive."""
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_trip_history"
-    feed = feed or Feed.replaying(load(spark, data_dir, "trip_data_new"), folder / "arrivals")
+    feed = feed or Feed.replaying(data_dir, "trip_data_new", folder)
     return follow_history(feed, folder, load(spark, data_dir, "trip_data"), record_date)
 
 
@@ -151,5 +152,5 @@ def stream_revised_trip_summary(
 ) -> DataFrame:
     """Keep the newer snapshot's station-pair summary right under the stream of revisions."""
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_revised_trip_summary"
-    feed = feed or Feed.replaying(load(spark, data_dir, "trip_revisions"), folder / "arrivals")
+    feed = feed or Feed.replaying(data_dir, "trip_revisions", folder)
     return follow_revised_counts(feed, folder, load(spark, data_dir, "trip_data_new"))

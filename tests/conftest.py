@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import skew
+from tallyhouse.operators import pairing, skew
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support.odd_rows import odd_tables
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
@@ -46,7 +47,7 @@ def folder(spark, tmp_path):
 def split_small_keys(monkeypatch):
     """Treat even a few rows as hot, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 2)
+    monkeypatch.setattr(pairing, "COPIES_PER_CHUNK", 2)
 
 
 @pytest.fixture(scope="session")

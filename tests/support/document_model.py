@@ -24,8 +24,9 @@ def json_object(text: str | None) -> dict | None:
     def refuse(constant: str):
         raise ValueError(constant)
 
+    decoder = json.JSONDecoder(parse_constant=refuse)
     try:
-        value, _ = json.JSONDecoder(parse_constant=refuse).raw_decode((text or "").lstrip(" \t\r\n"))
+        value, _ = decoder.raw_decode((text or "").lstrip(" \t\r\n"))
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

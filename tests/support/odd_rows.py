@@ -11,7 +11,8 @@ STATIONS = ["Hub", "Hub", "Hub", "HUB", " Hub", "Old  Mill", "old\tmill", "Quay,
 STATIONS += ["Café", "Café", "\U0001f6b2 Yard", "Ａrena", "(none)", "N", "a|1:b"]
 DATES = ["7/4/2024 9:05", "07/04/2024 09:05", "7/4/2024 9:59", "6/30/2024 23:59", "7/1/2024 0:00"]
 DATES += ["3/10/2024 2:30", "11/5/2023 1:30", "2/29/2024 12:00", "6/25/2024 8:00", "6/3/2024 17:10"]
-DATES += ["2/30/2024 9:15", "3/4/2024", "5/6/2024 24:00", "7/4/2024 9:05\n", "7/4/24 9:05", "", None]
+DATES += ["2/30/2024 9:15", "3/4/2024", "5/6/2024 24:00", "7/4/2024 9:05\n", "7/4/24 9:05"]
+DATES += ["", None]
 TRIP_VALUES = {
     "start_date": DATES,
     "duration": [60, 61, 300, 900, 4000, 86_401, 0, -5, 2**31 - 1, -(2**31), None],
@@ -34,10 +35,16 @@ CLOCKS = ["00:00", "08:00", "08:00", "17:00", "22:30", "23:59", "24:00", "8:00",
 DAYS = ["Monday", "Monday", "Tuesday", "Sunday", "Sunday", "monday", "Saturday,Sunday", "", None]
 TIMES = ["2024-03-10T02:30:00Z", "2023-01-05T10:00:59Z", "2024-02-30T00:00:00Z", "2024-03-09", ""]
 TIMES += ["2024-03-09T17:05:60Z", "2024-03-09T17:05:00Z ", "2024-03-09T24:00:00Z"]
-BROKEN_TEXTS = [None, "", " ", "{}", "5", "null", "[]", '[{"name":"x"}]', "<binary>", '{"name":"cut']
-BROKEN_TEXTS += ["{'name':'x'}", '{"name":NaN}', '{"name":"x",}', '{"name":"tab\there"}']
+BROKEN_TEXTS = [None, "", " ", "{}", "5", "null", "[]", '[{"name":"x"}]', "<binary>"]
+BROKEN_TEXTS += ['{"name":"cut', "{'name':'x'}", '{"name":NaN}', '{"name":"x",}']
+BROKEN_TEXTS += ['{"name":"tab\there"}']
 BROKEN_TEXTS += ['{"name":"x","events":{"values":["On" "Off"]},"enabled":true}', 'x"name":"y"}']
-REPEATED_MEMBERS = ['"name":"last"', '"enabled":"no"', '"enabled":false', '"events":7', '"zones":null']
+REPEATED_MEMBERS = ['"name":"last"', '"enabled":"no"', '"enabled":false']
+REPEATED_MEMBERS += ['"events":7', '"zones":null']
+OTHER_KEYS = ["device_D1", "device_D2", "device_D3", "device_", "device_17", "account_u1"]
+ODD_KEYS = [None, "SUBSCRIPTION_1", "old_subscription_2", 'subscription_"3', "subscription-4"]
+EVENTS = ["Open", "OPEN", "Closed", "On", "Off", " on", "open,closed", "", None]
+FLAGS = ["enabled", "is_default", "isChanged", "IsChanged", "allZones"]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -136,14 +143,13 @@ def _mutations(rng):
 
 def _entry(rng, keys=250):
     if rng.random() < 0.06:
-        key = rng.choice(["device_D1", "device_D2", "device_D3", "device_", "device_17", "account_u1"])
+        key = rng.choice(OTHER_KEYS)
         members = {"account_user_id": rng.choice(USERS[:4] + [None]), "firmware": {"major": 1}}
         if key == "device_D3":
             members = {"online": True, "Online": "yes", "ports": [1, 2]}
     else:
-        odd_keys = [None, "SUBSCRIPTION_1", "old_subscription_2", 'subscription_"3', "subscription-4"]
         plain = f"subscription_{rng.randrange(keys)}"
-        key = rng.choices(["subscription_hot", plain, rng.choice(odd_keys)], [6, 11, 1])[0]
+        key = rng.choices(["subscription_hot", plain, rng.choice(ODD_KEYS)], [6, 11, 1])[0]
         members = _subscription(rng, key)
     return {"document_id": key, "document": _as_text(rng, members)}
 
@@ -169,6 +175,7 @@ def _subscription(rng, key):
             "time_blocks": listed([{"day": "Monday"}, {"day": "Monday", "type": "B"}, None], 1),
         }
     members = {
+        "type": "subscription",
         "document_id": rng.choice([key, key, "another", 5]),
         "name": rng.choice(["Door", "Tür \U0001f3e0", 'say "hi"\n', "", 12, True]),
         "account_user_id": rng.choice(USERS),
@@ -177,8 +184,8 @@ def _subscription(rng, key):
         "created_on_time": rng.choice(TIMES),
         "updated_on_time": rng.choice(TIMES),
         "notification_delay_minutes": rng.choice([0, 15, -1, "15", "soon", " 5", 1.5, 2**63]),
-        **{name: flag() for name in ("enabled", "is_default", "isChanged", "IsChanged", "allZones")},
-        "events": listed(["Open", "OPEN", "Closed", "On", "Off", " on", "open,closed", "", None], 2),
+        **{name: flag() for name in FLAGS},
+        "events": listed(EVENTS, 2),
         "notification_types": listed(["Email", "PushNotification", "email", "Sms", None], 2),
         "device_serial_numbers": listed(SERIALS),
         "recipientUserIds": listed([f"r{rng.randrange(900)}", rng.choice(USERS[-8:])], 1),
@@ -188,7 +195,7 @@ def _subscription(rng, key):
         "zones": listed(["Porch", "", None]),
         "time_blocks": listed([block() for _ in range(30)] + [None, {}, "noon"], 6),
         "client": rng.choice([{"app": "web", "build": 4}, "web/4"]),
-        "extra": {"snooze": rng.choice([1, 0.5]), "tags": [], "none": None, "grid": [[1], [2, None]]},
+        "extra": {"snooze": rng.choice([1, 0.5]), "tags": [], "no": None, "grid": [[1], [2, None]]},
     }
     return {
         name: value if rng.random() < 0.95 else None

@@ -59,7 +59,8 @@ def final_plan(result: DataFrame) -> str:
 
 
 def file_times(folder: Path | str) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    files = Path(str(folder).removeprefix("file:")).rglob("*.parquet")
+    return {path: path.stat().st_mtime_ns for path in files}
 
 
 @contextmanager

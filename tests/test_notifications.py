@@ -66,6 +66,14 @@ def test_known_documents(spark):
         assert {name: row[name] for name in expected} == expected, document
 
 
+def test_kept_keys_survive_what_the_splice_breaks(spark):
+    store = store_of(spark, "{}", ' {"name":"x"}', '{"document_id":"inner"}', "not JSON")
+    flat = flatten_notifications(store, keep_keys=True).collect()
+    assert {row.document_id for row in flat} == {"subscription_1"}
+    shown = [(row["name"], row.corrupt_record) for row in flat]
+    assert shown == [(None, None), ("x", None), (None, None), (None, "not JSON")]
+
+
 def test_rebuild(spark, tables):
     documents = [one for one in selected(tables.rows("userdata_entry")) if one.text is not None]
     expected = [spliced(one).flat_row() for one in documents]
@@ -77,7 +85,7 @@ def test_rebuild_overwrites_38_nullable_columns(spark, tables, warehouse, job):
     job(spark, tables.dir, warehouse)
     job(spark, tables.dir, warehouse)
     stored = warehouse.read("notifications")
-    assert stored.dtypes == [(name, "boolean" if name in BOOLEANS else "string") for name in COLUMNS]
+    assert stored.dtypes == [(one, "boolean" if one in BOOLEANS else "string") for one in COLUMNS]
     assert all(field.nullable for field in stored.schema)
     documents = selected(tables.rows("userdata_entry"))
     assert stored.count() == sum(one.text is not None for one in documents)
@@ -119,8 +127,8 @@ def current_rows(tables):
     for key, (mutation_id, text) in current.items():
         if text is not None:
             one = Document(key, text)
-            state = {"document_id": key, "mutation_id": mutation_id, "is_malformed": one.raw is None}
-            yield one.flat_row() | state
+            state = {"document_id": key, "mutation_id": mutation_id}
+            yield one.flat_row() | state | {"is_malformed": one.raw is None}
 
 
 def test_upsert(spark, tables):

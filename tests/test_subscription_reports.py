@@ -90,7 +90,8 @@ def test_reach_is_close_to_the_exact_counts(spark, tables):
     assert len(rows) == len(groups)
     for row in rows:
         group = groups.pop((row.is_total, row.device_type))
-        lists = [distinct_values(group, one) for one in ("device_serial_numbers", "recipientUserIds")]
+        names = "device_serial_numbers", "recipientUserIds"
+        lists = [distinct_values(group, name) for name in names]
         exact = [len(values) for values in (accounts_of(group), *lists)]
         assert row.subscriptions == len(group)
         assert [row.accounts, row.devices, row.recipients] == pytest.approx(exact, rel=0.03)
