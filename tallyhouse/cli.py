@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.application import start_application
 from tallyhouse.jobs import all_jobs
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.warehouse import Warehouse
@@ -18,7 +19,7 @@ _VALUE_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     options = _parser(jobs).parse_args(arguments)
-    spark = SparkSession.builder.appName(options.job).getOrCreate()
+    spark = start_application(options.job)
     result = _run(jobs[options.job], spark, options)
     if options.output:
         result.write.parquet(options.output)

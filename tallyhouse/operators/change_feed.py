@@ -32,8 +32,3 @@ def newer_than(
     )
     is_newer = F.col("_reached").isNull() | (column(sequence) > F.col("_reached"))
     return lookup(changes, reached, key, "left").where(is_newer).drop("_reached")
-
-
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace all rows of each changed key by its one change."""
-    return lookup(rows, changes.select(columns(key)), key, "left_anti").unionByName(changes)

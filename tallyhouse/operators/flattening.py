@@ -5,18 +5,7 @@ from collections.abc import Iterable, Iterator
 from itertools import count
 
 from pyspark.sql import Column
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
-
-
-def flat_friendly(schema: StructType) -> StructType:
-    """The schema with arrays and empty structs as strings, so that they are read as JSON text."""
-
-    def simplified(data_type: DataType) -> DataType:
-        if isinstance(data_type, StructType) and data_type.fields:
-            return flat_friendly(data_type)
-        return StringType() if isinstance(data_type, ArrayType | StructType) else data_type
-
-    return StructType([StructField(field.name, simplified(field.dataType)) for field in schema])
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 def leaf_columns(struct: Column, schema: StructType, taken: Iterable[str] = ()) -> list[Column]:

@@ -39,13 +39,14 @@ def modularity_communities(edges: DataFrame, tolerance: float = 2e-4) -> DataFra
     node and no merger of two communities would raise modularity by more than ``tolerance``.
     """
     with scratch_tables(edges.sparkSession) as keep:
-        links = keep(_summed(both_ways(edges)))
-        volume = links.agg(F.sum("weight")).first()[0] or 1
-        members = _singletons(links, "source", "weight")
+        ties = keep(both_ways(edges).groupBy(*ENDS).agg(F.sum("weight").alias("weight")))
+        volume = ties.agg(F.sum("weight")).first()[0] or 1
+        links = keep(_links(ties))
+        members = _singletons(links)
         while True:
             members, _ = _settle(links, members, volume, tolerance, keep)
-            groups, bridges = _singletons(members, "label", "degree"), _between(links, members)
-            groups, merged = _settle(keep(bridges), groups, volume, tolerance, keep)
+            bridges = keep(_links(relabel(ties, members, *ENDS)))
+            groups, merged = _settle(bridges, _singletons(bridges), volume, tolerance, keep)
             if not merged:
                 return materialize(name_groups(members).select("node", "degree", "label"))
             members = relabel(members, groups, "label")
@@ -95,45 +96,47 @@ def _best_moves(links: DataFrame, members: DataFrame, volume: int) -> DataFrame:
     The qualities sum to the modularity, apart from a constant.
     """
     masses = members.groupBy("label").agg(F.sum("degree").alias("mass"))
-    placed = lookup(members, masses, ["label"])
-    neighbours = placed.selectExpr("node AS target", "label AS other", "mass AS other_mass")
-    ties = (
-        lookup(links, neighbours, ["target"])
-        .groupBy(F.col("source").alias("node"), "other", "other_mass")
-        .agg(F.sum("weight").alias("weight"))
+    is_loop = F.col("source") == F.col("target")
+    options = (
+        lookup(links, members.selectExpr("node AS target", "label"), ["target"])
+        .groupBy(F.col("source").alias("node"), "degree", "label")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
     )
-    is_own, pull = F.col("other") == F.col("label"), F.col("degree") / volume
-    surplus = (F.col("weight") - pull * F.col("other_mass")).alias("surplus")
-    choices = (
-        lookup(ties, placed, ["node"])
-        .groupBy("node", "degree", "label", "mass")
+    is_own = F.col("is_own")
+    # How much more a node is tied to a community's other members than chance would have it.
+    mass_of_others = F.col("mass") - F.when(is_own, F.col("degree")).otherwise(0)
+    surplus = F.col("weight") - F.col("degree") / volume * mass_of_others
+    option = F.struct(surplus.alias("surplus"), "mass", "label")
+    return (
+        lookup(options, masses, ["label"])
+        .groupBy("node", "degree")
         .agg(
-            sum_or_zero(F.when(is_own, F.col("weight"))).alias("inside"),
-            F.max(F.when(~is_own, F.struct(surplus, "other_mass", "other"))).alias("best"),
+            F.max(F.when(is_own, option)).alias("own"),
+            F.max(F.when(~is_own, option)).alias("other"),
+        )
+        .select(
+            "node",
+            "degree",
+            "own.label",
+            F.col("other.label").alias("best"),
+            F.expr("(other.mass, other.label) > (own.mass, own.label)").alias("to_heavier"),
+            (2 * (F.col("other.surplus") - F.col("own.surplus")) / volume).alias("gain"),
+            (F.col("own.surplus") / volume).alias("quality"),
         )
-    )
-    own_surplus = F.col("inside") - pull * (F.col("mass") - F.col("degree"))
-    return choices.select(
-        "node",
-        "degree",
-        "label",
-        F.col("best.other").alias("best"),
-        F.expr("(best.other_mass, best.other) > (mass, label)").alias("to_heavier"),
-        (2 * (F.col("best.surplus") - own_surplus) / volume).alias("gain"),
-        (own_surplus / volume).alias("quality"),
     )
 
 
-def _singletons(rows: DataFrame, node: str, degree: str) -> DataFrame:
-    nodes = rows.groupBy(F.col(node).alias("node")).agg(F.sum(degree).alias("degree"))
-    return nodes.withColumn("label", F.col("node"))
+def _links(ties: DataFrame) -> DataFrame:
+    """One link per pair of nodes, with its source's ``degree``, and a weightless loop per node.
 
-
-def _between(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The links between communities. Inner ones become a weightless loop that keeps it listed."""
-    outer = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
-    return _summed(relabel(links, members, *ENDS).withColumn("weight", outer))
+    A node's ties to itself count only towards its degree: no move can change them.
+    """
+    summed = ties.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
+    degrees = summed.groupBy("source").agg(F.sum("weight").alias("degree"))
+    outer = lookup(summed.where(F.col("source") != F.col("target")), degrees, ["source"])
+    return outer.unionByName(degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)}))
 
 
-def _summed(links: DataFrame) -> DataFrame:
-    return links.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
+def _singletons(links: DataFrame) -> DataFrame:
+    own_loops = links.where(F.col("source") == F.col("target"))
+    return own_loops.selectExpr("source AS node", "degree", "source AS label")

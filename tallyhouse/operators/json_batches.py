@@ -1,0 +1,105 @@
+"""Summing up the structure of Arrow batches of JSON objects, inside a Spark task.
+
+Spark's own functions cannot walk a document of unknown shape: its variant type refuses an object
+that repeats a member. Each function here reduces a batch to a few rows, which Spark then merges.
+"""
+
+import json
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The functions travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PATH_SCHEMA = pa.schema(
+    {"group": pa.string(), "steps": pa.list_(pa.string()), "data_type": pa.string()}
+)
+MEMBER_SCHEMA = pa.schema(
+    {"name": pa.string(), "data_type": pa.string(), "documents": pa.int64(), "least": pa.string()}
+)
+
+# No more documents than this are held in parsed form at a time.
+_DOCUMENTS_PER_CHUNK = 128
+_TYPE_NAMES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "long",
+    float: "double",
+    str: "string",
+    list: "array",
+    dict: "struct",
+}
+
+
+def list_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``(group, document)``, each group's paths with the types seen there.
+
+    A path is a list of steps: a member's name, or null for an array's elements.
+    """
+    for batch in batches:
+        found = set()
+        for start in range(0, len(batch), _DOCUMENTS_PER_CHUNK):
+            for group, roots in _by_label(_parsed(batch.slice(start, _DOCUMENTS_PER_CHUNK))):
+                found.update((group, *typed_path) for typed_path in _typed_paths(roots))
+        rows = [(group, list(map(_storable, steps)), kind) for group, steps, kind in found if steps]
+        yield _as_batch(rows, PATH_SCHEMA)
+
+
+def count_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``(text, document)``, per top-level member and type the documents and the least text.
+
+    The documents themselves are counted under a null name.
+    """
+    for batch in batches:
+        texts = _by_label(
+            ((name, _TYPE_NAMES[type(value)]), text)
+            for text, root in _parsed(batch)
+            for name, value in [(None, root), *root.items()]
+        )
+        rows = [
+            (_storable(name), kind, len(seen), min(set(seen) - {None}, default=None))
+            for (name, kind), seen in texts
+        ]
+        yield _as_batch(rows, MEMBER_SCHEMA)
+
+
+def _typed_paths(roots: list) -> Iterator[tuple[tuple, str]]:
+    """Descend through many documents at once, visiting each path with all the values it has."""
+    pending = [((), roots)]
+    while pending:
+        steps, values = pending.pop()
+        for kind, alike in _by_label(zip(map(type, values), values)):
+            is_too_long = kind is int and not -(2**63) <= min(alike) <= max(alike) < 2**63
+            yield steps, "double" if is_too_long else _TYPE_NAMES[kind]
+            if kind is dict:
+                members = _by_label(member for value in alike for member in value.items())
+                pending += [((*steps, name), inner) for name, inner in members]
+            elif kind is list:
+                elements = [element for value in alike for element in value]
+                pending.append(((*steps, None), elements or [None]))
+
+
+def _parsed(batch: pa.RecordBatch) -> Iterator[tuple]:
+    decoder = json.JSONDecoder()
+    for label, document in zip(*[column.to_pylist() for column in batch.columns]):
+        yield label, decoder.raw_decode(document.lstrip())[0]
+
+
+def _by_label(pairs: Iterable[tuple]) -> Iterable[tuple[object, list]]:
+    values = defaultdict(list)
+    for label, value in pairs:
+        values[label].append(value)
+    return values.items()
+
+
+def _storable(name: str | None) -> str | None:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
+    return name and name.encode(errors="replace").decode()
+
+
+def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

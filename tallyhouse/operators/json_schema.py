@@ -1,14 +1,16 @@
-"""Schema inference over every document of a text column.
+"""Schema inference over every JSON object in the column ``document``.
 
-Spark reduces the documents to one specimen per distinct structure. A small Python function lists
-the paths of those few specimens, and Spark merges the types found per path.
+Each task lists the paths and types that it sees, and Spark merges those short lists. The documents
+are read once and never shuffled. Longs and doubles merge to double. Any other mix of types, or
+nothing but nulls, gives string.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -22,9 +24,11 @@ from pyspark.sql.types import (
 
 from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.functions.json_text import is_json_object
+from tallyhouse.operators import json_batches
 from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.scratch import materialize
 
-# More paths than this mean that member names are data, and the documents will not make a table.
+# More paths than this mean that some member names are data, and must not become columns.
 MAX_TABLE_PATHS = 10_000
 
 _SCALAR_TYPES = {
@@ -33,69 +37,19 @@ _SCALAR_TYPES = {
     "double": DoubleType(),
     "string": StringType(),
 }
+_JSON_TYPE_NAMES = {"long": "number", "double": "number", "struct": "object"}
 
+# The way to a value: the names of members, and None for the elements of an array.
 Steps = tuple[str | None, ...]
 
 
-def specimens(
-    documents: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()
-) -> DataFrame:
-    """One ``specimen`` per group and structure of the JSON objects in ``document``.
-
-    ``measures`` are aggregated over the documents that each specimen stands for.
-    """
-    text = F.col("document")
-    # An object that repeats a member has no variant form, and so stands only for its own copies.
-    structure = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(text)), F.when(is_json_object(text), text)
-    )
-    return (
-        documents.groupBy(*by, F.md5(structure).alias("structure"))
-        .agg(F.min(text).alias("specimen"), *measures)
-        .where(is_json_object(F.col("specimen")))
-        .drop("structure")
-    )
-
-
-def typed_paths(specimen: Column | str) -> Column:
-    """The distinct ``(steps, data_type)`` in a JSON object.
-
-    A step is a member's name, or null for an array's elements. Types are ``null``, ``boolean``,
-    ``long``, ``double``, ``string``, ``array`` and ``struct``.
-    """
-
-    def walk(text: str) -> list[dict]:
-        kinds = {bool: "boolean", float: "double", str: "string", list: "array", dict: "struct"}
-        root, _ = json.JSONDecoder().raw_decode(text.lstrip())
-        pending, found = [((name,), value) for name, value in root.items()], set()
-        while pending:
-            steps, value = pending.pop()
-            if type(value) is int:
-                found.add((steps, "long" if -(2**63) <= value < 2**63 else "double"))
-                continue
-            found.add((steps, kinds.get(type(value), "null")))
-            if isinstance(value, dict):
-                pending += [((*steps, name), inner) for name, inner in value.items()]
-            elif isinstance(value, list):
-                pending += [((*steps, None), inner) for inner in value or [None]]
-        return [
-            {"steps": [s and s.encode(errors="replace").decode() for s in steps], "data_type": kind}
-            for steps, kind in found
-        ]
-
-    entries = "array<struct<steps:array<string>,data_type:string>>"
-    return F.pandas_udf(lambda texts: texts.map(walk), entries)(specimen)
-
-
 def infer_paths(documents: DataFrame) -> DataFrame:
     """Every ``path`` in the documents, such as ``blocks.values[].day``, with its ``data_type``.
 
-    Longs and doubles merge to double. Any other mix, or nothing but nulls, gives string, and the
-    paths below such a one are left out.
+    The paths below one that was widened to string are left out.
     """
-    seen = specimens(documents).select(F.inline(typed_paths("specimen"))).distinct()
-    steps = F.col("steps")
-    types = seen.groupBy(_path(steps).alias("path")).agg(_merged_type().alias("data_type"))
+    seen, steps = materialize(_typed_paths(documents).distinct()), F.col("steps")
+    types = seen.groupBy(_path(steps).alias("path")).agg(_merged_type())
     ancestors = F.transform(steps, lambda _, depth: _path(F.slice(steps, 1, depth)))
     lineage = seen.select(_path(steps).alias("path"), F.explode(ancestors).alias("above"))
     widened = types.where(F.col("data_type") == "string").select(F.col("path").alias("above"))
@@ -103,43 +57,64 @@ def infer_paths(documents: DataFrame) -> DataFrame:
     return types.join(hidden, "path", "left_anti")
 
 
-def infer_schemas(documents: DataFrame, group: str) -> dict[str, StructType]:
-    """The Spark schema of each group's documents, merged as in `infer_paths`, in one pass."""
-    seen = specimens(documents, [group]).select(group, F.inline(typed_paths("specimen")))
-    paths = seen.groupBy(group, "steps").agg(_merged_type()).take(MAX_TABLE_PATHS + 1)
+def infer_table_schemas(documents: DataFrame, group: str) -> dict[str, StructType]:
+    """Per value of the column ``group``, a schema of structs and scalars for its documents.
+
+    Arrays and empty objects are declared as strings, so that they are read as JSON text. The same
+    goes for objects so deep that their members would exceed `MAX_TABLE_PATHS`.
+    """
+    seen = _typed_paths(documents, group).where(F.forall("steps", lambda step: step.isNotNull()))
+    merged = seen.groupBy("group", "steps").agg(_merged_type())
+    paths = merged.orderBy(F.size("steps")).take(MAX_TABLE_PATHS + 1)
     if len(paths) > MAX_TABLE_PATHS:
-        raise SchemaMismatchError(f"the documents have more than {MAX_TABLE_PATHS} distinct paths")
-    return {
-        name: _schema_of([path for path in paths if path[0] == name])
-        for name in {path[0] for path in paths}
-    }
+        paths = [path for path in paths if len(path.steps) < len(paths[-1].steps)]
+        if not paths:
+            raise SchemaMismatchError(f"the documents have more than {MAX_TABLE_PATHS} members")
+    members = defaultdict(dict)
+    for name, (*parent, member), data_type in paths:
+        members[(name, *parent)][member] = data_type
+
+    def struct_at(steps: Steps) -> DataType:
+        fields = [
+            StructField(name, struct_at((*steps, name)) if kind == "struct" else _scalar(kind))
+            for name, kind in sorted(members[steps].items())
+        ]
+        return StructType(fields) if fields else StringType()
 
+    return {name: struct_at((name,)) for name in {path.group for path in paths}}
 
-def infer_schema(documents: DataFrame) -> StructType:
-    """The Spark schema of all the documents."""
-    schemas = infer_schemas(documents.withColumn("_group", F.lit("all")), "_group")
-    return schemas.get("all", StructType())
 
+def with_inferred_leaves(declared: StructType, documents: DataFrame) -> StructType:
+    """The declared structure, with each scalar of the type that the documents have there."""
+    leaves = F.lit([list(steps) for steps in _leaf_steps(declared, ())])
+    seen = _typed_paths(documents).where(F.array_contains(leaves, F.col("steps")))
+    found = seen.groupBy("steps").agg(_merged_type()).collect()
+    return _retyped(declared, (), {tuple(steps): data_type for steps, data_type in found})
 
-def with_inferred_leaves(declared: DataType, inferred: DataType | None) -> DataType:
-    """The declared structure, with each scalar of the inferred type where one was seen there."""
-    if isinstance(declared, StructType):
-        seen = {one.name: one.dataType for one in getattr(inferred, "fields", [])}
-        return StructType(
-            [
-                StructField(one.name, with_inferred_leaves(one.dataType, seen.get(one.name)))
-                for one in declared
-            ]
-        )
-    if isinstance(declared, ArrayType):
-        element = getattr(inferred, "elementType", None)
-        return ArrayType(with_inferred_leaves(declared.elementType, element))
-    return inferred if inferred in _SCALAR_TYPES.values() else declared
 
+def member_counts(objects: DataFrame, text: Column) -> DataFrame:
+    """Per top-level ``member_name`` and ``json_type``, its ``documents`` and their ``share``.
 
-def _path(steps: Column) -> Column:
-    parts = F.transform(steps, lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
-    return F.when(F.size(steps) > 0, F.substr(F.concat_ws("", parts), F.lit(2)))
+    Every document must be a JSON object. ``least`` is the lowest ``text`` among those counted.
+    """
+    partial = objects.select(text, "document").mapInArrow(
+        json_batches.count_members, from_arrow_schema(json_batches.MEMBER_SCHEMA)
+    )
+    counts = materialize(
+        partial.replace(_JSON_TYPE_NAMES, subset="data_type")
+        .groupBy(F.col("name").alias("member_name"), F.col("data_type").alias("json_type"))
+        .agg(F.sum("documents").alias("documents"), F.min("least").alias("least"))
+    )
+    is_whole_document = F.col("member_name").isNull()
+    total = counts.where(is_whole_document).agg(F.sum("documents")).scalar()
+    return counts.where(~is_whole_document).withColumn("share", F.col("documents") / total)
+
+
+def _typed_paths(documents: DataFrame, group: str | None = None) -> DataFrame:
+    objects = documents.where(is_json_object(F.col("document")))
+    return objects.select(group or F.lit(""), "document").mapInArrow(
+        json_batches.list_paths, from_arrow_schema(json_batches.PATH_SCHEMA)
+    )
 
 
 def _merged_type() -> Column:
@@ -148,24 +123,33 @@ def _merged_type() -> Column:
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(kinds == F.lit(["double", "long"]), "double")
         .otherwise("string")
+        .alias("data_type")
     )
 
 
-def _schema_of(paths: Sequence[Row]) -> StructType:
-    children: dict[Steps, dict[str | None, str]] = {}
-    for _, steps, data_type in paths:
-        children.setdefault(tuple(steps[:-1]), {})[steps[-1]] = data_type
-    return _spark_type((), "struct", children)
+def _path(steps: Column) -> Column:
+    parts = F.transform(steps, lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
+    return F.when(F.size(steps) > 0, F.substr(F.concat_ws("", parts), F.lit(2)))
 
 
-def _spark_type(steps: Steps, data_type: str, children: Mapping[Steps, Mapping]) -> DataType:
-    below = children.get(steps, {})
+def _scalar(kind: str) -> DataType:
+    return _SCALAR_TYPES.get(kind, StringType())
 
-    def type_of(step: str | None) -> DataType:
-        return _spark_type((*steps, step), below[step], children)
 
-    if data_type == "array":
-        return ArrayType(type_of(None))
-    if data_type == "struct":
-        return StructType([StructField(name, type_of(name)) for name in sorted(below)])
-    return _SCALAR_TYPES[data_type]
+def _leaf_steps(declared: DataType, steps: Steps) -> Iterator[Steps]:
+    if isinstance(declared, StructType):
+        for field in declared:
+            yield from _leaf_steps(field.dataType, (*steps, field.name))
+    elif isinstance(declared, ArrayType):
+        yield from _leaf_steps(declared.elementType, (*steps, None))
+    else:
+        yield steps
+
+
+def _retyped(declared: DataType, steps: Steps, found: Mapping[Steps, str]) -> DataType:
+    if isinstance(declared, StructType):
+        types = [_retyped(field.dataType, (*steps, field.name), found) for field in declared]
+        return StructType(list(map(StructField, declared.names, types)))
+    if isinstance(declared, ArrayType):
+        return ArrayType(_retyped(declared.elementType, (*steps, None), found))
+    return _SCALAR_TYPES.get(found.get(steps), declared)

@@ -1,5 +1,6 @@
 """Finding the keys that hold a large share of the rows, and shuffling in spite of them."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, columns, sum_or_zero
 from tallyhouse.functions.fingerprints import hash_bucket
 
+log = logging.getLogger(__name__)
+
 # Keys are counted in this many hash buckets, which bounds what a task holds and what is collected.
 LOAD_BUCKETS = 8192
 # A key with fewer rows than this is never worth splitting.
@@ -67,15 +70,19 @@ def find_hot_keys(tables: Sequence[DataFrame], key: Sequence[str]) -> HotKeys:
         *[sum_or_zero(F.col("sizes")[place]) for place in places],
     ).first()
     limit = sum(totals) * (1 / LOAD_BUCKETS + 0.5 / shuffle_partitions(keys.sparkSession))
-    hot = {number: sizes for number, sizes in sorted(candidates) if sum(sizes) > limit}
-    return HotKeys(bucket, hot, totals)
+    crowded = {number: sizes for number, sizes in sorted(candidates) if sum(sizes) > limit}
+    hot = HotKeys(bucket, crowded, totals)
+    if hot:
+        log.info("hot values of %s hold %d of %d rows", list(key), hot.rows, sum(totals))
+    return hot
 
 
 def cluster_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition the rows by key if no key is hot; otherwise return them as they are.
 
-    Once clustered, every grouping that includes the key shares that one shuffle. With a hot key
-    they shuffle one by one instead, each combining the key's rows before they move.
+    Once clustered, every grouping that includes the key shares that one shuffle, and none wastes a
+    partial aggregate on nearly unique keys. With a hot key they shuffle one by one instead, each
+    combining the key's rows before they move.
     """
     return rows if find_hot_keys([rows], key) else rows.repartition(*columns(key))
 
@@ -85,8 +92,19 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "in
 
     Spark broadcasts ``facts`` only if it finds them small. Otherwise adaptive execution splits the
     partitions of hot keys, which it can do only where both sides come straight from a shuffle.
-    The null-safe condition ensures that, even when ``facts`` was just grouped by the same key.
+    The null-safe condition ensures that even when a side was just grouped by the same key, but not
+    when it is itself the result of a lookup by that key.
     """
     aliases = {name: f"_key_{place}" for place, name in enumerate(key)}
     same_key = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others, by a `lookup`."""
+    return lookup(rows, others.select(columns(key)).distinct(), key, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur among the others, by a `lookup`."""
+    return lookup(rows, others.select(columns(key)).distinct(), key, "left_anti")

@@ -83,7 +83,7 @@ def changed_fields(before: Column, after: Column, names: Sequence[str], label: s
 def field_changes(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     """One row per changed field of the keys that have exactly one distinct row on each side."""
     fields = [name for name in older.columns if name != key]
-    both = _keyed(older, newer, key).withColumn("_print", row_fingerprint(fields))
+    both = cluster_by_key(_keyed(older, newer, key), [key])
 
     def only_row(side: Column) -> Column:
         prints = F.when(side, F.col("_print"))
@@ -91,7 +91,8 @@ def field_changes(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
         return F.when(F.min(prints) == F.max(prints), row)
 
     return (
-        both.groupBy(column(key))
+        both.withColumn("_print", row_fingerprint(fields))
+        .groupBy(column(key))
         .agg(only_row(~F.col(IS_NEW)).alias("old"), only_row(F.col(IS_NEW)).alias("new"))
         .where(F.col("old") != F.col("new"))
         .select(column(key), changed_fields(F.col("old"), F.col("new"), fields, "column_name"))
@@ -129,7 +130,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        _keyed(target.select(columns(source.columns)), source, key)
+        cluster_by_key(_keyed(target.select(columns(source.columns)), source, key), [key])
         .groupBy(column(key))
         .agg(
             F.max(F.when(~F.col(IS_NEW), fields)).alias("old"),

@@ -2,8 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
-
+from tallyhouse.application import start_application
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -20,7 +19,7 @@ def job_parser(description: str, database: str = "default") -> ArgumentParser:
 
 def open_databases(options: Namespace, app_name: str, *inputs: str) -> tuple[Warehouse, Warehouse]:
     """The source and target databases that the options name, in the submitted session."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = start_application(app_name)
     if options.data_dir:
         source = Warehouse.of_inputs(spark, options.data_dir, *inputs)
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import splice_json_key
 from tallyhouse.operators.documents import member, parse_documents
-from tallyhouse.operators.json_schema import infer_schema, with_inferred_leaves
+from tallyhouse.operators.json_schema import with_inferred_leaves
 from tallyhouse.plans.core.command_line import job_parser, open_databases
 from tallyhouse.plans.subscriptions.documents import recorded_schema, subscription_rows
 from tallyhouse.plans.subscriptions.flat_row import notification_columns
@@ -37,7 +37,7 @@ def flatten_notifications(
         key = member("document_id")
     schema = recorded_schema()
     if infer_types:
-        schema = with_inferred_leaves(schema, infer_schema(rows))
+        schema = with_inferred_leaves(schema, rows)
     return parse_documents(rows, schema).select(notification_columns(key.cast("string")))
 
 

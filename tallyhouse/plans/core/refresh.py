@@ -16,7 +16,8 @@ from tallyhouse.plans.trips import NEWER_SNAPSHOT_DATE
 from tallyhouse.sources.datasets import SNAPSHOT_TABLES
 from tallyhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+# Named outright, since this module is called ``__main__`` when it is submitted as a script.
+log = logging.getLogger("tallyhouse.refresh")
 
 INPUT_TABLES = (*SNAPSHOT_TABLES, DUMP_TABLE)
 BUILDERS: dict[str, Callable[[Warehouse, Warehouse, date], DataFrame]] = {
@@ -62,7 +63,11 @@ def warehouse_refresh_restart(
     warehouse: Warehouse | None = None,
     run_date: date = NEWER_SNAPSHOT_DATE,
 ) -> DataFrame:
-    """Refresh in two sittings, stopping after the summary, and count the stored tables' rows."""
+    """Refresh in two sittings, stopping after the summary, and count the stored tables' rows.
+
+    This is a drill of the restart: the second sitting finds the summary finished, leaves it alone
+    and builds the other two tables.
+    """
     source = Warehouse.of_inputs(spark, data_dir, *INPUT_TABLES)
     target = warehouse or Warehouse.fresh(spark)
     refresh(source, target, run_date, [SUMMARY_TABLE])

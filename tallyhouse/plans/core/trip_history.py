@@ -59,7 +59,10 @@ def trip_history_rebuild(
 
 
 def trip_history_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Try the comparison on the lowest few rows of each snapshot, storing nothing."""
+    """Try the comparison on the lowest few rows of each snapshot, storing nothing.
+
+    Every row shown is also a row of the full comparison.
+    """
     changes = changed_trips(*load_snapshots(spark, data_dir), limit=rows)
     return changes.select(TRIP_ID, *[f"{name}_new" for name in TRACKED])
 

@@ -72,6 +72,10 @@ def load_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def trip_export_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load CSV export lines into a typed trip table, with the bad lines in quarantine."""
+    """Load CSV export lines into a typed trip table, with the bad lines in quarantine.
+
+    A line is good if it has exactly eight well-quoted fields, an id, and whole numbers that fit
+    their columns. Files that are already loaded are passed over.
+    """
     lines = load(spark, data_dir, "trip_export_lines")
     return load_exports(warehouse or Warehouse.fresh(spark), lines)

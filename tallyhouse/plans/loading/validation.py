@@ -46,7 +46,12 @@ def publish_validated(warehouse: Warehouse, snapshot: DataFrame) -> list[DataFra
 def trip_validate_partition(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the newer snapshot's sound trips by month, and return every row with its verdict."""
+    """Publish the newer snapshot's sound trips by month, and return every row with its verdict.
+
+    Exact repeats count once. ``reject_reason`` is the first that applies of 'no_id',
+    'conflicting_id', 'bad_date', 'ends_before_start', 'bad_duration' and 'no_station'. Rejected
+    rows go to a quarantine table with their raw values.
+    """
     # Read as stored: a declared schema would hide the very faults that the job has to refuse.
     snapshot = spark.read.parquet(table_path(data_dir, "trip_data_new"))
     sound, quarantined = publish_validated(warehouse or Warehouse.fresh(spark), snapshot)

@@ -117,7 +117,11 @@ def station_demand_forecast(
     first_day: date = BASE_SNAPSHOT_DATE,
     horizon: int = 28,
 ) -> DataFrame:
-    """Forecast daily departures from the base snapshot alone, beside the newer one's actuals."""
+    """Forecast daily departures from the base snapshot alone, beside the newer one's actuals.
+
+    Every station with a departure before ``first_day`` gets ``horizon`` days. The model's error is
+    stored beside those of repeating the last week and of predicting zero.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     older, newer = load_snapshots(spark, data_dir)
     last_day = first_day + timedelta(horizon - 1)

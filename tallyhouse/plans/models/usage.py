@@ -58,7 +58,11 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
 def station_usage_clusters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, clusters: int = 3
 ) -> DataFrame:
-    """Tell commuter from leisure stations, and store each cluster's mean hourly profile."""
+    """Tell commuter from leisure stations, and store each cluster's mean hourly profile.
+
+    A profile is a station's share of departures in each hour of the day, and ``distance`` is how
+    far it lies from its cluster's mean. Stations with few departures are left out.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     mean_profile = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in HOURS])
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: F.pow(own - mean, 2))

@@ -26,7 +26,11 @@ def require_one_open_version(versions: DataFrame) -> None:
 def trip_version_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every version of each trip's tracked values, with its validity and a current flag."""
+    """Store every version of each trip's tracked values, with its validity and a current flag.
+
+    The snapshot's state is version 1. A revision opens a new version only if it changes a tracked
+    value, and a delete closes the open one.
+    """
     versions = version_history(
         load(spark, data_dir, "trip_data_new"),
         load(spark, data_dir, "trip_revisions"),
@@ -71,7 +75,11 @@ def restated_summaries(snapshot: DataFrame, revisions: DataFrame, **states: Colu
 def trip_summary_as_of(
     spark: SparkSession, data_dir: str, day: date = date(2024, 8, 5)
 ) -> DataFrame:
-    """Restate the summary for a past day: as known after its load, and as it was at its start."""
+    """Restate the summary for a past day: as known after its load, and as it was at its start.
+
+    ``trips_known`` applies the revisions loaded up to that day, and ``trips_actual`` those
+    committed before it began, however late they were loaded.
+    """
     return restated_summaries(
         load(spark, data_dir, "trip_data_new"),
         load(spark, data_dir, "trip_revisions"),
@@ -81,7 +89,11 @@ def trip_summary_as_of(
 
 
 def revision_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per load how many revisions came twice, late, or after a newer one of their trip."""
+    """Report per load how many revisions came twice, late, or after a newer one of their trip.
+
+    ``delivered`` counts rows, and the other columns count each revision once. One is ``late`` if
+    loaded more than a day after its commit, and ``stale`` if an earlier load brought a newer one.
+    """
     trip_night = [TRIP_ID, "load_date"]
     lag = F.datediff("load_date", F.col("changed_at").cast("date"))
     feed = load(spark, data_dir, "trip_revisions").withColumn("lag", lag)

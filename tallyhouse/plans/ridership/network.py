@@ -15,13 +15,21 @@ from tallyhouse.sources.scratch import scratch_tables
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score stations by PageRank, weighting each route by its trips."""
+    """Score stations by PageRank, weighting each route by its trips.
+
+    A score is the station's long-run share of a walk that follows a random trip 85% of the time and
+    otherwise jumps to any station. The scores sum to 1.
+    """
     routes = count_by(_rides(spark, data_dir), ENDS, "weight")
     return pagerank(routes).withColumnRenamed("node", "station")
 
 
 def station_shortest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the quickest chain of median rides from the busiest station to every other."""
+    """Find the quickest chain of median rides from the busiest station to every other.
+
+    ``legs`` is the fewest rides among the quickest chains. Both it and ``total_seconds`` are null
+    for a station that cannot be reached.
+    """
     rides = _rides(spark, data_dir).where("source <> target AND duration > 0")
     with scratch_tables(spark) as keep:
         statistics = exact_statistics(rides, ENDS, "duration", {"weight": MEDIAN})
@@ -33,7 +41,11 @@ def station_shortest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stations into service areas whose trips mostly stay inside the area."""
+    """Group stations into service areas whose trips mostly stay inside the area.
+
+    An area is named after its first station in sort order. ``trips`` counts a station's trips to
+    and from other stations. The same input always gives the same areas.
+    """
     routes = count_by(_rides(spark, data_dir).where("source <> target"), ENDS, "weight")
     areas = modularity_communities(routes)
     return areas.selectExpr("node AS station", "degree AS trips", "label AS community")

@@ -26,7 +26,11 @@ UNKNOWN = "(none)"
 
 
 def trip_summary_clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips per station pair after folding variant spellings of the names together."""
+    """Count trips per station pair after folding variant spellings of the names together.
+
+    Case, extra blanks and Unicode form are folded, and an empty name becomes null. ``spellings``
+    counts the raw pairs that each row combines.
+    """
     raw = count_by(load(spark, data_dir, "trip_data_new"), STATION_PAIR, "trips")
     folded = raw.withColumns({name: fold_name(F.col(name)) for name in STATION_PAIR})
     return folded.groupBy(STATION_PAIR).agg(
@@ -76,7 +80,10 @@ def top_destinations_per_station(spark: SparkSession, data_dir: str, places: int
 
 
 def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each route's exact lowest, median, 90th-percentile, highest and mean ride time."""
+    """Give each route's exact lowest, median, 90th-percentile, highest and mean ride time.
+
+    Only positive durations count. The percentiles are durations that occur, never interpolated.
+    """
     timed = on_a_route(load(spark, data_dir, "trip_data_new")).where(F.col("duration") > 0)
     quantiles = {"median": MEDIAN, "p90": Fraction(9, 10)}
     seconds = [F.col(name).alias(f"{name}_seconds") for name in ("min", *quantiles, "max", "mean")]
@@ -85,7 +92,11 @@ def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the routes with more than a given share of all trips, in bounded memory."""
+    """Find the routes with more than a given share of all trips, in bounded memory.
+
+    A fixed grid of counters rules out most routes, and only the rest are counted. The estimates are
+    therefore the true counts.
+    """
     trips = on_a_route(load(spark, data_dir, "trip_data_new"))
     return heavy_hitters(trips, STATION_PAIR, share, "estimated_trips")
 

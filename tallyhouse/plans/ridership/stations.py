@@ -16,7 +16,11 @@ QUANTILE_ACCURACY = 1_000
 
 
 def station_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count departures and arrivals per station and day, with the running surplus of bikes."""
+    """Count departures and arrivals per station and day, with the running surplus of bikes.
+
+    Each end of a trip counts if its own station and date are usable. ``net_flow`` is arrivals minus
+    departures, and ``running_net`` its sum up to that day.
+    """
     movements = [
         F.struct(
             F.col(f"{end}_station").alias("station"),
@@ -42,7 +46,11 @@ def station_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_relocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per station pair how often a bike's next trip began away from where the last ended."""
+    """Count per station pair how often a bike's next trip began away from where the last ended.
+
+    Such a bike was moved from ``from_station`` to ``to_station`` between its rides. ``bikes``
+    counts the distinct bikes moved that way. Repeated rows count once.
+    """
     order = ["started_at", TRIP_ID, *STATION_PAIR]
     trips = load(spark, data_dir, "trip_data_new")
     identified = trips.where(F.col("bike_id").isNotNull() & F.col(TRIP_ID).isNotNull())
@@ -58,7 +66,11 @@ def bike_relocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate ride-time percentiles per start station, and overall under a null station."""
+    """Estimate ride-time percentiles per start station, and overall under a null station.
+
+    Only positive durations count. Each estimate is a duration that occurs, within 0.1% of the true
+    rank.
+    """
     trips = load(spark, data_dir, "trip_data_new")
     timed = trips.where(F.col("start_station").isNotNull() & (F.col("duration") > 0))
     estimates = F.percentile_approx("duration", [*DURATION_QUANTILES.values()], QUANTILE_ACCURACY)

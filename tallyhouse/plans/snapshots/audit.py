@@ -16,12 +16,19 @@ OVERLAP_SKETCH_BITS = 14
 
 
 def trip_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the null and repeated trip ids that make a comparison by id drop or multiply rows."""
+    """Find the null and repeated trip ids that make a comparison by id drop or multiply rows.
+
+    Per snapshot, ``*_rows`` counts an id's rows and ``*_variants`` its distinct rows. ``join_rows``
+    is the number of pairs that matching by id would make.
+    """
     return key_audit(*load_snapshots(spark, data_dir), TRIP_ID)
 
 
 def trip_snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of both snapshots, to spot a broken extract."""
+    """Profile every column of both snapshots, to spot a broken extract.
+
+    All counts are exact. Numbers compare as numbers, and dates as the text that they are.
+    """
     return profile_tables({name: load(spark, data_dir, name) for name in SNAPSHOT_TABLES})
 
 
@@ -38,7 +45,11 @@ def trip_paired_sample(
     rate: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
-    """Store the same random trips of both snapshots for a trial, and count their rows in each."""
+    """Store the same random trips of both snapshots for a trial, and count their rows in each.
+
+    Whether a trip is chosen depends only on its id and the seed, so both samples hold all rows of
+    the same trips, which two independent row limits would not.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     samples = [
         warehouse.publish(f"{name}_sample", sample_trips(load(spark, data_dir, name), rate, seed))
@@ -79,7 +90,11 @@ def estimate_overlap(older: DataFrame, newer: DataFrame) -> DataFrame:
 def approx_snapshot_overlap(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Estimate from small stored sketches how much the snapshots share in each month."""
+    """Estimate from small stored sketches how much the snapshots share in each month.
+
+    ``overlap`` is the share of distinct combinations of id and tracked values that are in both.
+    Near 1, an incremental refresh pays; far below, a rebuild does.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     sketches = [
         warehouse.publish(f"{name}_sketches", monthly_sketches(load(spark, data_dir, name)))

@@ -17,22 +17,37 @@ RIDE_IDENTITY = ["start_date", "start_station", "bike_id"]
 
 
 def trip_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every trip that was inserted, deleted, updated or edited only in untracked columns."""
+    """List every trip that was inserted, deleted, updated or edited only in untracked columns.
+
+    A trip is compared as the set of its distinct rows, so exact repeats change nothing. Rows
+    without an id are ignored.
+    """
     return snapshot_diff(*load_snapshots(spark, data_dir), TRIP_ID, TRACKED)
 
 
 def trip_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which field of which trip changed from what to what; ambiguous ids are left out."""
+    """List which field of which trip changed from what to what; ambiguous ids are left out.
+
+    An id is ambiguous if either snapshot has different rows for it. Values are shown as text.
+    """
     return field_changes(*load_snapshots(spark, data_dir), TRIP_ID)
 
 
 def trip_rekey_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match trips that look deleted with trips that look inserted but are the same ride."""
+    """Match trips that look deleted with trips that look inserted but are the same ride.
+
+    The same ride has the same start date, start station and bike. A match ``is_unambiguous`` if
+    neither of its ids has another.
+    """
     return rekey_matches(*load_snapshots(spark, data_dir), TRIP_ID, RIDE_IDENTITY)
 
 
 def trip_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count corrections per start station and tracked field, with their net effect on ride time."""
+    """Count corrections per start station and tracked field, with their net effect on ride time.
+
+    Every base row is compared with every newer row of its id, under the base row's station.
+    ``net_seconds`` sums newer minus older duration where both are known.
+    """
     older, newer = load_snapshots(spark, data_dir)
     counts = change_counts(older, newer, TRIP_ID, TRACKED, by="start_station", amount="duration")
     return counts.select(

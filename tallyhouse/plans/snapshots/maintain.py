@@ -37,7 +37,11 @@ def upsert_snapshot(warehouse: Warehouse, number: int, snapshot: DataFrame) -> D
 def trip_snapshot_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the base snapshot and upsert the newer one, keeping trips that it no longer has."""
+    """Store the base snapshot and upsert the newer one, keeping trips that it no longer has.
+
+    The table has one row per id: of several, the greatest. ``merge_action`` is 'inserted',
+    'updated', 'unchanged' or 'kept'.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     older, newer = load_snapshots(spark, data_dir)
     upsert_snapshot(warehouse, 0, older)
@@ -76,7 +80,11 @@ def advance_summary(
 def trip_summary_incremental(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the base snapshot's summary, then bring it up to the newer one by the difference."""
+    """Store the base snapshot's summary, then bring it up to the newer one by the difference.
+
+    Returns per station pair its ``old_trips``, the trips ``added`` and ``removed``, and the new
+    count. A corrected station removes a trip from one pair and adds it to another.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     older, newer = load_snapshots(spark, data_dir)
     running_summary(warehouse).replace(0, count_by(older, STATION_PAIR, "trips"))
@@ -109,7 +117,11 @@ def reconcile_days(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
 def trip_day_reconcile(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Find the start days on which the snapshots disagree, and refresh only those."""
+    """Find the start days on which the snapshots disagree, and refresh only those.
+
+    The stored table is partitioned by day, and starts as the base snapshot. It ends equal to the
+    newer one, while the files of unchanged days are never touched.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     older, newer = load_snapshots(spark, data_dir)
     if not warehouse.has(DAILY_TABLE):

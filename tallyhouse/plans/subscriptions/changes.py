@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.lists import joined
 from tallyhouse.operators.change_feed import IS_DELETE
 from tallyhouse.operators.documents import is_object, member, parse_documents
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import with_keys_of
 from tallyhouse.operators.snapshots import changed_fields
 from tallyhouse.operators.versions import version_history
 from tallyhouse.operators.windows import SplitWindow, previous
@@ -55,7 +55,11 @@ def merge_mutations(table: MergeTable, mutations: DataFrame) -> None:
 def notifications_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep the notifications current by merging the store's writes and deletes, batch by batch."""
+    """Keep the notifications current by merging the store's writes and deletes, batch by batch.
+
+    The stored table has all the notifications columns and one row per store key, and starts from
+    the dump. Only documents that take effect are parsed. A few of its columns are returned.
+    """
     folder = (warehouse or Warehouse.fresh(spark)).folder / "notifications_current"
     table = open_current_notifications(folder, load(spark, data_dir, "userdata_entry"))
     for batch in _in_commit_order(load(spark, data_dir, "userdata_mutations"), batches):
@@ -70,7 +74,7 @@ def setting_changes(dump: DataFrame, mutations: DataFrame) -> DataFrame:
     Deletes and malformed documents have no settings, and are compared with neither neighbour.
     """
     key, feed = ["document_id"], subscription_rows(mutations)
-    mutated = lookup(subscription_rows(dump), feed.select(key).distinct(), key, "left_semi")
+    mutated = with_keys_of(subscription_rows(dump), feed, key)
     versions = feed.unionByName(one_document_per_key(mutated), allowMissingColumns=True)
     window = SplitWindow(feed, key, ["mutation_id"])
     distinct = window.cluster(_settings_of(versions)).distinct()
@@ -83,7 +87,11 @@ def setting_changes(dump: DataFrame, mutations: DataFrame) -> DataFrame:
 def subscription_change_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store which settings each write really changed, ignoring mere changes of layout."""
+    """Store which settings each write really changed, ignoring mere changes of layout.
+
+    The settings are name, enabled, delay, events, channels and devices. Each is compared, as text,
+    with the version directly before the write.
+    """
     changes = setting_changes(
         load(spark, data_dir, "userdata_entry"), load(spark, data_dir, "userdata_mutations")
     )

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import column, sum_or_zero
 from tallyhouse.functions.json_text import CORRUPT_RECORD
 from tallyhouse.operators.documents import MEMBERS, is_corrupt, parse_documents
-from tallyhouse.operators.flattening import flat_friendly, leaf_columns
-from tallyhouse.operators.json_schema import infer_schemas
+from tallyhouse.operators.flattening import leaf_columns
+from tallyhouse.operators.json_schema import infer_table_schemas
 from tallyhouse.plans.subscriptions.documents import SUBSCRIPTION_MARKER
 from tallyhouse.sources.datasets import load
 from tallyhouse.sources.warehouse import Warehouse
@@ -42,7 +42,10 @@ def split_by_kind(store: DataFrame, folder: str) -> DataFrame:
 def document_split_by_kind(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Export the dump as one JSON-lines folder per kind, and account for what was written."""
+    """Export the dump as one JSON-lines folder per kind, and account for what was written.
+
+    The counts come from reading the files back. Keys and texts are unchanged, malformed or not.
+    """
     folder = (warehouse or Warehouse.fresh(spark)).folder / "documents_by_kind"
     exported = split_by_kind(load(spark, data_dir, "userdata_entry"), folder.path)
     return exported.groupBy("kind").agg(
@@ -55,7 +58,7 @@ def document_split_by_kind(
 
 def flatten_by_schema(documents: DataFrame, inferred: StructType) -> DataFrame:
     """One row per document: its key, a column per leaf member, and malformed text if any."""
-    schema = flat_friendly(StructType([one for one in inferred if one.name != CORRUPT_RECORD]))
+    schema = StructType([field for field in inferred if field.name != CORRUPT_RECORD])
     members = F.col(MEMBERS).dropFields(CORRUPT_RECORD)
     return parse_documents(documents, schema).select(
         "document_id",
@@ -74,7 +77,7 @@ def document_kinds_inferred_tables(
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     store = load(spark, data_dir, "userdata_entry").withColumn("kind", document_kind())
-    schemas = infer_schemas(store.where(F.col("kind").isin(*KINDS_WITHOUT_SCHEMA)), "kind")
+    schemas = infer_table_schemas(store.where(F.col("kind").isin(*KINDS_WITHOUT_SCHEMA)), "kind")
     listings = []
     for kind in KINDS_WITHOUT_SCHEMA:
         table, documents = f"{kind}_documents", store.where(F.col("kind") == kind)

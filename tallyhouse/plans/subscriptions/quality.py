@@ -8,7 +8,7 @@ from tallyhouse.errors import DataCheckError
 from tallyhouse.functions.json_text import is_json_object, splice_json_key
 from tallyhouse.functions.lists import lower_cased, or_empty, value_set
 from tallyhouse.operators.documents import MEMBERS, is_corrupt, is_object, member, parse_documents
-from tallyhouse.operators.json_schema import infer_paths, specimens, typed_paths
+from tallyhouse.operators.json_schema import infer_paths, member_counts
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.subscriptions.documents import (
     FLAG_MEMBERS,
@@ -27,11 +27,13 @@ from tallyhouse.sources.warehouse import Warehouse
 ACCEPTED_TABLE = "subscriptions_accepted"
 QUARANTINE_TABLE = "subscriptions_quarantined"
 
-_JSON_TYPE_NAMES = {"long": "number", "double": "number", "struct": "object"}
-
 
 def subscription_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the nested schema from every subscription document, widening conflicting types."""
+    """Infer the nested schema from every subscription document, widening conflicting types.
+
+    One row per ``path``, such as ``time_blocks.values[].day``. Its ``data_type`` is 'boolean',
+    'long', 'double', 'string', 'struct' or 'array'.
+    """
     return infer_paths(subscription_rows(load(spark, data_dir, "userdata_entry")))
 
 
@@ -41,23 +43,13 @@ def subscription_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``first_created`` is the earliest creation time among them, which dates a member's arrival.
     """
     parsed = subscriptions(load(spark, data_dir, "userdata_entry"), "created_on_time")
-    measures = F.count("*").alias("documents"), F.min(member("created_on_time")).alias("created")
-    structures = materialize(specimens(parsed, measures=measures))
-    total = structures.agg(F.sum("documents")).scalar()
-    return (
-        structures.select("documents", "created", F.inline(typed_paths("specimen")))
-        .where(F.size("steps") == 1)
-        .replace(_JSON_TYPE_NAMES, subset="data_type")
-        .groupBy(F.col("steps")[0].alias("member_name"), F.col("data_type").alias("json_type"))
-        .agg(F.sum("documents").alias("documents"), F.min("created").alias("first_created"))
-        .select(
-            "member_name",
-            "json_type",
-            "documents",
-            (F.col("documents") / total).alias("share"),
-            F.col("member_name").isin(*RECORDED_MEMBERS).alias("is_recorded"),
-            "first_created",
-        )
+    return member_counts(parsed, member("created_on_time")).select(
+        "member_name",
+        "json_type",
+        "documents",
+        "share",
+        F.col("member_name").isin(*RECORDED_MEMBERS).alias("is_recorded"),
+        F.col("least").alias("first_created"),
     )
 
 
@@ -79,7 +71,12 @@ def with_load_fault(selected: DataFrame) -> DataFrame:
 def subscription_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Split the subscription rows into accepted and quarantined, and return the quarantine."""
+    """Split the subscription rows into accepted and quarantined, and return the quarantine.
+
+    ``reason`` is the first that applies of 'null_document', 'malformed', 'splice_broken' (sound
+    until the load puts the key in), 'mistyped_flag' and 'key_conflict' (the document names another
+    key). The job fails unless both tables together have every selected row.
+    """
     selected = subscription_rows(load(spark, data_dir, "userdata_entry"))
     accepted, quarantined = (warehouse or Warehouse.fresh(spark)).publish_routed(
         "subscriptions_checked",
@@ -94,7 +91,11 @@ def subscription_quarantine(
 
 
 def subscription_dangling_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the devices that subscriptions name but that are 'missing' or have an 'other_owner'."""
+    """List the devices that subscriptions name but that are 'missing' or have an 'other_owner'.
+
+    A device is missing if the dump has no row under its key. It has another owner if its documents
+    name owners and none of them is the subscription's.
+    """
     store = load(spark, data_dir, "userdata_entry")
     owner, key = member("account_user_id").alias("owner"), F.col("document_id")
     serials = F.array_append(

@@ -20,7 +20,11 @@ REACH_SKETCH_BITS = 15
 
 
 def notification_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count subscriptions and accounts per device type, event and delivery channel."""
+    """Count subscriptions and accounts per device type, event and delivery channel.
+
+    A subscription counts once for each combination of one of its events with one of its channels.
+    These are lower-cased, and an empty list stands as null.
+    """
 
     def each_choice(name: str) -> Column:
         return F.explode_outer(value_set(lower_cased(list_values(name))))
@@ -40,7 +44,11 @@ def notification_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count subscriptions per weekday code and first time window, and those with more windows."""
+    """Count subscriptions per weekday code and first time window, and those with more windows.
+
+    The flat table shows only a schedule's first window, so ``with_other_times`` tells how often it
+    hides different ones.
+    """
     blocks = F.array_compact(or_empty(list_values("time_blocks")))
     windows = F.array_distinct(F.transform(blocks, lambda block: block.dropFields("day")))
     return (
@@ -131,7 +139,11 @@ def approx_subscription_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users who are linked, over any number of steps, through each other's subscriptions."""
+    """Group users who are linked, over any number of steps, through each other's subscriptions.
+
+    A subscription links its owner with its recipients and account users. A group is named after its
+    lowest user id, and an owner without links is a group of one.
+    """
     lists = "recipientUserIds", "account_users"
     owner = member("account_user_id")
     users = F.concat(F.array(owner), *[or_empty(list_values(name)) for name in lists])

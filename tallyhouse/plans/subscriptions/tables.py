@@ -29,7 +29,11 @@ REJECT_TABLE = "subscriptions_rejected"
 def subscriptions_nested_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store subscriptions typed and with lists as arrays; what is no JSON object is rejected."""
+    """Store subscriptions typed and with lists as arrays; what is no JSON object is rejected.
+
+    Unlike the flat table it keeps the store key, null and repeated list values, and every time
+    block. A delay or creation time that is not in its exact form is null.
+    """
     plain = ["subscription_id", "account_user_id", "name", "enabled"]
     lists = "events", "notification_types", "device_serial_numbers", "nest_zone_ids", "time_blocks"
     delay, created = "notification_delay_minutes", "created_on_time"
@@ -50,7 +54,11 @@ def subscriptions_nested_table(
 
 
 def subscription_membership_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the event and channel flags by list membership, and mark where the flat table errs."""
+    """Set the event and channel flags by list membership, and mark where the flat table errs.
+
+    The flat table sets a flag only if its word is the whole list, so it shows none for a
+    subscription to both Open and Closed. ``differs_from_exact`` marks such rows.
+    """
     parsed = subscriptions(load(spark, data_dir, "userdata_entry"), "events", "notification_types")
     flags = {
         flag: membership_flag(list_values(name), word)
@@ -64,7 +72,11 @@ def subscription_membership_flags(spark: SparkSession, data_dir: str) -> DataFra
 def subscription_time_blocks(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every time block of every subscription as a row of a child table."""
+    """Store every time block of every subscription as a row of a child table.
+
+    The flat table keeps only the first block's times. ``block_no`` is the position in the list,
+    from 1; null blocks take a position but get no row.
+    """
     block = F.col("block")
     blocks = (
         subscriptions(load(spark, data_dir, "userdata_entry"), "time_blocks")
@@ -85,7 +97,10 @@ def subscription_time_blocks(
 def subscription_list_bridge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the values of the subscriptions' lists one per row, partitioned by list, for joins."""
+    """Store the values of the subscriptions' lists one per row, partitioned by list, for joins.
+
+    ``item_no`` is the position in the list, from 1; null values take a position but get no row.
+    """
     lists = [
         F.struct(
             F.lit(name).alias("list_name"), list_values(name).cast("array<string>").alias("items")
@@ -104,7 +119,11 @@ def subscription_list_bridge(
 
 
 def subscription_weekly_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the minutes of the week that each schedule covers, overlapping blocks counted once."""
+    """Count the minutes of the week that each schedule covers, overlapping blocks counted once.
+
+    A block that ends before it starts runs overnight, and Sunday wraps to Monday. One without an
+    exact day name and two ``HH:mm`` times is unusable and covers nothing.
+    """
     blocks, spans = or_empty(list_values("time_blocks")), F.col("spans")
     return (
         subscriptions(load(spark, data_dir, "userdata_entry"), "time_blocks")

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.columns import column
 from tallyhouse.operators.pruning import within_range_of
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import without_keys_of
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.stored_table import StoredTable
 
@@ -42,8 +41,7 @@ class BatchTable(StoredTable):
         batches = self.batches()
         if not batches:
             return rows
-        stored = within_range_of(self.read(batches), rows, key).select(column(key)).distinct()
-        return lookup(rows, stored, [key], "left_anti")
+        return without_keys_of(rows, within_range_of(self.read(batches), rows, key), [key])
 
     def _part(self, batch: int) -> Location:
         return self.folder / f"batch={batch}"

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tallyhouse.functions.columns import columns
-from tallyhouse.operators.change_feed import IS_DELETE, apply_changes, latest_per_key, newer_than
+from tallyhouse.functions.columns import column, columns
+from tallyhouse.operators.change_feed import IS_DELETE, latest_per_key, newer_than
+from tallyhouse.operators.skew import with_keys_of, without_keys_of
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.stored_table import StoredTable
@@ -89,12 +90,14 @@ class MergeTable(StoredTable):
         rows, pending = self._base.read(), self._pending()
         if not pending.batches():
             return rows
-        changes = latest_per_key(pending.read(), self.key, self.sequence)
-        if self._base.version() is None:
-            return changes
+        changes = contenders = pending.read()
         if self._compactions():
-            changes = newer_than(changes, rows, self.key, self.sequence)
-        return apply_changes(rows, changes, self.key)
+            changed_before = rows.where(column(self.sequence).isNotNull())
+            contenders = changes.unionByName(with_keys_of(changed_before, changes, self.key))
+        winners = latest_per_key(contenders, self.key, self.sequence)
+        if self._base.version() is None:
+            return winners
+        return without_keys_of(rows, changes, self.key).unionByName(winners)
 
     def _needs_compaction(self) -> bool:
         pending = self._pending().folder

@@ -1,5 +1,6 @@
 """What the restartable tables share: a folder, a declared schema, and parts written whole."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import column
 from tallyhouse.sources.files import MARK_SUCCESS, Location
 
+log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A table whose parts are Parquet folders. There must be only one writer at a time."""
@@ -20,6 +23,7 @@ class StoredTable:
         """Store the table's columns of the rows, in place of whatever the part held."""
         typed = [column(field.name).cast(field.dataType) for field in self.schema.toNullable()]
         rows.select(typed).write.mode("overwrite").options(**MARK_SUCCESS).parquet(part.path)
+        log.info("stored %s", part.path)
 
     def _read_parts(self, parts: Iterable[Location]) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*[part.path for part in parts])

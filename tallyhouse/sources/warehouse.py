@@ -1,6 +1,7 @@
 """A catalog database and its folder: where jobs publish their tables."""
 
 import hashlib
+import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ from tallyhouse.sources import datasets
 from tallyhouse.sources.files import MARK_SUCCESS, Location
 from tallyhouse.sources.scratch import shared_folder, unique_name
 
+log = logging.getLogger(__name__)
+
 PUBLISH_MODES = ("error", "overwrite", "append")
 
 _WHOLE_TABLE = {"partitionOverwriteMode": "static", **MARK_SUCCESS}
@@ -80,6 +83,7 @@ class Warehouse:
         if mode == "overwrite" or not self._find(table, rows.schema, partition_by):
             writer = writer.option("path", (self.folder / table).path)
         writer.saveAsTable(self.name(table), partitionBy=list(partition_by) or None)
+        log.info("published %s in mode %s", self.name(table), mode)
         return self.spark.table(self.name(table)).select(columns(rows.columns))
 
     def publish_routed(
@@ -109,6 +113,7 @@ class Warehouse:
             part.make_folder()
             schema = StructType([routed.schema[name] for name in names])
             self.attach(table, part.path, schema, partition_by)
+            log.info("published %s", self.name(table))
         return [self.spark.table(self.name(table)) for table in tables]
 
     def replace_partitions(

@@ -57,7 +57,11 @@ def follow_store(feed: Feed, folder: Location, dump: DataFrame) -> DataFrame:
 def stream_notifications_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Flatten the subscription writes of the change feed into an append-only table."""
+    """Flatten the subscription writes of the change feed into an append-only table.
+
+    Each write is stored exactly once, with all the notifications columns, of which a few are
+    returned. Writes that are no JSON object are quarantined.
+    """
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_notifications_ingest"
     feed = feed or Feed.replaying(data_dir, "userdata_mutations", folder)
     write = ["mutation_id", "document_id", "mutated_at"]
@@ -68,7 +72,11 @@ def stream_notifications_ingest(
 def stream_document_store_mirror(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep a table of keys and documents in step with the store, from its dump and change feed."""
+    """Keep a table of keys and documents in step with the store, from its dump and change feed.
+
+    Documents are neither parsed nor altered. Deletes are remembered, so a late older write never
+    revives a key.
+    """
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_document_store_mirror"
     feed = feed or Feed.replaying(data_dir, "userdata_mutations", folder)
     return follow_store(feed, folder, load(spark, data_dir, "userdata_entry"))

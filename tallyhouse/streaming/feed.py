@@ -13,6 +13,9 @@ from tallyhouse.sources.files import MARK_SUCCESS, Location
 REPLAY_BATCHES = 3
 REPLAY_ROWS_PER_FILE = 100_000
 
+# By default Spark ignores a file that lands with a modification time a week behind the newest.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,7 +44,7 @@ class Feed:
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows, by a declared schema."""
-        reader = self.folder.spark.readStream.schema(schema)
+        reader = self.folder.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder.path)
 
     def run(

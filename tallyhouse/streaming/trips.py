@@ -11,7 +11,7 @@ from tallyhouse.operators.change_feed import IS_DELETE
 from tallyhouse.operators.counting import add_counts, count_by
 from tallyhouse.operators.history import snapshot_changes
 from tallyhouse.operators.pruning import within_range_of
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, with_keys_of
 from tallyhouse.plans.trips import (
     HISTORY_SCHEMA,
     NEWER_SNAPSHOT_DATE,
@@ -32,7 +32,7 @@ from tallyhouse.streaming.feed import Feed
 STATION_HOUR = ["start_station", "hour_start"]
 HOURS_SCHEMA = "start_station string, hour_start timestamp_ntz, departures bigint"
 DEPARTURES_SCHEMA = "start_station string, hour_start timestamp_ntz, trip_id bigint"
-TRIP_ROUTES_SCHEMA = "trip_id bigint, start_station string, end_station string, revision_id bigint"
+SHARES_SCHEMA = f"trip_id bigint, {SUMMARY_SCHEMA}, revision_id bigint"
 
 
 def follow_pair_counts(feed: Feed, folder: Location) -> DataFrame:
@@ -61,11 +61,11 @@ def follow_hourly_departures(feed: Feed, folder: Location) -> DataFrame:
 
     def store(trips: DataFrame, batch: int) -> None:
         rejects.append(batch, trips.where(is_unusable))
-        departures.append(batch, trips.where(~is_unusable))
-        touched = departures.read([batch]).select(STATION_HOUR)
-        nearby = within_range_of(departures.read(), touched, "hour_start")
-        recount = lookup(nearby, touched.distinct(), STATION_HOUR, "left_semi").distinct()
-        hours.upsert(batch, count_by(recount, STATION_HOUR, "departures"))
+        departures.append(batch, trips.where(~is_unusable).sortWithinPartitions("hour_start"))
+        arrived = departures.read([batch])
+        nearby = within_range_of(departures.read(), arrived, "hour_start")
+        of_touched_hours = with_keys_of(nearby, arrived, STATION_HOUR).distinct()
+        hours.upsert(batch, count_by(of_touched_hours, STATION_HOUR, "departures"))
 
     hour = computed_once(hour_start(wall_clock_time("start_date")))
     feed.run(feed.read(TRIPS).withColumn("hour_start", hour), store, folder / "checkpoint")
@@ -94,25 +94,27 @@ def follow_history(
 def follow_revised_counts(feed: Feed, folder: Location, snapshot: DataFrame) -> DataFrame:
     """Keep the snapshot's station-pair counts right under arriving revisions, and return them.
 
-    A second table remembers each trip's pair and latest revision. A revision that is newer than
-    that takes the trip's rows back from their pairs and, unless it deletes, adds one to its own.
+    A second table remembers each trip's share of the counts and its latest revision. A revision
+    that is newer than that takes the share back and, unless it deletes, adds one to its own pair.
     """
-    trips = MergeTable(folder / "trips", TRIP_ROUTES_SCHEMA, [TRIP_ID], "revision_id")
+    shares = MergeTable(folder / "shares", SHARES_SCHEMA, [TRIP_ID], "revision_id")
     summary = VersionedTable(folder / "summary", SUMMARY_SCHEMA)
 
     def store(revisions: DataFrame, batch: int) -> None:
         with scratch_tables(folder.spark) as keep:
-            winners = keep(trips.effective(revisions))
-            replaced = lookup(trips.read(), winners.select(TRIP_ID), [TRIP_ID], "left_semi")
-            taken = replaced.select(*STATION_PAIR, F.lit(-1).alias("trips"))
-            given = winners.where(~F.col(IS_DELETE)).select(*STATION_PAIR, F.lit(1).alias("trips"))
-            # The summary goes first: its amounts can only be derived while the trips are unmerged.
+            winners = keep(shares.effective(revisions))
+            replaced = lookup(shares.read(), winners.select(TRIP_ID), [TRIP_ID], "left_semi")
+            taken = replaced.select(*STATION_PAIR, (-F.col("trips")).alias("trips"))
+            given = winners.where(~F.col(IS_DELETE)).select(*STATION_PAIR, "trips")
+            # The summary goes first: its amounts can only be derived from the unmerged shares.
             summary.replace(batch + 1, add_counts(summary.read(), taken.union(given), "trips"))
-            trips.commit(batch, winners)
+            shares.commit(batch, winners)
 
-    trips.create(snapshot)
+    revisable = snapshot.where(F.col(TRIP_ID).isNotNull())
+    shares.create(count_by(revisable, [TRIP_ID, *STATION_PAIR], "trips"))
     summary.replace(0, count_by(snapshot, STATION_PAIR, "trips"))
-    stream = feed.read(REVISIONS).select(*trips.schema.names, IS_DELETE)
+    needed = feed.read(REVISIONS).select("revision_id", IS_DELETE, TRIP_ID, *STATION_PAIR)
+    stream = needed.withColumn("trips", F.lit(1))
     feed.run(stream, store, folder / "checkpoint")
     return summary.read()
 
@@ -128,7 +130,10 @@ def stream_trip_summary(
 def stream_hourly_departures(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Count departures per station and hour from a feed, by default the newer snapshot's rows."""
+    """Count departures per station and hour from a feed, by default the newer snapshot's rows.
+
+    A trip counts once per station and hour, however often and however late it is delivered.
+    """
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_hourly_departures"
     feed = feed or Feed.replaying(data_dir, "trip_data_new", folder)
     return follow_hourly_departures(feed, folder)
@@ -141,7 +146,10 @@ def stream_trip_history(
     feed: Feed | None = None,
     record_date: date = NEWER_SNAPSHOT_DATE,
 ) -> DataFrame:
-    """Append changed trips to the history as the files of the newer snapshot arrive."""
+    """Append changed trips to the history as the files of the newer snapshot arrive.
+
+    In the end the history holds the same rows as a rebuild from both whole snapshots.
+    """
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_trip_history"
     feed = feed or Feed.replaying(data_dir, "trip_data_new", folder)
     return follow_history(feed, folder, load(spark, data_dir, "trip_data"), record_date)
@@ -150,7 +158,11 @@ def stream_trip_history(
 def stream_revised_trip_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep the newer snapshot's station-pair summary right under the stream of revisions."""
+    """Keep the newer snapshot's station-pair summary right under the stream of revisions.
+
+    A corrected trip moves from its old pair to its new one, and pairs that fall to zero are
+    deleted. A revision that arrives after a newer one of its trip does nothing.
+    """
     folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_revised_trip_summary"
     feed = feed or Feed.replaying(data_dir, "trip_revisions", folder)
     return follow_revised_counts(feed, folder, load(spark, data_dir, "trip_data_new"))

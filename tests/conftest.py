@@ -13,12 +13,13 @@ from tests.support.tables import Tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that refuses cross joins, in a zone whose daylight saving must not show."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "shared"))

@@ -14,10 +14,16 @@ from tallyhouse.operators.quantiles import MEDIAN, exact_statistics
 from tallyhouse.operators.skew import find_hot_keys, lookup
 from tallyhouse.operators.snapshots import change_counts
 from tallyhouse.operators.windows import SplitWindow, following, group_sum, previous, running_sum
+from tallyhouse.sources.merge_table import MergeTable
 from tests.support.tables import as_dicts, assert_same_rows, final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+EAGER_SKEW_SPLITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def a_third_in_one_key(spark, rows, value="id AS value"):
@@ -108,16 +114,21 @@ def test_split_window_equals_a_plain_window_and_spreads_the_hot_key(spark):
 def test_adaptive_execution_can_split_a_lookup_into_grouped_facts(spark):
     rows = a_third_in_one_key(spark, 300_000, "xxhash64(id) AS value")
     facts = spark.range(-1, 50).groupBy(F.col("id").alias("key")).count()
-    eager = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, NO_BROADCAST | eager):
+    with settings(spark, NO_BROADCAST | EAGER_SKEW_SPLITS):
         found = lookup(rows, facts, ["key"]).agg(F.max("value"), F.sum("count"))
         assert "skew=true" in final_plan(found)
 
 
+def test_adaptive_execution_can_split_the_read_of_a_merged_table(spark, folder):
+    table = MergeTable(folder, "key bigint, value bigint, sequence bigint", ["key"], "sequence")
+    table.create(a_third_in_one_key(spark, 300_000, "xxhash64(id) AS value"))
+    for batch in (0, 1):
+        table.upsert(batch, spark.createDataFrame([(1, 0, batch)], table.schema))
+        with settings(spark, NO_BROADCAST | EAGER_SKEW_SPLITS):
+            assert "skew=true" in final_plan(table.read().agg(F.max("value")))
+        table.compact()
+
+
 def test_exact_statistics_of_a_hot_group(spark):
     rows = spark.range(30_000).selectExpr("id % 3 > 0 AS key", "id * id % 20011 AS value")
     quantiles = {"median": MEDIAN, "p90": Fraction(9, 10)}

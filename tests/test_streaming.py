@@ -1,5 +1,7 @@
 """The streaming jobs must not care about batch boundaries, arrival order or being stopped."""
 
+import os
+
 import pytest
 
 from tallyhouse.plans.core.trip_history import trip_history_rebuild
@@ -27,11 +29,13 @@ def feed(spark, tmp_path):
 
 
 def deliver_latest_first(feed, tables, name):
-    """Land the later half of a table's rows, pause, and then land the earlier half."""
+    """Land the later half of a table's rows, pause, and then the earlier half as an old file."""
     rows = sorted(tables.rows(name), key=lambda row: next(iter(row.values())) or 0)
-    for label, part in (("later", rows[len(rows) // 2 :]), ("earlier", rows[: len(rows) // 2])):
-        write_rows(f"{feed.folder.path}/{label}.parquet", name, part)
-        yield
+    write_rows(f"{feed.folder.path}/later.parquet", name, rows[len(rows) // 2 :])
+    yield
+    write_rows(f"{feed.folder.path}/earlier.parquet", name, rows[: len(rows) // 2])
+    os.utime(f"{feed.folder.path}/earlier.parquet", (86_400, 86_400))
+    yield
 
 
 def subscription_writes(tables):
