@@ -104,6 +104,13 @@ class SplitWindow:
         return borders.where(F.col("_slices") > 1).drop("_slices")
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number a whole table from 1 in the given order, as a `SplitWindow` over a single key."""
+    together = rows.withColumn("_all", F.lit(0))
+    window = SplitWindow(together, ["_all"], order)
+    return window.add(together, **{name: running_sum(F.lit(1))}).drop("_all")
+
+
 def _neighbour(value: Column, shift: Callable, at_border: Callable) -> Measure:
     return Measure(
         within=lambda rows: shift(value).over(rows),

@@ -7,7 +7,7 @@ from tallyhouse.functions.fingerprints import row_fingerprint
 from tallyhouse.functions.times import month_label, wall_clock_time
 from tallyhouse.operators.windows import SplitWindow, group_sum
 from tallyhouse.plans.trips import STATION_PAIR, TRIP_COLUMNS, TRIP_ID
-from tallyhouse.sources.datasets import TRIPS, require_schema, table_path
+from tallyhouse.sources.datasets import TRIPS, load_as_stored, require_schema
 from tallyhouse.sources.warehouse import Warehouse
 
 SOUND_TABLE = "trips_validated"
@@ -52,8 +52,8 @@ def trip_validate_partition(
     'conflicting_id', 'bad_date', 'ends_before_start', 'bad_duration' and 'no_station'. Rejected
     rows go to a quarantine table with their raw values.
     """
-    # Read as stored: a declared schema would hide the very faults that the job has to refuse.
-    snapshot = spark.read.parquet(table_path(data_dir, "trip_data_new"))
+    # Converting to the declared types would hide the very faults that the job has to refuse.
+    snapshot = load_as_stored(spark, data_dir, "trip_data_new")
     sound, quarantined = publish_validated(warehouse or Warehouse.fresh(spark), snapshot)
     every_row = sound.unionByName(quarantined, allowMissingColumns=True)
     return every_row.select(*TYPED_COLUMNS, "reject_reason")

@@ -1,5 +1,6 @@
 """Applying the revisions load by load. A rerun resumes at the first unfinished load."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,9 +18,15 @@ from tallyhouse.sources.scratch import scratch_tables
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def load_dates(revisions: DataFrame) -> list[date]:
-    """The nights on which the feed delivered something, ascending."""
-    return sorted(row.load_date for row in revisions.select("load_date").distinct().collect())
+def pending_loads(revisions: DataFrame, is_stored: Callable[[int], bool]) -> list[date]:
+    """The nights, ascending, on which the feed delivered a batch that is not stored yet."""
+    nights = sorted(row.load_date for row in revisions.select("load_date").distinct().collect())
+    return [night for night in nights if not is_stored(batch_number(night))]
+
+
+def latest_per_load(revisions: DataFrame) -> DataFrame:
+    """Of the revisions that one night brought for one trip, the last."""
+    return latest_per_key(revisions, [TRIP_ID, "load_date"], "revision_id")
 
 
 def batch_number(load_date: date) -> int:
@@ -34,9 +41,14 @@ def current_trips(warehouse: Warehouse) -> MergeTable:
 
 
 def merge_loads(table: MergeTable, revisions: DataFrame) -> None:
-    """Commit one merge per load date that the table has not seen."""
-    for night in load_dates(revisions):
-        table.merge(batch_number(night), revisions.where(F.col("load_date") == night))
+    """Commit one merge per load date that the table has not seen. They share one shuffle."""
+    pending = pending_loads(revisions, table.has_merged)
+    if not pending:
+        return
+    with scratch_tables(revisions.sparkSession) as keep:
+        changes = keep(latest_per_load(revisions.where(F.col("load_date").isin(pending))))
+        for night in pending:
+            table.commit(batch_number(night), changes.where(F.col("load_date") == night))
 
 
 def trip_revisions_merge(
@@ -65,7 +77,7 @@ def replacing_revisions(revisions: DataFrame) -> DataFrame:
     """
     needed = revisions.select("revision_id", "load_date", IS_DELETE, TRIP_ID, *TRACKED)
     # A trip has one row per night here, so the window stays small however often it is revised.
-    nightly = latest_per_key(needed, [TRIP_ID, "load_date"], "revision_id")
+    nightly = latest_per_load(needed)
     nights = Window.partitionBy(TRIP_ID).orderBy("load_date")
     state = F.struct("revision_id", IS_DELETE, fingerprint(TRIP_ID, TRACKED).alias("hash_key"))
     standing = F.max(state).over(nights.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,7 +100,7 @@ def append_loads(history: BatchTable, snapshot: DataFrame, revisions: DataFrame)
 
     However many nights are pending, they share one pass over the snapshot and the revisions.
     """
-    pending = [night for night in load_dates(revisions) if not history.has(batch_number(night))]
+    pending = pending_loads(revisions, history.has)
     if not pending:
         return
     with scratch_tables(snapshot.sparkSession) as keep:

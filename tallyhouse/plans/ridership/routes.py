@@ -1,9 +1,8 @@
 """Reports per route, that is, per directed pair of stations."""
 
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_or_zero
@@ -15,9 +14,9 @@ from tallyhouse.operators.counting import (
     most_frequent_first,
     top_per_group,
 )
-from tallyhouse.operators.landmarks import Landmarks
 from tallyhouse.operators.quantiles import MEDIAN, exact_statistics
 from tallyhouse.operators.snapshots import stacked, tally
+from tallyhouse.operators.windows import number_rows
 from tallyhouse.plans.trips import STATION_PAIR, on_a_route
 from tallyhouse.sources.datasets import load, load_snapshots
 from tallyhouse.sources.scratch import materialize
@@ -41,31 +40,21 @@ def trip_summary_clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_routes(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
     """List the busiest routes of the newer snapshot, with their count and place in the base one.
 
-    A route's old place is one more than the routes ahead of it. These are counted in the gaps
-    between the listed routes, so the whole summary is never sorted.
+    Routes are placed by trips, then by their stations' names. One that the base snapshot lacks has
+    no ``old_place``.
     """
     counts = materialize(tally(on_a_route(stacked(*load_snapshots(spark, data_dir))), STATION_PAIR))
-    routes = counts.withColumns({"new_order": -F.col("new_rows"), "old_order": -F.col("old_rows")})
-    was_ridden = F.col("old_rows") > 0
-    top = routes.where(F.col("new_rows") > 0).orderBy("new_order", *STATION_PAIR).limit(places)
-
-    listed = Landmarks.collect(top.where(was_ridden).select("old_order", *STATION_PAIR), places)
-    gaps = dict(routes.where(was_ridden).groupBy(listed.passed().alias("gap")).count().collect())
-    old_places = list(accumulate((gaps.get(gap, 0) for gap in range(listed.size)), initial=1))
-    old_place = F.get(F.lit(old_places).cast("array<bigint>"), listed.passed())
-
-    route = F.struct("new_order", *STATION_PAIR, "old_order", "new_rows", "old_rows")
-    ranking = top.agg(F.sort_array(F.collect_list(route)).alias("ranking"))
-    return (
-        ranking.select(F.posexplode("ranking").alias("index", "route"))
-        .select("index", "route.*")
-        .select(
-            (F.col("index") + 1).alias("place"),
-            *STATION_PAIR,
-            F.col("new_rows").alias("trips"),
-            F.when(was_ridden, old_place).alias("old_place"),
-            F.col("old_rows").alias("old_trips"),
-        )
+    routes = counts.withColumnsRenamed({"new_rows": "trips", "old_rows": "old_trips"})
+    most_first = routes.withColumn("old_order", -F.col("old_trips"))
+    placed = number_rows(most_first, ["old_order", *STATION_PAIR], "old_place")
+    order = most_frequent_first(STATION_PAIR, "trips")
+    top = placed.where(F.col("trips") > 0).orderBy(order).limit(places)
+    return top.select(
+        F.row_number().over(Window.orderBy(order)).alias("place"),
+        *STATION_PAIR,
+        "trips",
+        F.when(F.col("old_trips") > 0, F.col("old_place")).alias("old_place"),
+        "old_trips",
     )
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.errors import SchemaMismatchError
+from tallyhouse.functions.columns import with_snake_case_names
+from tallyhouse.sources.files import Location
 
 
 def struct_of(**fields: DataType) -> StructType:
@@ -75,9 +77,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with the columns and types that its files have."""
+    path = table_path(data_dir, name)
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"input table {name} is not at {path}")
+    return spark.read.parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table's declared columns, which its files may spell with blanks.
+
+    The schema is not handed to the reader, because that would fill a missing column with nulls.
+    """
+    table = with_snake_case_names(load_as_stored(spark, data_dir, name))
+    missing = [column for column in SCHEMAS[name].names if column not in table.columns]
+    if missing:
+        raise SchemaMismatchError(f"input table {name} lacks the columns {missing}")
+    return table.to(SCHEMAS[name])
 
 
 def load_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

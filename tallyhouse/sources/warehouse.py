@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ _WHOLE_TABLE = {"partitionOverwriteMode": "static", **MARK_SUCCESS}
 class Warehouse:
     """A database whose tables are Parquet folders under the database's location.
 
-    The folders are the source of truth. A table that an earlier application stored is entered
-    into the catalog again when it is needed, so jobs behave alike with and without a metastore.
+    The folders are the source of truth. A table that an earlier application stored by `publish` is
+    entered into the catalog again when it is needed, so jobs need no lasting metastore.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -46,16 +47,17 @@ class Warehouse:
 
     @classmethod
     def of_inputs(cls, spark: SparkSession, data_dir: str, *tables: str) -> "Warehouse":
-        """The database, one per folder, in which these of its input tables are catalog tables."""
+        """A database in which these input tables of a folder are catalog tables, as stored.
+
+        It is named after the folder and the tables' schemas, so reruns share it.
+        """
         folder = Location(spark, str(data_dir)).absolute().path
-        database = f"tallyhouse_inputs_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+        schemas = {table: datasets.load_as_stored(spark, folder, table).schema for table in tables}
+        identity = hashlib.sha256(repr((folder, schemas)).encode()).hexdigest()
+        database = f"tallyhouse_inputs_{identity[:16]}"
         inputs = cls(spark, database, (shared_folder(spark) / database).path)
-        for table in tables:
-            path = datasets.table_path(folder, table)
-            # The catalog takes a missing folder for an empty table, which would wipe the outputs.
-            if not Location(spark, path).exists():
-                raise FileNotFoundError(f"input table {table} is not at {path}")
-            inputs.attach(table, path, datasets.SCHEMAS[table])
+        for table, schema in schemas.items():
+            inputs.attach(table, datasets.table_path(folder, table), schema)
         return inputs
 
     def name(self, table: str) -> str:
@@ -146,7 +148,7 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {name} {declared} USING parquet {layout} "
             f"LOCATION {_sql_text(path)}"
         )
-        if partition_by or (schema is None and self._is_partitioned(table)):
+        if self._is_partitioned(table):
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
@@ -175,11 +177,12 @@ class Warehouse:
         return (self.folder / table).is_complete()
 
     def _is_partitioned(self, table: str) -> bool:
-        return any(field.isPartition for field in self.spark.catalog.listColumns(self.name(table)))
+        described = self.spark.sql(f"DESCRIBE TABLE {self.name(table)}").collect()
+        return any(row.col_name == "# Partition Information" for row in described)
 
     def _catalog_location(self) -> str:
         described = self.spark.sql(f"DESCRIBE DATABASE {quote(self.database)}")
-        return described.where(F.col("info_name") == "Location").first()["info_value"]
+        return unquote(described.where(F.col("info_name") == "Location").first()["info_value"])
 
 
 def _sql_text(value: object) -> str:

@@ -13,7 +13,14 @@ from tallyhouse.operators.pairing import grid_join, matching_pairs
 from tallyhouse.operators.quantiles import MEDIAN, exact_statistics
 from tallyhouse.operators.skew import find_hot_keys, lookup
 from tallyhouse.operators.snapshots import change_counts
-from tallyhouse.operators.windows import SplitWindow, following, group_sum, previous, running_sum
+from tallyhouse.operators.windows import (
+    SplitWindow,
+    following,
+    group_sum,
+    number_rows,
+    previous,
+    running_sum,
+)
 from tallyhouse.sources.merge_table import MergeTable
 from tests.support.tables import as_dicts, assert_same_rows, final_plan, settings
 
@@ -111,6 +118,13 @@ def test_split_window_equals_a_plain_window_and_spreads_the_hot_key(spark):
         assert largest_task_share(split.where("total > 1")) < 0.35
 
 
+def test_a_whole_table_is_numbered_by_many_tasks(spark):
+    numbered = number_rows(spark.range(20_000).withColumn("back", -F.col("id")), ["back"], "place")
+    assert numbered.where("place = 20000 - id").count() == 20_000
+    with settings(spark, NO_COALESCING):
+        assert largest_task_share(numbered.where("place > 0")) < 0.35
+
+
 def test_adaptive_execution_can_split_a_lookup_into_grouped_facts(spark):
     rows = a_third_in_one_key(spark, 300_000, "xxhash64(id) AS value")
     facts = spark.range(-1, 50).groupBy(F.col("id").alias("key")).count()

@@ -12,7 +12,7 @@ from tallyhouse.plans.core.trip_history import build_history, changed_trips, tri
 from tallyhouse.plans.core.trip_summary import build_summary, trip_summary_create
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sql_definitions import sql_definition
-from tests.support.tables import as_dicts, assert_same_rows, file_times
+from tests.support.tables import Tables, as_dicts, assert_same_rows, file_times
 
 RUN_DATE = date(2024, 8, 1)
 WITH_BLANKS = "`trip id` int, `start date` string, duration int, `Start Station` string"
@@ -54,6 +54,14 @@ def test_relative_paths_start_at_the_working_directory(spark, odd):
     assert counted == len(odd.rows("trip_data"))
 
 
+def test_folders_may_have_blanks_and_quotes_in_their_names(spark, tmp_path):
+    tables = Tables.write(tmp_path / "last night's data", trip_data=[{"start_station": "Hub"}])
+    target = Warehouse(spark, "awkward_place", str(tmp_path / "the team's warehouse"))
+    assert trip_summary_create(spark, tables.dir, target).collect() == [("Hub", None, 1)]
+    assert Warehouse(spark, "awkward_place").folder == target.folder
+    assert file_times(tmp_path / "the team's warehouse")
+
+
 def test_summary_comes_sorted_and_is_never_replaced(spark, odd, sample, warehouse):
     expected = odd.sql(sql_definition(trip_summary_create))
     assert as_dicts(trip_summary_create(spark, odd.dir, warehouse)) == expected
