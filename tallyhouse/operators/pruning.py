@@ -1,18 +1,36 @@
 """Narrowing the scan of a large stored table to what one batch can match."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
 
+# A batch that is scattered over more blocks than this is covered by one range instead.
+MAX_RANGES = 32
+
 
-def within_range_of(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+def within_range_of(
+    table: DataFrame, batch: DataFrame, name: str, block: Column | None = None
+) -> DataFrame:
     """The table's rows within the range of values that the batch has in the named column.
 
-    If the column rises over time, Parquet statistics let the scan skip most of the table.
+    If the column rises over time, Parquet statistics let the scan skip most of the table. With a
+    ``block``, such as the day of a time, each block gets its own range, so that one late row does
+    not stretch the scan over everything since.
     """
-    value = column(name)
+    value, data_type = column(name), batch.schema[name].dataType
     # The bounds travel as text, which keeps times clear of Python's time zone handling.
-    bounds = batch.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
-    lowest, highest = [F.lit(bound).cast(batch.schema[name].dataType) for bound in bounds]
-    return table.where(value.between(lowest, highest))
+    bounds = F.min(value).cast("string").alias("low"), F.max(value).cast("string").alias("high")
+    values = batch.select(value, (F.lit(0) if block is None else block).alias("_block")).dropna()
+    # The range over all blocks has a null block, and so comes first.
+    found = values.rollup("_block").agg(*bounds).orderBy("_block").take(MAX_RANGES + 2)
+    overall, per_block = found[:1], found[1:]
+
+    def is_inside(span: Row) -> Column:
+        return value.between(F.lit(span.low).cast(data_type), F.lit(span.high).cast(data_type))
+
+    spans = per_block if len(per_block) <= MAX_RANGES else overall
+    return table.where(reduce(or_, map(is_inside, spans), F.lit(False)))

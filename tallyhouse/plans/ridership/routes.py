@@ -45,16 +45,18 @@ def top_routes(spark: SparkSession, data_dir: str, places: int = 100) -> DataFra
     """
     counts = materialize(tally(on_a_route(stacked(*load_snapshots(spark, data_dir))), STATION_PAIR))
     routes = counts.withColumnsRenamed({"new_rows": "trips", "old_rows": "old_trips"})
-    most_first = routes.withColumn("old_order", -F.col("old_trips"))
-    placed = number_rows(most_first, ["old_order", *STATION_PAIR], "old_place")
-    order = most_frequent_first(STATION_PAIR, "trips")
-    top = placed.where(F.col("trips") > 0).orderBy(order).limit(places)
-    return top.select(
-        F.row_number().over(Window.orderBy(order)).alias("place"),
-        *STATION_PAIR,
-        "trips",
-        F.when(F.col("old_trips") > 0, F.col("old_place")).alias("old_place"),
-        "old_trips",
+    order, old_trips = most_frequent_first(STATION_PAIR, "trips"), F.col("old_trips")
+    top = routes.where(F.col("trips") > 0).orderBy(order).limit(places)
+
+    # A route with fewer old trips than every listed one cannot affect their old places.
+    [fewest] = top.where(old_trips > 0).agg(F.min(old_trips)).first()
+    rivals = routes.where(old_trips >= F.lit(fewest)).withColumn("old_order", -old_trips)
+    old_places = number_rows(rivals, ["old_order", *STATION_PAIR], "old_place")
+    # Only the few listed routes reach this unpartitioned window.
+    return (
+        top.withColumn("place", F.row_number().over(Window.orderBy(order)))
+        .join(old_places.select(*STATION_PAIR, "old_place"), STATION_PAIR, "left")
+        .select("place", *STATION_PAIR, "trips", "old_place", "old_trips")
     )
 
 

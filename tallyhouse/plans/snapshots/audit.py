@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.fingerprints import row_fingerprint, uniform_draw
 from tallyhouse.functions.times import month_label, wall_clock_time
 from tallyhouse.operators.profiling import profile_tables
-from tallyhouse.operators.snapshots import key_audit, stacked, tally
+from tallyhouse.operators.snapshots import IS_NEW, key_audit, stacked, tally
 from tallyhouse.plans.trips import TRACKED, TRIP_ID
 from tallyhouse.sources.datasets import SNAPSHOT_TABLES, load, load_snapshots
 from tallyhouse.sources.warehouse import Warehouse
@@ -74,13 +74,16 @@ def estimate_overlap(older: DataFrame, newer: DataFrame) -> DataFrame:
     def items(sketch: Column) -> Column:
         return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0))
 
-    old, new = F.col("old.sketch"), F.col("new.sketch")
+    by_month = stacked(older, newer).groupBy("trip_month")
+    months = by_month.agg(
+        F.max(F.when(~F.col(IS_NEW), F.col("sketch"))).alias("old"),
+        F.max(F.when(F.col(IS_NEW), F.col("sketch"))).alias("new"),
+    )
+    old, new = F.col("old"), F.col("new")
     in_either = F.theta_sketch_estimate(F.theta_union(old, new, OVERLAP_SKETCH_BITS))
     shared = F.try_divide(items(F.theta_intersection(old, new)), in_either)
-    same_month = F.col("old.trip_month").eqNullSafe(F.col("new.trip_month"))
-    months = older.alias("old").join(newer.alias("new"), same_month, "full")
     return months.select(
-        F.coalesce("old.trip_month", "new.trip_month").alias("trip_month"),
+        "trip_month",
         items(old).alias("old_items"),
         items(new).alias("new_items"),
         F.least(F.coalesce(shared, F.lit(0.0)), F.lit(1.0)).alias("overlap"),

@@ -33,6 +33,8 @@ STATION_HOUR = ["start_station", "hour_start"]
 HOURS_SCHEMA = "start_station string, hour_start timestamp_ntz, departures bigint"
 DEPARTURES_SCHEMA = "start_station string, hour_start timestamp_ntz, trip_id bigint"
 SHARES_SCHEMA = f"trip_id bigint, {SUMMARY_SCHEMA}, revision_id bigint"
+# About as many trips as a Parquet row group holds, which is what a scan can skip.
+IDS_PER_BLOCK = 1_000_000
 
 
 def follow_pair_counts(feed: Feed, folder: Location) -> DataFrame:
@@ -63,7 +65,8 @@ def follow_hourly_departures(feed: Feed, folder: Location) -> DataFrame:
         rejects.append(batch, trips.where(is_unusable))
         departures.append(batch, trips.where(~is_unusable).sortWithinPartitions("hour_start"))
         arrived = departures.read([batch])
-        nearby = within_range_of(departures.read(), arrived, "hour_start")
+        day = F.col("hour_start").cast("date")
+        nearby = within_range_of(departures.read(), arrived, "hour_start", block=day)
         of_touched_hours = with_keys_of(nearby, arrived, STATION_HOUR).distinct()
         hours.upsert(batch, count_by(of_touched_hours, STATION_HOUR, "departures"))
 
@@ -77,12 +80,12 @@ def follow_history(
 ) -> DataFrame:
     """Append the arriving trips that differ from the base snapshot to a history, and return it.
 
-    A batch reads only the range of ids that it spans, and a small one does not shuffle the base.
+    A batch reads only the ranges of ids that it has, and a small one does not shuffle the base.
     """
     history = BatchTable(folder / "history", HISTORY_SCHEMA)
 
     def store(trips: DataFrame, batch: int) -> None:
-        older = within_range_of(base, trips, TRIP_ID)
+        older = within_range_of(base, trips, TRIP_ID, F.floor(F.col(TRIP_ID) / IDS_PER_BLOCK))
         with scratch_tables(folder.spark) as keep:
             changes = snapshot_changes(older, trips, TRIP_ID, TRACKED, record_date, keep)
             history.append(batch, changes)

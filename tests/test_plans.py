@@ -2,7 +2,9 @@
 
 import re
 
-from tallyhouse.operators.pruning import within_range_of
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.pruning import MAX_RANGES, within_range_of
 from tallyhouse.plans.core.trip_history import changed_trips
 from tallyhouse.plans.core.trip_summary import pair_count_summary
 from tallyhouse.plans.ridership.routes import top_destinations_per_station
@@ -37,6 +39,19 @@ def test_a_small_batch_narrows_the_scan_of_the_base_and_does_not_shuffle_it(spar
         assert shuffles(final_plan(changed_trips(base, batch))) == 1
 
 
+def test_a_late_row_adds_its_own_range_until_there_are_too_many(spark):
+    def kept(*ids):
+        batch = spark.createDataFrame([(one,) for one in ids], "id bigint")
+        rows = within_range_of(spark.range(1_000), batch, "id", F.floor(F.col("id") / 10))
+        return sorted(row.id for row in rows.collect())
+
+    assert kept(3, 991, 993, None) == [3, 991, 992, 993]
+    assert kept(None) == kept() == []
+    scattered = range(0, 10 * MAX_RANGES + 1, 10)
+    assert kept(*scattered[1:]) == list(scattered[1:])
+    assert kept(*scattered) == list(range(scattered[-1] + 1))
+
+
 def test_the_three_groupings_of_a_diff_share_one_shuffle(spark, sample):
     assert shuffles(final_plan(trip_snapshot_diff(spark, sample.dir))) == 1
 
