@@ -1,0 +1,16 @@
+"""Column expressions that several corpus operators need."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def text_digest(text: Column) -> Column:
+    """128 bits that are equal just for equal texts."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
