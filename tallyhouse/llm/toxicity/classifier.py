@@ -27,7 +27,7 @@ THRESHOLD = 0.5
 
 # A cue occurs in at least this many toxic documents, at this many times its rate in clean ones.
 MIN_CUE_DOCUMENTS = 2
-MIN_CUE_LIFT = 4
+MIN_CUE_LIFT = 2.5
 
 _COUNTING_BYTES = 2 * 1024 * 1024
 _VERDICT = "score double, sentences array<struct<start long, end long, score double>>"

@@ -11,9 +11,11 @@ import numpy as np
 STEPS = 400
 LEARNING_RATE = 0.3
 # What a cue must add to the log-likelihood, roughly, to be worth a weight.
-SPARSITY = 1.5
+SPARSITY = 0.5
 
+# The search starts from these weights, and a bias that alone explains this share of the positives.
 _START_WEIGHT = 1.0
+_START_UNEXPLAINED = 0.05
 # The decay rates of Adam's running means of the gradient and of its square.
 _DECAYS = 0.9, 0.9
 
@@ -46,8 +48,10 @@ def fit_noisy_or(bags: Bags, cues: int) -> tuple[np.ndarray, float]:
     Weights are never negative, so harmless words cannot excuse an offence. Their penalty is
     concave, which makes the few cues that explain many bags push out those that explain few.
     """
+    if not bags.labels.any():
+        return np.zeros(cues), -np.inf
     instances = bags.plain_instances.sum() + len(bags.bag_of_instance)
-    start_bias = np.log((bags.labels.sum() + 0.5) / (instances + 1)) - 3
+    start_bias = np.log(_START_UNEXPLAINED * bags.labels.sum() / instances)
     parameters = np.append(np.full(cues, _START_WEIGHT), start_bias)
     mean, square = np.zeros((2, cues + 1))
     for step in range(STEPS):
