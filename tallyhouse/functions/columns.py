@@ -1,6 +1,6 @@
 """Column names, and comparisons in which null is a value."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def snake_case(name: str) -> str:
     """Turn an export-style header such as ``Start Station`` into ``start_station``."""
     return name.lower().replace(" ", "_")

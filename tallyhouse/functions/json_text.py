@@ -6,7 +6,7 @@ complete object in strict syntax. Whatever follows that object is ignored.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -30,10 +30,10 @@ def is_json_object(text: Column) -> Column:
     return from_strict_json(text, StructType()).eqNullSafe(nothing_wrong)
 
 
-def has_repeated_member(text: Column) -> Column:
-    """Whether a JSON object names one of its top-level members more than once."""
-    names = F.json_object_keys(text)
-    return F.size(names) != F.size(F.array_distinct(names))
+def is_string_member(text: Column, name: str) -> Column:
+    """Whether a JSON object's member is a string, and not another value that is read as text."""
+    value = from_strict_json(text, StructType([StructField(name, VariantType())]))[name]
+    return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
 def splice_json_key(text: Column, name: str, key: Column) -> Column:

@@ -11,9 +11,10 @@ def joined(values: Column) -> Column:
     return F.concat_ws(",", values)
 
 
-def as_json(values: Column) -> Column:
-    """The array as compact JSON, such as ``[1,null]``; ``''`` for a missing array."""
-    return F.coalesce(F.to_json(values), F.lit(""))
+def bracketed(values: Column) -> Column:
+    """The values in brackets and without quotes, as ``[1,null]``; ``''`` for a missing array."""
+    listed = F.array_join(values.cast("array<string>"), ",", "null")
+    return F.coalesce(F.concat(F.lit("["), listed, F.lit("]")), F.lit(""))
 
 
 def first_of(values: Column) -> Column:

@@ -2,15 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import column, computed_once, quote
-from tallyhouse.functions.json_text import (
-    CORRUPT_RECORD,
-    from_strict_json,
-    has_repeated_member,
-    is_json_object,
-)
+from tallyhouse.functions.json_exact import from_exact_json, may_have_fraction
+from tallyhouse.functions.json_text import CORRUPT_RECORD, from_strict_json, is_json_object
 
 MEMBERS = "members"
 
@@ -25,16 +21,14 @@ def parse_documents(rows: DataFrame, schema: StructType, text: str = "document")
 
     It holds the schema's members and ``_corrupt_record``. A member that does not fit its type is
     missing while the others stay, and ``_corrupt_record`` then holds the text. Of a repeated
-    member the last value counts. A sound document is parsed exactly once, and nothing shuffles.
+    member the last value counts, and a fraction can only be read as text, just as it was written.
+    An ordinary document is parsed exactly once, and nothing shuffles.
     """
     document, first_try = column(text), F.col("_first_try")
-    # Spark salvages members from some broken texts, and keeps the earlier value of a repeated
-    # member if the later one is mistyped. Only documents that it complained about are rechecked.
+    # Spark salvages members from some broken texts, so its complaints are looked into.
     members = (
-        F.when(first_try[CORRUPT_RECORD].isNull(), first_try)
-        .when(~is_json_object(document), None)
-        .when(has_repeated_member(document), _by_last_values(document, schema))
-        .otherwise(first_try)
+        F.when(first_try[CORRUPT_RECORD].isNull() & ~may_have_fraction(document), first_try)
+        .when(is_json_object(document), from_exact_json(document, schema))
     )
     return (
         rows.withColumn("_first_try", from_strict_json(document, schema))
@@ -56,21 +50,3 @@ def is_object() -> Column:
 def is_corrupt() -> Column:
     """Whether the text read by `parse_documents` is malformed or has a mistyped member."""
     return ~is_object() | member(CORRUPT_RECORD).isNotNull()
-
-
-def _by_last_values(document: Column, schema: StructType) -> Column:
-    """Parse after a trip through untyped values, which leaves only the last of each member."""
-    untyped = StructType(
-        [
-            field if field.dataType == StringType() else StructField(field.name, VariantType())
-            for field in schema
-        ]
-    )
-
-    def with_original_text(parsed: Column) -> Column:
-        original = F.when(parsed[CORRUPT_RECORD].isNotNull(), document)
-        return parsed.withField(CORRUPT_RECORD, original)
-
-    reparsed = from_strict_json(F.to_json(from_strict_json(document, untyped)), schema)
-    # As a lambda's argument the struct is parsed once, and not once for each field that is copied.
-    return F.transform(F.array(reparsed), with_original_text)[0]

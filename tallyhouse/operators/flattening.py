@@ -7,21 +7,28 @@ from itertools import count
 from pyspark.sql import Column
 from pyspark.sql.types import DataType, StructField, StructType
 
+Leaf = tuple[tuple[str, ...], Column]
 
-def leaf_columns(struct: Column, schema: StructType, taken: Iterable[str] = ()) -> list[Column]:
-    """One column per leaf of the struct, named by its path: ``a.b`` becomes ``a_b``.
+
+def leaves_of(struct: Column, schema: StructType) -> list[Leaf]:
+    """The path of each leaf of the struct, and its value as the type that the schema gives it."""
+    return list(_leaves(struct.cast(_numbered(schema)), schema, ()))
+
+
+def named_by_path(leaves: Iterable[Leaf], taken: Iterable[str] = ()) -> list[Column]:
+    """One column per leaf, named by its path: ``a.b`` becomes ``a_b``.
 
     Names are lower-case letters, digits and underscores. One that is in ``taken`` or already used,
     as with members that differ only in case, gets a numbered suffix.
     """
-    used, leaves = set(taken), []
-    for path, value in _leaves(struct.cast(_numbered(schema)), schema, ()):
+    used, named = set(taken), []
+    for path, value in leaves:
         plain = re.sub(r"[^a-z0-9_]+", "_", "_".join(path).lower()) or "unnamed"
         candidates = (plain if number == 1 else f"{plain}_{number}" for number in count(1))
         name = next(candidate for candidate in candidates if candidate not in used)
         used.add(name)
-        leaves.append(value.alias(name))
-    return leaves
+        named.append(value.alias(name))
+    return named
 
 
 def _numbered(data_type: DataType) -> DataType:
@@ -33,9 +40,7 @@ def _numbered(data_type: DataType) -> DataType:
     )
 
 
-def _leaves(
-    value: Column, data_type: DataType, path: tuple[str, ...]
-) -> Iterator[tuple[tuple[str, ...], Column]]:
+def _leaves(value: Column, data_type: DataType, path: tuple[str, ...]) -> Iterator[Leaf]:
     if isinstance(data_type, StructType):
         for place, field in enumerate(data_type):
             yield from _leaves(value[f"_{place}"], field.dataType, (*path, field.name))

@@ -1,46 +1,59 @@
 """Schema inference over every JSON object in the column ``document``.
 
-Each task lists the paths and types that it sees, and Spark merges those short lists. The documents
-are read once and never shuffled. Longs and doubles merge to double. Any other mix of types, or
-nothing but nulls, gives string.
+The documents are parsed once, as variants, and unfolded into one row per value, which is aggregated
+by path at once; no document is shuffled. Longs and doubles merge to double. Any other mix of types,
+or nothing but nulls, gives string.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
     DoubleType,
     LongType,
+    NullType,
     StringType,
     StructField,
     StructType,
 )
 
-from tallyhouse.errors import SchemaMismatchError
-from tallyhouse.functions.json_text import is_json_object
-from tallyhouse.operators import json_batches
+from tallyhouse.functions.columns import computed_once
+from tallyhouse.functions.variants import (
+    elements_of,
+    last_member_wins,
+    members_of,
+    parse_object,
+    type_name,
+)
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import materialize
 
-# More paths than this mean that some member names are data, and must not become columns.
-MAX_TABLE_PATHS = 10_000
+# A member becomes a column if it makes up this share of the average document. Every object divides
+# its share evenly among its members, so names that are data, being many or rare, get next to none.
+MIN_COLUMN_SHARE = 0.001
 
-_SCALAR_TYPES = {
-    "boolean": BooleanType(),
-    "long": LongType(),
-    "double": DoubleType(),
-    "string": StringType(),
-}
+# One plan descends this many levels. Whatever lies deeper is stored and unfolded by the next.
+_LEVELS_PER_PASS = 5
+# A whole document's share, as an integer, so that sums do not depend on the order of the rows.
+_WHOLE = 2**24
+_SCALAR_TYPES = {"boolean": BooleanType(), "long": LongType(), "double": DoubleType()}
 _JSON_TYPE_NAMES = {"long": "number", "double": "number", "struct": "object"}
 
-# The way to a value: the names of members, and None for the elements of an array.
-Steps = tuple[str | None, ...]
+# The names of the members that lead to a value.
+Steps = tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class TableLayout:
+    """The members that deserve columns, and the objects that also have others."""
+
+    schema: StructType
+    open_objects: list[Steps]
 
 
 def infer_paths(documents: DataFrame) -> DataFrame:
@@ -48,7 +61,8 @@ def infer_paths(documents: DataFrame) -> DataFrame:
 
     The paths below one that was widened to string are left out.
     """
-    seen, steps = materialize(_typed_paths(documents).distinct()), F.col("steps")
+    steps = F.col("steps")
+    seen = _typed_paths(documents, into_arrays=True).where(F.size(steps) > 0)
     types = seen.groupBy(_path(steps).alias("path")).agg(_merged_type())
     ancestors = F.transform(steps, lambda _, depth: _path(F.slice(steps, 1, depth)))
     lineage = seen.select(_path(steps).alias("path"), F.explode(ancestors).alias("above"))
@@ -57,63 +71,133 @@ def infer_paths(documents: DataFrame) -> DataFrame:
     return types.join(hidden, "path", "left_anti")
 
 
-def infer_table_schemas(documents: DataFrame, group: str) -> dict[str, StructType]:
-    """Per value of the column ``group``, a schema of structs and scalars for its documents.
+def infer_table_layout(documents: DataFrame) -> TableLayout:
+    """A schema of structs and scalars for the members that reach `MIN_COLUMN_SHARE`.
 
-    Arrays and empty objects are declared as strings, so that they are read as JSON text. The same
-    goes for objects so deep that their members would exceed `MAX_TABLE_PATHS`.
+    Arrays, and objects without such a member, are declared as strings and so read as JSON text.
+    The shares of one depth add up to at most 1, which bounds what is collected.
     """
-    seen = _typed_paths(documents, group).where(F.forall("steps", lambda step: step.isNotNull()))
-    merged = seen.groupBy("group", "steps").agg(_merged_type())
-    paths = merged.orderBy(F.size("steps")).take(MAX_TABLE_PATHS + 1)
-    if len(paths) > MAX_TABLE_PATHS:
-        paths = [path for path in paths if len(path.steps) < len(paths[-1].steps)]
-        if not paths:
-            raise SchemaMismatchError(f"the documents have more than {MAX_TABLE_PATHS} members")
-    members = defaultdict(dict)
-    for name, (*parent, member), data_type in paths:
-        members[(name, *parent)][member] = data_type
-
-    def struct_at(steps: Steps) -> DataType:
-        fields = [
-            StructField(name, struct_at((*steps, name)) if kind == "struct" else _scalar(kind))
-            for name, kind in sorted(members[steps].items())
-        ]
-        return StructType(fields) if fields else StringType()
-
-    return {name: struct_at((name,)) for name in {path.group for path in paths}}
+    seen = _typed_paths(documents, into_arrays=False)
+    paths = seen.groupBy("steps").agg(
+        _merged_type(), F.sum("share").alias("share"), F.sum("passed_on").alias("passed_on")
+    )
+    everything = seen.where(F.size("steps") == 0).agg(F.sum("share")).scalar()
+    chosen = paths.where(F.col("share") >= MIN_COLUMN_SHARE * everything).collect()
+    by_steps, open_objects = {tuple(path.steps): path for path in sorted(chosen)}, []
+
+    def type_at(steps: Steps) -> DataType:
+        inner = [other for other in by_steps if other and other[:-1] == steps]
+        if steps and not (inner and by_steps[steps].data_type == "struct"):
+            return _SCALAR_TYPES.get(by_steps[steps].data_type, StringType())
+        if sum(by_steps[other].share for other in inner) < by_steps[steps].passed_on:
+            open_objects.append(steps)
+        return StructType([StructField(other[-1], type_at(other)) for other in inner])
+
+    return TableLayout(type_at(()) if by_steps else StructType(), open_objects)
 
 
 def with_inferred_leaves(declared: StructType, documents: DataFrame) -> StructType:
-    """The declared structure, with each scalar of the type that the documents have there."""
-    leaves = F.lit([list(steps) for steps in _leaf_steps(declared, ())])
-    seen = _typed_paths(documents).where(F.array_contains(leaves, F.col("steps")))
-    found = seen.groupBy("steps").agg(_merged_type()).collect()
-    return _retyped(declared, (), {tuple(steps): data_type for steps, data_type in found})
+    """The declared structure, with each scalar a boolean or long if all its values are, else text.
+
+    Only the declared members are looked at, so unknown ones cannot make the merged type grow.
+    """
+    with last_member_wins(documents.sparkSession):
+        objects = documents.select(computed_once(parse_object(F.col("document"))).alias("object"))
+        values = [F.variant_get("object", f"$['{name}']", "variant") for name in declared.names]
+        merged = objects.agg(*map(F.schema_of_variant_agg, values)).first()
+    found = [DataType.fromDDL(schema.replace("OBJECT<", "STRUCT<")) for schema in merged]
+    return _retyped(declared, StructType(list(map(StructField, declared.names, found))))
 
 
-def member_counts(objects: DataFrame, text: Column) -> DataFrame:
+def member_counts(documents: DataFrame, witness: str) -> DataFrame:
     """Per top-level ``member_name`` and ``json_type``, its ``documents`` and their ``share``.
 
-    Every document must be a JSON object. ``least`` is the lowest ``text`` among those counted.
+    ``least`` is the lowest string that those documents have as their member ``witness``.
     """
-    partial = objects.select(text, "document").mapInArrow(
-        json_batches.count_members, from_arrow_schema(json_batches.MEMBER_SCHEMA)
-    )
-    counts = materialize(
-        partial.replace(_JSON_TYPE_NAMES, subset="data_type")
-        .groupBy(F.col("name").alias("member_name"), F.col("data_type").alias("json_type"))
-        .agg(F.sum("documents").alias("documents"), F.min("least").alias("least"))
-    )
+    with last_member_wins(documents.sparkSession):
+        members = computed_once(members_of(parse_object(F.col("document"))))
+        objects = documents.select(members.alias("members")).dropna()
+        value = F.col("members")[witness]
+        text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        # An entry without a name counts the document itself.
+        entries = F.array_append(F.map_entries("members"), None)
+        unfolded = objects.withColumn("text", text).select("text", F.inline(entries))
+        typed = unfolded.withColumn("schema", computed_once(F.schema_of_variant("value")))
+        counts = materialize(
+            typed.withColumn("json_type", type_name(F.col("schema")))
+            .replace(_JSON_TYPE_NAMES, subset="json_type")
+            .groupBy(F.col("key").alias("member_name"), "json_type")
+            .agg(F.count("*").alias("documents"), F.min("text").alias("least"))
+        )
     is_whole_document = F.col("member_name").isNull()
     total = counts.where(is_whole_document).agg(F.sum("documents")).scalar()
     return counts.where(~is_whole_document).withColumn("share", F.col("documents") / total)
 
 
-def _typed_paths(documents: DataFrame, group: str | None = None) -> DataFrame:
-    objects = documents.where(is_json_object(F.col("document")))
-    return objects.select(group or F.lit(""), "document").mapInArrow(
-        json_batches.list_paths, from_arrow_schema(json_batches.PATH_SCHEMA)
+def _typed_paths(documents: DataFrame, into_arrays: bool) -> DataFrame:
+    """Rows of ``steps`` and a ``data_type`` seen there, the root's included.
+
+    A null step stands for an array's elements. ``share`` is how much of the documents such values
+    make up, and ``passed_on`` how much of that lies in their members.
+    """
+    steps, depth = F.col("steps"), F.col("depth")
+    is_leaf = depth == F.size(steps)
+    container = F.when(F.get(steps, depth).isNull(), "array").otherwise("struct")
+    return (
+        _leaves(documents, into_arrays)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps))))
+        .select(
+            F.slice(steps, 1, depth).alias("steps"),
+            F.when(is_leaf, type_name(F.col("schema"))).otherwise(container).alias("data_type"),
+            "share",
+            F.when(is_leaf, 0).otherwise(F.col("share")).alias("passed_on"),
+        )
+    )
+
+
+def _leaves(documents: DataFrame, into_arrays: bool) -> DataFrame:
+    """Per ``steps`` and variant ``schema`` of a value that has no parts, its summed ``share``."""
+    with last_member_wins(documents.sparkSession):
+        values = documents.select(
+            F.array().cast("array<string>").alias("steps"),
+            F.lit(_WHOLE).cast("long").alias("share"),
+            computed_once(parse_object(F.col("document"))).alias("value"),
+            F.lit(True).alias("is_new"),
+        ).dropna(subset="value")
+        found = []
+        while True:
+            for _ in range(_LEVELS_PER_PASS):
+                values = _one_level_down(values, into_arrays)
+            schema = F.when(~F.col("is_new"), F.schema_of_variant("value")).alias("schema")
+            summed = values.groupBy("steps", "is_new", schema).agg(F.sum("share").alias("share"))
+            found.append(materialize(summed))
+            if found[-1].where("is_new").isEmpty():
+                return reduce(DataFrame.union, found).where(~F.col("is_new"))
+            values = materialize(values.where("is_new"))
+
+
+def _one_level_down(values: DataFrame, into_arrays: bool) -> DataFrame:
+    """Replace each value that ``is_new`` and has parts by those, which are then the new ones."""
+    value = F.col("value")
+    parts = F.map_entries(members_of(value))
+    if into_arrays:
+        # Padding to one entry gives even an empty array a path for its elements.
+        unnamed = F.arrays_zip(F.array(F.lit(None)), elements_of(value))
+        parts = F.coalesce(parts, unnamed.cast("array<struct<key string, value variant>>"))
+    opened = values.withColumn("parts", F.when(F.col("is_new"), parts))
+    steps, count, part = F.col("steps"), F.size("parts"), F.col("part")
+    # An opened value is dropped first, so that it is not copied once for each of its parts.
+    divided = opened.select(
+        "steps",
+        F.when(count > 0, F.ceil(F.col("share") / count)).otherwise(F.col("share")).alias("share"),
+        F.when(count > 0, None).otherwise(value).alias("value"),
+        "parts",
+    )
+    return divided.withColumn("part", F.explode_outer("parts")).select(
+        F.when(part.isNull(), steps).otherwise(F.array_append(steps, part["key"])).alias("steps"),
+        "share",
+        F.coalesce(part["value"], value).alias("value"),
+        part.isNotNull().alias("is_new"),
     )
 
 
@@ -132,24 +216,16 @@ def _path(steps: Column) -> Column:
     return F.when(F.size(steps) > 0, F.substr(F.concat_ws("", parts), F.lit(2)))
 
 
-def _scalar(kind: str) -> DataType:
-    return _SCALAR_TYPES.get(kind, StringType())
-
-
-def _leaf_steps(declared: DataType, steps: Steps) -> Iterator[Steps]:
-    if isinstance(declared, StructType):
-        for field in declared:
-            yield from _leaf_steps(field.dataType, (*steps, field.name))
-    elif isinstance(declared, ArrayType):
-        yield from _leaf_steps(declared.elementType, (*steps, None))
-    else:
-        yield steps
-
-
-def _retyped(declared: DataType, steps: Steps, found: Mapping[Steps, str]) -> DataType:
+def _retyped(declared: DataType, found: DataType) -> DataType:
+    """``found`` is void where nothing was seen. Any conflict on the way makes the scalars text."""
+    if found == NullType():
+        return declared
     if isinstance(declared, StructType):
-        types = [_retyped(field.dataType, (*steps, field.name), found) for field in declared]
+        members, absent = (found, NullType()) if isinstance(found, StructType) else ([], found)
+        inner = {one.name: one.dataType for one in members}
+        types = [_retyped(one.dataType, inner.get(one.name, absent)) for one in declared]
         return StructType(list(map(StructField, declared.names, types)))
     if isinstance(declared, ArrayType):
-        return ArrayType(_retyped(declared.elementType, (*steps, None), found))
-    return _SCALAR_TYPES.get(found.get(steps), declared)
+        element = found.elementType if isinstance(found, ArrayType) else StringType()
+        return ArrayType(_retyped(declared.elementType, element))
+    return found if found in (BooleanType(), LongType()) else StringType()

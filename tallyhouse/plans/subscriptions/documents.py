@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
 
+from tallyhouse.functions.lists import or_empty, value_set
 from tallyhouse.operators.documents import (
     MEMBERS,
     is_object,
@@ -79,6 +80,12 @@ def list_values(name: str) -> Column:
     return member(name, "values")
 
 
+def watched_devices() -> Column:
+    """The set of serial numbers in the list of devices and in the older member for a single one."""
+    listed = or_empty(list_values("device_serial_numbers"))
+    return value_set(F.array_append(listed, member("device_serial_number")))
+
+
 def subscription_rows(store: DataFrame) -> DataFrame:
     """The rows of a dump or change feed whose key marks them as a subscription's."""
     return select_documents(store, SUBSCRIPTION_MARKER)

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lists import as_json, exact_flag, first_of, joined
+from tallyhouse.functions.lists import bracketed, exact_flag, first_of, joined
 from tallyhouse.functions.schedules import weekday_code
 from tallyhouse.operators.documents import is_corrupt, member
 from tallyhouse.plans.subscriptions.documents import FLAG_MEMBERS, list_values
@@ -65,7 +65,7 @@ def notification_columns(document_id: Column) -> list[Column]:
         "access_groups": listed("access_groups"),
         "email_notification_list": listed("email_notification_list"),
         "nest_zones": text("nest_zones"),
-        "nest_zone_ids": as_json(list_values("nest_zone_ids")),
+        "nest_zone_ids": bracketed(list_values("nest_zone_ids")),
         "name": text("name"),
         "enabled": flag("enabled"),
         "serialnumber": listed("device_serial_numbers"),

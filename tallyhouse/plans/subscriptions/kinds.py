@@ -4,13 +4,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import column, sum_or_zero
 from tallyhouse.functions.json_text import CORRUPT_RECORD
+from tallyhouse.functions.variants import last_member_wins, members_of, parse_object
 from tallyhouse.operators.documents import MEMBERS, is_corrupt, parse_documents
-from tallyhouse.operators.flattening import leaf_columns
-from tallyhouse.operators.json_schema import infer_table_schemas
+from tallyhouse.operators.flattening import Leaf, leaves_of, named_by_path
+from tallyhouse.operators.json_schema import Steps, TableLayout, infer_table_layout
 from tallyhouse.plans.subscriptions.documents import SUBSCRIPTION_MARKER
 from tallyhouse.sources.datasets import load
 from tallyhouse.sources.warehouse import Warehouse
@@ -56,13 +57,19 @@ def document_split_by_kind(
     )
 
 
-def flatten_by_schema(documents: DataFrame, inferred: StructType) -> DataFrame:
-    """One row per document: its key, a column per leaf member, and malformed text if any."""
-    schema = StructType([field for field in inferred if field.name != CORRUPT_RECORD])
-    members = F.col(MEMBERS).dropFields(CORRUPT_RECORD)
-    return parse_documents(documents, schema).select(
+def flatten_by_layout(documents: DataFrame, layout: TableLayout) -> DataFrame:
+    """One row per document: its key, a column per leaf member, and malformed text if any.
+
+    The members that have no column are in maps from name to text, one for each object that has
+    such. The result must be computed inside `last_member_wins`.
+    """
+    schema = StructType([field for field in layout.schema if field.name != CORRUPT_RECORD])
+    open_objects = {*layout.open_objects, *([()] if schema != layout.schema else [])}
+    leaves = leaves_of(F.col(MEMBERS).dropFields(CORRUPT_RECORD), schema)
+    leaves += [_other_members(schema, steps) for steps in sorted(open_objects)]
+    return parse_documents(documents, _fractions_as_text(schema)).select(
         "document_id",
-        *leaf_columns(members, schema, taken=["document_id", "corrupt_record"]),
+        *named_by_path(leaves, taken=["document_id", "corrupt_record"]),
         F.when(is_corrupt(), F.col("document")).alias("corrupt_record"),
     )
 
@@ -72,20 +79,34 @@ def document_kinds_inferred_tables(
 ) -> DataFrame:
     """Store each kind without a recorded schema as a flat table, and list the tables' columns.
 
-    Columns and types are inferred from all of a kind's documents. Nested members become columns
-    such as ``firmware_major``, and arrays stay JSON text.
+    Columns and types are inferred from all of a kind's documents, and from no others. Nested
+    members become columns such as ``firmware_major``, and arrays stay JSON text. Members that are
+    very rare, or whose names are data, are kept in a map such as ``other_members``.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    store = load(spark, data_dir, "userdata_entry").withColumn("kind", document_kind())
-    schemas = infer_table_schemas(store.where(F.col("kind").isin(*KINDS_WITHOUT_SCHEMA)), "kind")
-    listings = []
+    store, listings = load(spark, data_dir, "userdata_entry"), []
     for kind in KINDS_WITHOUT_SCHEMA:
-        table, documents = f"{kind}_documents", store.where(F.col("kind") == kind)
-        flat = flatten_by_schema(documents, schemas.get(kind, StructType()))
-        listings.append(_column_listing(kind, table, warehouse.publish(table, flat)))
+        table, documents = f"{kind}_documents", store.where(document_kind() == kind)
+        with last_member_wins(spark):
+            flat = flatten_by_layout(documents, infer_table_layout(documents))
+            listings.append(_column_listing(kind, table, warehouse.publish(table, flat)))
     return reduce(DataFrame.union, listings)
 
 
+def _fractions_as_text(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _fractions_as_text(f.dataType)) for f in data_type])
+    return StringType() if data_type == DoubleType() else data_type
+
+
+def _other_members(schema: StructType, steps: Steps) -> Leaf:
+    value = parse_object(F.col("document"))
+    for step in steps:
+        value, schema = members_of(value)[step], schema[step].dataType
+    others = F.map_filter(members_of(value, "string"), lambda name, _: ~name.isin(schema.names))
+    return (*steps, "other_members"), F.when(F.size(others) > 0, others)
+
+
 def _column_listing(kind: str, table: str, stored: DataFrame) -> DataFrame:
     entries = [
         F.struct(

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tallyhouse.errors import DataCheckError
-from tallyhouse.functions.json_text import is_json_object, splice_json_key
-from tallyhouse.functions.lists import lower_cased, or_empty, value_set
+from tallyhouse.functions.json_text import is_json_object, is_string_member, splice_json_key
+from tallyhouse.functions.lists import lower_cased, value_set
 from tallyhouse.operators.documents import MEMBERS, is_corrupt, is_object, member, parse_documents
 from tallyhouse.operators.json_schema import infer_paths, member_counts
 from tallyhouse.operators.skew import lookup
@@ -18,6 +17,7 @@ from tallyhouse.plans.subscriptions.documents import (
     recorded_schema,
     subscription_rows,
     subscriptions,
+    watched_devices,
 )
 from tallyhouse.plans.subscriptions.kinds import DEVICE_PREFIX
 from tallyhouse.sources.datasets import load
@@ -42,8 +42,8 @@ def subscription_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``first_created`` is the earliest creation time among them, which dates a member's arrival.
     """
-    parsed = subscriptions(load(spark, data_dir, "userdata_entry"), "created_on_time")
-    return member_counts(parsed, member("created_on_time")).select(
+    selected = subscription_rows(load(spark, data_dir, "userdata_entry"))
+    return member_counts(selected, "created_on_time").select(
         "member_name",
         "json_type",
         "documents",
@@ -56,7 +56,7 @@ def subscription_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_load_fault(selected: DataFrame) -> DataFrame:
     """Add the first ``reason`` why the notifications load would lose or garble a row, if any."""
     key, document, inner_key = F.col("document_id"), F.col("document"), member("document_id")
-    other_key = (F.schema_of_variant(inner_key) == "STRING") & (inner_key.cast("string") != key)
+    other_key = F.when(inner_key != key, is_string_member(document, "document_id"))
     reason = (
         F.when(document.isNull(), "null_document")
         .when(~is_object(), "malformed")
@@ -64,7 +64,8 @@ def with_load_fault(selected: DataFrame) -> DataFrame:
         .when(is_corrupt(), "mistyped_flag")
         .when(other_key, "key_conflict")
     )
-    schema = recorded_schema(*FLAG_MEMBERS).add("document_id", VariantType())
+    # Any value fits the inner key, so only the flags can be mistyped.
+    schema = recorded_schema(*FLAG_MEMBERS, "document_id")
     return parse_documents(selected, schema).withColumn("reason", reason).drop(MEMBERS)
 
 
@@ -98,12 +99,9 @@ def subscription_dangling_devices(spark: SparkSession, data_dir: str) -> DataFra
     """
     store = load(spark, data_dir, "userdata_entry")
     owner, key = member("account_user_id").alias("owner"), F.col("document_id")
-    serials = F.array_append(
-        or_empty(list_values("device_serial_numbers")), member("device_serial_number")
-    )
     named = subscriptions(
         store, "account_user_id", "device_serial_number", "device_serial_numbers"
-    ).select(key, owner, F.explode(value_set(serials)).alias("serial_number"))
+    ).select(key, owner, F.explode(watched_devices()).alias("serial_number"))
 
     device_rows = store.where(key.startswith(DEVICE_PREFIX))
     owned = (

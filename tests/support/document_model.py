@@ -18,13 +18,20 @@ FLAG_WORDS = {f"event_{word}": ("events", word) for word in ("open", "closed", "
 }
 
 
+class Fraction(float):
+    """A JSON number with a fraction or exponent, which remembers how it was written."""
+
+    def __init__(self, literal: str):
+        self.literal = literal
+
+
 def json_object(text: str | None) -> dict | None:
     """The object that the text begins with, or None."""
 
     def refuse(constant: str):
         raise ValueError(constant)
 
-    decoder = json.JSONDecoder(parse_constant=refuse)
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_float=Fraction)
     try:
         value, _ = decoder.raw_decode((text or "").lstrip(" \t\r\n"))
     except ValueError:
@@ -120,16 +127,37 @@ def spliced(document: Document) -> Document:
     return Document(document.key, f'{{"document_id":"{document.key}", {document.text[1:]}')
 
 
-def subscription_mutations(tables) -> list[dict]:
-    """The distinct mutations of subscription keys, in commit order."""
+def mutations_in_order(tables) -> list[dict]:
+    """The distinct mutations, in commit order."""
     distinct = {row["mutation_id"]: row for row in tables.rows("userdata_mutations")}
-    return [row for _, row in sorted(distinct.items()) if is_subscription(row)]
+    return [row for _, row in sorted(distinct.items())]
+
+
+def subscription_mutations(tables) -> list[dict]:
+    return list(filter(is_subscription, mutations_in_order(tables)))
+
+
+def current_documents(tables, mutations: list[dict]) -> list[Document]:
+    """The subscriptions that have a text once these mutations are applied to the dump in turn."""
+    current = greatest_per_key(selected(tables.rows("userdata_entry")))
+    for row in mutations:
+        key = row["document_id"]
+        current[key] = Document(key, None if row["is_delete"] else row["document"])
+    return [one for one in current.values() if one.text is not None]
 
 
 def _as_text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _as_json(value)
+
+
+def _as_json(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(":".join(map(_as_json, member)) for member in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return value.literal if isinstance(value, Fraction) else json.dumps(value, ensure_ascii=False)
 
 
 def _as_block(value: dict | None) -> dict | None:

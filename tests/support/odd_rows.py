@@ -40,7 +40,7 @@ BROKEN_TEXTS += ['{"name":"cut', "{'name':'x'}", '{"name":NaN}', '{"name":"x",}'
 BROKEN_TEXTS += ['{"name":"tab\there"}']
 BROKEN_TEXTS += ['{"name":"x","events":{"values":["On" "Off"]},"enabled":true}', 'x"name":"y"}']
 REPEATED_MEMBERS = ['"name":"last"', '"enabled":"no"', '"enabled":false']
-REPEATED_MEMBERS += ['"events":7', '"zones":null']
+REPEATED_MEMBERS += ['"events":{"values":["On"],"values":7}', '"zones":{"values":[1.50,{"a":1e2}]}']
 OTHER_KEYS = ["device_D1", "device_D2", "device_D3", "device_", "device_17", "account_u1"]
 ODD_KEYS = [None, "SUBSCRIPTION_1", "old_subscription_2", 'subscription_"3', "subscription-4"]
 EVENTS = ["Open", "OPEN", "Closed", "On", "Off", " on", "open,closed", "", None]

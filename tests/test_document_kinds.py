@@ -2,11 +2,7 @@
 
 import json
 
-import pytest
-from pyspark import cloudpickle
-
-from tallyhouse.errors import SchemaMismatchError
-from tallyhouse.operators import json_batches, json_schema
+from tallyhouse.operators import json_schema
 from tallyhouse.plans.subscriptions.kinds import document_kinds_inferred_tables, split_by_kind
 from tallyhouse.sources.datasets import DOCUMENTS, load
 from tests.support.document_model import is_subscription, json_object
@@ -83,17 +79,25 @@ def test_types_widen_and_hide_what_lies_below_a_conflict(spark):
     }
 
 
-def test_member_names_that_are_data_do_not_become_columns(spark, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_TABLE_PATHS", 10)
-    visits = {f"user {number}": 1 for number in range(11)}
-    nested = texts(spark, json.dumps({"online": True, "visits": visits}))
-    assert json_schema.infer_paths(nested).count() == 13
-    [schema] = json_schema.infer_table_schemas(nested, "document_id").values()
-    assert schema.simpleString() == "struct<online:boolean,visits:string>"
-    with pytest.raises(SchemaMismatchError, match="more than 10 members"):
-        json_schema.infer_table_schemas(texts(spark, json.dumps(visits)), "document_id")
+def test_paths_are_followed_to_any_depth(spark):
+    paths = json_schema.infer_paths(texts(spark, '{"a":' * 7 + "[[1.0]]" + "}" * 7))
+    assert max(paths.collect()) == ("a.a.a.a.a.a.a[][]", "double") and paths.count() == 9
 
 
-def test_task_functions_travel_without_the_package():
-    restored = cloudpickle.loads(cloudpickle.dumps(json_batches.list_paths))
-    assert restored is not json_batches.list_paths
+def test_names_that_are_data_go_to_a_map_and_disturb_no_other_kind(spark, warehouse, tmp_path):
+    wide = {f"user {number}": number for number in range(10_001)}
+    documents = {
+        "account_1": {"locale": "en", "visits": wide},
+        "account_2": {"locale": "de", "visits": {"total": 3}},
+        "device_1": {"firmware": {"major": 1, "minor": 2}},
+        "junk": wide,
+    }
+    rows = [{"document_id": key, "document": json.dumps(one)} for key, one in documents.items()]
+    tables = Tables.write(tmp_path, userdata_entry=rows)
+    document_kinds_inferred_tables(spark, tables.dir, warehouse)
+    as_text = {name: str(number) for name, number in wide.items()}
+    assert warehouse.read("device_documents").columns[1:-1] == ["firmware_major", "firmware_minor"]
+    assert warehouse.read("other_documents").collect() == [("junk", as_text, None)]
+    accounts = warehouse.read("account_documents").orderBy("document_id")
+    assert accounts.columns[1:-1] == ["locale", "visits_total", "visits_other_members"]
+    assert [row[1:-1] for row in accounts.collect()] == [("en", None, as_text), ("de", 3, None)]

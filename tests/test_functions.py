@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.fingerprints import portable_fingerprint, row_fingerprint
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.json_text import is_json_object
-from tallyhouse.functions.lists import as_json, exact_flag, first_of, joined, membership_flag
+from tallyhouse.functions.lists import bracketed, exact_flag, first_of, joined, membership_flag
 from tallyhouse.functions.schedules import covered_minutes, week_spans, weekday_code
 from tallyhouse.functions.text import csv_fields, csv_value, fold_name, strict_integer
 from tallyhouse.functions.times import hour_start, month_label, utc_second, wall_clock_time
@@ -70,9 +70,9 @@ def test_covered_minutes(check):
 
 def test_lists_as_text(check):
     def forms(values):
-        return F.struct(joined(values), as_json(values), first_of(values))
+        return F.struct(joined(values), bracketed(values), first_of(values))
 
-    cases = [(["a", None, "b"], ("a,b", '["a",null,"b"]', "a")), ([], ("", "[]", None))]
+    cases = [(["a", None, "b"], ("a,b", "[a,null,b]", "a")), ([], ("", "[]", None))]
     check(forms, [*cases, (None, ("", "", None))], "array<string>")
 
 

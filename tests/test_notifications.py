@@ -42,6 +42,14 @@ CASES = {
     '{"enabled":"yes","name":"x"}': {"enabled": None, "name": "x"},
     '{"enabled":"yes","enabled":true}': {"enabled": True, "corrupt_record": None},
     '{"enabled":true,"enabled":1}': {"enabled": None},
+    '{"events":{"values":["Open"],"values":5}}': {"event_open": False},
+    '{"events":{"values":5,"values":["Open"]}}': {"event_open": True, "corrupt_record": None},
+    r'{"zones":"{\"values\":[\"Porch\"]}","enabled":"true"}': {"zones": "", "enabled": None},
+    '{"name":1e2,"type":1e400}': {"name": "1e2", "type": "1e400", "corrupt_record": None},
+    '{"name":12345678901234567890.5}': {"name": "12345678901234567890.5"},
+    '{"zones":{"values":[-1.50,"a:1.50",[2.0,"x"]]}}': {"zones": '-1.50,a:1.50,[2.0,"x"]'},
+    '{"nest_zone_ids":{"values":[1.0]},"name":"x"}': {"nest_zone_ids": "", "name": "x"},
+    '{"name":"x",1.5:2}': {"document_id": None, "name": None},
     '{"IsChanged":true}': {"is_changed": None, "corrupt_record": None},
     '{"events":{"values":["OPEN",null]}}': {"event_open": True, "event_closed": False},
     '{"events":{"values":["Open","Closed"]}}': {"event_open": False, "event_closed": False},
@@ -112,8 +120,8 @@ def test_inferred_types_keep_what_the_recorded_ones_lose(spark):
     flat = flatten_notifications(store, infer_types=True)
     shown = flat.selectExpr("enabled", "nest_zone_ids", "zones", "corrupt_record IS NOT NULL")
     assert list(map(tuple, shown.collect())) == [
-        (False, '["1"]', "3", False),
-        (True, '["porch"]', "", False),
+        (False, "[1]", "3", False),
+        (True, "[porch]", "", False),
         (None, "", "", True),
     ]
 

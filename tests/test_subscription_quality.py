@@ -14,16 +14,17 @@ from tests.support.document_model import (
     FLAGS,
     RECORDED,
     Document,
+    Fraction,
     greatest_per_key,
     selected,
     spliced,
     subscriptions,
 )
-from tests.support.tables import assert_same_rows
+from tests.support.tables import Tables, assert_same_rows
 
 
 def merged_paths(path, values):
-    names = {bool: "boolean", int: "long", float: "double", str: "string", list: "array"}
+    names = {bool: "boolean", int: "long", Fraction: "double", str: "string", list: "array"}
     present = [value for value in values if value is not None]
     too_long = {"double" for one in present if type(one) is int and not -(2**63) <= one < 2**63}
     kinds = {names.get(type(value), "struct") for value in present} | too_long
@@ -48,7 +49,7 @@ def test_member_drift(spark, tables):
     documents, created = subscriptions(tables), defaultdict(list)
     for one in documents:
         for name, value in one.raw.items():
-            created[name, names.get(type(value), "number")].append(one["created_on_time"])
+            created[name, names.get(type(value), "number")].append(one.raw.get("created_on_time"))
     expected = [
         {
             "member_name": name,
@@ -56,13 +57,33 @@ def test_member_drift(spark, tables):
             "documents": len(times),
             "share": len(times) / len(documents),
             "is_recorded": name in RECORDED,
-            "first_created": min((time for time in times if time is not None), default=None),
+            "first_created": min((time for time in times if isinstance(time, str)), default=None),
         }
         for (name, json_type), times in created.items()
     ]
     assert_same_rows(subscription_member_drift(spark, tables.dir), expected)
 
 
+def dump_of(folder, *documents):
+    """Tables with these made-up documents under one subscription key."""
+    rows = [{"document_id": "subscription_1", "document": text} for text in documents]
+    return Tables.write(folder, userdata_entry=rows).dir
+
+
+def test_only_a_string_dates_a_member(spark, tmp_path):
+    repeated = '{"a":"x","a":2.5,"created_on_time":"2024"}'
+    dump = dump_of(tmp_path, '{"a":1,"created_on_time":1}', repeated)
+    drift = subscription_member_drift(spark, dump).where("member_name = 'a'")
+    assert drift.collect() == [("a", "number", 2, 1.0, False, "2024")]
+
+
+def test_an_odd_inner_key_is_no_mistyped_flag(spark, tmp_path):
+    conflict = '{"document_id":5,"document_id":"5"}'
+    dump = dump_of(tmp_path, '{"document_id":{"a":1,"a":2}}', '{"document_id":5}', conflict)
+    quarantined = subscription_quarantine(spark, dump).collect()
+    assert quarantined == [("subscription_1", conflict, "key_conflict")]
+
+
 def fault_of(one):
     if one.raw is None:
         return "null_document" if one.text is None else "malformed"
