@@ -23,11 +23,11 @@ from tallyhouse.sources.warehouse import Warehouse
 FORECAST_TABLE = "station_demand_forecast"
 ERROR_TABLE = "station_demand_errors"
 
-# The network's total is learned from at most this many days, which bounds what is collected.
-HISTORY_DAYS = 730
-# With fewer days than this, season and trend cannot be told apart, and only the recent days count.
-SEASON_DAYS = 330
-RECENT_DAYS = 28
+# The weight of a day in the network's model halves over this many days.
+TOTAL_HALF_LIFE_DAYS = 365
+# Weekday, season and trend are each held to zero as firmly as by this many days that showed none.
+PRIOR_DAYS = 1.0
+NEWTON_STEPS = 50
 # The weight of a day in a station's share halves over this many days.
 SHARE_HALF_LIFE_DAYS = 60
 # A share for one kind of day leans on the station's overall share as on this many departures.
@@ -42,35 +42,47 @@ def daily_departures(trips: DataFrame) -> DataFrame:
 
 
 def forecast_totals(totals: Mapping[date, int], days: Sequence[date]) -> list[float]:
-    """Extend the network's daily totals over the given days; a day without a total counts as 0."""
+    """Extend the network's daily totals over the given days; a day without a total counts as 0.
+
+    This is one Poisson regression over all days, however few or many. The ridge penalty lets season
+    and trend count only as far as the history can tell them apart.
+    """
     if not totals:
         return [0.0] * len(days)
     ages = np.arange((min(totals) - days[0]).days, 0)
-    observed = np.array([totals.get(days[0] + timedelta(int(age)), 0) for age in ages], float)
-    # A few stray early dates must not pass for months of service without riders.
-    in_service = np.cumsum(observed) > 0.001 * observed.sum()
-    is_seasonal = in_service.sum() >= SEASON_DAYS
-    used = in_service if is_seasonal else in_service & (ages >= -RECENT_DAYS)
-
-    def design(offsets: np.ndarray) -> np.ndarray:
-        years = offsets / 365.25
-        season = [years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
-        weekdays = [offsets % 7 == weekday for weekday in range(7)]
-        return np.column_stack(weekdays + (season if is_seasonal else [])).astype(float)
-
-    past = design(ages[used])
-    weights = np.linalg.lstsq(past, np.log1p(observed[used]), rcond=None)[0]
-    # A fit on logarithms runs low, so it is scaled to reproduce the observed sum.
-    scale = (observed[used] + 1).sum() / np.exp(past @ weights).sum()
-    ahead = design(np.array([(day - days[0]).days for day in days]))
-    return np.clip(scale * np.exp(ahead @ weights) - 1, 0, 2 * observed.max()).tolist()
+    observed = np.zeros(len(ages))
+    observed[[(day - days[0]).days for day in totals]] = list(totals.values())
+    # Days gain weight as the service gets going, so that a stray early date does not pass for years
+    # of service without riders.
+    usual = observed.sum() / len(totals)
+    weights = -np.expm1(-np.cumsum(observed) / usual) * 0.5 ** (-ages / TOTAL_HALF_LIFE_DAYS)
+
+    past = _calendar_terms(ages)
+    penalty = np.diag([1e-6, *[PRIOR_DAYS] * (past.shape[1] - 1)])
+    effects = np.zeros(past.shape[1])
+    for _ in range(NEWTON_STEPS):
+        expected = np.exp(past @ effects)
+        slope = past.T @ (weights * (observed / usual - expected)) - penalty @ effects
+        step = np.linalg.solve(past.T * (weights * expected) @ past + penalty, slope)
+        effects += step / max(1, np.abs(step).max())
+    ahead = _calendar_terms(np.array([(day - days[0]).days for day in days]))
+    return (usual * np.exp(ahead @ effects)).tolist()
+
+
+def _calendar_terms(offsets: np.ndarray) -> np.ndarray:
+    """Per day, a constant, the weekday, the season, and a trend that levels off in the far past."""
+    years = offsets / 365.25
+    weekdays = [offsets % 7 == weekday for weekday in range(7)]
+    season = np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)
+    return np.column_stack([np.ones(len(years)), *weekdays, *season, 5 * np.tanh(years / 5)])
 
 
 def forecast_departures(history: DataFrame, first_day: date, horizon: int) -> DataFrame:
     """From `daily_departures` before ``first_day``: ``predicted`` per station and day after."""
     age = F.datediff(F.lit(first_day), "day")
     days = [first_day + timedelta(offset) for offset in range(horizon)]
-    totals = history.where(age <= HISTORY_DAYS).groupBy("day").agg(F.sum("departures")).collect()
+    # One sum per day is bounded by the calendar, since valid dates have four-digit years.
+    totals = history.groupBy("day").agg(F.sum("departures")).collect()
     network = F.lit(forecast_totals(dict(totals), days))
 
     weighted = F.col("departures") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)
