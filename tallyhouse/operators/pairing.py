@@ -1,7 +1,7 @@
 """Inner joins in which either side may repeat a key, or a whole row, any number of times.
 
 Adaptive execution judges a join by the bytes that go in, so it misses a key whose modest input
-makes a huge output. These joins count the keys first and spread such work themselves.
+makes a huge output. These joins estimate each key's pairs first and spread such work themselves.
 """
 
 import math
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import columns
 from tallyhouse.functions.fingerprints import hash_bucket
 from tallyhouse.operators.counting import count_by
-from tallyhouse.operators.skew import find_hot_keys, shuffle_partitions
+from tallyhouse.operators.skew import find_costly_keys, shuffle_partitions
 from tallyhouse.sources.scratch import Keep, materialize
 
 # The pairs of all hot keys are cut into this many cells per shuffle partition.
-CELLS_PER_PARTITION = 4
+CELLS_PER_PARTITION = 16
 # One task makes at most this many copies of a row at a time.
 COPIES_PER_CHUNK = 100_000
 
@@ -38,7 +38,7 @@ def matching_pairs(
     side cost at most a million comparisons instead of a million million. The rows of hot keys are
     joined apart from the others, by `grid_join`, and only their counts are handed to ``keep``.
     """
-    hot = find_hot_keys([left, right], key)
+    hot = find_costly_keys(left, right, key)
     is_hot = hot.condition()
     smaller, larger = (left, right) if hot.totals[0] <= hot.totals[1] else (right, left)
     # Counting shares the join's shuffle, and the larger side stays put if the other is tiny.
@@ -66,12 +66,13 @@ def grid_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFram
     Each side of a hot key is cut into shares, and each left share meets each right share in one
     cell of a grid (Okcan and Riedewald, 2011). Without hot keys this is a plain join.
     """
-    hot = find_hot_keys([left, right], key)
+    hot = find_costly_keys(left, right, key)
     if not hot:
         return left.join(right, list(key))
     partitions = shuffle_partitions(left.sparkSession)
-    cells_per_row = CELLS_PER_PARTITION * partitions / hot.rows
-    shapes = [_grid_shape(*sizes, cells_per_row) for sizes in hot.sizes.values()]
+    sides = [[max(rows, 1) for rows in sizes] for sizes in hot.sizes.values()]
+    cells_per_pair = CELLS_PER_PARTITION * partitions / sum(map(math.prod, sides))
+    shapes = [_grid_shape(*sizes, cells_per_pair) for sizes in sides]
     by_bucket = F.map_from_arrays(F.lit(list(hot.sizes)).cast("array<bigint>"), F.lit(shapes))
     shape = F.when(hot.condition(), by_bucket[hot.bucket]).otherwise(F.lit([1, 1]))
     cell = [*key, *_AXES]
@@ -94,9 +95,9 @@ def _in_chunks(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("_offset", F.explode(offsets)).withColumn(_COPIES, size)
 
 
-def _grid_shape(left_rows: int, right_rows: int, cells_per_row: float) -> list[int]:
+def _grid_shape(left_rows: int, right_rows: int, cells_per_pair: float) -> list[int]:
     """Into how many shares to cut each side. Shares of equal size copy the fewest rows."""
-    cells = math.ceil((left_rows + right_rows) * cells_per_row)
-    balanced = round(math.sqrt(cells * left_rows / max(right_rows, 1)))
+    cells = math.ceil(left_rows * right_rows * cells_per_pair)
+    balanced = round(math.sqrt(cells * left_rows / right_rows))
     left_shares = min(max(balanced, 1), cells)
     return [left_shares, cells // left_shares]

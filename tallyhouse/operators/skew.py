@@ -17,6 +17,10 @@ log = logging.getLogger(__name__)
 LOAD_BUCKETS = 8192
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 5_000
+# A join's keys are sampled so that one of that size shows this often.
+SAMPLED_HOT_ROWS = 200
+# Bounds what is collected. A key that is not among so many has a tiny share of all pairs.
+MAX_COSTLY_KEYS = 16_384
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,7 +34,7 @@ class HotKeys:
     """The hash buckets of the keys that would overload a task. False if there are none.
 
     ``bucket`` is a row's bucket, ``sizes`` has each hot bucket's rows per table, and ``totals``
-    all rows per table.
+    all rows per table. They guide how work is divided, and never what comes of it.
     """
 
     bucket: Column
@@ -56,10 +60,7 @@ def find_hot_keys(tables: Sequence[DataFrame], key: Sequence[str]) -> HotKeys:
     Runs one job, which reads only the key columns and shuffles only bucket counts.
     """
     places = range(len(tables))
-    labelled = [tables[place].select(*columns(key), F.lit(place).alias("_of")) for place in places]
-    keys = reduce(DataFrame.union, labelled)
-    # Hashes depend on types, so every table's key is hashed as the type that they have in common.
-    typed = [column(name).cast(field.dataType) for name, field in zip(key, keys.schema)]
+    keys, typed = _stacked_keys(tables, key)
     bucket = hash_bucket(typed, LOAD_BUCKETS)
     counts = keys.groupBy(bucket.alias("bucket")).agg(
         F.count("*").alias("rows"),
@@ -77,6 +78,29 @@ def find_hot_keys(tables: Sequence[DataFrame], key: Sequence[str]) -> HotKeys:
     return hot
 
 
+def find_costly_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> HotKeys:
+    """Find the keys whose pairs outnumber half a shuffle partition's fair share of a join's rows.
+
+    Such a key may have too few rows to stand out in a bucket shared with others. So here each key
+    is a bucket of its own, and its rows are estimated from a sample of the key columns.
+    """
+    keys, typed = _stacked_keys([left, right], key)
+    bucket, rate = F.xxhash64(*typed), min(1.0, SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
+    sampled = [F.count_if(F.col("_of") == place) for place in (0, 1)]
+    counts = keys.sample(rate, seed=0).select(bucket.alias("bucket"), "_of").rollup("bucket").agg(
+        F.array(*[F.ceil(rows / rate) for rows in sampled]).alias("sizes"),
+        # One more on each side allows for rows that the sample has missed.
+        ((sampled[0] + 1) * (sampled[1] + 1.0) / rate**2).alias("pairs"),
+    )
+    large = counts.where((F.col("pairs") >= MIN_HOT_ROWS) | F.col("bucket").isNull())
+    # The row of all keys together has a null bucket, and comes first.
+    found = large.orderBy(F.desc("pairs"), "bucket").take(MAX_COSTLY_KEYS + 1)
+    totals = found[0].sizes if found else [0, 0]
+    limit = sum(totals) * 0.5 / shuffle_partitions(keys.sparkSession)
+    costly = {row.bucket: row.sizes for row in found[1:] if row.pairs > limit}
+    return HotKeys(bucket, costly, totals)
+
+
 def cluster_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition the rows by key if no key is hot; otherwise return them as they are.
 
@@ -108,3 +132,15 @@ def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur among the others, by a `lookup`."""
     return lookup(rows, others.select(columns(key)).distinct(), key, "left_anti")
+
+
+def _stacked_keys(
+    tables: Sequence[DataFrame], key: Sequence[str]
+) -> tuple[DataFrame, list[Column]]:
+    """The tables' keys with each table's place as ``_of``, and the key cast to their common types.
+
+    Hashes depend on types, so every table's key must be hashed as the type that they share.
+    """
+    labelled = [one.select(*columns(key), F.lit(at).alias("_of")) for at, one in enumerate(tables)]
+    keys = reduce(DataFrame.union, labelled)
+    return keys, [column(name).cast(field.dataType) for name, field in zip(key, keys.schema)]

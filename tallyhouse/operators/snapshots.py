@@ -178,7 +178,8 @@ def rekey_matches(
     both = _keyed(older, newer, key).select(*columns([key, *identity]), IS_NEW)
     window = SplitWindow(both, [key], identity)
     sightings = window.add(
-        tally(window.cluster(both), [key, *identity]),
+        both,
+        lambda rows: tally(rows, [key, *identity]),
         in_old=group_sum(F.col("old_rows")),
         in_new=group_sum(F.col("new_rows")),
     )
@@ -250,7 +251,8 @@ def _pair_totals(
     exact_amount = column(amount).cast("decimal(19,0)")
     window = SplitWindow(both, [key], tracked)
     versions = window.add(
-        tally(window.cluster(both), [key, *tracked]),
+        both,
+        lambda rows: tally(rows, [key, *tracked]),
         versions=group_sum(F.lit(1)),
         partners=group_sum(new_rows),
         measured=group_sum(F.when(exact_amount.isNotNull(), new_rows).otherwise(0)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns, differs
 from tallyhouse.operators.change_feed import IS_DELETE
-from tallyhouse.operators.windows import SplitWindow, following, previous, running_sum
+from tallyhouse.operators.windows import AddMeasures, SplitWindow, following, previous, running_sum
 
 
 def version_history(
@@ -33,18 +33,18 @@ def version_history(
         F.when(~F.col(IS_DELETE), values).alias("state"),
     )
     events = steps.unionByName(starts, allowMissingColumns=True).where(column(key).isNotNull())
-    window = SplitWindow(events, [key], ["step"])
-    distinct_events = (
-        window.cluster(events)
-        .groupBy(column(key), "step")
-        .agg(F.max("valid_from").alias("valid_from"), F.max("state").alias("state"))
-    )
-    compared = window.add(distinct_events, before=previous("state"))
-    turns = compared.where(differs(F.col("state"), F.col("before.state")))
     exists = F.col("state").isNotNull()
-    numbered = window.add(
-        turns, version_no=running_sum(exists.cast("int")), closing=following("valid_from")
-    )
+
+    def number_turns(part: DataFrame, add: AddMeasures) -> DataFrame:
+        distinct_events = part.groupBy(column(key), "step").agg(
+            F.max("valid_from").alias("valid_from"), F.max("state").alias("state")
+        )
+        compared = add(distinct_events, before=previous("state"))
+        turns = compared.where(differs(F.col("state"), F.col("before.state"))).drop("before")
+        versions_so_far = running_sum(exists.cast("int"))
+        return add(turns, version_no=versions_so_far, closing=following("valid_from"))
+
+    numbered = SplitWindow(events, [key], ["step"]).apply(events, number_turns)
     return numbered.where(exists).select(
         column(key),
         F.col("version_no").cast("int"),

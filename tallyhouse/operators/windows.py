@@ -3,7 +3,7 @@
 A plain window sorts each key in a single task. `SplitWindow` cuts the rows of hot keys into
 slices along the sort order and runs the window per slice. What crosses a slice's border, such as
 the last value or the sum so far, comes from a small table with one row per slice. The result
-equals the plain window's wherever the cuts fall, and without hot keys the plan is a plain window.
+equals the plain window's wherever the cuts fall. All other keys get the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import columns
 from tallyhouse.operators.landmarks import Landmarks
 from tallyhouse.operators.skew import find_hot_keys, lookup, shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
@@ -22,6 +23,9 @@ MAX_SLICES = 16_384
 _SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
+# Takes rows and measures by name, and returns the rows with a column for each measure.
+AddMeasures = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -65,18 +69,35 @@ class SplitWindow:
         self._hot = find_hot_keys([rows], key)
         self._cuts = self._sample_cuts(rows) if self._hot else None
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Let a grouping ahead of the window share the window's shuffle, if no key is hot."""
-        return rows if self._hot else rows.repartition(*columns(self.key))
-
-    def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
+    def add(
+        self,
+        rows: DataFrame,
+        grouping: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **measures: Measure,
+    ) -> DataFrame:
+        """Add one column per measure, after any ``grouping`` by columns that include the key."""
+        return self.apply(rows, lambda part, add: add(grouping(part), **measures))
+
+    def apply(
+        self, rows: DataFrame, steps: Callable[[DataFrame, AddMeasures], DataFrame]
+    ) -> DataFrame:
+        """Take the rows through steps that work key by key, and may add measures several times.
+
+        Ordinary keys are shuffled once for all the steps. Only hot rows are stored and sliced.
+        """
+        is_hot = self._hot.condition()
+        ordinary = steps(rows.where(~is_hot).repartition(*columns(self.key)), self._add_plainly)
         if not self._hot:
-            window = Window.partitionBy(columns(self.key)).orderBy(columns(self.order))
-            return rows.withColumns({name: one.within(window) for name, one in measures.items()})
+            return ordinary
+        return ordinary.unionByName(steps(rows.where(is_hot), self._add_by_slice))
+
+    def _add_plainly(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        window = Window.partitionBy(columns(self.key)).orderBy(columns(self.order))
+        return rows.withColumns({name: one.within(window) for name, one in measures.items()})
 
+    def _add_by_slice(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         slice_key = [*self.key, _SLICE]
-        sliced = rows.withColumn(_SLICE, F.when(self._hot.condition(), self._cuts.passed()))
+        sliced = materialize(rows.withColumn(_SLICE, self._cuts.passed()))
         window = Window.partitionBy(columns(slice_key)).orderBy(columns(self.order))
         # At most two slices meet at each cut, so the borders have at most 2 * MAX_SLICES rows.
         carried = lookup(sliced, F.broadcast(self._borders(sliced, measures)), slice_key, "left")
@@ -92,10 +113,8 @@ class SplitWindow:
     def _borders(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a key that has several, what the key's other slices contribute."""
         position = F.struct(*columns(self.order))
-        summaries = (
-            sliced.where(self._hot.condition())
-            .groupBy(*columns(self.key), _SLICE)
-            .agg(*[one.summarise(position).alias(name) for name, one in measures.items()])
+        summaries = sliced.groupBy(*columns(self.key), _SLICE).agg(
+            *[one.summarise(position).alias(name) for name, one in measures.items()]
         )
         slices = Window.partitionBy(columns(self.key)).orderBy(_SLICE)
         carries = {name: one.carry(F.col(name), slices) for name, one in measures.items()}

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fingerprints import row_fingerprint
 from tallyhouse.functions.times import month_label, wall_clock_time
 from tallyhouse.operators.windows import SplitWindow, group_sum
 from tallyhouse.plans.trips import STATION_PAIR, TRIP_COLUMNS, TRIP_ID
@@ -19,13 +18,11 @@ TYPED_COLUMNS = [TRIP_ID, *TIMES, "duration", *STATION_PAIR, "bike_id", "rider_t
 def validate_trips(snapshot: DataFrame) -> DataFrame:
     """The distinct rows, with parsed times and a ``reject_reason`` that is null if sound."""
     require_schema(snapshot, TRIPS)
-    # Rows without an id conflict with nothing, so they are spread by content instead of gathered.
-    spread = F.when(F.col(TRIP_ID).isNull(), row_fingerprint(TRIP_COLUMNS))
-    rows = snapshot.select(*TRIP_COLUMNS, spread.alias("spread"))
-    window = SplitWindow(rows, [TRIP_ID, "spread"], TRIP_COLUMNS[1:])
+    rows = snapshot.select(TRIP_COLUMNS)
+    window = SplitWindow(rows, [TRIP_ID], TRIP_COLUMNS[1:])
     times = {"started_at": wall_clock_time("start_date"), "ended_at": wall_clock_time("end_date")}
     return (
-        window.add(window.cluster(rows).distinct(), variants=group_sum(F.lit(1)))
+        window.add(rows, DataFrame.distinct, variants=group_sum(F.lit(1)))
         .withColumns(times)
         .select(*TRIP_COLUMNS, *TIMES, _reject_reason().alias("reject_reason"))
     )

@@ -56,7 +56,7 @@ def bike_relocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     identified = trips.where(F.col("bike_id").isNotNull() & F.col(TRIP_ID).isNotNull())
     rides = with_valid_start(identified).select("bike_id", *order)
     window = SplitWindow(rides, ["bike_id"], order)
-    paired = window.add(window.cluster(rides).distinct(), last=previous(TRIP_ID, "end_station"))
+    paired = window.add(rides, DataFrame.distinct, last=previous(TRIP_ID, "end_station"))
     left_at, found_at = F.col("last.end_station"), F.col("start_station")
     return (
         paired.where((F.col("last")[TRIP_ID] != F.col(TRIP_ID)) & (left_at != found_at))

@@ -2,13 +2,16 @@
 
 import random
 from fractions import Fraction
+from functools import reduce
 from math import ceil
+from operator import xor
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import snapshot_changes
+from tallyhouse.operators.intervals import join_within_periods
 from tallyhouse.operators.pairing import grid_join, matching_pairs
 from tallyhouse.operators.quantiles import MEDIAN, exact_statistics
 from tallyhouse.operators.skew import find_hot_keys, lookup
@@ -76,6 +79,36 @@ def test_grid_join_spreads_the_pairs_of_a_hot_key(spark, hot_rows_on_the_right):
         assert largest_task_share(pairs) < 0.35
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark):
+    left, right = [
+        spark.range(2_000_000).selectExpr("if(id % 500 = 0, -1, id) AS key", f"id AS {name}")
+        for name in "ab"
+    ]
+    checksum = F.count("*").alias("count"), F.bit_xor(F.xxhash64("key", "a", "b"))
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "16"}):
+        pairs = grid_join(left, right, ["key"])
+        by_task = pairs.groupBy(F.spark_partition_id()).agg(*checksum).collect()
+        count, plain = left.join(right, "key").agg(*checksum).first()
+    assert sum(row["count"] for row in by_task) == count == 17_996_000
+    assert reduce(xor, [row[-1] for row in by_task]) == plain
+    assert max(row["count"] for row in by_task) < count / 4
+
+
+def test_moments_meet_just_the_periods_that_hold_them(spark):
+    rng = random.Random(6)
+
+    def number():
+        return rng.choice([-1, 1]) * rng.randrange(2 ** rng.choice([3, 8, 40, 63]))
+
+    spans = [(rng.randrange(2), *sorted([number(), number()])) for _ in range(150)]
+    spans += [(0, None, 5), (0, 5, None), (1, None, None)]
+    periods = spark.createDataFrame(spans, "key int, after long, until long")
+    moments = spark.createDataFrame([(n % 3, number()) for n in range(150)], "key int, at long")
+    holds = "coalesce(after < at, true) AND coalesce(at <= until, true)"
+    joined = join_within_periods(moments, periods, ["key"], "at", "after", "until")
+    assert_same_rows(joined, as_dicts(moments.join(periods, "key").where(holds)))
+
+
 def test_copies_of_an_unchanged_row_are_not_compared_pair_by_pair(spark):
     older = a_third_in_one_key(spark, 1_500_000, "0 AS value")
     newer = older.withColumn("value", (F.col("key") == 5).cast("int"))
