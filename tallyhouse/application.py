@@ -1,12 +1,23 @@
 """What every entry point does first."""
 
 import logging
+from argparse import ArgumentParser
 
 from pyspark.sql import SparkSession
 
 
-def start_application(name: str) -> SparkSession:
+def add_catalog_option(parser: ArgumentParser) -> None:
+    """Offer ``--hive``, to be passed on to `start_application`."""
+    parser.add_argument(
+        "--hive",
+        action="store_true",
+        help="open the persistent Hive catalog (default: the catalog that the session is set to)",
+    )
+
+
+def start_application(name: str, hive: bool = False) -> SparkSession:
     """Turn on the library's progress messages, and get the session as it was submitted."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return (builder.enableHiveSupport() if hive else builder).getOrCreate()

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.application import start_application
+from tallyhouse.application import add_catalog_option, start_application
 from tallyhouse.jobs import all_jobs
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ _VALUE_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     options = _parser(jobs).parse_args(arguments)
-    spark = start_application(options.job)
+    spark = start_application(options.job, options.hive)
     result = _run(jobs[options.job], spark, options)
     if options.output:
         result.write.parquet(options.output)
@@ -36,6 +36,7 @@ def _parser(jobs: dict[str, Callable]) -> ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", required=True, help="folder of <table>.parquet inputs")
         command.add_argument("--output", help="new folder for the result (default: show a sample)")
+        add_catalog_option(command)
         if "warehouse" in parameters:
             command.add_argument("--database", default="warehouse", help="default: %(default)s")
             command.add_argument("--location", help="folder of the database's tables")

@@ -7,3 +7,7 @@ class SchemaMismatchError(ValueError):
 
 class DataCheckError(RuntimeError):
     """A job's check of its own output failed."""
+
+
+class InputChangedError(RuntimeError):
+    """A job cannot apply this input on top of what an earlier run has stored."""

@@ -1,5 +1,6 @@
 """Counting rows by key, and ranking the counts."""
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
-from tallyhouse.functions.fingerprints import hash_bucket
+from tallyhouse.functions.fingerprints import hash_bucket, row_fingerprint
 
 # The counter grid of `heavy_hitters`: independent hashings, and counters per possible heavy key.
 HASHINGS = 2
@@ -20,6 +21,13 @@ def count_by(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
     return rows.groupBy(columns(key)).agg(F.count("*").alias(count))
 
 
+def content_fingerprint(table: DataFrame) -> str:
+    """A text that changes with the table's rows, but not with their order or their files."""
+    total = F.sum(row_fingerprint(table.columns).cast("decimal(28,0)"))
+    summary = tuple(table.agg(F.count("*"), total).first())
+    return hashlib.sha256(repr(summary).encode()).hexdigest()[:32]
+
+
 def add_counts(counts: DataFrame, amounts: DataFrame, count: str) -> DataFrame:
     """Add signed amounts, any number per key, to a `count_by`. Keys that fall to zero go."""
     key = [name for name in counts.columns if name != count]

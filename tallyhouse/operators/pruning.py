@@ -1,36 +1,45 @@
 """Narrowing the scan of a large stored table to what one batch can match."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
 
-# A batch that is scattered over more blocks than this is covered by one range instead.
-MAX_RANGES = 32
+# Ids that differ only in this many low bits share a range. A scan cannot skip fewer rows anyway.
+BLOCK_BITS = 12
+# The most ranges in one filter. A batch that would need more has its blocks made larger.
+RANGES_PER_FILTER = 512
 
 
-def within_range_of(
-    table: DataFrame, batch: DataFrame, name: str, block: Column | None = None
-) -> DataFrame:
-    """The table's rows within the range of values that the batch has in the named column.
+def in_ranges_of(batch: DataFrame, name: str) -> Column:
+    """A filter on the named integer column for the ranges of values that the batch has.
 
-    If the column rises over time, Parquet statistics let the scan skip most of the table. With a
-    ``block``, such as the day of a time, each block gets its own range, so that one late row does
-    not stretch the scan over everything since.
+    If the column rises over time, Parquet statistics let the scan skip most of a table. Each block
+    of neighbouring values gets its own range, so one late row adds just its own surroundings.
     """
-    value, data_type = column(name), batch.schema[name].dataType
-    # The bounds travel as text, which keeps times clear of Python's time zone handling.
-    bounds = F.min(value).cast("string").alias("low"), F.max(value).cast("string").alias("high")
-    values = batch.select(value, (F.lit(0) if block is None else block).alias("_block")).dropna()
-    # The range over all blocks has a null block, and so comes first.
-    found = values.rollup("_block").agg(*bounds).orderBy("_block").take(MAX_RANGES + 2)
-    overall, per_block = found[:1], found[1:]
-
-    def is_inside(span: Row) -> Column:
-        return value.between(F.lit(span.low).cast(data_type), F.lit(span.high).cast(data_type))
-
-    spans = per_block if len(per_block) <= MAX_RANGES else overall
-    return table.where(reduce(or_, map(is_inside, spans), F.lit(False)))
+    value = column(name)
+    values = batch.select(value).dropna()
+    for bits in count(BLOCK_BITS, 3):
+        blocks = values.groupBy(F.shiftright(value.cast("long"), bits))
+        ranges = blocks.agg(F.min(value), F.max(value)).take(RANGES_PER_FILTER + 1)
+        if len(ranges) <= RANGES_PER_FILTER:
+            return _any_of([value.between(*span) for span in _joined_up(sorted(ranges))])
+
+
+def _joined_up(ranges: Sequence[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """From ascending blocks with their lowest and highest value, one span per run of blocks."""
+    runs = {}
+    for place, (block, low, high) in enumerate(ranges):
+        runs[block - place] = runs.get(block - place, (low,))[0], high
+    return list(runs.values())
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of ORs, since a long chain would overflow the optimizer's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 
-from tallyhouse.application import start_application
+from tallyhouse.application import add_catalog_option, start_application
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -14,12 +14,13 @@ def job_parser(description: str, database: str = "default") -> ArgumentParser:
     source.add_argument("--data-dir", help="read the inputs from <table>.parquet in this folder")
     parser.add_argument("--database", default=database, help="target (default: %(default)s)")
     parser.add_argument("--location", help="folder of the target database's tables")
+    add_catalog_option(parser)
     return parser
 
 
 def open_databases(options: Namespace, app_name: str, *inputs: str) -> tuple[Warehouse, Warehouse]:
     """The source and target databases that the options name, in the submitted session."""
-    spark = start_application(app_name)
+    spark = start_application(app_name, options.hive)
     if options.data_dir:
         source = Warehouse.of_inputs(spark, options.data_dir, *inputs)
     else:

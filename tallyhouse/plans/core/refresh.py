@@ -33,17 +33,16 @@ def refresh(
 ) -> list[str]:
     """Build the tables that are not yet finished for this run date, and return their names.
 
-    A finished table gets a marker file inside its own folder. The marker is written last and any
-    rewrite of the table clears it first, so it never vouches for a half-written table.
+    A finished table gets a marker file beside its rows. The marker is written last and goes with
+    that version of the table, so it never vouches for other rows.
     """
-    built = []
+    built, marker = [], f"_finished_{run_date.isoformat()}"
     for table in tables:
-        marker = target.folder / table / f"_finished_{run_date.isoformat()}"
-        if marker.exists() and target.has(table):
+        if (stored := target.location(table)) and (stored / marker).exists():
             log.info("%s is already finished for %s", table, run_date)
             continue
         BUILDERS[table](source, target, run_date)
-        marker.touch()
+        (target.location(table) / marker).touch()
         built.append(table)
     return built
 

@@ -5,16 +5,18 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.text import csv_fields, csv_value, strict_integer
 from tallyhouse.plans.trips import TRIP_ID
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.datasets import EXPORT_LINES, TRIPS, load
+from tallyhouse.sources.datasets import TRIPS, load
 from tallyhouse.sources.warehouse import Warehouse
 
 HEADER_START = "trip id,"
+TRIPS_TABLE = "trips_exported"
+QUARANTINE_TABLE = "export_lines_quarantined"
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col(TRIP_ID).isNull(), "no_id")
     )
     return (
-        lines.where((text != "") & ~text.startswith(HEADER_START))
+        _without_skipped(lines)
         .withColumn("fields", computed_once(csv_fields(text, len(TRIPS))))
         .withColumns(values)
         .withColumn("reject_reason", computed_once(reason))
@@ -43,30 +45,25 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_tables(warehouse: Warehouse) -> tuple[BatchTable, BatchTable]:
-    """The table of loaded trips, and the quarantine of rejected lines."""
-    trips = StructType([EXPORT_LINES["line_id"], EXPORT_LINES["file_name"], *TRIPS.fields])
-    rejects = StructType([*EXPORT_LINES.fields, StructField("reject_reason", StringType())])
-    return (
-        BatchTable(warehouse.folder / "trips_exported", trips),
-        BatchTable(warehouse.folder / "export_lines_quarantined", rejects),
-    )
-
-
 def load_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Append the lines of files that are not loaded yet, and return the whole trip table.
+    """Append the lines that are not loaded yet, and return the whole trip table.
 
-    Each table takes a file's lines in one commit and only if it has none of that file, so loading
-    a file again, or after a stop between the two tables, adds nothing twice.
+    Lines are parsed once, and trips and rejects are stored in one commit, as two views of one
+    folder. A line is known by its id, so a file may come in parts, or again.
     """
-    trips, quarantine = export_tables(warehouse)
-    is_good = F.col("reject_reason").isNull()
-    for table, belongs in ((trips, is_good), (quarantine, ~is_good)):
-        rows = parse_export_lines(table.unseen(lines, "file_name")).where(belongs)
-        batch = table.next_batch()
-        if batch == 0 or not rows.isEmpty():
-            table.append(batch, rows)
-    return trips.read()
+    is_rejected = F.col("reject_reason").isNotNull()
+    loaded = BatchTable(warehouse.folder / "export_lines", parse_export_lines(lines).schema)
+    new_lines = _without_skipped(loaded.unseen(lines, "line_id"))
+    if not (batch := loaded.next_batch()) or not new_lines.isEmpty():
+        raw_text = F.when(is_rejected, F.col("line_text"))
+        loaded.append(batch, parse_export_lines(new_lines).withColumn("line_text", raw_text))
+    views = {
+        TRIPS_TABLE: ("* EXCEPT (line_text, reject_reason)", "reject_reason IS NULL"),
+        QUARANTINE_TABLE: (f"* EXCEPT ({', '.join(TRIPS.names)})", "reject_reason IS NOT NULL"),
+    }
+    for view, (shown, condition) in views.items():
+        warehouse.publish_view(view, f"SELECT {shown} FROM ({loaded.as_sql()}) WHERE {condition}")
+    return warehouse.read(TRIPS_TABLE)
 
 
 def trip_export_load(
@@ -75,7 +72,11 @@ def trip_export_load(
     """Load CSV export lines into a typed trip table, with the bad lines in quarantine.
 
     A line is good if it has exactly eight well-quoted fields, an id, and whole numbers that fit
-    their columns. Files that are already loaded are passed over.
+    their columns. Lines that are already loaded are passed over.
     """
     lines = load(spark, data_dir, "trip_export_lines")
     return load_exports(warehouse or Warehouse.fresh(spark), lines)
+
+
+def _without_skipped(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_text") != "") & ~F.col("line_text").startswith(HEADER_START))

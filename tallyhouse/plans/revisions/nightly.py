@@ -1,6 +1,6 @@
 """Applying the revisions load by load. A rerun resumes at the first unfinished load."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.change_feed import IS_DELETE, latest_per_key
 from tallyhouse.operators.history import fingerprint, fingerprinted, has_changed, history_rows
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.pruning import in_ranges_of
+from tallyhouse.operators.skew import lookup, with_keys_of
 from tallyhouse.plans.trips import HISTORY_SCHEMA, TRACKED, TRIP_ID
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.datasets import REVISIONS, TRIPS, load
@@ -17,6 +18,8 @@ from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.scratch import scratch_tables
 from tallyhouse.sources.warehouse import Warehouse
 
+REVISED_TRIPS = StructType([*TRIPS.fields, REVISIONS["revision_id"]])
+
 
 def pending_loads(revisions: DataFrame, is_stored: Callable[[int], bool]) -> list[date]:
     """The nights, ascending, on which the feed delivered a batch that is not stored yet."""
@@ -36,8 +39,7 @@ def batch_number(load_date: date) -> int:
 
 def current_trips(warehouse: Warehouse) -> MergeTable:
     """The stored trip table; ``revision_id`` is null on rows that still are the snapshot's."""
-    schema = StructType([*TRIPS.fields, REVISIONS["revision_id"]])
-    return MergeTable(warehouse.folder / "trips_current", schema, [TRIP_ID], "revision_id")
+    return MergeTable(warehouse.folder / "trips_current", REVISED_TRIPS, [TRIP_ID], "revision_id")
 
 
 def merge_loads(table: MergeTable, revisions: DataFrame) -> None:
@@ -59,9 +61,11 @@ def trip_revisions_merge(
     The table starts as the newer snapshot. Of a revised trip only the greatest ``revision_id``
     counts, whenever it was loaded; other snapshot rows stay as they are, repeats included.
     """
-    table = current_trips(warehouse or Warehouse.fresh(spark))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    table = current_trips(warehouse)
     table.create(load(spark, data_dir, "trip_data_new"))
     merge_loads(table, load(spark, data_dir, "trip_revisions"))
+    warehouse.expose("trips_current", table)
     return table.read()
 
 
@@ -70,6 +74,12 @@ def nightly_history(warehouse: Warehouse) -> BatchTable:
     return BatchTable(warehouse.folder / "trip_history_nightly", HISTORY_SCHEMA)
 
 
+def revisions_touched_by(revisions: DataFrame, nights: Sequence[date]) -> DataFrame:
+    """All revisions of just those trips that these nights revise."""
+    loaded = revisions.where(F.col("load_date").isin(nights))
+    return with_keys_of(revisions.where(in_ranges_of(loaded, TRIP_ID)), loaded, [TRIP_ID])
+
+
 def replacing_revisions(revisions: DataFrame) -> DataFrame:
     """Per trip and load, the write that takes effect that night, if there is one.
 
@@ -98,13 +108,16 @@ def changes_of_loads(snapshot: DataFrame, replacing: DataFrame) -> DataFrame:
 def append_loads(history: BatchTable, snapshot: DataFrame, revisions: DataFrame) -> None:
     """Append the changes of each load date that the history lacks, in a commit of its own.
 
-    However many nights are pending, they share one pass over the snapshot and the revisions.
+    However many nights are pending, they share one pass, over just the trips that they revise.
     """
     pending = pending_loads(revisions, history.has)
     if not pending:
         return
+    if history.batches():
+        revisions = revisions_touched_by(revisions, pending)
     with scratch_tables(snapshot.sparkSession) as keep:
         replacing = keep(replacing_revisions(revisions).where(F.col("load_date").isin(pending)))
+        snapshot = snapshot.where(in_ranges_of(replacing, TRIP_ID))
         changes = keep(changes_of_loads(snapshot, replacing).hint("rebalance", "record_date"))
         for night in pending:
             of_night = changes.where(F.col("record_date") == night.isoformat())
@@ -118,7 +131,9 @@ def trip_history_append(
 
     Inserts, deletes, repeated deliveries and revisions that arrive after a newer one add nothing.
     """
-    history = nightly_history(warehouse or Warehouse.fresh(spark))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    history = nightly_history(warehouse)
     snapshot = load(spark, data_dir, "trip_data_new")
     append_loads(history, snapshot, load(spark, data_dir, "trip_revisions"))
+    warehouse.expose("trip_history_nightly", history)
     return history.read()

@@ -12,6 +12,7 @@ from tallyhouse.plans.trips import STATION_PAIR, SUMMARY_SCHEMA, TRIP_ID
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.datasets import TRIPS, load_snapshots
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.snapshot_steps import snapshot_step
 from tallyhouse.sources.versioned_table import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -31,6 +32,8 @@ def upsert_snapshot(warehouse: Warehouse, number: int, snapshot: DataFrame) -> D
     rejects = BatchTable(warehouse.folder / "trips_without_id", TRIPS)
     rejects.append(number, snapshot.where(F.col(TRIP_ID).isNull()))
     trips.replace(number, upsert(trips.read(), snapshot, TRIP_ID))
+    warehouse.expose("trips_upserted", trips)
+    warehouse.expose("trips_without_id", rejects)
     return trips.read()
 
 
@@ -40,12 +43,15 @@ def trip_snapshot_upsert(
     """Store the base snapshot and upsert the newer one, keeping trips that it no longer has.
 
     The table has one row per id: of several, the greatest. ``merge_action`` is 'inserted',
-    'updated', 'unchanged' or 'kept'.
+    'updated', 'unchanged' or 'kept'. A later run upserts its snapshots into the same table,
+    unless it has just the pair that an earlier run had.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     older, newer = load_snapshots(spark, data_dir)
-    upsert_snapshot(warehouse, 0, older)
-    return upsert_snapshot(warehouse, 1, newer)
+    with snapshot_step(warehouse.folder / "trips_upserted_steps", older, newer) as step:
+        if step.older is not None:
+            upsert_snapshot(warehouse, step.older, older)
+        return upsert_snapshot(warehouse, step.newer, newer)
 
 
 def running_summary(warehouse: Warehouse) -> VersionedTable:
@@ -74,6 +80,7 @@ def advance_summary(
     ledgers.append(number, ledger)
     stored = ledgers.read([number])
     summary.replace(number, stored.where(F.col("trips") != 0))
+    warehouse.expose("trip_summary_running", summary)
     return stored
 
 
@@ -83,12 +90,16 @@ def trip_summary_incremental(
     """Store the base snapshot's summary, then bring it up to the newer one by the difference.
 
     Returns per station pair its ``old_trips``, the trips ``added`` and ``removed``, and the new
-    count. A corrected station removes a trip from one pair and adds it to another.
+    count. A corrected station removes a trip from one pair and adds it to another. A later run
+    goes on from the stored summary if its base is the snapshot that the last run ended with.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     older, newer = load_snapshots(spark, data_dir)
-    running_summary(warehouse).replace(0, count_by(older, STATION_PAIR, "trips"))
-    return advance_summary(warehouse, 1, older, newer)
+    older, newer = older.select(TRIP_ID, *STATION_PAIR), newer.select(TRIP_ID, *STATION_PAIR)
+    with snapshot_step(warehouse.folder / "trip_summary_steps", older, newer) as step:
+        if step.older is not None:
+            running_summary(warehouse).replace(step.older, count_by(older, STATION_PAIR, "trips"))
+        return advance_summary(warehouse, step.newer, older, newer)
 
 
 def store_by_day(warehouse: Warehouse, trips: DataFrame) -> None:

@@ -46,10 +46,10 @@ def open_current_notifications(folder: Location, dump: DataFrame) -> MergeTable:
     return table
 
 
-def merge_mutations(table: MergeTable, mutations: DataFrame) -> None:
+def merge_mutations(table: MergeTable, mutations: DataFrame, batch: int | None = None) -> None:
     """Merge one delivery of the feed, parsing only the writes that are newer than the table."""
     changes = table.effective(subscription_rows(mutations))
-    table.commit(table.next_batch(), _flatten_versions(changes))
+    table.commit(table.next_batch() if batch is None else batch, _flatten_versions(changes))
 
 
 def notifications_upsert(
@@ -60,10 +60,12 @@ def notifications_upsert(
     The stored table has all the notifications columns and one row per store key, and starts from
     the dump. Only documents that take effect are parsed. A few of its columns are returned.
     """
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "notifications_current"
+    warehouse = warehouse or Warehouse.fresh(spark)
+    folder = warehouse.folder / "notifications_current"
     table = open_current_notifications(folder, load(spark, data_dir, "userdata_entry"))
     for batch in _in_commit_order(load(spark, data_dir, "userdata_mutations"), batches):
         merge_mutations(table, batch)
+    warehouse.expose("notifications_current", table)
     state = ["document_id", "mutation_id", "is_malformed"]
     return table.read().select(*state, "name", "enabled", "serialnumber", "days_of_week")
 
@@ -77,8 +79,7 @@ def setting_changes(dump: DataFrame, mutations: DataFrame) -> DataFrame:
     mutated = with_keys_of(subscription_rows(dump), feed, key)
     versions = feed.unionByName(one_document_per_key(mutated), allowMissingColumns=True)
     window = SplitWindow(feed, key, ["mutation_id"])
-    distinct = window.cluster(_settings_of(versions)).distinct()
-    paired = window.add(distinct, before=previous("settings"))
+    paired = window.add(_settings_of(versions), DataFrame.distinct, before=previous("settings"))
     before, after = F.col("before.settings"), F.col("settings")
     changed = paired.where(before != after)
     return changed.select(*_WRITE, changed_fields(before, after, SETTINGS, "setting"))

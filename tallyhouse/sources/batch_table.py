@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.pruning import within_range_of
+from tallyhouse.operators.pruning import in_ranges_of
 from tallyhouse.operators.skew import without_keys_of
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import SUCCESS_MARKER, Location
 from tallyhouse.sources.stored_table import StoredTable
 
 
@@ -19,7 +19,8 @@ class BatchTable(StoredTable):
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return [batch for batch in self.folder.numbers("batch=") if self.has(batch)]
+        marked = self.folder.names(f"batch=*/{SUCCESS_MARKER}")
+        return sorted(int(name.removeprefix("batch=").partition("/")[0]) for name in marked)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -36,12 +37,17 @@ class BatchTable(StoredTable):
         """The rows of the given batches, by default of all finished ones."""
         return self._read_parts(map(self._part, self.batches() if batches is None else batches))
 
+    def as_sql(self) -> str:
+        finished = self.batches()
+        listed = f"batch IN ({', '.join(map(str, finished))})"
+        return self._select_from(self.folder if finished else None, listed)
+
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key, which is never null, is not stored yet."""
+        """The rows whose integer key, which is never null, is not stored yet."""
         batches = self.batches()
         if not batches:
             return rows
-        return without_keys_of(rows, within_range_of(self.read(batches), rows, key), [key])
+        return without_keys_of(rows, self.read(batches).where(in_ranges_of(rows, key)), [key])
 
     def _part(self, batch: int) -> Location:
         return self.folder / f"batch={batch}"

@@ -86,15 +86,20 @@ def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table's declared columns, which its files may spell with blanks.
+    """Read an input table's declared columns; see `conform`."""
+    return conform(load_as_stored(spark, data_dir, name), SCHEMAS[name], f"input table {name}")
 
-    The schema is not handed to the reader, because that would fill a missing column with nulls.
+
+def conform(stored: DataFrame, schema: StructType, source: str) -> DataFrame:
+    """The declared columns of a table or stream, which its files may spell with blanks.
+
+    Handing the schema to the reader instead would fill a missing column with nulls.
     """
-    table = with_snake_case_names(load_as_stored(spark, data_dir, name))
-    missing = [column for column in SCHEMAS[name].names if column not in table.columns]
+    table = with_snake_case_names(stored)
+    missing = [column for column in schema.names if column not in table.columns]
     if missing:
-        raise SchemaMismatchError(f"input table {name} lacks the columns {missing}")
-    return table.to(SCHEMAS[name])
+        raise SchemaMismatchError(f"{source} lacks the columns {missing}")
+    return table.to(schema)
 
 
 def load_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

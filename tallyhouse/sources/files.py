@@ -33,10 +33,20 @@ class Location:
         """Whether a Spark write to this folder has run to its end."""
         return (self / SUCCESS_MARKER).exists()
 
+    def is_folder(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.getFileStatus(path).isDirectory()
+
     def names(self, pattern: str = "*") -> list[str]:
-        """The names in this folder that match a glob; none if there is no such folder."""
+        """The paths below this folder that match a glob; none if there is no such folder."""
         file_system, path = (self / pattern).resolve()
-        return [status.getPath().getName() for status in file_system.globStatus(path) or []]
+        if not (found := file_system.globStatus(path)):
+            return []
+        # The paths leave the JVM as one text, since a call for each would be slow.
+        packages, prefix = self.spark._jvm.org.apache, (self.absolute() / "").path
+        paths = packages.hadoop.fs.FileUtil.stat2Paths(found)
+        listed = packages.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listed[1:-1]}".split(f",{prefix}")[1:]
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries called ``<prefix><number>``, ascending."""

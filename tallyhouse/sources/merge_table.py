@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import column, columns, quote
 from tallyhouse.operators.change_feed import IS_DELETE, latest_per_key, newer_than
 from tallyhouse.operators.skew import with_keys_of, without_keys_of
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import SUCCESS_MARKER, Location
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.versioned_table import VersionedTable
 
@@ -31,12 +31,21 @@ class MergeTable(StoredTable):
     """
 
     def __init__(
-        self, folder: Location, schema: StructType | str, key: Sequence[str], sequence: str
+        self,
+        folder: Location,
+        schema: StructType | str,
+        key: Sequence[str],
+        sequence: str,
+        is_sorted: bool = False,
     ):
-        """``schema`` lists the table's columns, among them the key and the sequence."""
+        """``schema`` lists the table's columns, among them the key and the sequence.
+
+        With ``is_sorted`` the base is written in key order, so that filters on the key skip files.
+        """
         super().__init__(folder, schema)
         self.key = list(key)
         self.sequence = sequence
+        self._is_sorted = is_sorted
         self._stored = StructType([*self.schema.fields, StructField(IS_DELETE, BooleanType())])
         self._base = VersionedTable(folder / "base", self._stored)
 
@@ -46,10 +55,10 @@ class MergeTable(StoredTable):
         The rows are stored as they are, repeated keys included, with a null sequence.
         """
         unchanged = {self.sequence: F.lit(None), IS_DELETE: F.lit(False)}
-        self._base.replace(0, rows.withColumns(unchanged))
+        self._replace_base(0, rows.withColumns(unchanged))
 
     def has_merged(self, batch: int) -> bool:
-        return any(changes.has(batch) for changes in self._all_changes())
+        return bool(self.folder.names(f"changes/base=*/batch={batch}/{SUCCESS_MARKER}"))
 
     def next_batch(self) -> int:
         return max((changes.next_batch() for changes in self._all_changes()), default=0)
@@ -70,21 +79,51 @@ class MergeTable(StoredTable):
         if self._needs_compaction():
             self.compact()
 
-    def effective(self, changes: DataFrame) -> DataFrame:
-        """The changes that would take effect: each key's latest, if newer than what is stored."""
+    def effective(self, changes: DataFrame, nearby: Column | None = None) -> DataFrame:
+        """The changes that would take effect: each key's latest, if newer than what is stored.
+
+        ``nearby`` is a filter that all their keys pass, and spares reading the other stored rows.
+        """
         latest = latest_per_key(changes, self.key, self.sequence)
         stored = self._pending().read()
         if self._compactions():
             stored = stored.unionByName(self._base.read())
+        if nearby is not None:
+            stored = stored.where(nearby)
         return newer_than(latest, stored, self.key, self.sequence)
 
+    def as_sql(self) -> str:
+        names, key = (", ".join(map(quote, part)) for part in (self._stored.names, self.key))
+        same_key = " AND ".join(f"base.{one} <=> changed.{one}" for one in map(quote, self.key))
+        return f"""
+            WITH base AS ({self._base.as_sql()}),
+            changes AS ({self._pending().as_sql()}),
+            changed AS (SELECT DISTINCT {key} FROM changes),
+            contenders AS (
+                SELECT * FROM changes UNION ALL
+                SELECT * FROM base SEMI JOIN changed ON {same_key}
+                WHERE {quote(self.sequence)} IS NOT NULL AND {self._compactions()} > 0
+            ),
+            reconciled AS (
+                SELECT * FROM base ANTI JOIN changed ON {same_key} UNION ALL
+                SELECT latest.* FROM (
+                    SELECT max_by(struct({names}), {quote(self.sequence)}) AS latest
+                    FROM contenders GROUP BY {key}
+                )
+            )
+            SELECT * EXCEPT ({IS_DELETE}) FROM reconciled WHERE NOT {IS_DELETE}
+        """
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self._reconciled().where(~F.col(IS_DELETE)).select(columns(self.schema.names))
 
     def compact(self) -> None:
         """Write a new base that includes the pending changes, so that reading needs no join."""
-        self._base.replace(self._compactions() + 1, self._reconciled())
+        self._replace_base(self._compactions() + 1, self._reconciled())
+
+    def _replace_base(self, version: int, rows: DataFrame) -> None:
+        self._base.replace(version, rows.orderBy(columns(self.key)) if self._is_sorted else rows)
 
     def _reconciled(self) -> DataFrame:
         rows, pending = self._base.read(), self._pending()

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,23 +11,28 @@ from tallyhouse.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER_NAME = f"tallyhouse_scratch_{uuid.uuid4().hex}"
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the session names for checkpoints.
 
-    Where none is named, a session on a single machine gets a temporary one. On a cluster that
-    would be invisible to the executors, so the setting is required there.
+    Where none is named, the application makes one of its own under the SQL warehouse, and removes
+    it when it ends. A cluster whose warehouse is on a local disk must name one.
     """
     context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    if path := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return Location(spark, path)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
+    own_folder = Location(spark, warehouse) / _OWN_FOLDER_NAME
+    if not own_folder.exists():
+        own_folder.make_folder()
+        _remove_at_exit(own_folder)
+    return own_folder
 
 
 def unique_name(label: str) -> str:
@@ -45,8 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     own_folder = shared_folder(rows.sparkSession) / unique_name("rows")
     written = _write_and_read(rows, own_folder)
-    file_system, path = own_folder.resolve()
-    file_system.deleteOnExit(path)
+    _remove_at_exit(own_folder)
     return written
 
 
@@ -66,3 +69,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _remove_at_exit(own_folder: Location) -> None:
+    file_system, path = own_folder.resolve()
+    file_system.deleteOnExit(path)

@@ -1,24 +1,37 @@
 """What the restartable tables share: a folder, a declared schema, and parts written whole."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import column
+from tallyhouse.functions.columns import column, quote
 from tallyhouse.sources.files import MARK_SUCCESS, Location
 
 log = logging.getLogger(__name__)
 
 
-class StoredTable:
+class StoredTable(ABC):
     """A table whose parts are Parquet folders. There must be only one writer at a time."""
 
     def __init__(self, folder: Location, schema: StructType | str):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @abstractmethod
+    def as_sql(self) -> str:
+        """A query for the table's rows as they now stand, which later writes do not disturb."""
+
+    def _select_from(self, folder: Location | None, condition: str = "true") -> str:
+        """A query for the table's columns in a folder of Parquet files, or for no rows."""
+        if folder is None:
+            nulls = [f"NULL::{f.dataType.simpleString()} AS {quote(f.name)}" for f in self.schema]
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        names = ", ".join(map(quote, self.schema.names))
+        return f"SELECT {names} FROM parquet.{quote(folder.absolute().path)} WHERE {condition}"
+
     def _write_part(self, part: Location, rows: DataFrame) -> None:
         """Store the table's columns of the rows, in place of whatever the part held."""
         typed = [column(field.name).cast(field.dataType) for field in self.schema.toNullable()]

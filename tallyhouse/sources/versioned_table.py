@@ -3,52 +3,39 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.slots import Slots
 from tallyhouse.sources.stored_table import StoredTable
 
 KEPT_VERSIONS = 3
 
-_MARKER = "_version_"
-
 
 class VersionedTable(StoredTable):
-    """Numbered versions that take turns in a few folders, so that old ones do not pile up.
-
-    A version counts once its marker file exists, and that is written last. A failed write
-    therefore leaves the previous version in force, and a new version may be computed from it.
-    """
+    """Numbered versions in `Slots`, each of which is stored at most once."""
 
     def version(self) -> int | None:
         """The number of the current version; None before the first."""
-        return max(self._slots(), default=None)
+        return self._slots().version()
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make the rows the table. Does nothing if it has already reached this version."""
         slots = self._slots()
-        if any(stored >= version for stored in slots):
-            return
-        part = self._part((slots[max(slots)] + 1) % KEPT_VERSIONS if slots else 0)
-        self._write_part(part, rows)
-        (part / f"{_MARKER}{version}").touch()
+        if (reached := slots.version()) is None or reached < version:
+            self._write_part(slots.spare(), rows)
+            slots.commit(version)
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first."""
         return self._read_parts(self._current_parts())
 
+    def as_sql(self) -> str:
+        return self._select_from(self._slots().current())
+
     def size(self) -> int:
         """The bytes that the current version takes."""
         return sum(part.size() for part in self._current_parts())
 
     def _current_parts(self) -> list[Location]:
-        slots = self._slots()
-        return [self._part(slots[max(slots)])] if slots else []
-
-    def _slots(self) -> dict[int, int]:
-        """Each stored version, with the slot that holds it."""
-        return {
-            version: slot
-            for slot in range(KEPT_VERSIONS)
-            for version in self._part(slot).numbers(_MARKER)
-        }
-
-    def _part(self, slot: int) -> Location:
-        return self.folder / f"slot_{slot}"
+        return [current] if (current := self._slots().current()) else []
+
+    def _slots(self) -> Slots:
+        return Slots(self.folder, KEPT_VERSIONS)

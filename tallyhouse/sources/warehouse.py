@@ -8,17 +8,22 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.columns import column, columns, quote
 from tallyhouse.sources import datasets
+from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.files import MARK_SUCCESS, Location
 from tallyhouse.sources.scratch import shared_folder, unique_name
+from tallyhouse.sources.slots import Slots
+from tallyhouse.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
 PUBLISH_MODES = ("error", "overwrite", "append")
 
+# A published table alternates between two folders, so it is never overwritten where it is read.
+_PUBLISHED_VERSIONS = 2
 _WHOLE_TABLE = {"partitionOverwriteMode": "static", **MARK_SUCCESS}
 
 
@@ -69,7 +74,11 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def has(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table)) or self._is_stored(table)
+        return self.spark.catalog.tableExists(self.name(table)) or bool(self.location(table))
+
+    def location(self, table: str) -> Location | None:
+        """The folder that a published table's rows are now in; None if it was never published."""
+        return self._slots(table).current()
 
     def publish(
         self, table: str, rows: DataFrame, mode: str = "overwrite", partition_by: Sequence[str] = ()
@@ -77,14 +86,17 @@ class Warehouse:
         """Store the rows as a table, and return the stored table with the same column order.
 
         If the table exists, ``error`` fails and leaves it untouched, ``overwrite`` replaces it
-        and ``append`` adds to it.
+        and ``append`` adds to it. A replaced table stays readable until the new rows are complete,
+        and they may be computed from it.
         """
         if mode not in PUBLISH_MODES:
             raise ValueError(f"mode must be one of {PUBLISH_MODES}, not {mode!r}")
-        writer = rows.write.format("parquet").mode(mode).options(**_WHOLE_TABLE)
-        if mode == "overwrite" or not self._find(table, rows.schema, partition_by):
-            writer = writer.option("path", (self.folder / table).path)
-        writer.saveAsTable(self.name(table), partitionBy=list(partition_by) or None)
+        if mode != "overwrite" and self._find(table, rows.schema, partition_by):
+            writer = rows.write.format("parquet").mode(mode)
+            writer.saveAsTable(self.name(table), partitionBy=list(partition_by) or None)
+        else:
+            written = self._write_version(table, rows, partition_by)
+            self._repoint(table, written, rows.schema, partition_by)
         log.info("published %s in mode %s", self.name(table), mode)
         return self.spark.table(self.name(table)).select(columns(rows.columns))
 
@@ -108,16 +120,39 @@ class Warehouse:
 
         needed = dict.fromkeys(name for names in tables.values() for name in names)
         routed = rows.select(*map(where_needed, needed), destination.alias("destination"))
-        writer = routed.write.mode("overwrite").options(**_WHOLE_TABLE)
-        writer.partitionBy("destination", *partition_by).parquet((self.folder / folder).path)
+        if partition_by:
+            # Otherwise every task would write a file into every partition.
+            routed = routed.hint("rebalance", "destination", *partition_by)
+        written = self._write_version(folder, routed, ["destination", *partition_by])
         for table, names in tables.items():
-            part = self.folder / folder / f"destination={table}"
+            part = written / f"destination={table}"
             part.make_folder()
             schema = StructType([routed.schema[name] for name in names])
-            self.attach(table, part.path, schema, partition_by)
+            self._repoint(table, part, schema, partition_by)
             log.info("published %s", self.name(table))
         return [self.spark.table(self.name(table)) for table in tables]
 
+    def publish_view(self, view: str, query: str) -> None:
+        """Give a query a name in the catalog, in place of the one that had it."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+
+    def expose(self, name: str, table: StoredTable) -> None:
+        """Let plain SQL read a table that is kept by increments, as it now stands, by name."""
+        self.publish_view(name, table.as_sql())
+
+    def expose_batch(self, name: str, table: BatchTable, batch: int) -> None:
+        """Add a finished batch to a catalog table that is partitioned by ``batch``.
+
+        Unlike `expose`, this costs the same however many batches there are, as a stream needs.
+        """
+        batches = [batch]
+        if not self.spark.catalog.tableExists(self.name(name)):
+            schema = StructType([*table.schema, StructField("batch", IntegerType())])
+            self._create_external(name, table.folder.path, schema, ["batch"])
+            batches = table.batches()
+        partitions = " ".join(f"PARTITION (batch = {number})" for number in batches)
+        self.spark.sql(f"ALTER TABLE {self.name(name)} ADD IF NOT EXISTS {partitions}")
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partition: str, emptied: Iterable[object] = ()
     ) -> None:
@@ -125,7 +160,7 @@ class Warehouse:
         name = self.name(table)
         rows = rows.select(columns(self.read(table).columns))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition).parquet((self.folder / table).path)
+        writer.partitionBy(partition).parquet(self.location(table).path)
         nothing = rows.drop(partition).limit(0)
         for value in emptied:
             spec = f"PARTITION ({quote(partition)} = {_sql_text(value)})"
@@ -142,12 +177,7 @@ class Warehouse:
     ) -> None:
         """Enter Parquet files into the catalog as an external table, or refresh that entry."""
         name = self.name(table)
-        declared = f"({schema.toNullable().toDDL()})" if schema else ""
-        layout = f"PARTITIONED BY ({', '.join(map(quote, partition_by))})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} {declared} USING parquet {layout} "
-            f"LOCATION {_sql_text(path)}"
-        )
+        self._create_external(table, path, schema, partition_by)
         if self._is_partitioned(table):
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
@@ -168,13 +198,43 @@ class Warehouse:
         """Whether the table exists, attaching it first if only its folder does."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        if self._is_stored(table):
-            self.attach(table, (self.folder / table).path, schema, partition_by)
-            return True
-        return False
-
-    def _is_stored(self, table: str) -> bool:
-        return (self.folder / table).is_complete()
+        if stored := self.location(table):
+            self.attach(table, stored.path, schema, partition_by)
+        return bool(stored)
+
+    def _slots(self, table: str) -> Slots:
+        return Slots(self.folder / table, _PUBLISHED_VERSIONS)
+
+    def _write_version(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> Location:
+        slots = self._slots(table)
+        spare = slots.spare()
+        writer = rows.write.mode("overwrite").options(**_WHOLE_TABLE)
+        writer.parquet(spare.path, partitionBy=list(partition_by) or None)
+        slots.commit()
+        return spare
+
+    def _repoint(
+        self, table: str, folder: Location, schema: StructType, partition_by: Sequence[str]
+    ) -> None:
+        """Make the table's name stand for this folder: in one step, unless its layout changes."""
+        name = self.name(table)
+        if self.spark.catalog.tableExists(name):
+            is_alike = self.spark.table(name).schema.simpleString() == schema.simpleString()
+            if is_alike and not partition_by and not self._is_partitioned(table):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(folder.path)}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.attach(table, folder.path, schema, partition_by)
+
+    def _create_external(
+        self, table: str, path: str, schema: StructType | None, partition_by: Sequence[str]
+    ) -> None:
+        declared = f"({schema.toNullable().toDDL()})" if schema else ""
+        layout = f"PARTITIONED BY ({', '.join(map(quote, partition_by))})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} {declared} USING parquet {layout} "
+            f"LOCATION {_sql_text(path)}"
+        )
 
     def _is_partitioned(self, table: str) -> bool:
         described = self.spark.sql(f"DESCRIBE TABLE {self.name(table)}").collect()

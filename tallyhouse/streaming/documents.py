@@ -1,4 +1,8 @@
-"""Streams of the document store's mutations. Each job keeps its tables under one folder."""
+"""Streams of the document store's mutations.
+
+Each job keeps its tables under one folder of the warehouse, and its result in the catalog under the
+job's name, where it is brought up to date after every batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json_text import is_json_object
 from tallyhouse.operators.change_feed import IS_DELETE
 from tallyhouse.operators.documents import is_object, parse_documents
+from tallyhouse.operators.skew import without_keys_of
 from tallyhouse.plans.subscriptions.documents import (
     one_document_per_key,
     recorded_schema,
@@ -13,19 +18,26 @@ from tallyhouse.plans.subscriptions.documents import (
 )
 from tallyhouse.plans.subscriptions.flat_row import notification_columns
 from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.sources.block_index import BlockIndex
 from tallyhouse.sources.datasets import MUTATIONS, load
-from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feed import Feed
 
+INGEST_JOB = "stream_notifications_ingest"
+MIRROR_JOB = "stream_document_store_mirror"
+# The ids that the ingest has seen are filed in blocks that differ only in this many low bits.
+SEEN_BLOCK_BITS = 24
+
 
-def follow_subscription_writes(feed: Feed, folder: Location) -> DataFrame:
+def follow_subscription_writes(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Append one flat row per subscription write, however often it is delivered; return the table.
 
     The table has ``mutation_id``, ``mutated_at`` and the notifications columns. Writes whose
-    document is null or no JSON object go to ``quarantine``, also once each.
+    document is null or no JSON object go to ``quarantine``, also once each. Repeats are found in
+    an index of ids, of which a batch opens only the blocks that it touches.
     """
+    folder = warehouse.folder / INGEST_JOB
     layout = ["mutation_id", "mutated_at", *notification_columns(F.col("document_id"))]
 
     def flattened(writes: DataFrame) -> DataFrame:
@@ -34,23 +46,36 @@ def follow_subscription_writes(feed: Feed, folder: Location) -> DataFrame:
     stream = subscription_rows(feed.read(MUTATIONS)).where(~F.col(IS_DELETE)).drop(IS_DELETE)
     table = BatchTable(folder / "notifications", flattened(stream).schema)
     quarantine = BatchTable(folder / "quarantine", stream.schema)
+    block = F.shiftright("mutation_id", SEEN_BLOCK_BITS)
+    seen = BlockIndex(folder / "seen", "mutation_id bigint, batch int", block)
 
     def store(writes: DataFrame, batch: int) -> None:
-        table.append(batch, flattened(table.unseen(writes, "mutation_id").distinct()))
-        broken = writes.where(~is_json_object(F.col("document")))
-        quarantine.append(batch, quarantine.unseen(broken, "mutation_id").distinct())
+        earlier = seen.near(writes).where(F.col("batch") < batch)
+        new = without_keys_of(writes, earlier, ["mutation_id"])
+        table.append(batch, flattened(new.distinct()))
+        quarantine.append(batch, new.where(~is_json_object(F.col("document"))).distinct())
+        seen.add(writes.select("mutation_id", F.lit(batch).alias("batch")))
+        warehouse.expose_batch(INGEST_JOB, table, batch)
+        warehouse.expose_batch(f"{INGEST_JOB}_quarantine", quarantine, batch)
 
     feed.run(stream, store, folder / "checkpoint")
     return table.read()
 
 
-def follow_store(feed: Feed, folder: Location, dump: DataFrame) -> DataFrame:
+def follow_store(feed: Feed, warehouse: Warehouse, dump: DataFrame) -> DataFrame:
     """Keep a mirror of the store, one unparsed document per key, and return it."""
+    folder = warehouse.folder / MIRROR_JOB
     schema = "document_id string, document string, mutation_id bigint"
     mirror = MergeTable(folder / "documents", schema, ["document_id"], "mutation_id")
+
+    def store(changes: DataFrame, batch: int) -> None:
+        mirror.merge(batch, changes)
+        warehouse.expose(MIRROR_JOB, mirror)
+
+    stream = feed.read(MUTATIONS).drop("mutated_at")
     mirror.create(one_document_per_key(dump))
-    changes = feed.read(MUTATIONS).drop("mutated_at")
-    feed.run(changes, lambda rows, batch: mirror.merge(batch, rows), folder / "checkpoint")
+    warehouse.expose(MIRROR_JOB, mirror)
+    feed.run(stream, store, folder / "checkpoint")
     return mirror.read()
 
 
@@ -62,11 +87,11 @@ def stream_notifications_ingest(
     Each write is stored exactly once, with all the notifications columns, of which a few are
     returned. Writes that are no JSON object are quarantined.
     """
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_notifications_ingest"
-    feed = feed or Feed.replaying(data_dir, "userdata_mutations", folder)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    feed = feed or Feed.replaying(data_dir, "userdata_mutations", warehouse.folder / INGEST_JOB)
     write = ["mutation_id", "document_id", "mutated_at"]
     settings = ["accountuserid", "enabled", "serialnumber", "from_time", "to_time", "days_of_week"]
-    return follow_subscription_writes(feed, folder).select(*write, *settings)
+    return follow_subscription_writes(feed, warehouse).select(*write, *settings)
 
 
 def stream_document_store_mirror(
@@ -77,6 +102,6 @@ def stream_document_store_mirror(
     Documents are neither parsed nor altered. Deletes are remembered, so a late older write never
     revives a key.
     """
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_document_store_mirror"
-    feed = feed or Feed.replaying(data_dir, "userdata_mutations", folder)
-    return follow_store(feed, folder, load(spark, data_dir, "userdata_entry"))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    feed = feed or Feed.replaying(data_dir, "userdata_mutations", warehouse.folder / MIRROR_JOB)
+    return follow_store(feed, warehouse, load(spark, data_dir, "userdata_entry"))

@@ -1,51 +1,63 @@
 """A landing folder read as a stream, and running a job over it."""
 
 import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.datasets import load, table_path
+from tallyhouse.errors import InputChangedError
+from tallyhouse.operators.counting import content_fingerprint
+from tallyhouse.sources.datasets import conform, load, table_path
 from tallyhouse.sources.files import MARK_SUCCESS, Location
 
-REPLAY_BATCHES = 3
-REPLAY_ROWS_PER_FILE = 100_000
+BYTES_PER_BATCH = 16 * 1024**3
+# Even a small table is replayed in about this many batches.
+FEWEST_REPLAY_BATCHES = 3
 
 # By default Spark ignores a file that lands with a modification time a week behind the newest.
 _ANY_AGE = "36500d"
+_SECONDS_BETWEEN_LOOKS = 5
+# Files are never quite equal, so a batch needs some room to take its fair number of them.
+_BATCH_SLACK = 1.1
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files arrive.
+    """A folder, partitioned or not, in which Parquet files with the same columns arrive.
 
     With a ``poll_interval``, such as "1 minute", a job on the feed runs until it is stopped.
     Without one it works off the files that are there and returns.
     """
 
     folder: Location
-    files_per_batch: int = 1_000
+    bytes_per_batch: int = BYTES_PER_BATCH
     poll_interval: str | None = None
 
     @classmethod
     def replaying(cls, data_dir: str, table: str, job_folder: Location) -> "Feed":
-        """A feed that delivers an input table's rows unchanged, for backfilling a streaming job.
+        """A feed that delivers an input table's rows, for backfilling a streaming job.
 
-        The table's files are read where they lie. Only if they are too few to make several
-        batches is the table first cut into smaller ones, under the job's folder.
+        A folder is read where it lies. A stream cannot take a file in parts, so a table that is
+        one file is first cut up under the job's folder. A job that has begun on one table refuses
+        to replay another, which its checkpoint would pass over or count on top of the first.
         """
+        rows = load(job_folder.spark, data_dir, table)
+        _require_same_input(job_folder, content_fingerprint(rows))
         folder = Location(job_folder.spark, table_path(data_dir, table))
-        if len(folder.names("*.parquet")) < REPLAY_BATCHES:
-            folder = job_folder / "arrivals"
-            _cut_into_files(load(folder.spark, data_dir, table), folder)
-        return cls(folder, max(1, math.ceil(len(folder.names("*.parquet")) / REPLAY_BATCHES)))
+        if not folder.is_folder():
+            folder = _cut_into_files(rows, job_folder / "arrivals")
+        share = _BATCH_SLACK * folder.size() / FEWEST_REPLAY_BATCHES
+        return cls(folder, max(1, min(BYTES_PER_BATCH, math.ceil(share))))
 
     def read(self, schema: StructType) -> DataFrame:
-        """The arriving rows, by a declared schema."""
-        reader = self.folder.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder.path)
+        """The arriving rows' declared columns, however spelled. Fails if the files lack one."""
+        reader = self.folder.spark.readStream.schema(self._stored_schema() or schema)
+        reader = reader.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=self.bytes_per_batch)
+        return conform(reader.parquet(self.folder.path), schema, self.folder.path)
 
     def run(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: Location
@@ -66,10 +78,33 @@ class Feed:
         finally:
             query.stop()
 
+    def _stored_schema(self) -> StructType | None:
+        """The columns that the files have; None if there are no files and none are awaited."""
+        while True:
+            try:
+                return self.folder.spark.read.parquet(self.folder.path).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+            if not self.poll_interval:
+                return None
+            time.sleep(_SECONDS_BETWEEN_LOOKS)
 
-def _cut_into_files(table: DataFrame, folder: Location) -> None:
+
+def _require_same_input(job_folder: Location, fingerprint: str) -> None:
+    marker = f"_replaying_{fingerprint}"
+    if job_folder.names("_replaying_*") not in ([], [marker]):
+        raise InputChangedError(
+            f"{job_folder.path} was filled from a table with other rows; "
+            "deliver new rows through a feed, or replay into another warehouse"
+        )
+    (job_folder / marker).touch()
+
+
+def _cut_into_files(table: DataFrame, folder: Location) -> Location:
     """Write the table once; a restarted stream must find the very files that it has begun on."""
     if not folder.is_complete():
-        rows_per_file = min(math.ceil(table.count() / REPLAY_BATCHES), REPLAY_ROWS_PER_FILE)
+        rows_per_file = math.ceil(table.count() / FEWEST_REPLAY_BATCHES)
         writer = table.write.mode("overwrite").options(**MARK_SUCCESS)
         writer.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    return folder

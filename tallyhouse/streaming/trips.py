@@ -1,4 +1,8 @@
-"""Streams of trips and of their revisions. Each job keeps its tables under one folder."""
+"""Streams of trips and of their revisions.
+
+Each job keeps its tables under one folder of the warehouse, and its result in the catalog under the
+job's name, where it is brought up to date after every batch.
+"""
 
 from datetime import date
 
@@ -10,7 +14,7 @@ from tallyhouse.functions.times import hour_start, wall_clock_time
 from tallyhouse.operators.change_feed import IS_DELETE
 from tallyhouse.operators.counting import add_counts, count_by
 from tallyhouse.operators.history import snapshot_changes
-from tallyhouse.operators.pruning import within_range_of
+from tallyhouse.operators.pruning import in_ranges_of
 from tallyhouse.operators.skew import lookup, with_keys_of
 from tallyhouse.plans.trips import (
     HISTORY_SCHEMA,
@@ -21,54 +25,66 @@ from tallyhouse.plans.trips import (
     TRIP_ID,
 )
 from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.sources.block_index import BlockIndex
 from tallyhouse.sources.datasets import REVISIONS, TRIPS, load
-from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.scratch import scratch_tables
 from tallyhouse.sources.versioned_table import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feed import Feed
 
+SUMMARY_JOB = "stream_trip_summary"
+HOURS_JOB = "stream_hourly_departures"
+HISTORY_JOB = "stream_trip_history"
+REVISED_JOB = "stream_revised_trip_summary"
+
 STATION_HOUR = ["start_station", "hour_start"]
 HOURS_SCHEMA = "start_station string, hour_start timestamp_ntz, departures bigint"
 DEPARTURES_SCHEMA = "start_station string, hour_start timestamp_ntz, trip_id bigint"
 SHARES_SCHEMA = f"trip_id bigint, {SUMMARY_SCHEMA}, revision_id bigint"
-# About as many trips as a Parquet row group holds, which is what a scan can skip.
-IDS_PER_BLOCK = 1_000_000
 
 
-def follow_pair_counts(feed: Feed, folder: Location) -> DataFrame:
+def follow_pair_counts(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Keep a stored count of the arriving trips per station pair, and return it.
 
     The running counts are Spark's streaming state, one row per pair, and each batch stores the
     pairs that it moved. A count only ever grows, so the greatest one stored is the current one.
     """
+    folder = warehouse.folder / SUMMARY_JOB
     summary = MergeTable(folder / "summary", SUMMARY_SCHEMA, STATION_PAIR, sequence="trips")
-    counts = count_by(feed.read(TRIPS), STATION_PAIR, "trips")
-    feed.run(counts, lambda moved, batch: summary.upsert(batch, moved), folder / "checkpoint")
+
+    def store(moved: DataFrame, batch: int) -> None:
+        summary.upsert(batch, moved)
+        warehouse.expose(SUMMARY_JOB, summary)
+
+    feed.run(count_by(feed.read(TRIPS), STATION_PAIR, "trips"), store, folder / "checkpoint")
     return summary.read()
 
 
-def follow_hourly_departures(feed: Feed, folder: Location) -> DataFrame:
+def follow_hourly_departures(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Keep a stored count of distinct trips per station and hour of event time, and return it.
 
     Exact counts without a lateness limit must remember every departure. They are remembered in a
-    table instead of executor memory, and a batch recounts just the station hours that it touches.
-    Rows without id, station or valid start go to ``rejects``.
+    table by day instead of executor memory. A batch reads just the days that it touches, and
+    recounts just those station hours. Rows without id, station or valid start go to ``rejects``.
     """
+    folder = warehouse.folder / HOURS_JOB
     hours = MergeTable(folder / "hours", HOURS_SCHEMA, STATION_HOUR, sequence="departures")
-    departures = BatchTable(folder / "departures", DEPARTURES_SCHEMA)
+    day = F.col("hour_start").cast("date")
+    departures = BlockIndex(folder / "departures", DEPARTURES_SCHEMA, day)
     rejects = BatchTable(folder / "rejects", TRIPS)
-    is_unusable = F.expr(" OR ".join(f"{name} IS NULL" for name in departures.schema.names))
+    is_unusable = F.expr(" OR ".join(f"{name} IS NULL" for name in [*STATION_HOUR, TRIP_ID]))
 
     def store(trips: DataFrame, batch: int) -> None:
         rejects.append(batch, trips.where(is_unusable))
-        departures.append(batch, trips.where(~is_unusable).sortWithinPartitions("hour_start"))
-        arrived = departures.read([batch])
-        day = F.col("hour_start").cast("date")
-        nearby = within_range_of(departures.read(), arrived, "hour_start", block=day)
-        of_touched_hours = with_keys_of(nearby, arrived, STATION_HOUR).distinct()
-        hours.upsert(batch, count_by(of_touched_hours, STATION_HOUR, "departures"))
+        with scratch_tables(folder.spark) as keep:
+            arrived = keep(trips.where(~is_unusable).select(*STATION_HOUR, TRIP_ID))
+            earlier = with_keys_of(departures.near(arrived), arrived, STATION_HOUR)
+            departures.add(arrived)
+            of_touched_hours = arrived.union(earlier).distinct()
+            hours.upsert(batch, count_by(of_touched_hours, STATION_HOUR, "departures"))
+        warehouse.expose(HOURS_JOB, hours)
+        warehouse.expose_batch(f"{HOURS_JOB}_rejects", rejects, batch)
 
     hour = computed_once(hour_start(wall_clock_time("start_date")))
     feed.run(feed.read(TRIPS).withColumn("hour_start", hour), store, folder / "checkpoint")
@@ -76,49 +92,56 @@ def follow_hourly_departures(feed: Feed, folder: Location) -> DataFrame:
 
 
 def follow_history(
-    feed: Feed, folder: Location, base: DataFrame, record_date: date | None = None
+    feed: Feed, warehouse: Warehouse, base: DataFrame, record_date: date | None = None
 ) -> DataFrame:
     """Append the arriving trips that differ from the base snapshot to a history, and return it.
 
     A batch reads only the ranges of ids that it has, and a small one does not shuffle the base.
     """
+    folder = warehouse.folder / HISTORY_JOB
     history = BatchTable(folder / "history", HISTORY_SCHEMA)
 
     def store(trips: DataFrame, batch: int) -> None:
-        older = within_range_of(base, trips, TRIP_ID, F.floor(F.col(TRIP_ID) / IDS_PER_BLOCK))
+        older = base.where(in_ranges_of(trips, TRIP_ID))
         with scratch_tables(folder.spark) as keep:
             changes = snapshot_changes(older, trips, TRIP_ID, TRACKED, record_date, keep)
             history.append(batch, changes)
+        warehouse.expose_batch(HISTORY_JOB, history, batch)
 
     feed.run(feed.read(TRIPS).select(TRIP_ID, *TRACKED), store, folder / "checkpoint")
     return history.read()
 
 
-def follow_revised_counts(feed: Feed, folder: Location, snapshot: DataFrame) -> DataFrame:
+def follow_revised_counts(feed: Feed, warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
     """Keep the snapshot's station-pair counts right under arriving revisions, and return them.
 
     A second table remembers each trip's share of the counts and its latest revision. A revision
     that is newer than that takes the share back and, unless it deletes, adds one to its own pair.
+    The shares lie in order of id, and a batch reads only the ranges of ids that it has.
     """
-    shares = MergeTable(folder / "shares", SHARES_SCHEMA, [TRIP_ID], "revision_id")
+    folder = warehouse.folder / REVISED_JOB
+    shares = MergeTable(folder / "shares", SHARES_SCHEMA, [TRIP_ID], "revision_id", is_sorted=True)
     summary = VersionedTable(folder / "summary", SUMMARY_SCHEMA)
 
     def store(revisions: DataFrame, batch: int) -> None:
+        nearby = in_ranges_of(revisions, TRIP_ID)
         with scratch_tables(folder.spark) as keep:
-            winners = keep(shares.effective(revisions))
-            replaced = lookup(shares.read(), winners.select(TRIP_ID), [TRIP_ID], "left_semi")
+            winners = keep(shares.effective(revisions, nearby))
+            candidates = shares.read().where(nearby)
+            replaced = lookup(candidates, winners.select(TRIP_ID), [TRIP_ID], "left_semi")
             taken = replaced.select(*STATION_PAIR, (-F.col("trips")).alias("trips"))
             given = winners.where(~F.col(IS_DELETE)).select(*STATION_PAIR, "trips")
             # The summary goes first: its amounts can only be derived from the unmerged shares.
             summary.replace(batch + 1, add_counts(summary.read(), taken.union(given), "trips"))
             shares.commit(batch, winners)
+        warehouse.expose(REVISED_JOB, summary)
 
+    needed = feed.read(REVISIONS).select("revision_id", IS_DELETE, TRIP_ID, *STATION_PAIR)
     revisable = snapshot.where(F.col(TRIP_ID).isNotNull())
     shares.create(count_by(revisable, [TRIP_ID, *STATION_PAIR], "trips"))
     summary.replace(0, count_by(snapshot, STATION_PAIR, "trips"))
-    needed = feed.read(REVISIONS).select("revision_id", IS_DELETE, TRIP_ID, *STATION_PAIR)
-    stream = needed.withColumn("trips", F.lit(1))
-    feed.run(stream, store, folder / "checkpoint")
+    warehouse.expose(REVISED_JOB, summary)
+    feed.run(needed.withColumn("trips", F.lit(1)), store, folder / "checkpoint")
     return summary.read()
 
 
@@ -126,8 +149,9 @@ def stream_trip_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Keep the station-pair summary current from a feed, by default the base snapshot's rows."""
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_trip_summary"
-    return follow_pair_counts(feed or Feed.replaying(data_dir, "trip_data", folder), folder)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    feed = feed or Feed.replaying(data_dir, "trip_data", warehouse.folder / SUMMARY_JOB)
+    return follow_pair_counts(feed, warehouse)
 
 
 def stream_hourly_departures(
@@ -137,9 +161,9 @@ def stream_hourly_departures(
 
     A trip counts once per station and hour, however often and however late it is delivered.
     """
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_hourly_departures"
-    feed = feed or Feed.replaying(data_dir, "trip_data_new", folder)
-    return follow_hourly_departures(feed, folder)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    feed = feed or Feed.replaying(data_dir, "trip_data_new", warehouse.folder / HOURS_JOB)
+    return follow_hourly_departures(feed, warehouse)
 
 
 def stream_trip_history(
@@ -153,9 +177,9 @@ def stream_trip_history(
 
     In the end the history holds the same rows as a rebuild from both whole snapshots.
     """
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_trip_history"
-    feed = feed or Feed.replaying(data_dir, "trip_data_new", folder)
-    return follow_history(feed, folder, load(spark, data_dir, "trip_data"), record_date)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    feed = feed or Feed.replaying(data_dir, "trip_data_new", warehouse.folder / HISTORY_JOB)
+    return follow_history(feed, warehouse, load(spark, data_dir, "trip_data"), record_date)
 
 
 def stream_revised_trip_summary(
@@ -166,6 +190,6 @@ def stream_revised_trip_summary(
     A corrected trip moves from its old pair to its new one, and pairs that fall to zero are
     deleted. A revision that arrives after a newer one of its trip does nothing.
     """
-    folder = (warehouse or Warehouse.fresh(spark)).folder / "stream_revised_trip_summary"
-    feed = feed or Feed.replaying(data_dir, "trip_revisions", folder)
-    return follow_revised_counts(feed, folder, load(spark, data_dir, "trip_data_new"))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    feed = feed or Feed.replaying(data_dir, "trip_revisions", warehouse.folder / REVISED_JOB)
+    return follow_revised_counts(feed, warehouse, load(spark, data_dir, "trip_data_new"))

@@ -3,6 +3,7 @@
 import inspect
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyhouse import cli
 from tallyhouse.jobs import all_jobs
@@ -32,6 +33,20 @@ def test_refresh_takes_jobs_database_and_run_date(odd, warehouse):
     assert not warehouse.has("trip_summary")
 
 
+@pytest.mark.parametrize(("option", "catalog"), [([], None), (["--hive"], "hive")])
+def test_hive_is_opened_on_request(spark, odd, warehouse, monkeypatch, option, catalog):
+    asked = []
+
+    def running_session(builder):
+        asked.append(builder._options.get("spark.sql.catalogImplementation"))
+        return spark
+
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", running_session)
+    trip_summary.main(["--data-dir", odd.dir, *into(warehouse), *option])
+    cli.main(["trip_key_audit", "--data-dir", odd.dir, *option])
+    assert asked == [catalog, catalog]
+
+
 def test_a_job_takes_its_settings_as_options(spark, odd, tmp_path):
     output = str(tmp_path / "top")
     cli.main(["top_routes", "--data-dir", odd.dir, "--places", "4", "--output", output])

@@ -6,17 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import DataCheckError, SchemaMismatchError
-from tallyhouse.plans.loading import validation
-from tallyhouse.plans.loading.exports import export_tables, load_exports, trip_export_load
+from tallyhouse.errors import DataCheckError, InputChangedError, SchemaMismatchError
+from tallyhouse.plans.loading import exports, validation
+from tallyhouse.plans.loading.exports import load_exports, trip_export_load
 from tallyhouse.plans.revisions import nightly
 from tallyhouse.plans.revisions.timeline import require_one_open_version
 from tallyhouse.plans.snapshots import fingerprint_index, maintain
-from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.datasets import TRIPS, load
 from tallyhouse.sql_definitions import sql_definition
-from tests.support.failures import run_with_a_stop_after_every_write
-from tests.support.tables import Tables, as_dicts, assert_same_rows, file_times
+from tests.support.failures import Stopped, run_with_a_stop_after_every_write, stopping_after
+from tests.support.tables import Tables, as_dicts, assert_same_rows, file_times, settings
 
 
 def trips_on(*starts):
@@ -49,7 +48,7 @@ def test_upsert_sets_rows_without_id_aside_and_can_be_repeated(spark, odd, wareh
     merged = run_with_a_stop_after_every_write(lambda: job(spark, odd.dir, warehouse))
     assert_same_rows(merged, odd.sql(sql_definition(job)))
     rows = odd.rows("trip_data") + odd.rows("trip_data_new")
-    rejects = BatchTable(warehouse.folder / "trips_without_id", TRIPS).read()
+    rejects = spark.table(warehouse.name("trips_without_id"))
     assert_same_rows(rejects, [row for row in rows if row["trip_id"] is None])
 
     again = maintain.upsert_snapshot(warehouse, 2, load(spark, odd.dir, "trip_data_new"))
@@ -67,6 +66,29 @@ def test_incremental_summary_ends_as_the_newer_snapshots(spark, odd, warehouse):
     assert stored == dict(Counter((row["start_station"], row["end_station"]) for row in newer))
 
 
+def test_successive_snapshots_are_applied_once_each(spark, warehouse, tmp_path):
+    def night(number):
+        """Snapshot n has the trips n and n + 1, from a station called n."""
+        older, newer = (
+            [{"trip_id": n + later, "start_station": str(n)} for later in (0, 1)]
+            for n in (number, number + 1)
+        )
+        folder = Tables.write(tmp_path / str(number), trip_data=older, trip_data_new=newer).dir
+        maintain.trip_snapshot_upsert(spark, folder, warehouse)
+        maintain.trip_summary_incremental(spark, folder, warehouse)
+        trips = spark.table(warehouse.name("trips_upserted"))
+        summary = spark.table(warehouse.name("trip_summary_running"))
+        return "".join(row.start_station for row in sorted(trips.collect())), summary.collect()
+
+    assert night(0) == ("011", [("1", None, 2)])
+    assert night(1) == night(1) == night(0) == ("0122", [("2", None, 2)])
+    with stopping_after(0), pytest.raises(Stopped):
+        night(4)
+    with pytest.raises(InputChangedError, match="stopped run"):
+        night(5)
+    assert night(4) == ("0122455", [("5", None, 2)])
+
+
 def test_a_stored_index_stands_in_for_the_base_snapshot(spark, odd, warehouse, tmp_path):
     fingerprint_index.trip_fingerprint_index(spark, odd.dir, warehouse)
     without_base = Tables.write(tmp_path, trip_data_new=odd.rows("trip_data_new"))
@@ -78,6 +100,15 @@ def test_merge_resumes_at_the_first_unfinished_load(spark, odd, warehouse):
     job = nightly.trip_revisions_merge
     merged = run_with_a_stop_after_every_write(lambda: job(spark, odd.dir, warehouse))
     assert_same_rows(merged, odd.sql(sql_definition(job)))
+    assert_same_rows(spark.table(warehouse.name("trips_current")), as_dicts(merged))
+
+
+def test_a_night_takes_only_the_revisions_of_its_own_trips(spark):
+    rows = [(1, date(2024, 8, 2)), (2, date(2024, 8, 2)), (3, date(2024, 8, 2))]
+    rows += [(1, date(2024, 8, 3)), (3, date(2024, 8, 3))]
+    revisions = spark.createDataFrame(rows, ["trip_id", "load_date"])
+    touched = nightly.revisions_touched_by(revisions, [date(2024, 8, 3)])
+    assert sorted(row.trip_id for row in touched.collect()) == [1, 1, 3, 3]
 
 
 def test_history_grows_without_touching_earlier_nights(spark, odd, warehouse):
@@ -89,6 +120,7 @@ def test_history_grows_without_touching_earlier_nights(spark, odd, warehouse):
     grown = run_with_a_stop_after_every_write(lambda: job(spark, odd.dir, warehouse))
     expected = odd.sql(sql_definition(job, "nightly_changed_trip_values"))
     assert_same_rows(grown.drop("hash_key", "hash_key_new"), expected)
+    assert_same_rows(spark.table(warehouse.name("trip_history_nightly")), as_dicts(grown))
     assert earlier and earlier.items() < file_times(history.folder.path).items()
 
 
@@ -100,13 +132,16 @@ def test_two_open_versions_are_refused(spark):
 
 def test_every_export_line_lands_once(spark, odd, warehouse):
     lines = load(spark, odd.dir, "trip_export_lines")
-    load_exports(warehouse, lines.where("file_name = 'week_1.csv'"))
-    run_with_a_stop_after_every_write(lambda: load_exports(warehouse, lines))
+    load_exports(warehouse, lines.where("file_name = 'week_1.csv' AND line_id % 2 = 0"))
+    with stopping_after(0), pytest.raises(Stopped):
+        load_exports(warehouse, lines)
+    load_exports(warehouse, lines)
     files = file_times(warehouse.folder.path)
     assert_same_rows(load_exports(warehouse, lines), odd.sql(sql_definition(trip_export_load)))
     assert file_times(warehouse.folder.path) == files
 
-    stored = [row.line_id for table in export_tables(warehouse) for row in table.read().collect()]
+    tables = map(warehouse.name, (exports.TRIPS_TABLE, exports.QUARANTINE_TABLE))
+    stored = [row.line_id for table in tables for row in spark.table(table).collect()]
     texts = {row["line_id"]: row["line_text"] for row in odd.rows("trip_export_lines")}
     skipped = [number for number, text in texts.items() if not text or text.startswith("trip id,")]
     assert sorted(stored + skipped) == sorted(texts)
@@ -124,6 +159,12 @@ def test_validation_partitions_sound_trips_and_keeps_raw_rejects(spark, odd, war
     assert placed and all(f"start_month={start:%Y-%m}/" in path for start, path in placed)
 
 
+def test_validation_writes_one_file_per_small_month(spark, sample, warehouse):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        validation.trip_validate_partition(spark, sample.dir, warehouse)
+    assert set(Counter(path.parent for path in file_times(warehouse.folder.path)).values()) == {1}
+
+
 def test_validation_refuses_another_schema_before_writing(spark, odd, warehouse):
     snapshot = load(spark, odd.dir, "trip_data_new")
     retyped = snapshot.drop("bike_id").withColumn("duration", F.lit("long"))

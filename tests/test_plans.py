@@ -2,9 +2,9 @@
 
 import re
 
-from pyspark.sql import functions as F
-
-from tallyhouse.operators.pruning import MAX_RANGES, within_range_of
+from tallyhouse.operators import pruning
+from tallyhouse.operators.pruning import in_ranges_of
+from tallyhouse.operators.versions import version_history
 from tallyhouse.plans.core.trip_history import changed_trips
 from tallyhouse.plans.core.trip_summary import pair_count_summary
 from tallyhouse.plans.ridership.routes import top_destinations_per_station
@@ -34,22 +34,31 @@ def test_history_scans_and_shuffles_each_snapshot_once(spark, sample):
 def test_a_small_batch_narrows_the_scan_of_the_base_and_does_not_shuffle_it(spark, sample, odd):
     batch = load(spark, odd.dir, "trip_data_new").where("trip_id BETWEEN 10 AND 20")
     base = load(spark, sample.dir, "trip_data")
-    assert "GreaterThanOrEqual(trip_id," in final_plan(within_range_of(base, batch, "trip_id"))
+    assert "GreaterThanOrEqual(trip_id," in final_plan(base.where(in_ranges_of(batch, "trip_id")))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert shuffles(final_plan(changed_trips(base, batch))) == 1
 
 
-def test_a_late_row_adds_its_own_range_until_there_are_too_many(spark):
+def test_a_late_row_adds_its_own_range_however_scattered_the_batch(spark, monkeypatch):
     def kept(*ids):
         batch = spark.createDataFrame([(one,) for one in ids], "id bigint")
-        rows = within_range_of(spark.range(1_000), batch, "id", F.floor(F.col("id") / 10))
-        return sorted(row.id for row in rows.collect())
-
-    assert kept(3, 991, 993, None) == [3, 991, 992, 993]
-    assert kept(None) == kept() == []
-    scattered = range(0, 10 * MAX_RANGES + 1, 10)
-    assert kept(*scattered[1:]) == list(scattered[1:])
-    assert kept(*scattered) == list(range(scattered[-1] + 1))
+        return spark.range(10**7).where(in_ranges_of(batch, "id")).count()
+
+    assert kept(3, 9_000_001, 9_000_003, None) == 4
+    assert kept(None) == kept() == 0
+    scattered = range(9_000_000, 10**7, 10_000)
+    assert kept(3, *scattered) == 101
+    monkeypatch.setattr(pruning, "RANGES_PER_FILTER", 20)
+    assert kept(3, *scattered) == 990_002
+
+
+def test_versions_of_ordinary_keys_are_shuffled_once_beside_a_hot_key(spark):
+    changes = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, -1, id) key", "id step", "id at", "id value", "false is_delete"
+    )
+    plan = final_plan(version_history(changes.limit(0), changes, "key", ["value"], "step", "at"))
+    assert plan.count(" Range (") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(key#\w+, \d+\), REPARTITION", plan)) == 1
 
 
 def test_the_three_groupings_of_a_diff_share_one_shuffle(spark, sample):

@@ -12,7 +12,7 @@ from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.scratch import materialize, scratch_tables, shared_folder
 from tallyhouse.sources.versioned_table import KEPT_VERSIONS, VersionedTable
 from tests.support.failures import Stopped, stopping_after
-from tests.support.tables import file_times
+from tests.support.tables import as_dicts, assert_same_rows, file_times
 
 ROW = "key int, value string, sequence bigint"
 CHANGE = f"{ROW}, is_delete boolean"
@@ -24,13 +24,13 @@ def ids(rows):
 
 def test_a_batch_counts_once_and_only_when_finished(spark, folder):
     table = BatchTable(folder, "id bigint")
-    assert ids(table.read()) == [] and table.next_batch() == 0
+    assert ids(table.read()) == ids(spark.sql(table.as_sql())) == [] and table.next_batch() == 0
     table.append(0, spark.range(2))
     first_files = file_times(folder.path)
     table.append(0, spark.range(50, 60))
     with stopping_after(0), pytest.raises(Stopped):
         table.append(1, spark.range(2, 5))
-    assert ids(table.read()) == [0, 1] and table.next_batch() == 1
+    assert ids(table.read()) == ids(spark.sql(table.as_sql())) == [0, 1] and table.next_batch() == 1
     table.append(1, spark.range(2, 5))
     assert ids(table.read()) == [0, 1, 2, 3, 4]
     assert first_files.items() <= file_times(folder.path).items()
@@ -68,6 +68,7 @@ def test_the_greatest_sequence_wins_in_any_order(spark, folder, monkeypatch, com
     expected = [row for row in start if row[0] not in latest]
     expected += [change[:3] for change in latest.values() if not change[3]]
     assert sorted(map(str, map(tuple, table.read().collect()))) == sorted(map(str, expected))
+    assert_same_rows(spark.sql(table.as_sql()), as_dicts(table.read()))
     assert table.next_batch() == 5
 
 
@@ -96,9 +97,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert set(Path(shared).iterdir()) == before and ids(lasting) == [0, 1, 2]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session = mock.Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+def test_without_a_named_folder_the_sql_warehouse_serves_unless_only_one_machine_sees_it(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    settings = {"spark.sql.warehouse.dir": warehouse}
+    session = mock.Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf=settings)
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    assert shared_folder(session).path.startswith(f"{warehouse}/")
+    session.sparkContext.setCheckpointDir.assert_not_called()
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)

@@ -3,15 +3,19 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.errors import InputChangedError, SchemaMismatchError
 from tallyhouse.plans.core.trip_history import trip_history_rebuild
+from tallyhouse.sources.block_index import BlockIndex
+from tallyhouse.sources.datasets import load, table_path
 from tallyhouse.sources.files import Location
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.streaming import documents, trips
 from tallyhouse.streaming.feed import Feed
 from tests.support.document_model import Document, subscription_mutations
 from tests.support.failures import run_with_a_stop_after_every_write
-from tests.support.tables import assert_same_rows, write_rows
+from tests.support.tables import as_dicts, assert_same_rows, write_rows
 
 FED_BY = {
     trips.stream_trip_summary: "trip_data",
@@ -25,7 +29,7 @@ FED_BY = {
 @pytest.fixture
 def feed(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    return Feed(Location(spark, str(tmp_path / "landing")), files_per_batch=1)
+    return Feed(Location(spark, str(tmp_path / "landing")), bytes_per_batch=1)
 
 
 def deliver_latest_first(feed, tables, name):
@@ -64,6 +68,7 @@ def test_stream_survives_stops_and_late_files(spark, odd, warehouse, feed, job):
     result = run_with_a_stop_after_every_write(sitting)
     sql = sql_definition(job) or sql_definition(trip_history_rebuild, "changed_trip_values")
     assert_same_rows(result.drop("hash_key", "hash_key_new"), odd.sql(sql))
+    assert_same_rows(spark.table(warehouse.name(job.__name__)).drop("batch"), as_dicts(result))
 
 
 def test_notifications_ingest(spark, tables):
@@ -78,10 +83,11 @@ def test_ingest_stores_each_write_once_or_quarantines_it(spark, odd, warehouse,
     redelivered = odd.rows("userdata_mutations")[::2]
     write_rows(f"{feed.folder.path}/again.parquet", "userdata_mutations", redelivered)
     table = run_with_a_stop_after_every_write(
-        lambda: documents.follow_subscription_writes(feed, warehouse.folder)
+        lambda: documents.follow_subscription_writes(feed, warehouse)
     )
     assert_same_rows(table, flat_writes(odd))
-    quarantine = spark.read.parquet((warehouse.folder / "quarantine").path)
+    assert spark.table(warehouse.name(documents.INGEST_JOB)).count() == table.count()
+    quarantine = spark.table(warehouse.name("stream_notifications_ingest_quarantine"))
     writes = subscription_writes(odd)
     broken = [(row["mutation_id"], one.text) for row, one in writes if one.raw is None]
     assert sorted(quarantine.select("mutation_id", "document").collect()) == broken
@@ -91,19 +97,43 @@ def test_unusable_departures_are_set_aside(spark, warehouse, feed):
     usable = {"trip_id": 1, "start_station": "Hub", "start_date": "7/4/2024 9:05"}
     unusable = [usable | {name: None} for name in usable] + [usable | {"start_date": "7/4/2024"}]
     write_rows(f"{feed.folder.path}/trips.parquet", "trip_data_new", [usable, usable, *unusable])
-    hours = trips.follow_hourly_departures(feed, warehouse.folder)
+    hours = trips.follow_hourly_departures(feed, warehouse)
     assert [row.departures for row in hours.collect()] == [1]
-    rejects = spark.read.parquet((warehouse.folder / "rejects").path)
+    rejects = spark.table(warehouse.name("stream_hourly_departures_rejects"))
     assert_same_rows(rejects.select(*usable), unusable)
 
 
-def test_a_replay_has_several_batches_and_copies_only_a_table_of_few_files(spark, odd, folder):
-    cut = Feed.replaying(odd.dir, "trip_data", folder / "first")
-    assert len(cut.folder.names("*.parquet")) == 3 * cut.files_per_batch
-
-    many_files = folder / "trip_data.parquet"
-    spark.read.parquet(cut.folder.path).repartition(6).write.parquet(many_files.path)
-    in_place = Feed.replaying(folder.path, "trip_data", folder / "second")
-    assert (in_place.folder, in_place.files_per_batch) == (many_files, 2)
+@pytest.mark.parametrize("files", [1, 2, 3, 30, "partitioned"])
+def test_a_replay_gives_the_same_rows_from_any_files(spark, odd, tmp_path, files):
+    table = load(spark, odd.dir, "trip_data")
+    with_blanks = table.toDF(*[name.replace("_", " ") for name in table.columns])
+    if files == "partitioned":
+        writer = with_blanks.write.partitionBy("bike id")
+    else:
+        writer = with_blanks.repartition(files).write
+    writer.parquet(table_path(tmp_path, "trip_data"))
     expected = odd.sql(sql_definition(trips.stream_trip_summary))
-    assert_same_rows(trips.follow_pair_counts(in_place, folder / "second"), expected)
+    assert_same_rows(trips.stream_trip_summary(spark, str(tmp_path)), expected)
+
+
+def test_a_feed_without_a_declared_column_is_refused(spark, odd, warehouse, feed):
+    load(spark, odd.dir, "trip_data").drop("end_station").write.parquet(feed.folder.path, "append")
+    with pytest.raises(SchemaMismatchError, match="end_station"):
+        trips.follow_pair_counts(feed, warehouse)
+
+
+def test_a_replay_has_several_batches_and_refuses_other_rows(spark, odd, sample, warehouse):
+    first = as_dicts(trips.stream_trip_summary(spark, sample.dir, warehouse))
+    assert len((warehouse.folder / trips.SUMMARY_JOB).names("checkpoint/commits/[0-9]*")) == 3
+    assert_same_rows(trips.stream_trip_summary(spark, sample.dir, warehouse), first)
+    with pytest.raises(InputChangedError, match="other rows"):
+        trips.stream_trip_summary(spark, odd.dir, warehouse)
+
+
+def test_a_batch_with_a_late_row_opens_only_the_blocks_that_it_touches(spark, folder):
+    index = BlockIndex(folder / "seen", "id bigint", F.floor(F.col("id") / 10))
+    batch = spark.createDataFrame([(3,), (95,), (120,)], "id bigint")
+    assert index.near(batch).isEmpty()
+    index.add(spark.range(100))
+    opened = {path.split("/")[-2] for path in index.near(batch).inputFiles()}
+    assert opened == {"block=0", "block=9"}

@@ -30,6 +30,28 @@ def test_publish_modes(spark, warehouse):
     assert warehouse.publish("numbers", spark.range(1).toDF("other")).collect() == [(0,)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_failed_overwrite_leaves_the_previous_rows_readable(spark, warehouse, partition_by):
+    def publish_both(rows):
+        yield lambda: warehouse.publish("whole", rows, partition_by=partition_by)
+        yield lambda: warehouse.publish_routed(
+            "routes", rows, F.lit("routed"), {"routed": rows.columns}, partition_by
+        )
+
+    def counts():
+        return [spark.table(warehouse.name(table)).count() for table in ("whole", "routed")]
+
+    for size in (5, 3, 4):
+        rows = spark.range(size).withColumn("part", (F.col("id") % 2).cast("int"))
+        for publish in publish_both(rows):
+            publish()
+        assert counts() == [size, size]
+    for publish in publish_both(rows.where(F.assert_true(F.col("id") < 3, "stopped").isNull())):
+        with pytest.raises(PySparkException, match="stopped"):
+            publish()
+    assert counts() == [4, 4]
+
+
 def test_a_catalog_that_forgot_a_table_finds_its_folder(spark, warehouse):
     rows = spark.range(6).withColumn("part", (F.col("id") % 2).cast("int"))
     warehouse.publish("parts", rows, partition_by=["part"])
