@@ -58,6 +58,15 @@ def week_spans(blocks: Column) -> Column:
     return F.filter(spans, lambda one: one["start"].isNotNull() & one["stop"].isNotNull())
 
 
+def is_covered(spans: Column, time: Column) -> Column:
+    """Whether a zoneless time lies in at least one of the `week_spans`."""
+    minute = F.weekday(time) * DAY_MINUTES + F.hour(time) * 60 + F.minute(time)
+    return F.exists(
+        spans,
+        lambda span: F.pmod(minute - span["start"], WEEK_MINUTES) < span["stop"] - span["start"],
+    )
+
+
 def covered_minutes(spans: Column) -> Column:
     """How many minutes of the week lie in at least one of the `week_spans`."""
     # Whatever runs past Sunday midnight covers the start of Monday, so the sweep begins there.
