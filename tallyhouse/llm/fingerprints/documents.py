@@ -51,7 +51,8 @@ def likeness(left: Column, right: Column) -> Column:
 
     Where the embeddings differ, half of the sampled bits agree by chance.
     """
-    differing = F.zip_with(bands_of(left), bands_of(right), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    bands = bands_of(left), bands_of(right)
+    differing = F.zip_with(*bands, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
     distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
     return F.greatest(1 - 2 * distance / _BITS, F.lit(0.0))
 

@@ -58,7 +58,8 @@ class EditEmbedding:
             arrivals = offsets_of(walk.take(places))
             begins, ends = arrivals[characters.offsets[:-1]], arrivals[characters.offsets[1:] - 1]
             ticks = sampler.ticks(ends - begins)
-            seen = characters.codes.take(arrivals.searchsorted(begins[:, None] + ticks, "right") - 1)
+            standing_on = arrivals.searchsorted(begins[:, None] + ticks, "right") - 1
+            seen = characters.codes.take(standing_on)
             samples = scramble(sampler.keys ^ (ticks << 21 | seen)) >> (64 - BITS_PER_SAMPLE)
             bands.append((samples.reshape(-1, BANDS_PER_WALK, SAMPLES_PER_BAND) << shifts).sum(2))
         return np.hstack(bands).astype(np.uint32) * (characters.lengths > 0)[:, None]

@@ -12,9 +12,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, computed_once
+from tallyhouse.functions.columns import column, computed_once, let
 from tallyhouse.llm.licenses.templates import TEMPLATES
-from tallyhouse.llm.support.expressions import let
 from tallyhouse.operators.skew import lookup
 
 # Bounds the broadcast. The whole SPDX licence list has about half as many characters.

@@ -64,9 +64,9 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """
 
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your
-option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the License, or
+(at your option) any later version.
 """
 
 # Identifier, name and version of each GNU licence.

@@ -49,7 +49,8 @@ class PieceModel:
 def read_model(path: str) -> PieceModel:
     """Read a unigram or BPE model with byte fallback; refuse one that would be encoded wrongly."""
     fields = list(_fields(Path(path).read_bytes()))
-    trainer, normaliser = (dict(_fields(dict(fields).get(at, b""))) for at in (_TRAINER, _NORMALISER))
+    trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
+    normaliser = dict(_fields(dict(fields).get(_NORMALISER, b"")))
     pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
     texts = {piece.text for piece in pieces if piece.kind == Kind.NORMAL}
     kinds = {piece.kind for piece in pieces}

@@ -28,7 +28,8 @@ def shortest_path(
     stretch_start = np.maximum.accumulate(np.arange(places + 1) * is_cut)
     depths = np.minimum(lattice.ends - stretch_start[lattice.starts], DEPTH_IN_STEP + 1)
     # Every stretch starts from place 0, which keeps the weight 0 and no piece.
-    search = _Search(lattice, lattice.starts * ~is_cut[lattice.starts], places, weights, merge_filter)
+    origins = np.where(is_cut[lattice.starts], 0, lattice.starts)
+    search = _Search(lattice, origins, places, weights, merge_filter)
 
     by_depth = np.argsort(depths.astype(np.uint8), kind="stable")
     borders = offsets_of(np.bincount(depths)[1 : DEPTH_IN_STEP + 1])

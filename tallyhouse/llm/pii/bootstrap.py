@@ -9,7 +9,7 @@ carries confidence from the seeds to patterns that no seed has ever stood in.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.support.expressions import let
+from tallyhouse.functions.columns import let
 from tallyhouse.llm.support.joins import MAX_BROADCAST_ITEMS
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import Keep
@@ -90,7 +90,7 @@ def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     If too many are wanted to broadcast them, all phrases are counted instead.
     """
-    pairs = let(_words(F.col("text")), lambda words: F.arrays_zip(F.array_prepend(words, ""), words))
+    pairs = let(_words(F.col("text")), lambda own: F.arrays_zip(F.array_prepend(own, ""), own))
     words = texts.select(F.inline(pairs).alias("previous", "word")).dropna()
     hashes = F.array(F.xxhash64("word"), F.xxhash64("previous", "word"))
     phrases = words.select(F.explode(hashes).alias("phrase"))

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.support.expressions import let, text_digest
+from tallyhouse.functions.columns import let
+from tallyhouse.llm.support.joins import text_digest
 
 # How many characters on either side of a mention are searched for its neighbouring words.
 CONTEXT_CHARS = 48
@@ -99,13 +100,17 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("digest", "rule").orderBy("place")
     length = F.length("value")
-    validity = [F.when(F.col("rule") == at, rule.is_valid(F.col("value"))) for at, rule in enumerate(RULES)]
+    validity = [
+        F.when(F.col("rule") == place, rule.is_valid(F.col("value")))
+        for place, rule in enumerate(RULES)
+    ]
     placed = (
         distinct.repartition("digest")
         .withColumn("end", F.sum(F.col("gap_length") + length).over(in_order))
         .withColumn("after", F.lead("gap_start").over(in_order))
         .where(F.col("value").isNotNull())
-        .withColumns({"start": F.col("end") - length, "is_valid": F.coalesce(*validity, F.lit(False))})
+        .withColumn("start", F.col("end") - length)
+        .withColumn("is_valid", F.coalesce(*validity, F.lit(False)))
     )
     found = _without_covered_tokens(placed)
     return found.drop("place", "gap_length", "gap_start")

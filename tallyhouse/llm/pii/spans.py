@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, columns, sum_or_zero
+from tallyhouse.functions.columns import column, columns, let, sum_or_zero
 from tallyhouse.llm.pii.bootstrap import learn_patterns, patterns_of
 from tallyhouse.llm.pii.mentions import RULES, find_mentions
-from tallyhouse.llm.support.expressions import let, text_digest
-from tallyhouse.llm.support.joins import broadcast_if_few
+from tallyhouse.llm.support.joins import broadcast_if_few, text_digest
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import materialize, scratch_tables
 
@@ -54,7 +53,8 @@ def find_personal_data(
     joined = rows.join(broadcast_if_few(spans, span_count), "digest", "left")
     others = [name for name in documents.columns if name.lower() != output.lower()]
     kept = [F.col("row")[name].alias(name) for name in others]
-    return PersonalData(joined.select(*kept, F.coalesce("spans", F.array()).alias(output)), patterns)
+    with_spans = joined.select(*kept, F.coalesce("spans", F.array()).alias(output))
+    return PersonalData(with_spans, patterns)
 
 
 def mask(text: Column, spans: Column) -> Column:
@@ -76,14 +76,16 @@ def mask(text: Column, spans: Column) -> Column:
         return F.concat_ws("", head, F.transform(spans, tag_and_gap))
 
     # Cutting UTF-8 at a code point takes a scan from the start, but UTF-32 is cut at once.
-    known = F.struct(F.encode(text, "UTF-32").alias("wide"), F.sort_array(spans["end"]).alias("ends"))
+    known = F.struct(
+        F.encode(text, "UTF-32").alias("wide"), F.sort_array(spans["end"]).alias("ends")
+    )
     rewritten = let(known, lambda once: masked(once["wide"], once["ends"]))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 
 def _from_wide(characters: Column) -> Column:
     """Decode UTF-32. The leading byte order mark is dropped in place of one that is text."""
-    return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), characters), "UTF-32")
+    return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), characters), "UTF-32")
 
 
 def _by_text(mentions: DataFrame) -> DataFrame:

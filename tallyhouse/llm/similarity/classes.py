@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
-from tallyhouse.llm.support.expressions import text_digest
-from tallyhouse.llm.support.joins import broadcast_if_few
+from tallyhouse.llm.support.joins import broadcast_if_few, text_digest
 from tallyhouse.llm.support.tasks import text_or_empty
 from tallyhouse.operators.graphs.edges import name_groups, relabel
 from tallyhouse.operators.skew import lookup
@@ -71,4 +70,5 @@ def one_per_class(documents: DataFrame, classes: DataFrame, key: str = "doc_id")
         return single
     whole_row = F.struct(*columns(documents.columns))
     greatest = F.max_by(whole_row, F.to_json(whole_row)).alias("_row")
-    return single.union(joined(repeated, "left_semi").groupBy(column(key)).agg(greatest).select("_row.*"))
+    chosen = joined(repeated, "left_semi").groupBy(column(key)).agg(greatest)
+    return single.union(chosen.select("_row.*"))

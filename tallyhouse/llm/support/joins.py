@@ -1,6 +1,6 @@
 """Joining facts to documents without moving the texts, where the facts are few enough."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # At some tens of bytes each, this many items take under 100 MB in a join's hash table.
@@ -15,3 +15,8 @@ def broadcast_if_few(table: DataFrame, items: int | None = None) -> DataFrame:
     """
     items = table.count() if items is None else items
     return F.broadcast(table) if items <= MAX_BROADCAST_ITEMS else table
+
+
+def text_digest(text: Column) -> Column:
+    """A join key of 128 bits that are equal just for equal texts."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -77,9 +77,9 @@ def train_toxicity_model(
     with its greatest label and text. Without toxic examples, the model finds nothing toxic.
     """
     with scratch_tables(documents.sparkSession) as keep:
-        named = labels.select(column(key).alias("key"), column(label).cast("boolean").alias("toxic"))
+        named = labels.select(column(key), column(label).cast("boolean")).toDF("key", "toxic")
         chosen = keep(_sample_labels(named, examples_per_class, keep))
-        texts = documents.select(column(key).alias("key"), text_or_empty(column(text)).alias("text"))
+        texts = documents.select(column(key), text_or_empty(column(text))).toDF("key", "text")
         joined = texts.join(broadcast_if_few(chosen, 2 * examples_per_class), "key")
         examples = keep(joined.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
         cues = _candidate_cues(examples)
@@ -119,9 +119,10 @@ def _candidate_cues(examples: DataFrame) -> np.ndarray:
     partial = examples.select("toxic", "text").mapInArrow(
         _count_features, "feature long, toxic long, clean long"
     )
-    counts = partial.groupBy("feature").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
+    counts = partial.groupBy("feature").sum("toxic", "clean").toDF(*partial.columns)
     by_chance = F.col("clean") * (toxic / max(clean, 1))
-    leaning = counts.where(F.col("toxic") >= F.greatest(F.lit(MIN_CUE_DOCUMENTS), MIN_CUE_LIFT * by_chance))
+    needed = F.greatest(F.lit(MIN_CUE_DOCUMENTS), MIN_CUE_LIFT * by_chance)
+    leaning = counts.where(F.col("toxic") >= needed)
     best = leaning.orderBy(F.desc(F.col("toxic") / (by_chance + 1)), "feature").limit(MAX_CUES)
     return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
 
@@ -134,7 +135,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             holders, hashes = sentences.features()
             features, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
             pairs = np.sort(sentences.owner[holders] * len(features) + numbers)
-            owners, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(features), 1))
+            distinct = pairs[np.diff(pairs, prepend=-1) > 0]
+            owners, numbers = np.divmod(distinct, max(len(features), 1))
             is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[owners]
             toxic = np.bincount(numbers[is_toxic], minlength=len(features))
             clean = np.bincount(numbers[~is_toxic], minlength=len(features))
@@ -149,7 +151,8 @@ def _collect_bags(examples: DataFrame, cues: np.ndarray) -> Bags:
         hits, numbers = sentences.find(cues)
         offsets = np.searchsorted(hits, sentences.offsets)
         is_first = np.diff(hits, prepend=-1) > 0
-        fields = [np.diff(sentences.offsets), lists_of(numbers, offsets), lists_of(is_first, offsets)]
+        counts = np.diff(sentences.offsets)
+        fields = [counts, lists_of(numbers, offsets), lists_of(is_first, offsets)]
         return pa.StructArray.from_arrays(fields, ["sentences", "cues", "opens_sentence"])
 
     layout = "sentences long, cues array<long>, opens_sentence array<boolean>"

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "12 34 !?",
     "  Two  BLANKS\n\nand a tail \n",
     "Straße İstanbul ΟΔΟΣ é é no break nul\x00byte",
-    "﻿日本語のテキスト。 \U0001f600\U0001f9ea \U00010348",
+    "\ufeff日本語のテキスト。 \U0001f600\U0001f9ea \U00010348",
     "<|endoftext|> it's <s> in the text",
 ]
 # Names that the operators use for columns of their own.

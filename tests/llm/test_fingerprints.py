@@ -90,7 +90,8 @@ def test_banding_finds_close_texts_and_links_nothing_false(spark):
     assert rows.count() == len(texts) + 2 and found.pop(None) is None
 
     def links(one, other):
-        return one and other and edit_distance(one, other, max(len(one), len(other)) // 50) is not None
+        limit = max(len(one or ""), len(other or "")) // 50
+        return one and other and edit_distance(one, other, limit) is not None
 
     exact = smallest_reachable(texts, links)
     assert all(exact[number] == exact[found[number]] for number in texts)

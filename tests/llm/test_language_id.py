@@ -43,7 +43,8 @@ def test_posteriors_equal_naive_bayes_without_hashing(spark):
         for language in model.languages:
             own = [example for lang, example in EXAMPLES if lang == language]
             counts = Counter(gram for example in own for gram in ngrams(example))
-            shares = [counts[gram] / counts.total() + 1 / language_id.BUCKETS for gram in ngrams(text)]
+            unseen = 1 / language_id.BUCKETS
+            shares = [counts[gram] / counts.total() + unseen for gram in ngrams(text)]
             joint[language] = len(own) * math.prod(shares) ** (1 / 4)
         assert guess["language"] == max(joint, key=joint.get)
         assert guess["score"] == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-4)
@@ -85,5 +86,6 @@ def test_held_out_documents_are_recognised(spark, sample):
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     ids = range(40)
     langs = ["secret" if zlib.crc32(b"%d" % number) % 4 == 2 else "open" for number in ids]
-    folder = write_tables(tmp_path, documents=pa.table({"doc_id": ids, "text": langs, "lang": langs}))
+    documents = pa.table({"doc_id": ids, "text": langs, "lang": langs})
+    folder = write_tables(tmp_path, documents=documents)
     assert {row.lang_pred for row in document_languages(spark, folder).collect()} == {"open"}

@@ -60,14 +60,14 @@ def with_masks(found):
 def test_base_spans_and_masks_equal_plain_python(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 12))) for _ in range(1_500)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "a@b.c﻿ and", *["write to a@b.example"] * 700]
+    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "a@b.c\ufeff and", *["write to a@b.example"] * 700]
     documents = corpus(spark, [(rng.choice([None, 1, at]), text) for at, text in enumerate(texts)])
     found = find_personal_data(documents.withColumn("Spans", F.lit(0)))
     assert found.documents.columns == [*documents.columns, "spans"]
     rows = with_masks(found)
     assert len(rows) == len(texts)
     for row in rows:
-        assert [span for span in row.spans if span.kind in PATTERNS] == base_spans(row.text), row.text
+        assert [span for span in row.spans if span.kind in PATTERNS] == base_spans(row.text)
         assert row.masked == masked_by_hand(row.text, row.spans)
 
 

@@ -37,8 +37,10 @@ def planted(sample):
 @pytest.fixture(scope="module")
 def results(spark, sample, planted):
     """The input and then each stage's result."""
-    added = spark.createDataFrame([*planted.items(), (CLEAN, planted[CLEAN])], "doc_id long, text string")
-    docs = load_as_stored(spark, sample.dir, "documents").unionByName(added, allowMissingColumns=True)
+    rows = [*planted.items(), (CLEAN, planted[CLEAN])]
+    added = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = load_as_stored(spark, sample.dir, "documents")
+    docs = stored.unionByName(added, allowMissingColumns=True)
     tables = [materialize(docs.withColumns(dict.fromkeys([*CLASHING_NAMES, "spans"], F.lit("x"))))]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], sample.dir)))
@@ -75,6 +77,7 @@ def test_without_any_stated_language_only_texts_without_letters_go(spark):
 
 
 def test_an_empty_corpus_runs_through(spark, sample, tmp_path):
-    schemas = {name: pq.read_schema(table_path(sample.dir, name)) for name in ("documents", "labels")}
+    names = "documents", "labels"
+    schemas = {name: pq.read_schema(table_path(sample.dir, name)) for name in names}
     folder = write_tables(tmp_path, **{name: one.empty_table() for name, one in schemas.items()})
     assert corpus_pipeline.run(spark, folder).isEmpty()

@@ -38,16 +38,19 @@ def unigram_model(path, adds_prefix=1, squeezes_blanks=1, byte_fallback=1):
     pieces += [(text, -rng.randint(64, 512) / 64, Kind.NORMAL) for text in texts]
     listed = [field(1, field(1, t.encode()) + field(2, s) + field(3, int(k))) for t, s, k in pieces]
     trainer = field(2, field(3, 1) + field(35, byte_fallback))
-    path.write_bytes(b"".join(listed) + trainer + field(3, field(3, adds_prefix) + field(4, squeezes_blanks)))
+    normaliser = field(3, field(3, adds_prefix) + field(4, squeezes_blanks))
+    path.write_bytes(b"".join([*listed, trainer, normaliser]))
     return str(path)
 
 
 def test_bpe_ids_equal_the_librarys(library):
     rng = random.Random(2)
     parts = [library.id_to_piece(n).replace("▁", " ") for n in range(259, 32_000)]
-    texts = ["".join(rng.choices(parts[: rng.choice([300, 5_000, None])], k=9)) for _ in range(3_000)]
+    pools = parts[:300], parts[:5_000], parts
+    texts = ["".join(rng.choices(rng.choice(pools), k=9)) for _ in range(3_000)]
     texts += [f"a{' ' * blanks}the{' ' * blanks}" for blanks in range(70)]
-    texts += [*ODD_TEXTS[1:], "▁ a▁b", "a" * 30_001, "=" * 999, "".join(rng.choices("acgt", k=9_000))]
+    texts += [*ODD_TEXTS[1:], "▁ a▁b", "a" * 30_001, "=" * 999]
+    texts.append("".join(rng.choices("acgt", k=9_000)))
     encoder = PieceEncoder(read_model(vocabulary_file(PIECE_MODEL)))
     for some in (texts, texts[-20:], [""], []):
         assert encoder.encode(pa.array(some, pa.string())).to_pylist() == library.encode(some)
@@ -78,7 +81,7 @@ def test_odd_texts_and_ids_make_the_round_trip(spark, library):
     assert corpus(spark, []).select(codec.encode(F.col("text"))).collect() == []
 
     sound = [[1, 272, 2, 272], [0, 272], [35, 272], [258, 272], []]
-    lists = spark.createDataFrame([(ids,) for ids in [*sound, None, [None, -1, 10**6]]], "ids array<int>")
+    lists = spark.createDataFrame(zip([*sound, None, [None, -1, 10**6]]), "ids array<int>")
     spelled = [text for (text,) in lists.select(codec.decode(F.col("ids"))).collect()]
     assert spelled == [*map(library.decode, sound), "", library.decode([0, 0, 0])]
 
@@ -86,5 +89,5 @@ def test_odd_texts_and_ids_make_the_round_trip(spark, library):
 def test_sample_documents_equal_the_library(spark, sample, library):
     texts = {row["doc_id"]: row["text"] for row in sample.rows("documents")}
     rows = sentence_piece_ids(spark, sample.dir).collect()
-    assert {row.doc_id: row.ids for row in rows} == dict(zip(texts, library.encode([*texts.values()])))
+    assert {row.doc_id: row.ids for row in rows} == {n: library.encode(texts[n]) for n in texts}
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)

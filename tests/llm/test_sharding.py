@@ -17,7 +17,7 @@ from tests.support.tables import as_dicts, assert_same_rows, final_plan, setting
 
 
 def all_slots(rows, shards):
-    return [(s, slot) for s in range(shards) for slot in range(rows // shards + (s < rows % shards))]
+    return sorted((row % shards, row // shards) for row in range(rows))
 
 
 def test_draws_follow_the_hypergeometric_law():

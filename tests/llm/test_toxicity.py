@@ -35,7 +35,8 @@ def model(spark):
     texts = [(number, document(rng, label)) for number, label in labels]
     texts += [texts[0], (None, "no id"), (700, None), (701, "no label")]
     labels += [labels[0], (None, 1), (700, 1), (701, None), (702, 1)]
-    return train_toxicity_model(corpus(spark, texts), labels_of(spark, labels), examples_per_class=200)
+    examples = corpus(spark, texts), labels_of(spark, labels)
+    return train_toxicity_model(*examples, examples_per_class=200)
 
 
 def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model):
@@ -76,7 +77,8 @@ def test_held_out_documents_are_classified(spark, sample):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) == bool(row.sentences) for row in rows)
     for label, least in ((0, 0.95), (1, 0.8)):
-        held_out = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        labelled = [row for row in rows if truth.get(row.doc_id) == label]
+        held_out = [row.predicted for row in labelled if row.held_out]
         assert held_out.count(label) >= least * len(held_out) > 0
 
 
