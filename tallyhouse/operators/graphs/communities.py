@@ -6,19 +6,22 @@ can undo each other, so a sweep counts only if modularity rose, and is otherwise
 fewer movers. All choices depend on hashes and exact sums, so reruns give the same groups.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_or_zero
 from tallyhouse.functions.fingerprints import uniform_draw
 from tallyhouse.operators.graphs.edges import ENDS, both_ways, name_groups, relabel
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import MIN_HOT_ROWS, lookup, shuffle_partitions
 from tallyhouse.sources.scratch import Keep, materialize, scratch_tables
 
+# Sweeps go on while all open moves together would gain more than this, however small each is.
+OPEN_GAIN = 0.02
+
 _EXACT = "decimal(28,24)"
 
 
@@ -29,52 +32,78 @@ class _Grouping:
     members: DataFrame
     quality: Decimal
     open_gain: Decimal
+    best_gain: float
     best_mover: object
 
 
-def modularity_communities(edges: DataFrame, tolerance: float = 2e-4) -> DataFrame:
+def modularity_communities(edges: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Per ``node``, its weighted ``degree`` and its community's lowest node as ``label``.
 
     Edges have no direction, integer weights and two different ends. At the end, no move of one
     node and no merger of two communities would raise modularity by more than ``tolerance``.
     """
     with scratch_tables(edges.sparkSession) as keep:
-        ties = keep(both_ways(edges).groupBy(*ENDS).agg(F.sum("weight").alias("weight")))
-        volume = ties.agg(F.sum("weight")).first()[0] or 1
-        links = keep(_links(ties))
-        members = _singletons(links)
-        while True:
-            members, _ = _settle(links, members, volume, tolerance, keep)
-            bridges = keep(_links(relabel(ties, members, *ENDS)))
-            groups, merged = _settle(bridges, _singletons(bridges), volume, tolerance, keep)
-            if not merged:
+        graph, fair_share = Observation(), F.count("*") / shuffle_partitions(edges.sparkSession)
+        has_hubs = F.max("neighbours") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS))
+        measures = F.coalesce(F.sum("weight"), F.lit(1)).alias("volume"), has_hubs.alias("has_hubs")
+        links = keep(_links(_with_loops(both_ways(edges))).observe(graph, *measures))
+        search = _Search(tolerance=tolerance, keep=keep, **graph.get)
+
+        # Fine moves are not worth a sweep until the first, rough communities have merged.
+        members, _ = replace(search, tolerance=OPEN_GAIN).settle(links)
+        for phase in count():
+            groups, merged = search.settle(keep(_links(relabel(links, members, *ENDS))))
+            if phase and not merged:
                 return materialize(name_groups(members).select("node", "degree", "label"))
-            members = relabel(members, groups, "label")
-
-
-def _settle(
-    links: DataFrame, members: DataFrame, volume: int, tolerance: float, keep: Keep
-) -> tuple[DataFrame, bool]:
-    """Move nodes until all open moves together gain too little. Also says whether any moved."""
-    start = current = _assess(links, members, volume, keep)
-    share = 1.0
-    for sweep in count():
-        if current.open_gain <= tolerance:
-            break
-        attempt = _assess(links, _moved(current, share, sweep), volume, keep)
-        if attempt.quality > current.quality:
-            current, share = attempt, min(1.0, 2 * share)
-        else:
-            share /= 2
-    return current.members.select("node", "degree", "label"), current is not start
+            members, _ = search.settle(links, relabel(members, groups, "label"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What the sweeps over one graph, and over its graphs of communities, have in common."""
+
+    volume: int
+    tolerance: float
+    has_hubs: bool
+    keep: Keep
+
+    def settle(self, links: DataFrame, members: DataFrame | None = None) -> tuple[DataFrame, bool]:
+        """Move nodes, by default each alone at first, until little is gained. Say if any moved."""
+        if not self.has_hubs:
+            # A node's links stay together from sweep to sweep, so only the labels need to move.
+            links = links.repartition("source").persist()
+        try:
+            start = current = self._assess(links, members or _singletons(links))
+            share = 1.0
+            for sweep in count():
+                if current.best_gain <= self.tolerance and current.open_gain <= OPEN_GAIN:
+                    return current.members.select("node", "degree", "label"), current is not start
+                attempt = self._assess(links, _moved(current, share, sweep))
+                if attempt.quality > current.quality:
+                    current, share = attempt, min(1.0, 2 * share)
+                else:
+                    share /= 2
+        finally:
+            links.unpersist()
+
+    def _assess(self, links: DataFrame, members: DataFrame) -> _Grouping:
+        totals, gain = Observation(), F.greatest("gain", F.lit(0))
+        moves = _best_moves(links, members, self.volume).observe(
+            totals,
+            sum_or_zero(F.col("quality").cast(_EXACT)).alias("quality"),
+            sum_or_zero(gain.cast(_EXACT)).alias("open_gain"),
+            F.coalesce(F.max(gain), F.lit(0)).alias("best_gain"),
+            F.max(F.struct("gain", "node"))["node"].alias("best_mover"),
+        )
+        return _Grouping(self.keep(moves), **totals.get)
 
 
 def _moved(grouping: _Grouping, share: float, seed: int) -> DataFrame:
     """Let the best mover and a share of the others move.
 
-    Moves to a lighter community get half the share, so that two nodes seldom just swap places.
+    Moves to a lighter community get a quarter of the share, so that nodes seldom just swap places.
     """
-    chance = F.when(F.col("to_heavier"), share).otherwise(share / 2)
+    chance = F.when(F.col("to_heavier"), share).otherwise(share / 4)
     chosen = (uniform_draw(F.col("node"), seed) < chance) | (F.col("node") == grouping.best_mover)
     label = F.when(chosen & (F.col("gain") > 0), F.col("best")).otherwise(F.col("label"))
     return grouping.members.select("node", "degree", label.alias("label"))
@@ -97,10 +126,12 @@ def _best_moves(links: DataFrame, members: DataFrame, volume: int) -> DataFrame:
     """
     masses = members.groupBy("label").agg(F.sum("degree").alias("mass"))
     is_loop = F.col("source") == F.col("target")
+    # A node's ties to itself count only towards its degree: no move can change them.
+    outward = F.when(is_loop, 0).otherwise(F.col("weight"))
     options = (
         lookup(links, members.selectExpr("node AS target", "label"), ["target"])
         .groupBy(F.col("source").alias("node"), "degree", "label")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
+        .agg(F.sum(outward).alias("weight"), F.bool_or(is_loop).alias("is_own"))
     )
     is_own = F.col("is_own")
     # How much more a node is tied to a community's other members than chance would have it.
@@ -126,15 +157,19 @@ def _best_moves(links: DataFrame, members: DataFrame, volume: int) -> DataFrame:
     )
 
 
-def _links(ties: DataFrame) -> DataFrame:
-    """One link per pair of nodes, with its source's ``degree``, and a weightless loop per node.
+def _with_loops(ties: DataFrame) -> DataFrame:
+    """Give every node a weightless tie to itself, through which it finds its own community."""
+    loop = F.struct(F.col("source").alias("target"), F.lit(0).alias("weight"))
+    return ties.select("source", F.inline(F.array(F.struct("target", "weight"), loop)))
 
-    A node's ties to itself count only towards its degree: no move can change them.
-    """
+
+def _links(ties: DataFrame) -> DataFrame:
+    """One link per pair of nodes, with its source's ``degree`` and number of ``neighbours``."""
     summed = ties.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
-    degrees = summed.groupBy("source").agg(F.sum("weight").alias("degree"))
-    outer = lookup(summed.where(F.col("source") != F.col("target")), degrees, ["source"])
-    return outer.unionByName(degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)}))
+    degrees = summed.groupBy("source").agg(
+        F.sum("weight").alias("degree"), F.count("*").alias("neighbours")
+    )
+    return lookup(summed, degrees, ["source"])
 
 
 def _singletons(links: DataFrame) -> DataFrame:

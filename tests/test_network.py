@@ -84,6 +84,13 @@ def test_station_communities_are_a_local_optimum(spark, tables):
     assert all(labels[name] in group for group in components(list(weights)) for name in group)
 
 
+def test_station_communities_take_few_jobs(spark, sample):
+    spark.sparkContext.setJobGroup("communities", "count the jobs")
+    station_communities(spark, sample.dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("communities")) <= 100
+
+
 def test_communities_find_planted_groups_however_the_work_is_partitioned(spark):
     rng = random.Random(3)
     weights = {
