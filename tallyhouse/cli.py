@@ -16,8 +16,8 @@ from tallyhouse.streaming.feed import Feed
 _VALUE_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
     options = _parser(jobs).parse_args(arguments)
     spark = start_application(options.job, options.hive)
     result = _run(jobs[options.job], spark, options)
