@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
 from tallyhouse.llm.support.tasks import places_within
+from tallyhouse.operators.skew import shuffle_partitions
 
 QUERIES_PER_BLOCK = 8_192
 CANDIDATES_PER_BLOCK = 8_192
@@ -56,13 +57,14 @@ def top_k_by_inner_product(
         raise ValueError(f"k must be positive, not {k}")
     query_blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
     candidate_blocks = max(1, math.ceil(candidates.count() / CANDIDATES_PER_BLOCK))
-    tiles = query_blocks * candidate_blocks
+    # A tile's work is far larger than its bytes, so adaptive execution must not merge the tasks.
+    tasks = 4 * min(query_blocks * candidate_blocks, shuffle_partitions(queries.sparkSession))
 
     def in_tiles(rows: DataFrame, first: Column, step: int, count: int) -> DataFrame:
         named = rows.select(column(key).cast("long").alias("id"), column(vector).alias("vector"))
         unique = named.dropna().groupBy("id").agg(F.max("vector").alias("vector"))
         own_tiles = F.sequence(first, first + step * (count - 1), F.lit(step)).cast("array<int>")
-        return unique.withColumn("tile", F.explode(own_tiles)).repartition(4 * tiles, "tile")
+        return unique.withColumn("tile", F.explode(own_tiles)).repartition(tasks, "tile")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_tile(left, right, k, skip_own), _HITS)
