@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cli import main
 from tallyhouse.llm import stages
 
 STAGES = [
@@ -16,3 +17,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the folder's documents and pack them, storing each stage's result as Parquet."""
     return stages.run_stages(spark, sf_dir, [stage for _, stage in STAGES])
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
