@@ -21,7 +21,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its class under links of 85 % Jaccard similarity of 4-word shingles."""
+    """Give each document its class under links of Jaccard similarity 0.85 on 4-word shingles."""
     return jaccard_classes(load_as_stored(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
@@ -104,7 +104,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its class of copies that differ in at most 2 % of their characters."""
+    """Give each document its class of copies that differ in at most one character in fifty."""
     return edit_classes(load_as_stored(spark, data_dir, "documents"))
 
 
