@@ -71,11 +71,13 @@ BASE_RULES = (
 )
 # Any token of six or more characters with a digit could be an identifier; a key certainly is.
 TOKEN_RULE = Rule("key", r"(?<![\w.@/-])(?=[A-Za-z_.@/-]*+[0-9])[\w.@/-]{5,}\w", "", _is_key)
-RULES = (*BASE_RULES, TOKEN_RULE)
+# A phone number that the digits after it have made too long for the phone rule.
+NUMBER_RULE = Rule("number", r"\+[0-9](?:[ ().-]{0,3}+[0-9]){9,14}?(?=\.? [0-9])", "+", _is_phone)
+RULES = (*BASE_RULES, NUMBER_RULE, TOKEN_RULE)
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
-    """The mentions in each different ``text``: valid base matches, and the tokens outside those.
+    """The mentions in each different ``text``: valid base matches, and all others outside those.
 
     Columns: the text's ``digest`` and its number of ``copies``; the ``rule``'s place in `RULES`;
     ``value``, ``start`` and exclusive ``end`` in code points; ``is_valid``; and the characters

@@ -29,8 +29,8 @@ def find_personal_data(
 ) -> PersonalData:
     """Add to every document its spans of ``kind``, ``start`` and ``end``, by start and then kind.
 
-    The rules give the kinds 'email', 'ip', 'card', 'phone' and 'key', which may overlap. Those
-    matches, and any known identifiers given as ``seeds``, teach which words announce personal data.
+    The rules give the kinds 'email', 'ip', 'card', 'phone', 'number' and 'key', which may overlap.
+    Those, and any known identifiers given as ``seeds``, teach which words announce personal data.
     Every other token that is a seed or stands beside such words is an 'identifier'. Places count
     code points from 0, and the end is exclusive.
 

@@ -71,6 +71,12 @@ def test_base_spans_and_masks_equal_plain_python(spark):
         assert row.masked == masked_by_hand(row.text, row.spans)
 
 
+def test_numbers_that_run_into_each_other_are_still_masked(spark):
+    text = "call +1 (202) 555-0100 4111111111111111 10.0.0.1 now"
+    (row,) = with_masks(find_personal_data(corpus(spark, [(1, text)])))
+    assert row.masked == "call [NUMBER] [KEY] [IP] now"
+
+
 def test_very_long_runs_neither_stall_nor_overflow(spark):
     texts = ["a" * 500_000 + " @ 1", "1 " * 200_000, "1" * 300_000 + ".", "x@" + "a." * 100_000]
     texts += ["é a@b.example " * 20_000]
