@@ -1,50 +1,63 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.support.tasks import lists_of, text_chunks
+from tallyhouse.llm.packing.plain_words import PlainWordEncoder, is_plain
 from tallyhouse.llm.support.word_cache import WordCache
 
-_IDS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 100_000
 # Words of several kinds, with each sort of ASCII white space between them.
-_PROBE = " It's  a\tprobe,\n\n1 23\r\n. é ́x\x0b!\x0c! The end \n"
+_SPACING_PROBE = " It's  a\tprobe,\n\n1 23\r\n. é \u0301x\x0b!\x0c! The end \n"
+_PLAIN_PROBE = "Probing WORDS, 2024x7 a.b-c?!d (Größe) déjà ÉTÉ... Слово_1 x".split()
 
 
 class TextEncoder:
     """Encodes whole texts exactly as the tokenizer does when it adds no special tokens.
 
-    A tokenizer that only cuts at white space, and drops it, encodes each word on its own. For such
-    a one the ids of words are remembered, which spares it most of the text.
+    Probes tell which shortcuts the tokenizer allows. If it drops the white space between words,
+    each distinct word is encoded only once, and plain ones may be left to a `PlainWordEncoder`.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if self._drops_white_space() else None
+        self._plain = self._plain_word_encoder()
+        self._cache = None
+        if self._ids(_SPACING_PROBE) == sum(map(self._ids, _SPACING_PROBE.split()), []):
+            self._cache = WordCache(self._encode_words, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts without nulls."""
-        if self._cache:
-            return self._cache.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        chunks = (texts[rows].to_pylist() for rows in text_chunks(texts))
-        return pa.concat_arrays([pa.array(map(self._ids, chunk), _IDS) for chunk in chunks])
+        if not self._cache:
+            return self._encode_each(texts)
+        return self._cache.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._plain:
+            return self._encode_each(words)
+        plain = is_plain(words)
+        both = self._encode_each(words.filter(~plain)), self._plain.encode(words.filter(plain))
+        places = np.where(plain, len(both[0]) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        return pa.concat_arrays(both).take(places)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _drops_white_space(self) -> bool:
-        return self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            parts.append(lists_of(np.array(encoded.ids, np.int32), offsets))
-        return pa.concat_arrays(parts)
+    def _plain_word_encoder(self) -> PlainWordEncoder | None:
+        described = json.loads(self._tokenizer.to_str())
+        added = pa.array([token["content"] for token in described["added_tokens"]], pa.string())
+        model = described["model"]
+        has_extras = any(map(model.get, ("continuing_subword_prefix", "dropout", "ignore_merges")))
+        if not model.get("end_of_word_suffix") or has_extras or is_plain(added).any():
+            return None
+        encoder, probe = PlainWordEncoder(model), pa.array(_PLAIN_PROBE)
+        return encoder if encoder.encode(probe) == self._encode_each(probe) else None

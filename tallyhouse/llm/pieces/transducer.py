@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.pieces.model_file import BLANK_SYMBOL, Kind, PieceModel
+from tallyhouse.llm.support.pair_table import PairTable
 
 # The output of the fallback arc, and the state of the filter before any piece.
 NO_PIECE = -1
@@ -26,17 +26,6 @@ NO_PIECE = -1
 FALLBACK_PENALTY = 10
 
 
-class _Arcs:
-    """A sparse table from a state and a label to a number, -1 where there is no such arc."""
-
-    def __init__(self, arcs: dict[tuple[int, int], int]):
-        self._keys = pd.Index([state << 32 | label for state, label in arcs], dtype=np.int64)
-        self._targets = np.array([*arcs.values(), -1])
-
-    def follow(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return self._targets.take(self._keys.get_indexer(states << 32 | labels))
-
-
 class Normaliser:
     """The model's settings as a list of rewrite rules, each a finite-state pass over the texts."""
 
@@ -75,7 +64,7 @@ class Lexicon:
                 for character in piece.text:
                     state = arcs.setdefault((state, ord(character)), len(arcs) + 1)
                 written[state] = number
-        self._arcs = _Arcs(arcs)
+        self._arcs = PairTable(arcs)
         # One more entry serves the state -1, which a character outside the tree leads to.
         self._written = np.array([written.get(state, NO_PIECE) for state in range(len(arcs) + 2)])
         weights = [1.0 if model.is_bpe else -piece.score for piece in model.pieces]
@@ -84,14 +73,15 @@ class Lexicon:
     def compose(self, codes: np.ndarray, is_border: np.ndarray) -> Lattice:
         """The lattice of words that lie end to end; ``is_border`` marks the places between them."""
         starts = np.arange(len(codes))
-        states = self._arcs.follow(np.zeros_like(starts), codes)
+        states = self._arcs.get(np.zeros_like(starts), codes)
         found, length = [(starts, starts + 1, self._written[states])], 1
         while (going := np.flatnonzero((states >= 0) & ~is_border[starts + length])).size:
             starts = starts[going]
-            states = self._arcs.follow(states[going], codes[starts + length])
+            states = self._arcs.get(states[going], codes[starts + length])
             length += 1
             complete = np.flatnonzero(self._written[states] != NO_PIECE)
-            found.append((starts[complete], starts[complete] + length, self._written[states[complete]]))
+            begun, pieces = starts[complete], self._written[states[complete]]
+            found.append((begun, begun + length, pieces))
         return Lattice(*map(np.concatenate, zip(*found)))
 
 
@@ -109,8 +99,10 @@ class MergeFilter:
                 self._ranks[number] = ranks[text]
                 self._halves[:, number] = [normal[half] for half in _last_merge(text, ranks)]
                 cuts = [(text[:cut], text[cut:]) for cut in range(1, len(text))]
-                merges |= {(normal[a], normal[b]): number for a, b in cuts if {a, b} <= ranks.keys()}
-        self._merges = _Arcs(merges)
+                for left, right in cuts:
+                    if left in normal and right in normal:
+                        merges[normal[left], normal[right]] = number
+        self._merges = PairTable(merges)
 
     def weights(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """0 for each pair of pieces that BPE leaves as it is, and infinity for the others.
@@ -123,7 +115,7 @@ class MergeFilter:
         left, right = before[open_pairs], after[open_pairs]
         deadline = np.full(len(open_pairs), np.inf)
         while len(open_pairs):
-            merged = self._merges.follow(left, right)
+            merged = self._merges.get(left, right)
             is_broken = (merged >= 0) & (self._ranks[merged] < deadline)
             weights[open_pairs[is_broken]] = np.inf
             left_rank, right_rank = self._ranks[left], self._ranks[right]

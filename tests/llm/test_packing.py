@@ -49,14 +49,15 @@ def test_the_segment_tree_finds_what_a_linear_search_does(length):
 @pytest.mark.parametrize("vocabulary", [PACKING_VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_ids(vocabulary):
     rng = random.Random(1)
-    parts = [*" \t\n\r\x0b\x1c\x85\xa0 ́'sΣİ1.", "'ll", "<|endoftext|>", "word", "\U0001f600"]
+    parts = [*" \t\n\r\x0b\x1c\x85\xa0 \u0301'sΣİ1.", "'ll", "<|endoftext|>", "word", "\U0001f600"]
     texts = ODD_TEXTS[1:] + ["".join(rng.choices(parts, k=12)) for _ in range(500)]
     alphabet = [*map(chr, [*range(33, 300), *range(0x400, 0x460)]), *"etaoinshr" * 60, *" " * 90]
     texts += ["".join(rng.choices(alphabet, k=60)) for _ in range(2_000)]
     texts += [" ".join(unit * times for times in range(45)) for unit in ("a", "!", "ha", "=-", "é")]
     encoder = TextEncoder(vocabulary_file(vocabulary))
     for some in (texts, texts[5:], []):
-        assert encoder.encode(pa.array(some, pa.string())).to_pylist() == token_ids(some, vocabulary)
+        encoded = encoder.encode(pa.array(some, pa.string()))
+        assert encoded.to_pylist() == token_ids(some, vocabulary)
 
 
 def test_a_full_cache_keeps_the_most_used_words():
@@ -95,13 +96,15 @@ def test_odd_documents_come_back_whole_however_they_are_partitioned(spark):
         assert row.lengths == [piece.length for piece in own]
     assert not sequences
 
-    reordered = pack_documents(corpus(spark, rows[::-1]).repartition(5), *settings, pool_bytes=8_000)
+    scattered = corpus(spark, rows[::-1]).repartition(5)
+    reordered = pack_documents(scattered, *settings, pool_bytes=8_000)
     assert sorted(map(str, reordered.collect())) == sorted(map(str, pieces))
 
 
 def test_sample_documents_need_little_padding(spark, sample):
     documents = sample.rows("documents")
-    ids = dict(zip([row["doc_id"] for row in documents], token_ids(row["text"] for row in documents)))
+    texts = {row["doc_id"]: row["text"] for row in documents}
+    ids = dict(zip(texts, token_ids(texts.values())))
     pieces = packed_pieces(spark, sample.dir).collect()
     for piece in pieces:
         own = np.array([*ids[piece.doc_id], 1][piece.start : piece.start + piece.length], "<u4")
