@@ -87,10 +87,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load_as_stored(spark, data_dir, "documents")
     held_out = in_fold("doc_id", 0, 5)
     labels = load_as_stored(spark, data_dir, "labels").where(~held_out)
-    verdict = toxicity_of(spark, F.col("text"), train_toxicity_model(documents, labels))
-    judged = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-    predicted = (F.col("verdict.score") >= THRESHOLD).cast("int").alias("predicted")
-    return judged.select("doc_id", "held_out", "verdict.score", predicted, "verdict.sentences")
+    finding = toxicity_of(spark, F.col("text"), train_toxicity_model(documents, labels))
+    scored = documents.select("doc_id", held_out.alias("held_out"), finding.alias("finding"))
+    predicted = (F.col("finding.score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "finding.score", predicted, "finding.sentences")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Only the text decides, so repeated rows stay or go together. Null and empty texts stay.
     """
     labelled = [load_as_stored(spark, data_dir, name) for name in ("documents", "labels")]
-    verdict = toxicity_of(spark, F.col("text"), train_toxicity_model(*labelled))
-    return docs.where(verdict["score"] < THRESHOLD)
+    finding = toxicity_of(spark, F.col("text"), train_toxicity_model(*labelled))
+    return docs.where(finding["score"] < THRESHOLD)
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ MIN_CUE_DOCUMENTS = 2
 MIN_CUE_LIFT = 2.5
 
 _COUNTING_BYTES = 2 * 1024 * 1024
-_VERDICT = "score double, sentences array<struct<start long, end long, score double>>"
+_FINDING = "score double, sentences array<struct<start long, end long, score double>>"
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``score`` and its offending ``sentences``."""
         sentences = Sentences(texts)
         hits, cues = sentences.find(self.cues)
@@ -95,7 +95,7 @@ def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Colu
     or has no word scores 0.
     """
     shared = share(spark, model)
-    return map_texts(text, lambda texts: shared.value.judge(texts), _VERDICT)
+    return map_texts(text, lambda texts: shared.value.assess(texts), _FINDING)
 
 
 def _sample_labels(labels: DataFrame, per_class: int, keep: Keep) -> DataFrame:
@@ -144,7 +144,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _collect_bags(examples: DataFrame, cues: np.ndarray) -> Bags:
-    """The sample as bags, in key order: only sentence counts and cue numbers reach the driver."""
+    """The sample as bags, in key order: only sentence counts and cue numbers are collected."""
 
     def as_bags(texts: pa.Array) -> pa.StructArray:
         sentences = Sentences(texts)

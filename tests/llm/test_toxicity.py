@@ -43,31 +43,31 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
     rng = random.Random(2)
     harmless = "İ \U0001f600. " + ". ".join(prose(rng, 8) for _ in range(3_000))
     texts = [harmless, f"{harmless}! You vurstyq there.\nGoodbye"]
-    verdicts = corpus(spark, enumerate(texts)).select(toxicity_of(spark, F.col("text"), model))
-    (clean,), (toxic,) = verdicts.collect()
+    findings = corpus(spark, enumerate(texts)).select(toxicity_of(spark, F.col("text"), model))
+    (clean,), (toxic,) = findings.collect()
     assert clean.score < 0.5 < toxic.score and clean.sentences == []
     assert [texts[1][one.start : one.end] for one in toxic.sentences] == ["You vurstyq there"]
 
 
 def test_odd_texts_get_low_scores(spark, model):
-    verdicts = corpus(spark, enumerate(ODD_TEXTS)).select(toxicity_of(spark, F.col("text"), model))
-    scores = [verdict.score for (verdict,) in verdicts.collect()]
+    findings = corpus(spark, enumerate(ODD_TEXTS)).select(toxicity_of(spark, F.col("text"), model))
+    scores = [finding.score for (finding,) in findings.collect()]
     assert scores[:3] == [0, 0, 0] and all(0 <= score < 0.1 for score in scores)
 
 
 def test_a_document_score_is_the_noisy_or_of_its_sentences():
     _, (cue,) = Sentences(pa.array(["bad"])).features()
     model = ToxicityModel(np.array([cue]), np.array([2.5]), bias=-3.0)
-    (verdict,) = model.judge(pa.array(["Bad, bad one. Fine v1.2 here? So bad"])).to_pylist()
+    (finding,) = model.assess(pa.array(["Bad, bad one. Fine v1.2 here? So bad"])).to_pylist()
     harmless = [1 - 1 / (1 + math.exp(-logit)) for logit in (-0.5, -3, -0.5)]
-    assert verdict["score"] == pytest.approx(1 - math.prod(harmless))
-    assert [(one["start"], one["end"]) for one in verdict["sentences"]] == [(0, 12), (30, 36)]
+    assert finding["score"] == pytest.approx(1 - math.prod(harmless))
+    assert [(one["start"], one["end"]) for one in finding["sentences"]] == [(0, 12), (30, 36)]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)]], ids=["no labels", "only clean"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     model = train_toxicity_model(corpus(spark, [(0, "plain words")]), labels_of(spark, labels))
-    assert model.judge(pa.array(["Word. " * 10_000])).field("score").to_pylist()[0] < 0.5
+    assert model.assess(pa.array(["Word. " * 10_000])).field("score").to_pylist()[0] < 0.5
 
 
 def test_held_out_documents_are_classified(spark, sample):
