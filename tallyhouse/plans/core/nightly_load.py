@@ -82,7 +82,7 @@ class NightlyLoad:
         with scratch_tables(self._target.spark) as keep:
             winners = keep(self._trips.effective(loaded, nearby))
             written = winners.where(~F.col(IS_DELETE))
-            standing = self._trips.read().where(nearby)
+            standing = self._trips.read(nearby)
             replaced = keep(lookup(standing, winners.select(TRIP_ID), [TRIP_ID], "left_semi"))
 
             taken = replaced.select(*STATION_PAIR, F.lit(-1).alias("trips"))

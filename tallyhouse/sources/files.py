@@ -43,9 +43,9 @@ class Location:
         if not (found := file_system.globStatus(path)):
             return []
         # The paths leave the JVM as one text, since a call for each would be slow.
-        packages, prefix = self.spark._jvm.org.apache, (self.absolute() / "").path
-        paths = packages.hadoop.fs.FileUtil.stat2Paths(found)
-        listed = packages.commons.lang3.ArrayUtils.toString(paths)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        prefix = (self.absolute() / "").path
         return f",{listed[1:-1]}".split(f",{prefix}")[1:]
 
     def numbers(self, prefix: str) -> list[int]:
@@ -68,5 +68,9 @@ class Location:
 
     def resolve(self):
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java_class(self, name: str):
+        """Looking a class up by its full name takes one call to the JVM, not one per package."""
+        return getattr(self.spark._jvm, name)

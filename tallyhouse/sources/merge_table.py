@@ -88,9 +88,7 @@ class MergeTable(StoredTable):
         stored = self._pending().read()
         if self._compactions():
             stored = stored.unionByName(self._base.read())
-        if nearby is not None:
-            stored = stored.where(nearby)
-        return newer_than(latest, stored, self.key, self.sequence)
+        return newer_than(latest, _narrowed(stored, nearby), self.key, self.sequence)
 
     def as_sql(self) -> str:
         names, key = (", ".join(map(quote, part)) for part in (self._stored.names, self.key))
@@ -114,9 +112,9 @@ class MergeTable(StoredTable):
             SELECT * EXCEPT ({IS_DELETE}) FROM reconciled WHERE NOT {IS_DELETE}
         """
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._reconciled().where(~F.col(IS_DELETE)).select(columns(self.schema.names))
+    def read(self, nearby: Column | None = None) -> DataFrame:
+        """The table's current rows, or just those whose key passes the filter ``nearby``."""
+        return self._reconciled(nearby).where(~F.col(IS_DELETE)).select(columns(self.schema.names))
 
     def compact(self) -> None:
         """Write a new base that includes the pending changes, so that reading needs no join."""
@@ -125,11 +123,11 @@ class MergeTable(StoredTable):
     def _replace_base(self, version: int, rows: DataFrame) -> None:
         self._base.replace(version, rows.orderBy(columns(self.key)) if self._is_sorted else rows)
 
-    def _reconciled(self) -> DataFrame:
-        rows, pending = self._base.read(), self._pending()
+    def _reconciled(self, nearby: Column | None = None) -> DataFrame:
+        rows, pending = _narrowed(self._base.read(), nearby), self._pending()
         if not pending.batches():
             return rows
-        changes = contenders = pending.read()
+        changes = contenders = _narrowed(pending.read(), nearby)
         if self._compactions():
             changed_before = rows.where(column(self.sequence).isNotNull())
             contenders = changes.unionByName(with_keys_of(changed_before, changes, self.key))
@@ -159,3 +157,7 @@ class MergeTable(StoredTable):
 
     def _changes(self, base: int) -> BatchTable:
         return BatchTable(self.folder / "changes" / f"base={base}", self._stored)
+
+
+def _narrowed(rows: DataFrame, condition: Column | None) -> DataFrame:
+    return rows if condition is None else rows.where(condition)

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -26,13 +27,18 @@ def shared_folder(spark: SparkSession) -> Location:
     if path := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return Location(spark, path)
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-    own_folder = Location(spark, warehouse) / _OWN_FOLDER_NAME
-    if not own_folder.exists():
+    if context.master.partition("[")[0] == "local":
+        # One machine may also use its temporary folder, if the warehouse cannot be written.
+        parents = [warehouse, tempfile.gettempdir()]
+    else:
+        parents = [] if warehouse.startswith("file:") else [warehouse]
+    for parent in parents:
+        own_folder = Location(spark, parent) / _OWN_FOLDER_NAME
         own_folder.make_folder()
-        _remove_at_exit(own_folder)
-    return own_folder
+        if own_folder.exists():
+            _remove_at_exit(own_folder)
+            return own_folder
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
 
 
 def unique_name(label: str) -> str:

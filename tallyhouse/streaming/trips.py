@@ -127,8 +127,7 @@ def follow_revised_counts(feed: Feed, warehouse: Warehouse, snapshot: DataFrame)
         nearby = in_ranges_of(revisions, TRIP_ID)
         with scratch_tables(folder.spark) as keep:
             winners = keep(shares.effective(revisions, nearby))
-            candidates = shares.read().where(nearby)
-            replaced = lookup(candidates, winners.select(TRIP_ID), [TRIP_ID], "left_semi")
+            replaced = lookup(shares.read(nearby), winners.select(TRIP_ID), [TRIP_ID], "left_semi")
             taken = replaced.select(*STATION_PAIR, (-F.col("trips")).alias("trips"))
             given = winners.where(~F.col(IS_DELETE)).select(*STATION_PAIR, "trips")
             # The summary goes first: its amounts can only be derived from the unmerged shares.

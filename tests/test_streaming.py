@@ -1,8 +1,10 @@
 """The streaming jobs must not care about batch boundaries, arrival order or being stopped."""
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputChangedError, SchemaMismatchError
@@ -15,7 +17,7 @@ from tallyhouse.streaming import documents, trips
 from tallyhouse.streaming.feed import Feed
 from tests.support.document_model import Document, subscription_mutations
 from tests.support.failures import run_with_a_stop_after_every_write
-from tests.support.tables import as_dicts, assert_same_rows, write_rows
+from tests.support.tables import as_dicts, assert_same_rows, settings, write_rows
 
 FED_BY = {
     trips.stream_trip_summary: "trip_data",
@@ -137,3 +139,51 @@ def test_a_batch_with_a_late_row_opens_only_the_blocks_that_it_touches(spark, fo
     index.add(spark.range(100))
     opened = {path.split("/")[-2] for path in index.near(batch).inputFiles()}
     assert opened == {"block=0", "block=9"}
+
+
+@pytest.fixture
+def plans_of_second_batch(spark, odd, warehouse, feed, monkeypatch):
+    """Run a job on two deliveries, and give the plans of all that it writes for the second."""
+
+    def run(job, table, first, second):
+        write, plans = DataFrameWriter.parquet, []
+
+        def recording(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        write_rows(f"{feed.folder.path}/first.parquet", table, first)
+        job(spark, odd.dir, warehouse, feed)
+        write_rows(f"{feed.folder.path}/second.parquet", table, second)
+        monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+            job(spark, odd.dir, warehouse, feed)
+        return "\n".join(plans)
+
+    return run
+
+
+def test_a_late_departure_reopens_only_its_own_day(plans_of_second_batch):
+    rides = [
+        {"trip_id": day, "start_station": "Hub", "start_date": f"7/{day}/2024 9:05"}
+        for day in range(1, 10)
+    ]
+    plans = plans_of_second_batch(trips.stream_hourly_departures, "trip_data", rides, rides[::8])
+    assert set(re.findall(r"block=([-\d]+)", plans)) == {"2024-07-01", "2024-07-09"}
+
+
+def test_a_late_write_reopens_only_its_own_block_of_ids(plans_of_second_batch):
+    write = {"document_id": "subscription_1", "is_delete": False, "document": "{}"}
+    writes = [write | {"mutation_id": block << documents.SEEN_BLOCK_BITS} for block in range(9)]
+    job = documents.stream_notifications_ingest
+    plans = plans_of_second_batch(job, "userdata_mutations", writes, writes[::8])
+    assert set(re.findall(r"block=(\d+)", plans)) == {"0", "8"} and "/batch=" not in plans
+
+
+def test_a_late_revision_adds_only_its_own_range_of_shares(plans_of_second_batch):
+    revisions = [{"revision_id": n, "trip_id": n * 10**6, "is_delete": False} for n in range(1, 10)]
+    job = trips.stream_revised_trip_summary
+    plans = plans_of_second_batch(job, "trip_revisions", revisions[1:-1], revisions[::8])
+    scans = [line for line in plans.splitlines() if "FileScan" in line and "/shares/" in line]
+    bounds = [set(re.findall(r"ThanOrEqual\(trip_id,(\d+)\)", scan)) for scan in scans]
+    assert scans and all(found == {"1000000", "9000000"} for found in bounds)

@@ -92,7 +92,7 @@ def test_list_bridge(spark, tables, warehouse):
         if item is not None
     ]
     assert_same_rows(subscription_list_bridge(spark, tables.dir, warehouse), expected)
-    stored = (warehouse.folder / "subscription_list_items").names()
+    stored = warehouse.location("subscription_list_items").names()
     assert {f"list_name={row['list_name']}" for row in expected} <= set(stored)
 
 
