@@ -1,5 +1,7 @@
 """Texts to SentencePiece ids and back, as column expressions that need no shuffle."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,10 +17,10 @@ from tallyhouse.llm.support.tasks import (
     bytes_of,
     chunks_of,
     lists_of,
-    map_texts,
     offsets_of,
     share,
     text_chunks,
+    text_or_empty,
 )
 from tallyhouse.llm.support.word_cache import LOOKUP_BYTES, WordCache
 
@@ -37,7 +39,18 @@ class SentencePieceCodec:
     def encode(self, text: Column) -> Column:
         """The whole text's ids, as SentencePiece gives them; none for a null or empty text."""
         encoder = self._encoder
-        return map_texts(text, lambda texts: encoder.value.encode(texts), "array<int>", LOOKUP_BYTES)
+        return _in_chunks(text, lambda texts: encoder.value.encode(texts), "array<int>")
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of `encode` and the text ``decoded`` from them, in one call."""
+        encoder, decoder = self._encoder, self._decoder
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = encoder.value.encode(texts)
+            decoded = decoder.value.decode(ids).view(pa.string())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return _in_chunks(text, there_and_back, "ids array<int>, decoded string")
 
     def decode(self, ids: Column) -> Column:
         """The text that the ids spell; empty for null.
@@ -47,12 +60,7 @@ class SentencePieceCodec:
         piece, and bytes that are no UTF-8 spell U+FFFD.
         """
         decoder = self._decoder
-
-        @F.arrow_udf("binary")
-        def spell(lists: pa.Array) -> pa.Array:
-            chunks = chunks_of(lists.value_lengths().to_numpy(), CHUNK_BYTES)
-            return pa.concat_arrays([decoder.value.decode(lists[rows]) for rows in chunks])
-
+        spell = F.arrow_udf(lambda lists: decoder.value.decode(lists), "binary")
         return F.make_valid_utf8(spell(F.coalesce(ids, F.array())).cast("string"))
 
 
@@ -118,6 +126,10 @@ class PieceDecoder:
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of lists of ids, none of which is null itself."""
+        chunks = chunks_of(lists.value_lengths().to_numpy(), CHUNK_BYTES)
+        return pa.concat_arrays([self._spell(lists[rows]) for rows in chunks])
+
+    def _spell(self, lists: pa.ListArray) -> pa.BinaryArray:
         size = len(self._is_silent)
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
@@ -128,6 +140,16 @@ class PieceDecoder:
         return byte_strings(data, borders[offsets])
 
 
+def _in_chunks(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Like `map_texts`, but results, which are larger than their texts, leave chunk by chunk."""
+
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[rows]) for rows in text_chunks(texts, LOOKUP_BYTES))
+
+    return F.arrow_udf(by_chunk, result_type).asNondeterministic()(text_or_empty(text))
+
+
 def _byte(piece: Piece) -> bytes:
     """The byte that a piece such as '<0x0A>' stands for."""
     return bytes.fromhex(piece.text[3:-1])

@@ -112,14 +112,13 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document, decode it again, and tell whether that gave the text back."""
     codec = SentencePieceCodec(spark, vocabulary_file(PIECE_MODEL))
     text = F.coalesce("text", F.lit(""))
-    encoded = load_as_stored(spark, data_dir, "documents").select(
-        "doc_id", F.sha2(text, 256).alias("text_sha256"), codec.encode(text).alias("ids")
+    coded = load_as_stored(spark, data_dir, "documents").select(
+        "doc_id", F.sha2(text, 256).alias("text_sha256"), codec.round_trip(text).alias("coded")
     )
-    decoded = encoded.withColumn("decoded_sha256", F.sha2(codec.decode(F.col("ids")), 256))
-    return decoded.select(
+    return coded.withColumn("decoded_sha256", F.sha2("coded.decoded", 256)).select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
         "decoded_sha256",
         (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"),
     )

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 # Every lookup hashes all the remembered words again, so texts should come in large chunks.
-LOOKUP_BYTES = 8 * 1024 * 1024
-CAPACITY = 750_000
+LOOKUP_BYTES = 4 * 1024 * 1024
+CAPACITY = 400_000
 
 
 class WordCache:
