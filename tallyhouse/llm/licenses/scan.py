@@ -1,12 +1,13 @@
 """Comparing passages with licence templates by the Dice coefficient of their word bigrams.
 
 Dice is 2|A∩B| / (|A| + |B|). It reaches t only if each set has at least t / (2 - t) of the other's
-size, so a passage is joined just to the templates of its size band. The templates are broadcast,
-and only the matches are shuffled.
+size, so a passage is joined just to the templates of its size band. By the same bound, a document
+without any of a template's longest bigrams is not cut into passages at all. The templates are
+broadcast, and only the matches are shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ _PASSAGE_BREAKS = r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n"
 # Keeps rounding errors from moving a bound that is met exactly.
 _SLACK = 1e-9
 
+Bigram = tuple[str, str]
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -69,8 +72,8 @@ def _matches(rows: DataFrame, templates: DataFrame, threshold: float) -> DataFra
     banded = templates.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
 
     wordings = [words for (words,) in templates.select("words").collect()]
-    anchors = sorted({word for words in wordings for word in _anchor_words(words, least_share)})
-    suspects = rows.where(F.exists(_words(F.col("text")), lambda word: word.isin(anchors)))
+    anchors = {bigram for words in wordings for bigram in _anchors(words, least_share)}
+    suspects = rows.where(_has_any(F.col("text"), anchors))
     sized = _passages(suspects).join(F.broadcast(banded.drop("words")), "band")
     shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
     dice = 2 * shared / (F.size("bigrams") + F.col("template_size"))
@@ -89,18 +92,24 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return table.withColumn("template_size", F.size("template_bigrams")).where("template_size > 0")
 
 
-def _anchor_words(words: Sequence[str], least_share: float) -> list[str]:
-    """Long words of a template, of which any passage that matches it must have one.
+def _anchors(words: Sequence[str], least_share: float) -> list[Bigram]:
+    """So many of a template's longest bigrams that the others are too few to make a match."""
+    by_length = sorted(set(pairwise(words)), key=lambda bigram: (sum(map(len, bigram)), bigram))
+    return by_length[math.ceil(len(by_length) * least_share) - 1 :]
 
-    The template's bigrams without these words are too few to make a match on their own.
-    """
-    others, anchors = set(pairwise(words)), []
-    needed = math.ceil(len(others) * least_share)
-    by_length = sorted(set(words), key=lambda word: (len(word), word))
-    while len(others) >= needed:
-        anchors.append(by_length.pop())
-        others = {bigram for bigram in others if anchors[-1] not in bigram}
-    return anchors
+
+def _has_any(text: Column, bigrams: Collection[Bigram]) -> Column:
+    """Whether the text has one of the bigrams. Most words are passed over after a single lookup."""
+    firsts, phrases = sorted({first for first, _ in bigrams}), sorted(map(" ".join, bigrams))
+
+    def occurrences(words: Column) -> Column:
+        def begins_one(word: Column, place: Column) -> Column:
+            phrase = F.concat_ws(" ", word, F.get(words, place + 1))
+            return word.isin(firsts) & phrase.isin(phrases)
+
+        return F.size(F.filter(words, begins_one))
+
+    return let(_words(text), occurrences) > 0
 
 
 def _passages(rows: DataFrame) -> DataFrame:
