@@ -93,6 +93,8 @@ def edit_classes(
     Rows that share a key are one document, and each is returned. Other columns are ignored, and an
     empty table gives an empty result.
     """
+    if not 0 <= max_edit_share < 1:
+        raise ValueError(f"max_edit_share must be at least 0 and below 1, not {max_edit_share}")
     spark = documents.sparkSession
     texts = node_texts(documents, key, text)
     size = F.length("text").cast("long").alias("size")
@@ -100,7 +102,8 @@ def edit_classes(
     with scratch_tables(spark) as keep:
         copies = Copies(texts, summary, keep)
         signatures = copies.originals()
-        bands = signatures.select("node", F.posexplode(bands_of(F.col("signature"))))
-        members = bands.select(F.xxhash64("pos", "col").alias("tile"), "node")
+        bands = signatures.select("node", "size", F.posexplode(bands_of(F.col("signature"))))
+        reach = F.ceil(F.col("size") / (1 - max_edit_share)).alias("reach")
+        members = bands.select(F.xxhash64("pos", "col").alias("tile"), "node", "size", reach)
         labels = link_within_tiles(members, signatures, texts, EditMatcher(max_edit_share), keep)
         return copies.classes(labels).withColumnRenamed("size", "n_chars")

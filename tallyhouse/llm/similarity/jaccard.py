@@ -4,8 +4,8 @@ Three exact bounds narrow the pairs before any two sets are intersected:
 
 1. Sets that link are of similar size, so each set enters only the one or two size bands in which it
    can have a partner.
-2. Sets that link share one of their rarest shingles (prefix filtering). A tile is therefore a band
-   and such a shingle, instead of a whole band, whose pairs would grow with the corpus squared.
+2. Sets that link share several of their rarest shingles (prefix filtering). A tile is therefore a
+   band and such a shingle, instead of a whole band, whose pairs would grow with the corpus squared.
 3. Inside a tile, the bit count of the XOR of two hashed bitmaps bounds the overlap from above.
 
 The pairs that remain are decided by intersecting their sorted arrays. Shingles are compared by
@@ -17,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.similarity.classes import Copies, node_texts
@@ -32,8 +32,12 @@ BANDS_PER_DOUBLING = 2
 # A band's bitmaps have this many bits per shingle by which its sets may differ, within limits.
 BITS_PER_DIFFERENCE = 4
 BITMAP_WORDS = 16, 512
+# A prefix is one shingle longer than it must be for every so many of its set. Prefixes of sets that
+# link then share that many more (Wang, Li and Feng, 2012), which chance seldom brings about.
+SHINGLES_PER_EXTRA = 32
 
-_SUMMARY = "size long, band long, bitmaps array<binary>, prefix array<long>"
+_SUMMARY = """size long, band long, bitmaps array<binary>, prefix array<long>, beyond_prefix long,
+    least_shared long"""
 
 
 @dataclass(frozen=True)
@@ -48,21 +52,30 @@ class JaccardMatcher:
         hashes, counts = shingle_hashes(texts, self.width)
         sets = SortedSets.of(order.keys(hashes), counts)
         least_overlap = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
-        prefixes = sets.lowest(np.minimum(sets.sizes - least_overlap + 1, sets.sizes))
+        lengths = sets.sizes - least_overlap + 1 + sets.sizes // SHINGLES_PER_EXTRA
+        prefixes = sets.lowest(np.minimum(lengths, sets.sizes))
 
         bands = _band_of(sets.sizes)
         reach = bands - _band_of(least_overlap) + 1
         steps = range(reach.max(initial=1))
-        by_step = [sets.bitmaps(self._bitmap_words(bands - step) * (step < reach)) for step in steps]
+        widths = (self._bitmap_words(bands - step) * (step < reach) for step in steps)
+        by_step = list(map(sets.bitmaps, widths))
         places = places_within(reach) * len(texts) + np.repeat(np.arange(len(texts)), reach)
         fields = {
             "size": sets.sizes,
             "band": bands,
             "bitmaps": lists_of(pa.concat_arrays(by_step).take(places), offsets_of(reach)),
             "prefix": lists_of(prefixes.values, prefixes.offsets),
+            "beyond_prefix": sets.sizes - prefixes.sizes,
+            "least_shared": 1 + least_overlap // SHINGLES_PER_EXTRA,
         }
         return pa.record_batch(fields).to_struct_array()
 
+    def largest_partner(self, size: Column, overlap: Column) -> Column:
+        """The size of the largest set that one of this size links with by such an overlap."""
+        union = overlap * self.threshold.denominator / self.threshold.numerator
+        return F.floor(union) + overlap - size
+
     def screen(self, differences: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         by_bitmaps = (left + right - differences.sum(axis=1, dtype=np.int64)) // 2
         return self._links(np.minimum(by_bitmaps, np.minimum(left, right)), left, right)
@@ -113,14 +126,18 @@ def jaccard_classes(
         by_step = sets.select("*", F.posexplode("bitmaps").alias("step", "signature"))
         band = (F.col("band") - F.col("step")).alias("band")
         signatures = by_step.select("node", band, "size", "signature")
-        banded = _meeting_places(sets, order).join(signatures.select("node", "band"), "node")
-        members = banded.select(F.xxhash64("place", "band").alias("tile"), "node", "band")
+        bounds = by_step.select("node", band, "size", "beyond_prefix", "least_shared")
+        banded = _meeting_places(sets, order).join(bounds, "node").where("shared >= least_shared")
+        reach = matcher.largest_partner(F.col("size"), F.col("shared") + F.col("beyond_prefix"))
+        tile = F.xxhash64("place", "band").alias("tile")
+        members = banded.select(tile, "node", "band", "size", reach.alias("reach"))
         labels = link_within_tiles(keep(members), signatures, texts, matcher, keep)
         return copies.classes(labels).withColumnRenamed("size", "n_shingles")
 
 
 def _band_of(sizes: np.ndarray) -> np.ndarray:
-    lowest_sizes = [round(2 ** (band / BANDS_PER_DOUBLING)) for band in range(32 * BANDS_PER_DOUBLING)]
+    bands = range(32 * BANDS_PER_DOUBLING)
+    lowest_sizes = [round(2 ** (band / BANDS_PER_DOUBLING)) for band in bands]
     return np.searchsorted(lowest_sizes, sizes, side="right") - 1
 
 
@@ -129,6 +146,7 @@ def _meeting_places(sets: DataFrame, order: RarityOrder) -> DataFrame:
 
     Most prefix shingles belong to one set alone, and are dropped. Those with the same holders make
     one place. A crowded shingle is a place as it is, so its holders are never gathered here.
+    ``shared`` counts the node's shingles that were not dropped.
     """
     postings = sets.select("node", F.explode("prefix").alias("shingle"))
     is_crowded = F.col("shingle") >= order.crowded_from
@@ -136,4 +154,5 @@ def _meeting_places(sets: DataFrame, order: RarityOrder) -> DataFrame:
     holders_digest = F.sum(F.shiftright(F.xxhash64("node"), 28)).over(holders)
     is_shared = F.count("*").over(holders) > 1
     place = F.when(is_crowded, F.col("shingle")).when(is_shared, holders_digest)
-    return postings.select("node", place.alias("place")).dropna().distinct()
+    placed = postings.select("node", place.alias("place")).dropna()
+    return placed.withColumn("shared", F.count("*").over(Window.partitionBy("node"))).distinct()

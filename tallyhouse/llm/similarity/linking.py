@@ -28,8 +28,9 @@ GLANCE_BLOCK = 32
 # Later passes cut a tile into blocks of this size, and compare each pair of blocks in one cell.
 GRID_BLOCK = 256
 FIRST_PROPOSALS = 2
-PROPOSAL_GROWTH = 4
+PROPOSAL_GROWTH = 8
 
+_ESCORTS_ONE_IN = 8
 _PAIRS_AT_ONCE = 250_000
 _PAIR_BYTES_AT_ONCE = 1024 * 1024
 
@@ -49,28 +50,36 @@ def link_within_tiles(
 ) -> DataFrame:
     """Per ``node`` that links with any other, the ``label`` of its component.
 
-    ``members`` has distinct rows of ``tile`` and ``node``. ``signatures`` adds a ``size`` and a
-    ``signature`` of whole 64-bit words, by the columns it shares with them. ``texts`` has each
-    ``node``'s ``text``.
+    ``members`` has distinct rows of ``tile`` and ``node``, with the node's ``size`` and, as
+    ``reach``, the largest size that it could link with. ``signatures`` adds a ``signature`` of
+    whole 64-bit words, by the columns it shares with them. ``texts`` has each ``node``'s ``text``.
     """
-    sizes = members.groupBy("tile").agg(F.count("*").alias("tile_size")).where("tile_size > 1")
-    members = keep(lookup(members, sizes, ["tile"]))
+    tiles = members.groupBy("tile").agg(
+        F.count("*").alias("tile_size"), F.min(F.struct("size", "node")).alias("smallest")
+    )
+    # Texts that share a passage, but each have too much of their own, are out of everyone's reach.
+    in_company = lookup(members, tiles.where("tile_size > 1"), ["tile"])
+    members = keep(in_company.where("smallest.size <= reach").drop("reach"))
     quota = FIRST_PROPOSALS
     proposals = keep(_proposals(_glance(members), signatures, matcher, quota))
     links = keep(_verified(proposals, texts, matcher))
     labels = component_labels(links, keep)
+    was_cut = F.col("tile_size") > GLANCE_BLOCK
+    members = members.where(was_cut).unionByName(_unsettled(members.where(~was_cut), proposals))
     while True:
         quota *= PROPOSAL_GROWTH
         proposals = keep(_proposals(_grid(members, labels), signatures, matcher, quota))
-        if proposals.isEmpty():
-            return labels
-        links = links.union(keep(_verified(proposals, texts, matcher)))
-        labels = component_labels(links, keep)
-        # A pair is still unverified only if both of its nodes held it back.
-        unsettled = proposals.where("is_held_back").select("node")
-        if unsettled.isEmpty():
+        if not proposals.isEmpty():
+            links = links.union(keep(_verified(proposals, texts, matcher)))
+            labels = component_labels(links, keep)
+        if proposals.where("is_held_back").isEmpty():
             return labels
-        members = members.join(unsettled, "node", "left_semi")
+        members = _unsettled(members, proposals)
+
+
+def _unsettled(members: DataFrame, proposals: DataFrame) -> DataFrame:
+    """A pair that has met is still unverified only if both of its nodes held proposals back."""
+    return members.join(proposals.where("is_held_back"), "node", "left_semi")
 
 
 def _blocks_for(rows: Column, size: int) -> Column:
@@ -82,9 +91,17 @@ def _block_among(blocks: Column) -> Column:
 
 
 def _glance(members: DataFrame) -> DataFrame:
-    """Each member in one cell. Two members are compared if both label and side differ."""
-    block = _block_among(_blocks_for(F.col("tile_size"), GLANCE_BLOCK))
-    return members.withColumns({"cell": block, "label": F.col("node"), "side": F.col("node")})
+    """Each member in one cell. Two members are compared if both label and side differ.
+
+    Some members of a large tile bring its smallest along, which may be all that they link with.
+    """
+    blocks = _blocks_for(F.col("tile_size"), GLANCE_BLOCK)
+    own = F.struct("size", "node")
+    brings_smallest = (blocks > 1) & (F.pmod(F.xxhash64("node", "tile"), _ESCORTS_ONE_IN) == 0)
+    party = F.when(brings_smallest, F.array(own, "smallest")).otherwise(F.array(own))
+    placed = members.withColumn("cell", _block_among(blocks))
+    guests = placed.select(*placed.drop("size", "node").columns, F.inline(party))
+    return guests.withColumns({"label": F.col("node"), "side": F.col("node")})
 
 
 def _grid(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -94,8 +111,10 @@ def _grid(members: DataFrame, labels: DataFrame) -> DataFrame:
     """
     labelled = relabel(members.withColumn("label", F.col("node")), labels, "label")
     parts = labelled.groupBy("tile", "label").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("tile").agg(F.max(F.struct("size", "label")).alias("main"))
-    mixed = lookup(labelled, largest, ["tile"]).where(F.col("main.size") < F.col("tile_size"))
+    tiles = parts.groupBy("tile").agg(
+        F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("tile_size")
+    )
+    mixed = lookup(labelled.drop("tile_size"), tiles.where("main.size < tile_size"), ["tile"])
 
     is_split = F.col("tile_size") > GRID_BLOCK
     is_main = is_split & (F.col("label") == F.col("main.label"))
@@ -133,10 +152,10 @@ def _proposals(cells: DataFrame, signatures: DataFrame, matcher: Matcher, quota:
         .agg(F.collect_list(member).alias("members"))
     )
     found = filled.mapInArrow(screen, "node long, partner long, preference long")
-    unique = found.groupBy("node", "partner").agg(F.min("preference").alias("preference"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("preference", "partner"))
-    best = unique.withColumn("place", place).where(F.col("place") <= quota + 1)
-    return best.select("node", "partner", (F.col("place") > quota).alias("is_held_back"))
+    # With the limit on a rank, every task cuts its lists before they are shuffled.
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy("preference", "partner"))
+    best = found.withColumn("place", place).where(F.col("place") <= quota + 1)
+    return best.select("node", "partner", (F.col("place") > quota).alias("is_held_back")).distinct()
 
 
 def _best_partners(cells: pa.ListArray, matcher: Matcher, count: int) -> pa.RecordBatch:

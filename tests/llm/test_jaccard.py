@@ -72,6 +72,7 @@ def test_the_paths_for_huge_inputs_give_the_same_classes(spark, monkeypatch):
     monkeypatch.setattr(linking, "GLANCE_BLOCK", 1)
     monkeypatch.setattr(linking, "GRID_BLOCK", 8)
     monkeypatch.setattr(linking, "FIRST_PROPOSALS", 1)
+    monkeypatch.setattr(linking, "PROPOSAL_GROWTH", 4)
     # A screen that passes everything makes most proposals fail, so that further passes are needed.
     monkeypatch.setattr(JaccardMatcher, "screen", lambda self, bits, left, right: left > 0)
     texts = families(random.Random(3))
@@ -85,7 +86,8 @@ def test_exactly_the_threshold_links_and_odd_ids_have_defined_classes(spark):
     rows = [(5, whole), (5, whole), (6, enough), (7, too_few), (None, whole), (8, ""), (9, "")]
     documents = corpus(spark, rows)
     classes = jaccard_classes(documents, width=1, threshold=0.85)
-    expected = [(5, 20, 5), (5, 20, 5), (6, 17, 5), (7, 16, 7), (None, 20, None), (8, 0, 8), (9, 0, 9)]
+    expected = [(5, 20, 5), (5, 20, 5), (6, 17, 5), (7, 16, 7), (None, 20, None)]
+    expected += [(8, 0, 8), (9, 0, 9)]
     assert_same_rows(classes, [dict(zip(classes.columns, row)) for row in expected])
     kept = one_per_class(documents, classes)
     assert kept.columns == documents.columns
@@ -107,6 +109,25 @@ def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch
     assert sum(proposed) < 4 * 3_000
 
 
+@pytest.mark.parametrize("passage_stands_alone", [False, True])
+def test_texts_around_one_passage_are_not_screened_pair_by_pair(
+    spark, monkeypatch, passage_stands_alone
+):
+    rng, in_grid, grid = random.Random(7), [], linking._grid
+    passage = prose(rng, 170)
+
+    def counting(members, labels):
+        in_grid.append(grid(members, labels).count())
+        return grid(members, labels)
+
+    monkeypatch.setattr(linking, "_grid", counting)
+    texts = [f"{passage} {prose(rng, 30)}" for _ in range(4_000)] + [passage] * passage_stands_alone
+    classes = jaccard_classes(corpus(spark, enumerate(texts))).select("component_id").distinct()
+    assert classes.count() == (1 if passage_stands_alone else 4_000)
+    # A text is in some sixteen tiles. Screening all pairs would put it in sixteen cells of each.
+    assert sum(in_grid) < 20 * len(texts)
+
+
 def test_sample_documents_equal_the_sql(spark, sample):
     expected = run_sql(sql_definition(near_duplicate_components), sample.dir, "documents")
     assert_same_rows(near_duplicate_components(spark, sample.dir), expected)
@@ -118,7 +139,8 @@ def test_bitmaps_never_differ_in_more_bits_than_the_sets_in_values(words):
     values = rng.integers(2**62, size=400)
     for shift in (0, 1, 10, 100):
         sets = SortedSets.of(np.append(values[:300], values[shift:][:300]), np.array([300, 300]))
-        one, other = map(int.from_bytes, sets.bitmaps(np.array([words] * 2)).to_pylist(), ["big"] * 2)
+        bitmaps = sets.bitmaps(np.array([words, words])).to_pylist()
+        one, other = (int.from_bytes(bitmap, "big") for bitmap in bitmaps)
         assert min(shift, 1) <= (one ^ other).bit_count() <= 2 * shift
 
 
