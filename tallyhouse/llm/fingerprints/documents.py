@@ -20,7 +20,7 @@ MIN_WALK_LIKENESS = 0.4
 _BAND_BYTES = BITS_PER_BAND // 8
 _BITS = BANDS * BITS_PER_BAND
 # The texts of a chunk are walked in step, which pays only if there are many.
-_WALKING_BYTES = 3 * 1024 * 1024
+_WALKING_BYTES = 4_400_000
 
 
 def fingerprint_of(spark: SparkSession, text: Column, seed: int = 0) -> Column:
@@ -34,7 +34,7 @@ def fingerprint_of(spark: SparkSession, text: Column, seed: int = 0) -> Column:
         bands = embedding.value.fingerprints(texts).astype("<u4")
         return byte_strings(bands.ravel(), np.arange(len(texts) + 1) * BANDS)
 
-    return map_texts(text, fingerprints, "binary", _WALKING_BYTES)
+    return map_texts(spark, text, fingerprints, "binary", _WALKING_BYTES)
 
 
 def bands_of(fingerprint: Column) -> Column:

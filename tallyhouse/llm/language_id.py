@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
-from tallyhouse.llm.support.tasks import map_texts, share, text_chunks, text_or_empty
+from tallyhouse.llm.support.tasks import map_batches, map_texts, share, text_chunks, text_or_empty
 from tallyhouse.llm.support.texts import Characters
 
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ def train_language_model(
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells.astype(np.int32), "times": counts.take(cells)})
 
-    partial = labelled.mapInArrow(count_ngrams, "cell int, times long")
+    partial = map_batches(labelled, count_ngrams, "cell int, times long")
     totals = partial.groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
     counts = np.zeros((len(languages), BUCKETS + 1), np.float32)
     counts.put(totals["cell"].to_numpy(), totals["times"].to_numpy())
@@ -100,7 +100,7 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
     """
     shared = share(spark, model)
     return map_texts(
-        text, lambda texts: shared.value.identify(texts), "language string, score double"
+        spark, text, lambda texts: shared.value.identify(texts), "language string, score double"
     )
 
 

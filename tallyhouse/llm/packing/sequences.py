@@ -19,11 +19,12 @@ from tallyhouse.llm.support.tasks import (
     byte_strings,
     offsets_of,
     places_within,
+    release_memory,
     share,
     text_or_empty,
 )
 
-POOL_BYTES = 6 * 1024 * 1024
+POOL_BYTES = 4 * 1024 * 1024
 
 # What a document counts for besides its text, so that a pool of empty ones is bounded too.
 _ROW_BYTES = 64
@@ -64,6 +65,7 @@ def pack_documents(
         number, overflow = (part.as_py() for part in group)
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids = encoder.value.encode(pool["text"].combine_chunks())
+        release_memory()
         first_sequence = (overflow * pools + number) << _WINDOW_BITS
         return _pack_pool(pool["doc_id"], ids, end_id, window, first_sequence)
 

@@ -119,7 +119,9 @@ def jaccard_classes(
     matcher = JaccardMatcher(width, Fraction(threshold).limit_denominator(10_000))
     order = rarity_order(texts, width, sketch_bits)
     shared = share(spark, order)
-    summary = map_texts(F.col("text"), lambda some: matcher.summarise(some, shared.value), _SUMMARY)
+    summary = map_texts(
+        spark, F.col("text"), lambda some: matcher.summarise(some, shared.value), _SUMMARY
+    )
     with scratch_tables(spark) as keep:
         copies = Copies(texts, summary, keep)
         sets = copies.originals()

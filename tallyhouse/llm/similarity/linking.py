@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.similarity.components import component_labels
 from tallyhouse.llm.support.joins import broadcast_if_few
-from tallyhouse.llm.support.tasks import CHUNK_BYTES, bytes_of, chunks_of, places_within
+from tallyhouse.llm.support.tasks import (
+    CHUNK_BYTES,
+    bytes_of,
+    chunks_of,
+    map_batches,
+    places_within,
+)
 from tallyhouse.operators.graphs.edges import ENDS, relabel
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import Keep
@@ -151,7 +157,7 @@ def _proposals(cells: DataFrame, signatures: DataFrame, matcher: Matcher, quota:
         .groupBy("tile", "cell", F.length("signature").alias("width"))
         .agg(F.collect_list(member).alias("members"))
     )
-    found = filled.mapInArrow(screen, "node long, partner long, preference long")
+    found = map_batches(filled, screen, "node long, partner long, preference long")
     # With the limit on a rank, every task cuts its lists before they are shuffled.
     place = F.dense_rank().over(Window.partitionBy("node").orderBy("preference", "partner"))
     best = found.withColumn("place", place).where(F.col("place") <= quota + 1)
@@ -201,4 +207,4 @@ def _verified(proposals: DataFrame, texts: DataFrame, matcher: Matcher) -> DataF
     fetched = texts.join(broadcast_if_few(ends, 2 * made.count()), "node")
     left, right = [F.max(F.when(F.col("node") == F.col(end), F.col("text"))) for end in ENDS]
     side_by_side = fetched.groupBy(*ENDS).agg(left.alias("left"), right.alias("right"))
-    return side_by_side.mapInArrow(verify, "source long, target long")
+    return map_batches(side_by_side, verify, "source long, target long")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.similarity.shingles import shingle_hashes
-from tallyhouse.llm.support.tasks import lists_of, text_chunks
+from tallyhouse.llm.support.tasks import lists_of, map_batches, text_chunks
 
 # A shingle is crowded if its cell counts more than this, and over this many times the median cell.
 CROWDED_COUNT = 1_000
@@ -51,8 +51,8 @@ def rarity_order(texts: DataFrame, width: int, bits: int) -> RarityOrder:
                 np.add.at(counts, (hashes >> (64 - bits)).view(np.int64), 1)
         yield from _as_rows(dict(enumerate(counts.reshape(_SLICES, -1))))
 
-    partial = texts.select("text").mapInArrow(count, _SLICE_LAYOUT)
-    totals = partial.repartition("slice").mapInArrow(_add_slices, _SLICE_LAYOUT).toArrow()
+    partial = map_batches(texts.select("text"), count, _SLICE_LAYOUT)
+    totals = map_batches(partial.repartition("slice"), _add_slices, _SLICE_LAYOUT).toArrow()
     sketch = np.zeros(1 << bits, np.int64)
     for number, counts in _slices_in(totals):
         sketch.reshape(_SLICES, -1)[number] = counts

@@ -8,11 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough that the arrays made from one chunk of text stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
+# A batch on its way to Python is held several times over, outside the executor's heap.
+BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class _PickledByValue:
@@ -30,6 +35,23 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_PickledByValue(value))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a Python worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` in small batches, by workers that keep no memory afterwards."""
+
+    def leaving_nothing(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(leaving_nothing, schema)
+
+
 def text_or_empty(text: Column) -> Column:
     """The text as Python can take it: null becomes empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -48,6 +70,7 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
+    spark: SparkSession,
     text: Column,
     function: Callable[[pa.Array], pa.Array],
     result_type: str,
@@ -56,8 +79,11 @@ def map_texts(
     """A column made by a function from chunks of `text_or_empty`, with one value per text."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
+        results = [function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)]
+        release_memory()
+        return pa.concat_arrays(results)
 
+    _prefer_small_batches(spark)
     # The mark keeps the optimizer from copying the costly call into every use of its result.
     return F.arrow_udf(by_chunk, result_type).asNondeterministic()(text_or_empty(text))
 
@@ -90,3 +116,9 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, borders, data = strings.buffers()
     offsets = np.frombuffer(borders, np.int64, len(strings) + 1, 8 * strings.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's default size of Arrow batches. A size that the user has set stays."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

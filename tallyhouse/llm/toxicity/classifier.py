@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
 from tallyhouse.llm.support.joins import broadcast_if_few
-from tallyhouse.llm.support.tasks import lists_of, map_texts, share, text_chunks, text_or_empty
+from tallyhouse.llm.support.tasks import (
+    lists_of,
+    map_batches,
+    map_texts,
+    share,
+    text_chunks,
+    text_or_empty,
+)
 from tallyhouse.llm.toxicity.noisy_or import Bags, fit_noisy_or, hazard, probability
 from tallyhouse.llm.toxicity.sentences import Sentences
 from tallyhouse.sources.scratch import Keep, scratch_tables
@@ -95,7 +102,7 @@ def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Colu
     or has no word scores 0.
     """
     shared = share(spark, model)
-    return map_texts(text, lambda texts: shared.value.assess(texts), _FINDING)
+    return map_texts(spark, text, lambda texts: shared.value.assess(texts), _FINDING)
 
 
 def _sample_labels(labels: DataFrame, per_class: int, keep: Keep) -> DataFrame:
@@ -116,8 +123,8 @@ def _candidate_cues(examples: DataFrame) -> np.ndarray:
     """The sorted hashes of the features that lean most clearly towards toxic documents."""
     is_toxic = F.col("toxic")
     toxic, clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
-    partial = examples.select("toxic", "text").mapInArrow(
-        _count_features, "feature long, toxic long, clean long"
+    partial = map_batches(
+        examples.select("toxic", "text"), _count_features, "feature long, toxic long, clean long"
     )
     counts = partial.groupBy("feature").sum("toxic", "clean").toDF(*partial.columns)
     by_chance = F.col("clean") * (toxic / max(clean, 1))
@@ -156,7 +163,8 @@ def _collect_bags(examples: DataFrame, cues: np.ndarray) -> Bags:
         return pa.StructArray.from_arrays(fields, ["sentences", "cues", "opens_sentence"])
 
     layout = "sentences long, cues array<long>, opens_sentence array<boolean>"
-    reduced = examples.withColumn("bag", map_texts(F.col("text"), as_bags, layout))
+    bag = map_texts(examples.sparkSession, F.col("text"), as_bags, layout)
+    reduced = examples.withColumn("bag", bag)
     with_words = reduced.select("key", "toxic", "importance", "bag.*").where("sentences > 0")
     bags = with_words.toArrow().sort_by("key")
     hits = bags["cues"].combine_chunks()
