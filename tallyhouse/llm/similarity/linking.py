@@ -31,6 +31,9 @@ from tallyhouse.sources.scratch import Keep
 
 # The first pass looks only inside random blocks of a tile, which joins up most of any large group.
 GLANCE_BLOCK = 32
+# A large group fills many tiles. The first pass takes only this many for each node, and later
+# passes report a pair that shares one of those from no other tile.
+LEADING_TILES = 4
 # Later passes cut a tile into blocks of this size, and compare each pair of blocks in one cell.
 GRID_BLOCK = 256
 FIRST_PROPOSALS = 2
@@ -65,13 +68,13 @@ def link_within_tiles(
     )
     # Texts that share a passage, but each have too much of their own, are out of everyone's reach.
     in_company = lookup(members, tiles.where("tile_size > 1"), ["tile"])
-    members = keep(in_company.where("smallest.size <= reach").drop("reach"))
+    members = keep(_with_earlier_tiles(in_company.where("smallest.size <= reach").drop("reach")))
     quota = FIRST_PROPOSALS
     proposals = keep(_proposals(_glance(members), signatures, matcher, quota))
     links = keep(_verified(proposals, texts, matcher))
     labels = component_labels(links, keep)
-    was_cut = F.col("tile_size") > GLANCE_BLOCK
-    members = members.where(was_cut).unionByName(_unsettled(members.where(~was_cut), proposals))
+    in_small_tiles = _unsettled(members.where(~_is_large()), proposals)
+    members = members.where(_is_large()).unionByName(in_small_tiles)
     while True:
         quota *= PROPOSAL_GROWTH
         proposals = keep(_proposals(_grid(members, labels), signatures, matcher, quota))
@@ -83,6 +86,18 @@ def link_within_tiles(
         members = _unsettled(members, proposals)
 
 
+def _is_large() -> Column:
+    return F.col("tile_size") > GLANCE_BLOCK
+
+
+def _with_earlier_tiles(members: DataFrame) -> DataFrame:
+    """Add those of the node's leading large tiles that come before this one, padded with nulls."""
+    before = Window.partitionBy("node").orderBy("tile").rowsBetween(Window.unboundedPreceding, -1)
+    large = F.when(_is_large(), F.col("tile"))
+    leading = [F.nth_value(large, place + 1, ignoreNulls=True) for place in range(LEADING_TILES)]
+    return members.withColumn("earlier", F.array(*[tile.over(before) for tile in leading]))
+
+
 def _unsettled(members: DataFrame, proposals: DataFrame) -> DataFrame:
     """A pair that has met is still unverified only if both of its nodes held proposals back."""
     return members.join(proposals.where("is_held_back"), "node", "left_semi")
@@ -97,15 +112,18 @@ def _block_among(blocks: Column) -> Column:
 
 
 def _glance(members: DataFrame) -> DataFrame:
-    """Each member in one cell. Two members are compared if both label and side differ.
+    """The members of small and of leading tiles, each in one cell.
 
-    Some members of a large tile bring its smallest along, which may be all that they link with.
+    Two members are compared if both label and side differ. Some members of a large tile bring its
+    smallest along, which may be all that they link with.
     """
     blocks = _blocks_for(F.col("tile_size"), GLANCE_BLOCK)
     own = F.struct("size", "node")
     brings_smallest = (blocks > 1) & (F.pmod(F.xxhash64("node", "tile"), _ESCORTS_ONE_IN) == 0)
     party = F.when(brings_smallest, F.array(own, "smallest")).otherwise(F.array(own))
-    placed = members.withColumn("cell", _block_among(blocks))
+    glancing = members.where(~_is_large() | F.col("earlier")[LEADING_TILES - 1].isNull())
+    no_tiles = F.array_repeat(F.lit(None).cast("long"), LEADING_TILES)
+    placed = glancing.withColumns({"cell": _block_among(blocks), "earlier": no_tiles})
     guests = placed.select(*placed.drop("size", "node").columns, F.inline(party))
     return guests.withColumns({"label": F.col("node"), "side": F.col("node")})
 
@@ -151,7 +169,7 @@ def _proposals(cells: DataFrame, signatures: DataFrame, matcher: Matcher, quota:
                     yield _best_partners(alike[rows], matcher, quota + 1)
 
     shared = [name for name in signatures.columns if name in cells.columns]
-    member = F.struct("node", "label", "side", "size", "signature")
+    member = F.struct("node", "label", "side", "size", "signature", "earlier")
     filled = (
         cells.join(signatures, shared)
         .groupBy("tile", "cell", F.length("signature").alias("width"))
@@ -181,10 +199,12 @@ def _best_partners(cells: pa.ListArray, matcher: Matcher, count: int) -> pa.Reco
         differences = np.bitwise_count(np.bitwise_xor(*signatures.take(pairs[:, some], axis=0)))
         may_link = matcher.screen(differences, *sizes[pairs[:, some]])
         distances[some] = np.where(may_link, differences.sum(axis=1, dtype=np.int64), -1)
-    ends = nodes[pairs[:, distances >= 0]]
+    passed = np.flatnonzero(distances >= 0)
+    passed = passed[~_met_earlier(members.field("earlier"), *pairs[:, passed])]
+    ends = nodes[pairs[:, passed]]
     node, partner = ends.ravel(), ends[::-1].ravel()
     # Smaller nodes are preferred to nearer ones, so that proposals lead out of a tight family.
-    preference = np.tile(distances[distances >= 0], 2) + (partner > node) * 2**32
+    preference = np.tile(distances[passed], 2) + (partner > node) * 2**32
     order = np.lexsort((partner, preference, node))
     rows = np.stack([node, partner, preference])[:, order]
     rows = rows[:, np.diff(rows, prepend=-1).any(axis=0)]
@@ -192,6 +212,15 @@ def _best_partners(cells: pa.ListArray, matcher: Matcher, count: int) -> pa.Reco
     return pa.record_batch(list(best), ["node", "partner", "preference"])
 
 
+def _met_earlier(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether pairs of members have one of their ``earlier`` tiles in common."""
+    listed = earlier.flatten()
+    tiles = listed.fill_null(0).to_numpy().reshape(len(earlier), -1)
+    is_tile = listed.is_valid().to_numpy(zero_copy_only=False).reshape(tiles.shape)
+    are_tiles = is_tile[left, :, None] & is_tile[right, None]
+    return (are_tiles & (tiles[left, :, None] == tiles[right, None])).any(axis=(1, 2))
+
+
 def _verified(proposals: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """The proposed pairs that link, as ``source`` and ``target``. Only their texts are shuffled."""
 
