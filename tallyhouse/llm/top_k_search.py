@@ -8,6 +8,7 @@ selects each query's best. Spark merges these short lists. Nothing is broadcast
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,31 @@ from tallyhouse.operators.skew import shuffle_partitions
 QUERIES_PER_BLOCK = 8_192
 CANDIDATES_PER_BLOCK = 8_192
 # The score arrays of this many queries are filled together, and fit the processor's cache.
-QUERIES_PER_PASS = 128
+QUERIES_PER_PASS = 32
+# A posting list that names over this share of a block is laid out by position, without row numbers.
+DENSE_SHARE = 0.1
 
 _HITS = pa.schema({"query_id": pa.int64(), "candidate_id": pa.int64(), "score": pa.int64()})
 _LONGS = np.iinfo(np.int64)
 
-Postings = tuple[np.ndarray, np.ndarray]
+
+@dataclass(frozen=True)
+class _Postings:
+    """A term's ``weights`` in some ``rows``, and the ``largest`` of their magnitudes."""
+
+    rows: np.ndarray | slice
+    weights: np.ndarray
+    largest: int
+
+    @classmethod
+    def of(cls, rows: np.ndarray, weights: np.ndarray, all_rows: int) -> "_Postings":
+        largest = max(int(weights.max()), -int(weights.min()))
+        weights = weights.astype(_exact_type(largest))
+        if len(rows) <= DENSE_SHARE * all_rows:
+            return cls(rows, weights, largest)
+        by_position = np.zeros(all_rows, weights.dtype)
+        by_position[rows] = weights
+        return cls(slice(None), by_position, largest)
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -67,7 +87,8 @@ def top_k_by_inner_product(
         return unique.withColumn("tile", F.explode(own_tiles)).repartition(tasks, "tile")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_tile(left, right, k, skip_own), _HITS)
+        found = pa.Table.from_batches(_search_tile(left, right, k, skip_own), _HITS)
+        return found.combine_chunks()
 
     draw = F.xxhash64("id")
     asking = in_tiles(queries, F.pmod(draw, query_blocks) * candidate_blocks, 1, candidate_blocks)
@@ -85,17 +106,21 @@ def _search_tile(
     if not len(candidates):
         return
     candidates = candidates.sort_by("id")
-    candidate_ids, index = candidates["id"].to_numpy(), _invert(candidates["vector"])
+    candidate_ids = candidates["id"].to_numpy()
+    index = {
+        term: _Postings.of(rows, weights, len(candidates))
+        for term, (rows, weights) in _invert(candidates["vector"]).items()
+    }
     for first in range(0, len(queries), QUERIES_PER_PASS):
         asking = queries.slice(first, QUERIES_PER_PASS)
-        scores = _accumulate(_invert(asking["vector"]), index, (len(asking), len(candidates)))
+        scores = _accumulate(asking["vector"], index, len(candidates))
         rows, places = _select_best(scores, k + skip_own)
         pairs = asking["id"].to_numpy()[rows], candidate_ids[places]
         hits = pa.record_batch([*pairs, scores[rows, places].astype(np.int64)], schema=_HITS)
         yield hits.filter(pairs[0] != pairs[1]) if skip_own else hits
 
 
-def _invert(vectors: pa.ChunkedArray) -> dict[int, Postings]:
+def _invert(vectors: pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Per term, the rows in which it is not zero and its weights there."""
     lengths = pc.list_value_length(vectors).to_numpy()
     weights = pc.list_flatten(vectors).fill_null(0).to_numpy()
@@ -107,26 +132,22 @@ def _invert(vectors: pa.ChunkedArray) -> dict[int, Postings]:
     return {term: (rows[entries], weights[entries]) for term, entries in zip(used.tolist(), lists)}
 
 
-def _accumulate(
-    asked: dict[int, Postings], index: dict[int, Postings], shape: tuple[int, int]
-) -> np.ndarray:
-    """The score of every query for every candidate."""
-    lists = [(asked[term], index[term]) for term in asked.keys() & index.keys()]
-    bound = sum(_largest(query) * _largest(postings) for query, postings in lists)
-    exact = np.int32 if bound < 2**31 else np.int64 if bound < 2**63 else object
-    scores = np.zeros(shape, exact)
-    for (queries, query_weights), (candidates, weights) in lists:
-        # Queries that give a term the same weight share one scattered copy of its postings.
-        factors, factor_of = np.unique(query_weights, return_inverse=True)
-        scattered = np.zeros((len(factors), shape[1]), exact)
-        scattered[:, candidates] = np.outer(factors.astype(exact), weights.astype(exact))
-        scores[queries] += scattered[factor_of]
-    return scores.clip(_LONGS.min, _LONGS.max).astype(np.int64) if exact is object else scores
-
-
-def _largest(postings: Postings) -> int:
-    _, weights = postings
-    return max(int(weights.max()), -int(weights.min()))
+def _accumulate(queries: pa.ChunkedArray, index: dict[int, _Postings], size: int) -> np.ndarray:
+    """The score of every query for each of the index's ``size`` candidates."""
+    lists = [(*asked, index[term]) for term, asked in _invert(queries).items() if term in index]
+    bound = sum(max(map(abs, weights.tolist())) * found.largest for _, weights, found in lists)
+    scores = np.zeros((len(queries), size), _exact_type(bound))
+    for rows, weights, postings in lists:
+        factors = np.zeros((len(queries), 1), scores.dtype)
+        factors[rows, 0] = weights
+        scores[:, postings.rows] += factors * postings.weights
+    if scores.dtype == object:
+        return scores.clip(_LONGS.min, _LONGS.max).astype(np.int64)
+    return scores
+
+
+def _exact_type(magnitude: int) -> type:
+    return np.int32 if magnitude < 2**31 else np.int64 if magnitude < 2**63 else object
 
 
 def _select_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,7 @@ def test_search_over_many_tiles_equals_brute_force(spark, monkeypatch, largest):
     monkeypatch.setattr(top_k_search, "QUERIES_PER_BLOCK", 20)
     monkeypatch.setattr(top_k_search, "CANDIDATES_PER_BLOCK", 70)
     monkeypatch.setattr(top_k_search, "QUERIES_PER_PASS", 7)
+    monkeypatch.setattr(top_k_search, "DENSE_SHARE", 0.25)
     rng = random.Random(1)
 
     def vector():
