@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.similarity.components import component_labels
-from tallyhouse.llm.support.joins import broadcast_if_few
+from tallyhouse.llm.support.joins import with_texts
 from tallyhouse.llm.support.tasks import (
     CHUNK_BYTES,
     bytes_of,
@@ -233,7 +233,7 @@ def _verified(proposals: DataFrame, texts: DataFrame, matcher: Matcher) -> DataF
     made = proposals.where(~F.col("is_held_back"))
     pairs = made.select(F.least("node", "partner"), F.greatest("node", "partner")).toDF(*ENDS)
     ends = pairs.distinct().withColumn("node", F.explode(F.array(*ENDS)))
-    fetched = texts.join(broadcast_if_few(ends, 2 * made.count()), "node")
+    fetched = with_texts(ends, 2 * made.count(), texts)
     left, right = [F.max(F.when(F.col("node") == F.col(end), F.col("text"))) for end in ENDS]
     side_by_side = fetched.groupBy(*ENDS).agg(left.alias("left"), right.alias("right"))
     return map_batches(side_by_side, verify, "source long, target long")

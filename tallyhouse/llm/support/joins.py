@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import lookup, shuffle_partitions
+
 # At some tens of bytes each, this many items take under 100 MB in a join's hash table.
 MAX_BROADCAST_ITEMS = 1_000_000
+# A text that more rows than this ask for is sent to several tasks.
+REQUESTS_PER_COPY = 256
 
 
 def broadcast_if_few(table: DataFrame, items: int | None = None) -> DataFrame:
@@ -17,6 +21,24 @@ def broadcast_if_few(table: DataFrame, items: int | None = None) -> DataFrame:
     return F.broadcast(table) if items <= MAX_BROADCAST_ITEMS else table
 
 
+def with_texts(requests: DataFrame, count: int, texts: DataFrame) -> DataFrame:
+    """Add to each of at most ``count`` distinct requests the ``text`` of its ``node``.
+
+    Many requests for one node are few bytes before the join but many after it, which adaptive
+    execution cannot see. So unless they are few enough to broadcast, they are dealt out by hand.
+    """
+    if count <= MAX_BROADCAST_ITEMS:
+        return texts.join(F.broadcast(requests), "node")
+    tasks = shuffle_partitions(texts.sparkSession)
+    needed = F.least(F.ceil(F.count("*") / REQUESTS_PER_COPY), F.lit(tasks))
+    demand = requests.groupBy("node").agg(needed.alias("copies"))
+    each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    own_copy = F.pmod(F.xxhash64(*requests.columns), "copies")
+    copied = texts.join(demand, "node").withColumn("copy", each_copy).drop("copies")
+    dealt = lookup(requests, demand, ["node"]).withColumn("copy", own_copy).drop("copies")
+    return copied.repartition(tasks, "node", "copy").join(dealt, ["node", "copy"]).drop("copy")
+
+
 def text_digest(text: Column) -> Column:
     """A join key of 128 bits that are equal just for equal texts."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -128,6 +129,17 @@ def test_texts_around_one_passage_are_not_screened_pair_by_pair(
     assert sum(in_grid) < 20 * len(texts)
 
 
+def test_a_text_that_most_pairs_need_is_fetched_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ITEMS", 0)
+    texts = spark.range(100).selectExpr("id AS node", "concat('text ', id) AS text")
+    requests = spark.range(20_000).selectExpr("id AS pair", "IF(id < 50, id, 0) AS node")
+    fetched = joins.with_texts(requests, 20_000, texts).withColumn("task", F.spark_partition_id())
+    rows = fetched.collect()
+    assert sorted(row.pair for row in rows) == list(range(20_000))
+    assert all(row.text == f"text {row.node}" for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
 def test_sample_documents_equal_the_sql(spark, sample):
     expected = run_sql(sql_definition(near_duplicate_components), sample.dir, "documents")
     assert_same_rows(near_duplicate_components(spark, sample.dir), expected)
