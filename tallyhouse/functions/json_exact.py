@@ -20,8 +20,11 @@ _UP_TO_NUMBER = rf'\G((?:"{_STRING_REST}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
 
 
 def may_have_fraction(text: Column) -> Column:
-    """True of every JSON text that has a number with a fraction or exponent, and of few others."""
-    return text.rlike(r"[:,\[]\s*+-?[0-9]++[.eE]")
+    """True of every JSON object that has a number with a fraction or exponent, and of few others.
+
+    The number must end like a value, so a time such as "17:05:00.123Z" is not taken for one.
+    """
+    return text.rlike(rf"[:,\[]\s*+{_NUMBER}\s*+[,\]}}]")
 
 
 def from_exact_json(text: Column, schema: StructType) -> Column:

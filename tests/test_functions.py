@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.fingerprints import portable_fingerprint, row_fingerprint
 from tallyhouse.functions.geo import great_circle_km
+from tallyhouse.functions.json_exact import may_have_fraction
 from tallyhouse.functions.json_text import is_json_object
 from tallyhouse.functions.lists import bracketed, exact_flag, first_of, joined, membership_flag
 from tallyhouse.functions.schedules import covered_minutes, week_spans, weekday_code
@@ -130,3 +131,11 @@ def test_portable_fingerprint_is_the_md5_of_its_documented_text(spark):
     table = spark.createDataFrame([(7, None, -300, "é")], "a bigint, b string, c int, d string")
     [fingerprint] = table.select(portable_fingerprint(table.columns)).first()
     assert fingerprint == hashlib.md5("1:7|N|4:-300|2:é".encode()).hexdigest()
+
+
+def test_only_real_fractions_need_the_exact_parse(spark):
+    fractions = ['{"a":1.5}', '{"a": -1e+2 ,"b":1}', '{"a":[1,\n2.0E-3\n]}', '{"a":[0.1,2]}']
+    others = ['{"at":"2024-03-09T17:05:00.123Z"}', '{"mac":"0a:1e:3E"}', '{"a":15,"b":"1.5"}']
+    texts = spark.createDataFrame([(text,) for text in fractions + others], "text string")
+    found = texts.where(may_have_fraction(texts.text)).collect()
+    assert [row.text for row in found] == fractions
