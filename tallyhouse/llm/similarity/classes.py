@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.llm.support.joins import broadcast_if_few, text_digest
 from tallyhouse.llm.support.tasks import text_or_empty
-from tallyhouse.operators.graphs.edges import name_groups, relabel
+from tallyhouse.operators.graphs.edges import both_ways, name_groups, relabel
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import Keep, materialize
 
@@ -49,6 +49,19 @@ class Copies:
         alone = self._summaries.where(~self._takes_part).select("node", "size", "node")
         return materialize(linked.union(alone).withColumnRenamed("node", "doc_id"))
 
+    def membership(self, links: DataFrame) -> DataFrame:
+        """Per row its ``doc_id``, ``size``, ``original_id`` and number of partners, ``n_links``.
+
+        ``links`` has each linked ``source`` and ``target`` of the `originals` once.
+        """
+        rows = self._rows.select("node", "size", F.col("first.node").alias("source"))
+        groups = rows.groupBy("source").agg(F.count_distinct("node").alias("documents"))
+        partners = lookup(both_ways(links), groups.toDF("target", "documents"), ["target"])
+        reached = groups.union(partners.select(groups.columns)).groupBy("source")
+        linked = lookup(rows, reached.agg((F.sum("documents") - 1).alias("n_links")), ["source"])
+        alone = self._summaries.where(~self._takes_part).select("node", "size", "node", F.lit(0))
+        return materialize(linked.union(alone).toDF("doc_id", "size", "original_id", "n_links"))
+
 
 def one_per_class(documents: DataFrame, classes: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents, with all their columns, whose id is the smallest of their class.

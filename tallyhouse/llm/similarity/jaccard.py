@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.similarity.classes import Copies, node_texts
-from tallyhouse.llm.similarity.linking import link_within_tiles
+from tallyhouse.llm.similarity.linking import link_within_tiles, map_text_pairs, screened_pairs
 from tallyhouse.llm.similarity.rarity import RarityOrder, rarity_order
 from tallyhouse.llm.similarity.shingles import SortedSets, shingle_hashes
 from tallyhouse.llm.support.tasks import lists_of, map_texts, offsets_of, places_within, share
-from tallyhouse.sources.scratch import scratch_tables
+from tallyhouse.operators.graphs.edges import ENDS
+from tallyhouse.sources.scratch import Keep, materialize, scratch_tables
 
 SKETCH_BITS = 20
 BANDS_PER_DOUBLING = 2
@@ -38,6 +39,20 @@ SHINGLES_PER_EXTRA = 32
 
 _SUMMARY = """size long, band long, bitmaps array<binary>, prefix array<long>, beyond_prefix long,
     least_shared long"""
+_PAIR = "source long, target long, similarity double"
+
+
+@dataclass(frozen=True)
+class JaccardLinks:
+    """The ``pairs`` of different texts that link, and the ``documents`` that have those texts.
+
+    A pair has a ``source``, a greater ``target`` and their ``similarity``. A document has its
+    ``doc_id``, ``n_shingles``, the ``original_id`` that stands for its text in the pairs, and as
+    ``n_links`` the number of other documents that it links with, its copies included.
+    """
+
+    pairs: DataFrame
+    documents: DataFrame
 
 
 @dataclass(frozen=True)
@@ -47,6 +62,12 @@ class JaccardMatcher:
     width: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, width: int, threshold: float) -> "JaccardMatcher":
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("width must be positive, and threshold above 0 and at most 1")
+        return cls(width, Fraction(threshold).limit_denominator(10_000))
+
     def summarise(self, texts: pa.Array, order: RarityOrder) -> pa.StructArray:
         """Each set's size and band, its bitmaps from that band downwards, and its prefix."""
         hashes, counts = shingle_hashes(texts, self.width)
@@ -81,8 +102,18 @@ class JaccardMatcher:
         return self._links(np.minimum(by_bitmaps, np.minimum(left, right)), left, right)
 
     def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        return self._links(*self._overlaps_and_sizes(left, right))
+
+    def measure(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
+        """The ends and the ``similarity`` of the pairs whose ``left`` and ``right`` texts link."""
+        overlap, left, right = self._overlaps_and_sizes(pairs["left"], pairs["right"])
+        similarity = pa.array(overlap / np.maximum(left + right - overlap, 1))
+        measured = pairs.select(ENDS).append_column("similarity", similarity)
+        return measured.filter(self._links(overlap, left, right))
+
+    def _overlaps_and_sizes(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, ...]:
         first, second = (SortedSets.of(*shingle_hashes(side, self.width)) for side in (left, right))
-        return self._links(first.overlaps(second), first.sizes, second.sizes)
+        return first.overlaps(second), first.sizes, second.sizes
 
     def _links(self, overlap: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         union = left + right - overlap
@@ -112,29 +143,56 @@ def jaccard_classes(
 
     ``sketch_bits`` never changes the result. Up to 26 make smaller tiles in a very large corpus.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    spark = documents.sparkSession
-    texts = node_texts(documents, key, text)
-    matcher = JaccardMatcher(width, Fraction(threshold).limit_denominator(10_000))
-    order = rarity_order(texts, width, sketch_bits)
+    matcher, texts = JaccardMatcher.of(width, threshold), node_texts(documents, key, text)
+    with scratch_tables(documents.sparkSession) as keep:
+        copies, members, signatures = _tiles(texts, matcher, sketch_bits, keep)
+        labels = link_within_tiles(members, signatures, texts, matcher, keep)
+        return copies.classes(labels).withColumnRenamed("size", "n_shingles")
+
+
+def jaccard_links(
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    key: str = "doc_id",
+    text: str = "text",
+    sketch_bits: int = SKETCH_BITS,
+) -> JaccardLinks:
+    """Every link of `jaccard_classes` itself, by the same rules for nulls, ties and empty tables.
+
+    Equal texts are listed once, however many there are. Different ones that all link with each
+    other make a result that grows with their number squared; `jaccard_classes` avoids that. Of rows
+    that share a key, the greatest text is compared.
+    """
+    matcher, texts = JaccardMatcher.of(width, threshold), node_texts(documents, key, text)
+    with scratch_tables(documents.sparkSession) as keep:
+        copies, members, signatures = _tiles(texts, matcher, sketch_bits, keep)
+        candidates = screened_pairs(members, signatures, matcher, keep)
+        pairs = materialize(map_text_pairs(candidates, texts, matcher.measure, _PAIR))
+        return JaccardLinks(pairs, copies.membership(pairs).withColumnRenamed("size", "n_shingles"))
+
+
+def _tiles(
+    texts: DataFrame, matcher: JaccardMatcher, sketch_bits: int, keep: Keep
+) -> tuple[Copies, DataFrame, DataFrame]:
+    """The groups of equal texts, and the tiles and the signatures of one text from each."""
+    order = rarity_order(texts, matcher.width, sketch_bits)
+    spark = texts.sparkSession
     shared = share(spark, order)
     summary = map_texts(
         spark, F.col("text"), lambda some: matcher.summarise(some, shared.value), _SUMMARY
     )
-    with scratch_tables(spark) as keep:
-        copies = Copies(texts, summary, keep)
-        sets = copies.originals()
-        by_step = sets.select("*", F.posexplode("bitmaps").alias("step", "signature"))
-        band = (F.col("band") - F.col("step")).alias("band")
-        signatures = by_step.select("node", band, "size", "signature")
-        bounds = by_step.select("node", band, "size", "beyond_prefix", "least_shared")
-        banded = _meeting_places(sets, order).join(bounds, "node").where("shared >= least_shared")
-        reach = matcher.largest_partner(F.col("size"), F.col("shared") + F.col("beyond_prefix"))
-        tile = F.xxhash64("place", "band").alias("tile")
-        members = banded.select(tile, "node", "band", "size", reach.alias("reach"))
-        labels = link_within_tiles(keep(members), signatures, texts, matcher, keep)
-        return copies.classes(labels).withColumnRenamed("size", "n_shingles")
+    copies = Copies(texts, summary, keep)
+    sets = copies.originals()
+    by_step = sets.select("*", F.posexplode("bitmaps").alias("step", "signature"))
+    band = (F.col("band") - F.col("step")).alias("band")
+    signatures = by_step.select("node", band, "size", "signature")
+    bounds = by_step.select("node", band, "size", "beyond_prefix", "least_shared")
+    banded = _meeting_places(sets, order).join(bounds, "node").where("shared >= least_shared")
+    reach = matcher.largest_partner(F.col("size"), F.col("shared") + F.col("beyond_prefix"))
+    tile = F.xxhash64("place", "band").alias("tile")
+    members = banded.select(tile, "node", "band", "size", reach.alias("reach"))
+    return copies, keep(members), signatures
 
 
 def _band_of(sizes: np.ndarray) -> np.ndarray:

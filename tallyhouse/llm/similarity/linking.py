@@ -7,7 +7,8 @@ none was held back. So no link between two components is ever missed, while a gr
 near copies costs about two million verifications.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -63,12 +64,7 @@ def link_within_tiles(
     ``reach``, the largest size that it could link with. ``signatures`` adds a ``signature`` of
     whole 64-bit words, by the columns it shares with them. ``texts`` has each ``node``'s ``text``.
     """
-    tiles = members.groupBy("tile").agg(
-        F.count("*").alias("tile_size"), F.min(F.struct("size", "node")).alias("smallest")
-    )
-    # Texts that share a passage, but each have too much of their own, are out of everyone's reach.
-    in_company = lookup(members, tiles.where("tile_size > 1"), ["tile"])
-    members = keep(_with_earlier_tiles(in_company.where("smallest.size <= reach").drop("reach")))
+    members = keep(_in_company(members))
     quota = FIRST_PROPOSALS
     proposals = keep(_proposals(_glance(members), signatures, matcher, quota))
     links = keep(_verified(proposals, texts, matcher))
@@ -86,6 +82,49 @@ def link_within_tiles(
         members = _unsettled(members, proposals)
 
 
+def screened_pairs(
+    members: DataFrame, signatures: DataFrame, matcher: Matcher, keep: Keep
+) -> DataFrame:
+    """Every ``source`` and greater ``target`` that share a tile and pass the screen, once each.
+
+    The tables are those of `link_within_tiles`. A large tile is cut into cells of bounded size.
+    """
+    members = keep(_in_company(members))
+    unconnected = members.select("node", F.col("node").alias("label")).limit(0)
+    found = _screened(_grid(members, unconnected), signatures, matcher, math.inf)
+    return keep(found.where("node < partner").select("node", "partner").toDF(*ENDS).distinct())
+
+
+def map_text_pairs(
+    pairs: DataFrame,
+    texts: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Map chunks of the distinct stored pairs, with their texts as ``left`` and ``right``."""
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks_of(pc.binary_length(batch["left"]).to_numpy(), CHUNK_BYTES):
+                yield function(batch[rows])
+
+    ends = pairs.distinct().withColumn("node", F.explode(F.array(*ENDS)))
+    fetched = with_texts(ends, 2 * pairs.count(), texts)
+    left, right = [F.max(F.when(F.col("node") == F.col(end), F.col("text"))) for end in ENDS]
+    side_by_side = fetched.groupBy(*ENDS).agg(left.alias("left"), right.alias("right"))
+    return map_batches(side_by_side, by_chunk, schema)
+
+
+def _in_company(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their tile, with its size and its smallest member."""
+    tiles = members.groupBy("tile").agg(
+        F.count("*").alias("tile_size"), F.min(F.struct("size", "node")).alias("smallest")
+    )
+    # Texts that share a passage, but each have too much of their own, are out of everyone's reach.
+    in_company = lookup(members, tiles.where("tile_size > 1"), ["tile"])
+    return _with_earlier_tiles(in_company.where("smallest.size <= reach").drop("reach"))
+
+
 def _is_large() -> Column:
     return F.col("tile_size") > GLANCE_BLOCK
 
@@ -159,6 +198,15 @@ def _grid(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _proposals(cells: DataFrame, signatures: DataFrame, matcher: Matcher, quota: int) -> DataFrame:
     """Each ``node``'s best ``quota`` partners, and one more, if any, marked ``is_held_back``."""
+    found = _screened(cells, signatures, matcher, quota + 1)
+    # With the limit on a rank, every task cuts its lists before they are shuffled.
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy("preference", "partner"))
+    best = found.withColumn("place", place).where(F.col("place") <= quota + 1)
+    return best.select("node", "partner", (F.col("place") > quota).alias("is_held_back")).distinct()
+
+
+def _screened(cells: DataFrame, signatures: DataFrame, matcher: Matcher, count: float) -> DataFrame:
+    """From each chunk of cells, every ``node``'s best ``count`` partners that pass the screen."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +214,7 @@ def _proposals(cells: DataFrame, signatures: DataFrame, matcher: Matcher, quota:
                 alike = batch["members"].filter(pc.equal(batch["width"], width))
                 sizes = alike.value_lengths().to_numpy().astype(np.int64)
                 for rows in chunks_of(sizes * sizes // 2, _PAIRS_AT_ONCE):
-                    yield _best_partners(alike[rows], matcher, quota + 1)
+                    yield _best_partners(alike[rows], matcher, count)
 
     shared = [name for name in signatures.columns if name in cells.columns]
     member = F.struct("node", "label", "side", "size", "signature", "earlier")
@@ -175,14 +223,10 @@ def _proposals(cells: DataFrame, signatures: DataFrame, matcher: Matcher, quota:
         .groupBy("tile", "cell", F.length("signature").alias("width"))
         .agg(F.collect_list(member).alias("members"))
     )
-    found = map_batches(filled, screen, "node long, partner long, preference long")
-    # With the limit on a rank, every task cuts its lists before they are shuffled.
-    place = F.dense_rank().over(Window.partitionBy("node").orderBy("preference", "partner"))
-    best = found.withColumn("place", place).where(F.col("place") <= quota + 1)
-    return best.select("node", "partner", (F.col("place") > quota).alias("is_held_back")).distinct()
+    return map_batches(filled, screen, "node long, partner long, preference long")
 
 
-def _best_partners(cells: pa.ListArray, matcher: Matcher, count: int) -> pa.RecordBatch:
+def _best_partners(cells: pa.ListArray, matcher: Matcher, count: float) -> pa.RecordBatch:
     """Screen the pairs of each cell, and keep each node's most promising ones."""
     members = cells.flatten()
     nodes, labels, sides, sizes = (
@@ -224,16 +268,9 @@ def _met_earlier(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) ->
 def _verified(proposals: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """The proposed pairs that link, as ``source`` and ``target``. Only their texts are shuffled."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks_of(pc.binary_length(batch["left"]).to_numpy(), CHUNK_BYTES):
-                pairs = batch[rows]
-                yield pairs.select(ENDS).filter(matcher.verify(pairs["left"], pairs["right"]))
+    def verify(pairs: pa.RecordBatch) -> pa.RecordBatch:
+        return pairs.select(ENDS).filter(matcher.verify(pairs["left"], pairs["right"]))
 
     made = proposals.where(~F.col("is_held_back"))
     pairs = made.select(F.least("node", "partner"), F.greatest("node", "partner")).toDF(*ENDS)
-    ends = pairs.distinct().withColumn("node", F.explode(F.array(*ENDS)))
-    fetched = with_texts(ends, 2 * made.count(), texts)
-    left, right = [F.max(F.when(F.col("node") == F.col(end), F.col("text"))) for end in ENDS]
-    side_by_side = fetched.groupBy(*ENDS).agg(left.alias("left"), right.alias("right"))
-    return map_batches(side_by_side, verify, "source long, target long")
+    return map_text_pairs(pairs, texts, verify, "source long, target long")

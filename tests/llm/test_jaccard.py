@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.queries import near_duplicate_components
 from tallyhouse.llm.similarity import components, linking, rarity
 from tallyhouse.llm.similarity.classes import one_per_class
-from tallyhouse.llm.similarity.jaccard import JaccardMatcher, jaccard_classes
+from tallyhouse.llm.similarity.jaccard import JaccardMatcher, jaccard_classes, jaccard_links
 from tallyhouse.llm.similarity.shingles import SortedSets
 from tallyhouse.llm.support import joins
 from tallyhouse.sources.scratch import materialize
@@ -21,16 +22,17 @@ from tests.llm.support import ODD_TEXTS, corpus, prose, run_sql, smallest_reacha
 from tests.support.tables import assert_same_rows
 
 
-def by_brute_force(texts, width, threshold):
-    def shingles(text):
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        return {tuple(words[start : start + width]) for start in starts}
+def shingles(text, width):
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    return {tuple(words[start : start + width]) for start in starts}
+
 
+def by_brute_force(texts, width, threshold):
     def links(one, other):
         return one and Fraction(len(one & other), len(one | other)) >= Fraction(str(threshold))
 
-    sets = {number: shingles(text) for number, text in texts.items()}
+    sets = {number: shingles(text, width) for number, text in texts.items()}
     smallest = smallest_reachable(sets, links)
     return [
         {"doc_id": number, "n_shingles": len(sets[number]), "component_id": smallest[number]}
@@ -95,6 +97,44 @@ def test_exactly_the_threshold_links_and_odd_ids_have_defined_classes(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["5", "7", "8", "9", "None"]
 
 
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_links_and_their_counts_equal_brute_force(spark, monkeypatch, is_huge):
+    if is_huge:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ITEMS", 0)
+        monkeypatch.setattr(joins, "REQUESTS_PER_COPY", 2)
+        monkeypatch.setattr(linking, "GLANCE_BLOCK", 1)
+        monkeypatch.setattr(linking, "GRID_BLOCK", 8)
+    texts = families(random.Random(8))
+    sets = {number: own for number, text in texts.items() if (own := shingles(text, 5))}
+    original = {one: min(other for other in sets if texts[other] == texts[one]) for one in sets}
+    pairs, partners = [], Counter()
+    for one, other in combinations(sorted(sets), 2):
+        overlap, union = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        if 5 * overlap >= 4 * union:
+            partners.update((one, other))
+            if (original[one], original[other]) == (one, other):
+                pairs.append({"source": one, "target": other, "similarity": overlap / union})
+    repeated = pairs[0]["source"]
+    rows = [*texts.items(), (repeated, texts[repeated]), (None, texts[repeated])]
+    documents = [
+        {
+            "doc_id": number,
+            "n_shingles": len(shingles(text, 5)),
+            "original_id": original.get(number, number),
+            "n_links": partners[number],
+        }
+        for number, text in rows
+    ]
+    found = jaccard_links(corpus(spark, rows))
+    assert_same_rows(found.pairs, pairs)
+    assert_same_rows(found.documents, documents)
+
+
+def test_an_empty_table_has_no_links(spark):
+    found = jaccard_links(corpus(spark, []))
+    assert found.pairs.isEmpty() and found.documents.isEmpty()
+
+
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch):
     rng, proposed, verified = random.Random(5), [], linking._verified
     original = prose(rng, 150)
