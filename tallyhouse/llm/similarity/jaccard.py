@@ -37,8 +37,7 @@ BITMAP_WORDS = 16, 512
 # link then share that many more (Wang, Li and Feng, 2012), which chance seldom brings about.
 SHINGLES_PER_EXTRA = 32
 
-_SUMMARY = """size long, band long, bitmaps array<binary>, prefix array<long>, beyond_prefix long,
-    least_shared long"""
+_SUMMARY = "size long, band long, bitmaps array<binary>, prefix array<long>, least_shared long"
 _PAIR = "source long, target long, similarity double"
 
 
@@ -87,7 +86,6 @@ class JaccardMatcher:
             "band": bands,
             "bitmaps": lists_of(pa.concat_arrays(by_step).take(places), offsets_of(reach)),
             "prefix": lists_of(prefixes.values, prefixes.offsets),
-            "beyond_prefix": sets.sizes - prefixes.sizes,
             "least_shared": 1 + least_overlap // SHINGLES_PER_EXTRA,
         }
         return pa.record_batch(fields).to_struct_array()
@@ -187,9 +185,9 @@ def _tiles(
     by_step = sets.select("*", F.posexplode("bitmaps").alias("step", "signature"))
     band = (F.col("band") - F.col("step")).alias("band")
     signatures = by_step.select("node", band, "size", "signature")
-    bounds = by_step.select("node", band, "size", "beyond_prefix", "least_shared")
+    bounds = by_step.select("node", band, "size", "least_shared")
     banded = _meeting_places(sets, order).join(bounds, "node").where("shared >= least_shared")
-    reach = matcher.largest_partner(F.col("size"), F.col("shared") + F.col("beyond_prefix"))
+    reach = matcher.largest_partner(F.col("size"), F.col("size") - F.col("missed"))
     tile = F.xxhash64("place", "band").alias("tile")
     members = banded.select(tile, "node", "band", "size", reach.alias("reach"))
     return copies, keep(members), signatures
@@ -206,13 +204,18 @@ def _meeting_places(sets: DataFrame, order: RarityOrder) -> DataFrame:
 
     Most prefix shingles belong to one set alone, and are dropped. Those with the same holders make
     one place. A crowded shingle is a place as it is, so its holders are never gathered here.
-    ``shared`` counts the node's shingles that were not dropped.
+    ``shared`` counts the node's shingles that were not dropped, and ``missed`` the dropped ones
+    that come before the place. No other set of the place has those; a later one it may have just
+    beyond its own prefix.
     """
-    postings = sets.select("node", F.explode("prefix").alias("shingle"))
+    postings = sets.select("node", F.posexplode("prefix").alias("position", "shingle"))
     is_crowded = F.col("shingle") >= order.crowded_from
     holders = Window.partitionBy("shingle", F.when(is_crowded, F.col("node")))
     holders_digest = F.sum(F.shiftright(F.xxhash64("node"), 28)).over(holders)
     is_shared = F.count("*").over(holders) > 1
     place = F.when(is_crowded, F.col("shingle")).when(is_shared, holders_digest)
-    placed = postings.select("node", place.alias("place")).dropna()
-    return placed.withColumn("shared", F.count("*").over(Window.partitionBy("node"))).distinct()
+    placed = postings.select("node", "position", place.alias("place")).dropna()
+    own = Window.partitionBy("node")
+    missed = F.col("position") + 1 - F.row_number().over(own.orderBy("position"))
+    counted = placed.withColumn("missed", missed).withColumn("shared", F.count("*").over(own))
+    return counted.groupBy("node", "place", "shared").agg(F.max("missed").alias("missed"))
