@@ -1,4 +1,4 @@
-"""Edit fingerprints of documents, and the classes of near copies that their bands lead to."""
+"""Edit fingerprints of documents, and their classes of near copies by edit distance."""
 
 from dataclasses import dataclass
 
@@ -7,16 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fingerprints.edit_distance import edit_distance
-from tallyhouse.llm.fingerprints.walks import BANDS, BITS_PER_BAND, WALKS, EditEmbedding
+from tallyhouse.llm.fingerprints.edit_distance import edit_distances
+from tallyhouse.llm.fingerprints.segments import SKETCH_LAYOUT, SegmentSketcher
+from tallyhouse.llm.fingerprints.walks import BANDS, BITS_PER_BAND, EditEmbedding
 from tallyhouse.llm.similarity.classes import Copies, node_texts
 from tallyhouse.llm.similarity.linking import link_within_tiles
 from tallyhouse.llm.support.tasks import byte_strings, map_texts, share
 from tallyhouse.sources.scratch import scratch_tables
 
-# Texts that share a band are verified if at least this share of the samples of one walk agree.
-MIN_WALK_LIKENESS = 0.4
-
 _BAND_BYTES = BITS_PER_BAND // 8
 _BITS = BANDS * BITS_PER_BAND
 # The texts of a chunk are walked in step, which pays only if there are many.
@@ -62,18 +60,16 @@ class EditMatcher:
     """Links texts whose edit distance is at most a share of the longer one's length."""
 
     max_edit_share: float
+    max_differing_bits: float
 
     def screen(self, differences: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        by_walk = [walk.sum(axis=1) for walk in np.hsplit(differences, WALKS)]
-        is_alike = 1 - 2 * WALKS * np.min(by_walk, axis=0) / _BITS >= MIN_WALK_LIKENESS
+        is_alike = differences.sum(axis=1) <= self.max_differing_bits
         return is_alike & (np.abs(left - right) <= self.max_edit_share * np.maximum(left, right))
 
     def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        return np.fromiter(map(self._links, left.to_pylist(), right.to_pylist()), bool)
-
-    def _links(self, left: str, right: str) -> bool:
-        limit = int(self.max_edit_share * max(len(left), len(right)))
-        return edit_distance(left, right, limit) is not None
+        lefts, rights = left.to_pylist(), right.to_pylist()
+        longer = np.fromiter(map(max, map(len, lefts), map(len, rights)), np.int64)
+        return edit_distances(lefts, rights, (self.max_edit_share * longer).astype(np.int64)) >= 0
 
 
 def edit_classes(
@@ -85,9 +81,11 @@ def edit_classes(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_chars``, and the smallest id that links reach, ``component_id``.
 
-    Documents whose fingerprints share a band are candidates. They link if their exact edit distance
-    is at most ``max_edit_share`` of the longer text, so no link is false. Copies are always found
-    and texts a few edits apart nearly always, but many scattered edits can hide a pair.
+    Documents whose segments give a common band are candidates. They link if their exact edit
+    distance is at most ``max_edit_share`` of the longer text, so no link is false. The bands are
+    derived from that limit, so that a pair within it is missed with a chance under one in a
+    billion, whatever its length and wherever its edits lie. The bands of `fingerprint_of` cannot
+    promise that, since walks drift apart with every edit.
 
     A null or empty text links with nothing. A row without an integer ``key`` has a null component.
     Rows that share a key are one document, and each is returned. Other columns are ignored, and an
@@ -97,13 +95,14 @@ def edit_classes(
         raise ValueError(f"max_edit_share must be at least 0 and below 1, not {max_edit_share}")
     spark = documents.sparkSession
     texts = node_texts(documents, key, text)
-    size = F.length("text").cast("long").alias("size")
-    summary = F.struct(size, fingerprint_of(spark, F.col("text"), seed).alias("signature"))
+    sketcher = SegmentSketcher(max_edit_share, seed)
+    matcher = EditMatcher(max_edit_share, sketcher.max_differing_bits)
+    summary = map_texts(spark, F.col("text"), sketcher.sketches, SKETCH_LAYOUT)
     with scratch_tables(spark) as keep:
         copies = Copies(texts, summary, keep)
-        signatures = copies.originals()
-        bands = signatures.select("node", "size", F.posexplode(bands_of(F.col("signature"))))
+        sketches = copies.originals()
+        bands = sketches.select("node", "size", F.posexplode("bands"))
         reach = F.ceil(F.col("size") / (1 - max_edit_share)).alias("reach")
         members = bands.select(F.xxhash64("pos", "col").alias("tile"), "node", "size", reach)
-        labels = link_within_tiles(members, signatures, texts, EditMatcher(max_edit_share), keep)
+        labels = link_within_tiles(members, sketches.drop("bands"), texts, matcher, keep)
         return copies.classes(labels).withColumnRenamed("size", "n_chars")

@@ -1,7 +1,11 @@
 """The exact edit distance of similar texts, by furthest-reaching diagonals (Ukkonen, 1985)."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
+from tallyhouse.llm.support.tasks import offsets_of, places_within
+
 _CELLS_AT_ONCE = 1 << 18
 _UNREACHED = -(2**40)
 
@@ -11,32 +15,55 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
 
     The time grows with the square of the distance, but only in proportion to the length.
     """
-    if abs(len(left) - len(right)) > limit:
-        return None
+    (distance,) = edit_distances([left], [right], np.array([limit])).tolist()
+    return distance if distance >= 0 else None
+
+
+def edit_distances(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """The `edit_distance` of many pairs, which advance in step; -1 beyond a pair's limit."""
     # Two different ends that are no characters stop every run of matches.
-    first, second = _closed(left, -1), _closed(right, -2)
-    reach = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        reach = np.minimum(reach, np.minimum(len(left), len(right) - diagonals))
-        reach[reach < np.maximum(0, -diagonals)] = _UNREACHED
-        _follow_matches(first, second, reach, diagonals)
-        if ((diagonals == len(right) - len(left)) & (reach == len(left))).any():
-            return edits
-        padded = np.pad(reach, 2, constant_values=_UNREACHED)
-        reach = np.maximum(np.maximum(padded[1:-1], padded[2:]) + 1, padded[:-2])
-    return None
+    (first, tops, heights), (second, sides, widths) = _closed(lefts, -1), _closed(rights, -2)
+    surplus = widths - heights
+    # A pair has a cell per diagonal that a path within its limit can use, between two idle ones.
+    slack = (limits - np.abs(surplus)).clip(min=0) // 2
+    lowest = np.maximum(np.minimum(surplus, 0) - slack, -heights) - 1
+    counts = np.minimum(np.maximum(surplus, 0) + slack, widths) + 2 - lowest
+    borders, pair = offsets_of(counts), np.repeat(np.arange(len(counts)), counts)
+    diagonals = lowest[pair] + places_within(counts)
+    opens, closes = np.abs(diagonals), limits[pair] - np.abs(diagonals - surplus[pair])
+    closes[borders[:-1]] = closes[borders[1:] - 1] = -1
+    furthest = tops[pair] + np.minimum(heights[pair], widths[pair] - diagonals)
+    shifts = diagonals + (sides - tops)[pair]
+
+    origins = borders[:-1] - lowest
+    reach, distances = np.full(len(pair), _UNREACHED), np.full(len(counts), -1)
+    reach[origins] = tops - 1
+    edits = 0
+    while len(cells := np.flatnonzero((opens <= edits) & (edits <= closes))):
+        rows = np.maximum(np.maximum(reach[cells], reach[cells + 1]) + 1, reach[cells - 1])
+        rows = np.minimum(rows, furthest[cells])
+        _follow_matches(first, second, rows, shifts[cells])
+        reach[cells] = rows
+        for done in np.flatnonzero((reach[origins + surplus] == tops + heights) & (distances < 0)):
+            distances[done], closes[borders[done] : borders[done + 1]] = edits, -1
+        edits += 1
+    return distances
 
 
-def _closed(text: str, end: int) -> np.ndarray:
-    return np.append(np.frombuffer(text.encode("utf-32-le"), "<i4"), end)
+def _closed(texts: Sequence[str], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of the texts, each closed by ``end``, with their starts and lengths."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<i4").copy()
+    starts = offsets_of(lengths + 1)[:-1]
+    codes[starts + lengths] = end
+    return codes, starts, lengths
 
 
 def _follow_matches(
     first: np.ndarray, second: np.ndarray, reach: np.ndarray, diagonals: np.ndarray
 ) -> None:
     """Advance each diagonal's reach over equal characters, looking ever further ahead."""
-    moving, ahead = np.flatnonzero(reach >= 0), 2
+    moving, ahead = np.flatnonzero(first.take(reach) == second.take(reach + diagonals)), 4
     while len(moving):
         rows = reach[moving, None] + np.arange(ahead)
         columns = rows + diagonals[moving, None]
@@ -44,4 +71,4 @@ def _follow_matches(
         stops = differs.any(axis=1)
         reach[moving] += np.where(stops, differs.argmax(axis=1), ahead)
         moving = moving[~stops]
-        ahead = min(16 * ahead, _CELLS_AT_ONCE // (len(moving) + 1) + 1)
+        ahead = min(8 * ahead, _CELLS_AT_ONCE // (len(moving) + 1) + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.fingerprints import walks
 from tallyhouse.llm.fingerprints.documents import edit_classes, fingerprint_of, likeness
-from tallyhouse.llm.fingerprints.edit_distance import edit_distance
+from tallyhouse.llm.fingerprints.edit_distance import edit_distance, edit_distances
 from tallyhouse.llm.queries import edit_distance_classes
 from tests.llm.support import ODD_TEXTS, corpus, prose, smallest_reachable
 
@@ -50,6 +50,16 @@ def test_edit_distance_equals_the_full_table():
         assert edit_distance(left, right, exact - 1) is None
 
 
+def test_pairs_in_step_do_not_disturb_each_other():
+    rng = random.Random(8)
+    lefts = ["".join(rng.choices("ab ", k=rng.randint(0, 30))) for _ in range(2_000)]
+    rights = [edited(rng, left, rng.randint(0, 20)) for left in lefts]
+    exact = np.array(list(map(by_full_table, lefts, rights)))
+    limits = exact + rng.choices([-5, -1, 0, 1, 60], k=len(exact))
+    assert (edit_distances(lefts, rights, limits) == np.where(exact <= limits, exact, -1)).all()
+    assert len(edit_distances([], [], limits[:0])) == 0
+
+
 def test_a_fingerprint_does_not_depend_on_the_texts_beside_it():
     rng, embedding = random.Random(2), walks.EditEmbedding(0)
     texts = [*ODD_TEXTS[1:], *[prose(rng, rng.randint(1, 200)) for _ in range(40)]]
@@ -98,6 +108,32 @@ def test_banding_finds_close_texts_and_links_nothing_false(spark):
     assert sum(found[40 + number] == number for number in range(40)) >= 38
 
 
+def test_long_texts_link_right_up_to_the_edit_limit(spark):
+    rng, texts, expected = random.Random(6), [], []
+    for length in (50, 1_500, 5_000, 20_000, 100_000):
+        text = prose(rng, length // 3)[:length]
+        at_limit = "".join(f"{text[at : at + 49]}#" for at in range(0, length, 50))
+        beyond = f"%{at_limit[1:].replace('#', '%')}"
+        expected += [len(texts)] * 3 + [len(texts) + 3]
+        texts += [text, edited(rng, text, length * 19 // 1_000), at_limit, beyond]
+    rows = sorted(edit_classes(corpus(spark, enumerate(texts))).collect())
+    assert [row.component_id for row in rows] == expected
+
+
+@pytest.mark.parametrize("share", [0, 0.1, 0.7])
+def test_classes_equal_brute_force_under_other_limits(spark, share):
+    rng = random.Random(7)
+    originals = ["ab" * 60, "c" * 90, *[prose(rng, rng.randint(1, 20)) for _ in range(10)]]
+    copies = [edited(rng, text, int(share * len(text))) for text in originals]
+    texts = dict(enumerate([*originals, *copies, *ODD_TEXTS[2:]]))
+
+    def links(one, other):
+        return by_full_table(one, other) <= share * max(len(one), len(other))
+
+    rows = edit_classes(corpus(spark, texts.items()), share).collect()
+    assert {row.doc_id: row.component_id for row in rows} == smallest_reachable(texts, links)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert edit_classes(corpus(spark, [])).isEmpty()
 
