@@ -4,13 +4,16 @@ Dice is 2|A∩B| / (|A| + |B|). It reaches t only if each set has at least t / (
 size, so a passage is joined just to the templates of its size band. By the same bound, a document
 without any of a template's longest bigrams is not cut into passages at all. The templates are
 broadcast, and only the matches are shuffled.
+
+A run of sentences is left out only if it is too large for every template, or if its first or last
+sentence adds no bigram of any template, so that the run without it matches at least as well.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, computed_once, let
@@ -21,8 +24,11 @@ from tallyhouse.operators.skew import lookup
 MAX_TEMPLATE_CHARS = 10_000_000
 BANDS_PER_DOUBLING = 2
 
+_SENTENCE_BREAK = r"[.!?]\s|\n"
 # What ends a paragraph, a line and a sentence.
-_PASSAGE_BREAKS = r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n"
+_PASSAGE_BREAKS = r"\n[^\p{L}\p{N}\n]*+\n", r"\n", _SENTENCE_BREAK
+# How many bigrams ahead the end of a sentence's runs is sought, in turn. The last exceeds any text.
+_LOOKAHEADS = [2**power for power in range(3, 31)]
 # Keeps rounding errors from moving a bound that is met exactly.
 _SLACK = 1e-9
 
@@ -43,6 +49,10 @@ def scan_licenses(
     the longer template and then to the first name. ``templates`` are pairs of name and text. Case,
     punctuation, layout and the spelling 'licence' make no difference.
 
+    Every run of consecutive sentences, and so of lines or paragraphs, is compared as well. Runs are
+    taken best first, then shortest and earliest first, unless they overlap one already taken. That
+    keeps a part of one licence from passing for a related licence.
+
     Without a match, as for a null or empty text, licence and dice are null and the list is empty.
     Rows that share a key, null included, share their findings. Other columns are ignored, and an
     empty table gives an empty result.
@@ -54,7 +64,8 @@ def scan_licenses(
     rows = documents.select(column(key).alias("doc_id"), column(text).alias("text"))
     rank = F.struct((-F.col("dice")).alias("shortfall"), -F.col("template_size"), "license")
     matches = _matches(rows, _template_table(documents.sparkSession, templates), threshold)
-    winners = matches.groupBy("doc_id", "passage").agg(F.min(rank).alias("match"))
+    by_passage = matches.groupBy("doc_id", "source", "first", "length", "passage")
+    winners = _without_overlaps(by_passage.agg(F.min(rank).alias("match")))
     findings = winners.groupBy("doc_id").agg(
         F.min("match")["license"].alias("license"),
         (-F.min("match")["shortfall"]).alias("dice"),
@@ -71,16 +82,43 @@ def _matches(rows: DataFrame, templates: DataFrame, threshold: float) -> DataFra
     largest = F.floor(F.col("template_size") / least_share)
     banded = templates.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
 
-    wordings = [words for (words,) in templates.select("words").collect()]
-    anchors = {bigram for words in wordings for bigram in _anchors(words, least_share)}
+    listed = templates.select("words", "template_bigrams").collect()
+    anchors = {bigram for words, _ in listed for bigram in _anchors(words, least_share)}
+    known = sorted({bigram for _, bigrams in listed for bigram in bigrams})
+    most_bigrams = max((len(bigrams) for _, bigrams in listed), default=0) / least_share
     suspects = rows.where(_has_any(F.col("text"), anchors))
-    sized = _passages(suspects).join(F.broadcast(banded.drop("words")), "band")
+    passages = _passages(suspects, lambda bigram: bigram.isin(known), most_bigrams)
+    sized = passages.join(F.broadcast(banded.drop("words")), "band")
     shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
     dice = 2 * shared / (F.size("bigrams") + F.col("template_size"))
     scored = sized.withColumn("dice", F.when(F.size("bigrams").between(smallest, largest), dice))
     return scored.where(F.col("dice") >= threshold - _SLACK)
 
 
+def _without_overlaps(winners: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``match`` of each single passage, and of each run that is taken.
+
+    Only runs that overlap, directly or through others, are collected into one row.
+    """
+    in_order = Window.partitionBy("doc_id", "source").orderBy("first", "length", "passage")
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    last = (F.col("first") + F.col("length")).alias("last")
+    is_apart = F.coalesce(F.col("first") > F.max(last).over(before), F.lit(True))
+    marked = winners.withColumn("is_apart", is_apart)
+    grouped = marked.withColumn("group", F.count_if("is_apart").over(so_far))
+    ranked = F.sort_array(F.collect_list(F.struct("match", "length", "first", last)))
+    rivals = grouped.groupBy("doc_id", "source", "group").agg(ranked.alias("runs"))
+
+    def take(taken: Column, run: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] <= run["last"]) & (run["first"] <= other["last"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(run)))
+
+    chosen = F.aggregate("runs", F.slice("runs", 1, 0), take)
+    return rivals.select("doc_id", F.explode(chosen["match"]).alias("match"))
+
+
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     names, wordings = (F.lit(list(part)) for part in zip(*templates))
     listed = spark.range(1).select(F.inline(F.arrays_zip(names, wordings)).alias("license", "text"))
@@ -112,13 +150,83 @@ def _has_any(text: Column, bigrams: Collection[Bigram]) -> Column:
     return let(_words(text), occurrences) > 0
 
 
-def _passages(rows: DataFrame) -> DataFrame:
+def _passages(
+    rows: DataFrame, is_known: Callable[[Column], Column], most_bigrams: float
+) -> DataFrame:
+    """The ``bigrams`` of each passage and run of a ``source`` text. Only runs have a ``first``."""
+
+    def whole(bigrams: Column) -> Column:
+        return _stretch(F.lit(None).cast("int"), bigrams, F.array(F.size(bigrams)))
+
     parts = F.concat(F.array("text"), *[F.split("text", breaks) for breaks in _PASSAGE_BREAKS])
-    passages = rows.select("doc_id", F.explode(F.array_distinct(parts)).alias("text"))
-    hashed = passages.select("doc_id", computed_once(_bigrams(F.col("text"))).alias("bigrams"))
+    singles = F.transform(F.array_distinct(parts), lambda part: let(_bigrams(part), whole))
+    both = F.concat(singles, _runs(F.col("text"), is_known, most_bigrams))
+    sources = rows.withColumn("source", F.xxhash64("text"))
+    stretches = sources.select("doc_id", "source", F.inline(both))
+    cut = stretches.withColumn("length", F.explode("lengths"))
+    bigrams = computed_once(F.array_distinct(F.slice("pairs", 1, F.col("length"))))
+    hashed = cut.select("doc_id", "source", "first", "length", bigrams.alias("bigrams"))
     return hashed.withColumns({"passage": F.xxhash64("bigrams"), "band": _band(F.size("bigrams"))})
 
 
+def _runs(text: Column, is_known: Callable[[Column], Column], most_bigrams: float) -> Column:
+    """A `_stretch` from each sentence in which a bigram of some template begins."""
+
+    def laid_out(sentences: Column) -> Column:
+        # Per word, how many more its sentence has.
+        to_go = F.flatten(F.transform(sentences, lambda own: F.sequence(F.size(own) - 1, F.lit(0))))
+        return F.struct(let(F.flatten(sentences), _pairs).alias("pairs"), to_go.alias("to_go"))
+
+    def stretches(layout: Column) -> Column:
+        pairs, to_go = layout["pairs"], layout["to_go"]
+
+        def stretch_from(first: Column, opening: Column) -> Column:
+            own = to_go[first] + 1
+
+            def enough(found: Column, ahead: Column) -> Column:
+                def ends_runs(rest: Column) -> Column:
+                    is_too_large = F.size(F.array_distinct(rest)) > most_bigrams
+                    repeats_opening = F.size(F.array_except(opening, rest)) == 0
+                    return (F.size(rest) < ahead) | is_too_large | repeats_opening
+
+                is_enough = let(_part(pairs, first + own, ahead), ends_runs)
+                return F.coalesce(found, F.when(is_enough, ahead))
+
+            def with_lengths(window: Column) -> Column:
+                def length_with(bigram: Column) -> Column:
+                    place = F.array_position(window, bigram).cast("int")
+                    return let(place, lambda count: count + to_go[first + count])
+
+                lengths = F.transform(F.filter(F.array_distinct(window), is_known), length_with)
+                within = F.filter(F.array_distinct(lengths), lambda one: one <= F.size(window))
+                return _stretch(first, window, within)
+
+            reach = F.aggregate(F.lit(_LOOKAHEADS), F.lit(None).cast("int"), enough)
+            return F.when(F.size(opening) > 0, let(_part(pairs, first, own + reach), with_lengths))
+
+        def at_word(more: Column, place: Column) -> Column:
+            begins_sentence = (place == 0) | (F.get(to_go, place - 1) == 0)
+            opening = F.filter(_part(pairs, place, more + 1), is_known)
+            return F.when(begins_sentence, let(opening, lambda known: stretch_from(place, known)))
+
+        return F.filter(F.transform(to_go, at_word), lambda stretch: stretch.isNotNull())
+
+    split = F.transform(F.split(text, _SENTENCE_BREAK), lambda one: F.array_remove(_words(one), ""))
+    return let(let(F.filter(split, lambda words: F.size(words) > 0), laid_out), stretches)
+
+
+def _stretch(first: Column, pairs: Column, lengths: Column) -> Column:
+    """The bigrams from a ``first`` word on, and how many of them each passage from there has."""
+    return F.struct(first.alias("first"), pairs.alias("pairs"), lengths.alias("lengths"))
+
+
+def _part(values: Column, begin: Column, count: Column) -> Column:
+    """Up to ``count`` values from index ``begin``. Inside a lambda, ``slice`` copies all values."""
+    last = begin + F.least(count, F.size(values) - begin) - 1
+    taken = F.transform(F.sequence(begin, last), lambda place: values[place])
+    return F.when(last >= begin, taken).otherwise(F.array())
+
+
 def _words(text: Column) -> Column:
     """The normalised words, with an empty one at either end where the text has no word there."""
     return F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"[^\p{L}\p{N}]+")
@@ -126,12 +234,12 @@ def _words(text: Column) -> Column:
 
 def _bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring words, as 64-bit hashes."""
+    return F.array_distinct(let(F.array_remove(_words(text), ""), _pairs))
 
-    def pairs(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.transform(seconds, lambda second, place: F.xxhash64(words[place], second))
 
-    return F.array_distinct(let(F.array_remove(_words(text), ""), pairs))
+def _pairs(words: Column) -> Column:
+    seconds = F.slice(words, 2, F.size(words))
+    return F.transform(seconds, lambda second, place: F.xxhash64(words[place], second))
 
 
 def _band(size: Column) -> Column:

@@ -3,7 +3,7 @@
 import random
 import re
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -20,14 +20,27 @@ def bigrams(text):
 
 def by_brute_force(rows, threshold):
     templates = [(name, bigrams(wording)) for name, wording in TEMPLATES]
+
+    def best_match(passage):
+        own = bigrams(passage)
+        return min(
+            (-Fraction(2 * len(own & one), len(own) + len(one)), -len(one), name)
+            for name, one in templates
+        )
+
     for number, text in rows:
         breaks = r"(?!)", r"\n[^\w\n]*\n", r"\n", r"[.!?]\s|\n"
         passages = {part for pattern in breaks for part in re.split(pattern, text or "")}
-        best = [
-            min((-Fraction(2 * len(own & one), len(own) + len(one)), -len(one), name)
-                for name, one in templates)
-            for own in map(bigrams, passages)
-        ]
+        best = list(map(best_match, passages))
+        sentences = [one for one in re.split(breaks[-1], text or "") if re.search(r"[^\W_]", one)]
+        runs, taken = [], set()
+        for low, high in combinations(range(len(sentences) + 1), 2):
+            run = " ".join(sentences[low:high])
+            runs.append((best_match(run), len(re.findall(r"[^\W_]+", run)), low, high))
+        for match, _, low, high in sorted(runs):
+            if taken.isdisjoint(range(low, high)):
+                taken.update(range(low, high))
+                best.append(match)
         found = sorted(match for match in best if -match[0] >= Fraction(str(threshold)))
         yield {
             "doc_id": number,
@@ -71,6 +84,28 @@ def test_known_notices_and_odd_rows(spark):
     ]
 
 
+def test_licences_of_several_paragraphs_are_found_inside_long_texts(spark):
+    def in_paragraphs(name):
+        wording = next(wording for own, wording in TEMPLATES if own == name)
+        return re.sub(r"\s(?=The above|TH\w+\sSOFTWARE IS|[123]\. )", "\n\n", wording)
+
+    mit, bsd2, bsd3, gpl = map(in_paragraphs, ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"])
+    cases = [
+        (mit, ["MIT"]),
+        (bsd2, ["BSD-2-Clause"]),
+        (bsd3, ["BSD-3-Clause"]),
+        (bsd3.replace("\n", "\n * "), ["BSD-3-Clause"]),
+        (" ".join(mit.split()), ["MIT"]),
+        ("\n\n".join(gpl.split()), ["GPL-3.0"]),
+        (mit + bsd2 + bsd3, ["BSD-2-Clause", "BSD-3-Clause", "MIT"]),
+        ("All rights reserved.\n" * 20_000 + mit, ["LicenseRef-All-Rights-Reserved", "MIT"]),
+    ]
+    rng = random.Random(3)
+    texts = [f"{prose(rng, 500)}. {licence} {prose(rng, 500)}" for licence, _ in cases]
+    rows = sorted(scan_licenses(corpus(spark, enumerate(texts))).collect())
+    assert [(row.dice, row.licenses) for row in rows] == [(1.0, names) for _, names in cases]
+
+
 def test_own_templates_tie_by_name_and_an_empty_table_stays_empty(spark):
     templates = [("b", "free for all"), ("a", "Free for all!"), ("too short", "free")]
     found = scan_licenses(corpus(spark, [(1, "free, for all")]), templates)
