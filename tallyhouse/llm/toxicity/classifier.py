@@ -29,7 +29,6 @@ from tallyhouse.llm.toxicity.sentences import Sentences
 from tallyhouse.sources.scratch import Keep, scratch_tables
 
 EXAMPLES_PER_CLASS = 20_000
-MAX_CUES = 4_096
 THRESHOLD = 0.5
 
 # A cue occurs in at least this many toxic documents, at this many times its rate in clean ones.
@@ -120,7 +119,7 @@ def _sample_labels(labels: DataFrame, per_class: int, keep: Keep) -> DataFrame:
 
 
 def _candidate_cues(examples: DataFrame) -> np.ndarray:
-    """The sorted hashes of the features that lean most clearly towards toxic documents."""
+    """The sorted hashes of all features that lean towards toxic documents. The fit prunes them."""
     is_toxic = F.col("toxic")
     toxic, clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     partial = map_batches(
@@ -130,8 +129,7 @@ def _candidate_cues(examples: DataFrame) -> np.ndarray:
     by_chance = F.col("clean") * (toxic / max(clean, 1))
     needed = F.greatest(F.lit(MIN_CUE_DOCUMENTS), MIN_CUE_LIFT * by_chance)
     leaning = counts.where(F.col("toxic") >= needed)
-    best = leaning.orderBy(F.desc(F.col("toxic") / (by_chance + 1)), "feature").limit(MAX_CUES)
-    return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    return np.sort(leaning.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

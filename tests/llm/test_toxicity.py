@@ -49,6 +49,17 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
     assert [texts[1][one.start : one.end] for one in toxic.sentences] == ["You vurstyq there"]
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_stronger_cues(spark):
+    rng = random.Random(4)
+    rant = prose(rng, 5_000, letters="qrstuvwxy")
+    toxic = [*[rant] * 30, *[f"{document(rng, False)}. You zorkwit" for _ in range(15)]]
+    texts = [*toxic, *[f"{document(rng, False)}. You" for _ in range(200)]]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = train_toxicity_model(corpus(spark, enumerate(texts)), labels_of(spark, labels))
+    clean, insult = model.assess(pa.array(["You", "You zorkwit"])).field("score").to_pylist()
+    assert clean < 0.5 < insult
+
+
 def test_odd_texts_get_low_scores(spark, model):
     findings = corpus(spark, enumerate(ODD_TEXTS)).select(toxicity_of(spark, F.col("text"), model))
     scores = [finding.score for (finding,) in findings.collect()]
