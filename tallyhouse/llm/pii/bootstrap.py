@@ -14,7 +14,6 @@ from tallyhouse.llm.support.joins import MAX_BROADCAST_ITEMS
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import Keep
 
-ITERATIONS = 4
 MIN_CONFIDENCE = 0.7
 # A pattern needs this many different values, and a mention beside this share of all occurrences
 # of its words in the corpus. That keeps out words like "the", which stand beside everything.
@@ -43,6 +42,9 @@ def learn_patterns(contexts: DataFrame, texts: DataFrame, keep: Keep) -> DataFra
 
     ``contexts`` has a row per mention and pattern, with the mention's ``value``, ``is_seed`` and
     number of ``copies``. ``texts`` is the whole corpus.
+
+    Confidence spreads until no pattern's changes. That point is always reached, since beliefs never
+    fall, stay at or below 1 and are rounded to six decimals.
     """
     edges = keep(
         contexts.groupBy("pattern", "value").agg(
@@ -51,12 +53,11 @@ def learn_patterns(contexts: DataFrame, texts: DataFrame, keep: Keep) -> DataFra
     )
     graph = keep(lookup(edges, _specific_patterns(edges, texts, keep), ["pattern"], "left_semi"))
     trusted = keep(_trusted_patterns(graph.withColumn("belief", F.lit(0.0))))
-    known = 0
-    for _ in range(ITERATIONS - 1):
-        if known == (known := trusted.count()):
-            break
+    changed = trusted
+    while not changed.isEmpty():
         believed = lookup(graph, _beliefs(graph, trusted), ["value"], "left")
-        trusted = keep(_trusted_patterns(believed))
+        earlier, trusted = trusted, keep(_trusted_patterns(believed))
+        changed = trusted.join(earlier, ["pattern", "confidence"], "left_anti")
     return trusted
 
 

@@ -112,6 +112,25 @@ def test_confidence_spreads_from_seeds_over_patterns(spark, monkeypatch, broadca
     assert sorted(learned) == sorted([*members, *members[6:], unseen])
 
 
+def test_confidence_reaches_the_end_of_a_long_chain(spark):
+    words = ["member", "badge", "ticket", "locker", "permit", "voucher"]
+    values = [f"M-{number}" for number in range(10_000, 10_042)]
+    # Each word announces six values of the word before it, and six new ones.
+    texts = [f"{word} {value}" for at, word in enumerate(words) for value in values[6 * at :][:12]]
+    found = find_personal_data(corpus(spark, enumerate(texts)), seeds=values[:6])
+    assert {row.pattern for row in found.patterns.collect()} == {f"{word} _" for word in words}
+    assert all(row.masked.endswith(" [IDENTIFIER]") for row in with_masks(found))
+
+
+def test_confidence_keeps_rising_while_no_pattern_is_added(spark):
+    values = [f"M-{number}" for number in range(10_000, 10_020)]
+    # "badge" needs more belief in its values than the seeds alone give to "member".
+    texts = [f"member {value}" for value in values]
+    texts += [f"badge {value}" for value in [*values[-3:], "ZX9/0042"]]
+    found = find_personal_data(corpus(spark, enumerate(texts)), seeds=values[:6])
+    assert {row.pattern for row in found.patterns.collect()} == {"member _", "badge _"}
+
+
 def test_sample_documents_have_the_digests_of_their_base_spans(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in sample.rows("documents")}
     rows = personal_data_spans(spark, sample.dir).collect()
