@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.fingerprints.edit_distance import edit_distances
@@ -19,6 +19,7 @@ _BAND_BYTES = BITS_PER_BAND // 8
 _BITS = BANDS * BITS_PER_BAND
 # The texts of a chunk are walked in step, which pays only if there are many.
 _WALKING_BYTES = 4_400_000
+_TIERS_PER_DOUBLING = 2
 
 
 def fingerprint_of(spark: SparkSession, text: Column, seed: int = 0) -> Column:
@@ -100,9 +101,22 @@ def edit_classes(
     summary = map_texts(spark, F.col("text"), sketcher.sketches, SKETCH_LAYOUT)
     with scratch_tables(spark) as keep:
         copies = Copies(texts, summary, keep)
-        sketches = copies.originals()
-        bands = sketches.select("node", "size", F.posexplode("bands"))
-        reach = F.ceil(F.col("size") / (1 - max_edit_share)).alias("reach")
-        members = bands.select(F.xxhash64("pos", "col").alias("tile"), "node", "size", reach)
-        labels = link_within_tiles(members, sketches.drop("bands"), texts, matcher, keep)
+        members, signatures = _tiles(copies.originals(), max_edit_share)
+        labels = link_within_tiles(keep(members), signatures, texts, matcher, keep)
         return copies.classes(labels).withColumnRenamed("size", "n_chars")
+
+
+def _tiles(sketches: DataFrame, max_edit_share: float) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a band within a ``tier`` of lengths, and the signatures of all.
+
+    A text is in every tier from its own up to that of the longest text that it could link with.
+    """
+    reach = F.ceil(F.col("size") / (1 - max_edit_share))
+    ends = [F.floor(F.log2(size) * _TIERS_PER_DOUBLING) for size in (F.col("size"), reach)]
+    tiered = sketches.withColumn("tier", F.explode(F.sequence(*ends)))
+    bands = tiered.select("node", "size", "tier", F.posexplode("bands"))
+    tiled = bands.select(F.xxhash64("tier", "pos", "col").alias("tile"), "node", "size", "tier")
+    # Most bands belong to one text alone. A window drops them with one shuffle instead of two.
+    counted = tiled.withColumn("holders", F.count("*").over(Window.partitionBy("tile")))
+    members = counted.where("holders > 1").drop("holders").withColumn("reach", reach)
+    return members, tiered.drop("bands")

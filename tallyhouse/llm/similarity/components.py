@@ -41,14 +41,14 @@ def _stars(links: DataFrame, parts: int, seed: int) -> DataFrame:
         ends = np.concatenate([part[end].to_numpy() for end in ENDS])
         priorities = scramble(scramble(ends) + seed).view(np.int64)
         draws, firsts, numbers = np.unique(priorities, return_index=True, return_inverse=True)
-        nodes, roots = ends[firsts], _lowest_reachable(len(draws), numbers.reshape(2, -1))
+        nodes, roots = ends[firsts], lowest_reachable(len(draws), numbers.reshape(2, -1))
         return pa.table({"node": nodes, "label": nodes[roots], "draw": draws[roots]})
 
     in_parts = links.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), *ENDS), parts))
     return in_parts.groupBy("part").applyInArrow(contract, "node long, label long, draw long")
 
 
-def _lowest_reachable(nodes: int, ends: np.ndarray) -> np.ndarray:
+def lowest_reachable(nodes: int, ends: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest that each is connected to, by hooking and jumping."""
     roots = np.arange(nodes)
     while (ends := ends[:, ends[0] != ends[1]]).size:

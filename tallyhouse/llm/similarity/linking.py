@@ -2,9 +2,13 @@
 
 Two texts can link only if they share a tile. Inside the tiles a cheap screen compares their
 signatures, and each text proposes its few best partners outside its own component. Only those
-pairs are verified on the texts themselves. Passes repeat, with a growing number of proposals, until
-none was held back. So no link between two components is ever missed, while a group of a million
-near copies costs about two million verifications.
+pairs are verified on the texts themselves, so a group of a million near copies costs about two
+million verifications.
+
+A text with more partners than it may propose forms a family with those that it did propose, and
+passes repeat until no partner outside a family is held back. Then each family's components are
+compared with each other, on texts that travel in blocks instead of once for every pair. So no link
+is ever missed, and many texts that just fail to link cost comparisons, but few shuffled bytes.
 """
 
 import math
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.similarity.components import component_labels
+from tallyhouse.llm.similarity.components import component_labels, lowest_reachable
 from tallyhouse.llm.support.joins import with_texts
 from tallyhouse.llm.support.tasks import (
     CHUNK_BYTES,
@@ -27,7 +31,7 @@ from tallyhouse.llm.support.tasks import (
     places_within,
 )
 from tallyhouse.operators.graphs.edges import ENDS, relabel
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, shuffle_partitions
 from tallyhouse.sources.scratch import Keep
 
 # The first pass looks only inside random blocks of a tile, which joins up most of any large group.
@@ -38,8 +42,15 @@ LEADING_TILES = 4
 # Later passes cut a tile into blocks of this size, and compare each pair of blocks in one cell.
 GRID_BLOCK = 256
 FIRST_PROPOSALS = 2
+# Later passes allow this many times the proposals of the first.
 PROPOSAL_GROWTH = 8
+# A text is sent to one cell per block of its family. A family has at most this many blocks, unless
+# their bytes would then exceed what a task should hold.
+FAMILY_BLOCKS = 16
+FAMILY_BLOCK_BYTES = 4 * 1024 * 1024
+SMALLEST_FAMILY_BLOCK = 64
 
+_LINK = "source long, target long"
 _ESCORTS_ONE_IN = 8
 _PAIRS_AT_ONCE = 250_000
 _PAIR_BYTES_AT_ONCE = 1024 * 1024
@@ -63,23 +74,34 @@ def link_within_tiles(
     ``members`` has distinct rows of ``tile`` and ``node``, with the node's ``size`` and, as
     ``reach``, the largest size that it could link with. ``signatures`` adds a ``signature`` of
     whole 64-bit words, by the columns it shares with them. ``texts`` has each ``node``'s ``text``.
+    A shared column other than ``node`` and ``size`` must have one value throughout a tile.
     """
     members = keep(_in_company(members))
-    quota = FIRST_PROPOSALS
-    proposals = keep(_proposals(_glance(members), signatures, matcher, quota))
-    links = keep(_verified(proposals, texts, matcher))
-    labels = component_labels(links, keep)
+    proposals = keep(_proposals(_glance(members), signatures, matcher, FIRST_PROPOSALS))
+    links, ties = keep(_verified(proposals, texts, matcher)), keep(_ties(proposals))
     in_small_tiles = _unsettled(members.where(~_is_large()), proposals)
-    members = members.where(_is_large()).unionByName(in_small_tiles)
+    members = unsettled = members.where(_is_large()).unionByName(in_small_tiles)
+    quota = FIRST_PROPOSALS * PROPOSAL_GROWTH
     while True:
-        quota *= PROPOSAL_GROWTH
-        proposals = keep(_proposals(_grid(members, labels), signatures, matcher, quota))
+        families = component_labels(links.union(ties), keep)
+        proposals = keep(_proposals(_grid(unsettled, families), signatures, matcher, quota))
+        held_back = proposals.where("is_held_back")
         if not proposals.isEmpty():
-            links = links.union(keep(_verified(proposals, texts, matcher)))
-            labels = component_labels(links, keep)
-        if proposals.where("is_held_back").isEmpty():
-            return labels
-        members = _unsettled(members, proposals)
+            complete = proposals.join(held_back, "node", "left_anti")
+            links = links.union(keep(_verified(complete, texts, matcher)))
+        if held_back.isEmpty():
+            break
+        ties, unsettled = ties.union(keep(_ties(proposals))), _unsettled(unsettled, proposals)
+
+    labels = component_labels(links, keep)
+    if ties.isEmpty():
+        return labels
+    signed = members.select(_shared_columns(members, signatures)).distinct()
+    cells = keep(_family_grid(keep(_by_family(signed, families, texts)), labels))
+    if cells.isEmpty():
+        return labels
+    found = keep(_verified_in_cells(cells, signatures, texts, matcher))
+    return component_labels(links.union(found), keep)
 
 
 def screened_pairs(
@@ -142,7 +164,16 @@ def _unsettled(members: DataFrame, proposals: DataFrame) -> DataFrame:
     return members.join(proposals.where("is_held_back"), "node", "left_semi")
 
 
-def _blocks_for(rows: Column, size: int) -> Column:
+def _ties(proposals: DataFrame) -> DataFrame:
+    """The proposals of the nodes that held some back. Both ends of each are of one family."""
+    return _unsettled(proposals, proposals).select("node", "partner").toDF(*ENDS)
+
+
+def _shared_columns(members: DataFrame, signatures: DataFrame) -> list[str]:
+    return [name for name in signatures.columns if name in members.columns]
+
+
+def _blocks_for(rows: Column, size: Column | int) -> Column:
     return F.ceil(rows / size)
 
 
@@ -168,9 +199,32 @@ def _glance(members: DataFrame) -> DataFrame:
 
 
 def _grid(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `_cells` in which signatures are compared."""
+    return _cells(members, labels, F.lit(GRID_BLOCK))
+
+
+def _by_family(members: DataFrame, families: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add a ``tile`` for those of a family whose signatures compare, and each text's ``bytes``."""
+    named = relabel(members.withColumn("tile", F.col("node")), families, "tile")
+    tiled = named.withColumn("tile", F.xxhash64(*named.drop("node", "size").columns))
+    lengths = texts.groupBy("node").agg(F.max(F.octet_length("text")).alias("bytes"))
+    return lookup(tiled, lengths, ["node"])
+
+
+def _family_grid(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `_cells` in which texts are compared. Their blocks grow with the family."""
+    longest = members.groupBy("tile").agg(F.max("bytes").alias("longest"))
+    wanted = F.greatest(F.ceil(F.col("tile_size") / FAMILY_BLOCKS), F.lit(SMALLEST_FAMILY_BLOCK))
+    block = F.least(wanted, F.ceil(FAMILY_BLOCK_BYTES / (F.col("longest") + 1)))
+    cells = _cells(lookup(members, longest, ["tile"]), labels, block)
+    return cells.select(*members.drop("bytes").columns, "cell", "label", "side")
+
+
+def _cells(members: DataFrame, labels: DataFrame, block: Column) -> DataFrame:
     """The members in cells, so that any two of a tile meet once unless they are connected.
 
-    A tile's largest component has blocks of its own, which never meet each other.
+    A cell has two blocks of about ``block`` members. A tile's largest component has blocks of its
+    own, which never meet each other.
     """
     labelled = relabel(members.withColumn("label", F.col("node")), labels, "label")
     parts = labelled.groupBy("tile", "label").agg(F.count("*").alias("size"))
@@ -179,11 +233,11 @@ def _grid(members: DataFrame, labels: DataFrame) -> DataFrame:
     )
     mixed = lookup(labelled.drop("tile_size"), tiles.where("main.size < tile_size"), ["tile"])
 
-    is_split = F.col("tile_size") > GRID_BLOCK
+    is_split = F.col("tile_size") > block
     is_main = is_split & (F.col("label") == F.col("main.label"))
     main_rows = F.when(is_split, F.col("main.size")).otherwise(0)
-    main_blocks = _blocks_for(main_rows, GRID_BLOCK)
-    rest_blocks = _blocks_for(F.col("tile_size") - main_rows, GRID_BLOCK)
+    main_blocks = _blocks_for(main_rows, block)
+    rest_blocks = _blocks_for(F.col("tile_size") - main_rows, block)
     own = F.when(is_main, rest_blocks + _block_among(main_blocks))
     partners = rest_blocks + F.when(is_main, 0).otherwise(main_blocks)
     placed = mixed.withColumn("own", own.otherwise(_block_among(rest_blocks)))
@@ -207,44 +261,56 @@ def _proposals(cells: DataFrame, signatures: DataFrame, matcher: Matcher, quota:
 
 def _screened(cells: DataFrame, signatures: DataFrame, matcher: Matcher, count: float) -> DataFrame:
     """From each chunk of cells, every ``node``'s best ``count`` partners that pass the screen."""
+    signed = cells.join(signatures, _shared_columns(cells, signatures))
+    schema = "node long, partner long, preference long"
+    return _map_cells(signed, "earlier", lambda some: _best_partners(some, matcher, count), schema)
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _map_cells(
+    signed: DataFrame, extra: str, function: Callable[[pa.ListArray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Map chunks of cells: lists of members, with signatures of one width and an ``extra``."""
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for width in batch["width"].unique():
                 alike = batch["members"].filter(pc.equal(batch["width"], width))
                 sizes = alike.value_lengths().to_numpy().astype(np.int64)
                 for rows in chunks_of(sizes * sizes // 2, _PAIRS_AT_ONCE):
-                    yield _best_partners(alike[rows], matcher, count)
-
-    shared = [name for name in signatures.columns if name in cells.columns]
-    member = F.struct("node", "label", "side", "size", "signature", "earlier")
-    filled = (
-        cells.join(signatures, shared)
-        .groupBy("tile", "cell", F.length("signature").alias("width"))
-        .agg(F.collect_list(member).alias("members"))
-    )
-    return map_batches(filled, screen, "node long, partner long, preference long")
+                    yield function(alike[rows])
+
+    member = F.struct("node", "label", "side", "size", "signature", extra)
+    by_cell = signed.groupBy("tile", "cell", F.length("signature").alias("width"))
+    return map_batches(by_cell.agg(F.collect_list(member).alias("members")), by_chunk, schema)
+
+
+def _passing_pairs(
+    cells: pa.ListArray, matcher: Matcher
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In chunks, the places of the pairs of members that pass the screen, and their distances."""
+    members = cells.flatten()
+    labels, sides, sizes = (members.field(name).to_numpy() for name in ("label", "side", "size"))
+    signatures = bytes_of(members.field("signature"))[0].view(np.uint64).reshape(len(sizes), -1)
+    places = places_within(cells.value_lengths().to_numpy())
+    for rows in chunks_of(places, _PAIRS_AT_ONCE):
+        later = np.repeat(np.arange(rows.start, rows.stop), places[rows])
+        pairs = np.stack([later, later - 1 - places_within(places[rows])])
+        pairs = pairs[:, np.not_equal(*labels[pairs]) & np.not_equal(*sides[pairs])]
+
+        distances = np.empty(pairs.shape[1], np.int64)
+        for some in chunks_of(np.full(len(distances), signatures[0].nbytes), _PAIR_BYTES_AT_ONCE):
+            differences = np.bitwise_count(np.bitwise_xor(*signatures.take(pairs[:, some], axis=0)))
+            may_link = matcher.screen(differences, *sizes[pairs[:, some]])
+            distances[some] = np.where(may_link, differences.sum(axis=1, dtype=np.int64), -1)
+        yield pairs[:, distances >= 0], distances[distances >= 0]
 
 
 def _best_partners(cells: pa.ListArray, matcher: Matcher, count: float) -> pa.RecordBatch:
     """Screen the pairs of each cell, and keep each node's most promising ones."""
     members = cells.flatten()
-    nodes, labels, sides, sizes = (
-        members.field(name).to_numpy() for name in ("node", "label", "side", "size")
-    )
-    signatures = bytes_of(members.field("signature"))[0].view(np.uint64).reshape(len(nodes), -1)
-    places = places_within(cells.value_lengths().to_numpy())
-    later = np.repeat(np.arange(len(nodes)), places)
-    pairs = np.stack([later, later - 1 - places_within(places)])
-    pairs = pairs[:, np.not_equal(*labels[pairs]) & np.not_equal(*sides[pairs])]
-
-    distances = np.empty(pairs.shape[1], np.int64)
-    for some in chunks_of(np.full(len(distances), signatures[0].nbytes), _PAIR_BYTES_AT_ONCE):
-        differences = np.bitwise_count(np.bitwise_xor(*signatures.take(pairs[:, some], axis=0)))
-        may_link = matcher.screen(differences, *sizes[pairs[:, some]])
-        distances[some] = np.where(may_link, differences.sum(axis=1, dtype=np.int64), -1)
-    passed = np.flatnonzero(distances >= 0)
-    passed = passed[~_met_earlier(members.field("earlier"), *pairs[:, passed])]
+    nodes = members.field("node").to_numpy()
+    pairs, distances = map(np.hstack, zip(*_passing_pairs(cells, matcher)))
+    passed = ~_met_earlier(members.field("earlier"), *pairs)
     ends = nodes[pairs[:, passed]]
     node, partner = ends.ravel(), ends[::-1].ravel()
     # Smaller nodes are preferred to nearer ones, so that proposals lead out of a tight family.
@@ -273,4 +339,37 @@ def _verified(proposals: DataFrame, texts: DataFrame, matcher: Matcher) -> DataF
 
     made = proposals.where(~F.col("is_held_back"))
     pairs = made.select(F.least("node", "partner"), F.greatest("node", "partner")).toDF(*ENDS)
-    return map_text_pairs(pairs, texts, verify, "source long, target long")
+    return map_text_pairs(pairs, texts, verify, _LINK)
+
+
+def _verified_in_cells(
+    cells: DataFrame, signatures: DataFrame, texts: DataFrame, matcher: Matcher
+) -> DataFrame:
+    """Enough links to connect all members of the stored cells that meet and link."""
+    requests = cells.select("tile", "cell", "node").distinct()
+    fetched = with_texts(requests, cells.count(), texts)
+    signed = cells.join(signatures, _shared_columns(cells, signatures))
+    both = signed.unionByName(fetched, allowMissingColumns=True)
+    # A cell is much work for its bytes, so adaptive execution must not merge these partitions.
+    dealt = both.repartition(shuffle_partitions(cells.sparkSession), "tile", "cell")
+    # Unlike a join, this window needs no second shuffle of the texts.
+    own_text = F.max("text").over(Window.partitionBy("tile", "cell", "node"))
+    members = dealt.withColumn("text", own_text).dropna(subset="signature")
+    return _map_cells(members, "text", lambda some: _connecting_links(some, matcher), _LINK)
+
+
+def _connecting_links(cells: pa.ListArray, matcher: Matcher) -> pa.RecordBatch:
+    """Verify the pairs that pass the screen, nearest first, unless links already connect them."""
+    members = cells.flatten()
+    nodes, texts = members.field("node").to_numpy(), members.field("text")
+    lengths = pc.binary_length(texts).to_numpy()
+    labels = np.unique(members.field("label").to_numpy(), return_inverse=True)[1]
+    found = [np.empty((2, 0), np.int64)]
+    for passed, distances in _passing_pairs(cells, matcher):
+        nearest = passed[:, np.argsort(distances)]
+        for some in chunks_of(lengths[nearest[0]], CHUNK_BYTES):
+            pairs = nearest[:, some][:, np.not_equal(*labels[nearest[:, some]])]
+            if pairs.size:
+                found.append(pairs[:, matcher.verify(*map(texts.take, pairs))])
+                labels = lowest_reachable(len(labels), labels[found[-1]])[labels]
+    return pa.record_batch(list(nodes[np.hstack(found)]), list(ENDS))

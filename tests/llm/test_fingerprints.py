@@ -1,6 +1,7 @@
 """Edit fingerprints against a walk taken tick by tick, and edit distance against the full table."""
 
 import random
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tallyhouse.llm.fingerprints import walks
 from tallyhouse.llm.fingerprints.documents import edit_classes, fingerprint_of, likeness
 from tallyhouse.llm.fingerprints.edit_distance import edit_distance, edit_distances
 from tallyhouse.llm.queries import edit_distance_classes
+from tallyhouse.llm.similarity import linking
 from tests.llm.support import ODD_TEXTS, corpus, prose, smallest_reachable
 
 
@@ -134,6 +136,27 @@ def test_classes_equal_brute_force_under_other_limits(spark, share):
     assert {row.doc_id: row.component_id for row in rows} == smallest_reachable(texts, links)
 
 
+def test_texts_that_nearly_link_are_not_shuffled_once_per_pair(spark, monkeypatch):
+    rng, fetched, with_texts = random.Random(9), [], linking.with_texts
+    original = prose(rng, 100)[:525]
+
+    def counting(requests, *others):
+        fetched.append(requests.count())
+        return with_texts(requests, *others)
+
+    monkeypatch.setattr(linking, "with_texts", counting)
+    # Ten edits are allowed, and most of these pairs need just a few more.
+    texts = dict(enumerate(edited(rng, original, 10) for _ in range(300)))
+    rows = edit_classes(corpus(spark, texts.items())).collect()
+
+    pairs = list(combinations(texts.values(), 2))
+    links = set(compress(pairs, edit_distances(*zip(*pairs), np.full(len(pairs), 10)) >= 0))
+    exact = smallest_reachable(texts, lambda *pair: pair in links)
+    assert 100 < len(set(exact.values())) < 280
+    assert {row.doc_id: row.component_id for row in rows} == exact
+    assert sum(fetched) < 15 * len(texts)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert edit_classes(corpus(spark, [])).isEmpty()
 
