@@ -31,4 +31,5 @@ def newer_than(
         .agg(F.max(column(sequence)).alias("_reached"))
     )
     is_newer = F.col("_reached").isNull() | (column(sequence) > F.col("_reached"))
-    return lookup(changes, reached, key, "left").where(is_newer).drop("_reached")
+    # Both sides are shuffled anyway, and a broadcast would gather all stored keys for each batch.
+    return lookup(changes, reached.hint("merge"), key, "left").where(is_newer).drop("_reached")

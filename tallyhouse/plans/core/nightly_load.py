@@ -82,15 +82,16 @@ class NightlyLoad:
         with scratch_tables(self._target.spark) as keep:
             winners = keep(self._trips.effective(loaded, nearby))
             written = winners.where(~F.col(IS_DELETE))
-            standing = self._trips.read(nearby)
-            replaced = keep(lookup(standing, winners.select(TRIP_ID), [TRIP_ID], "left_semi"))
+            replaced = keep(self._trips.read(nearby, winners.select(TRIP_ID)))
 
             taken = replaced.select(*STATION_PAIR, F.lit(-1).alias("trips"))
             given = written.select(*STATION_PAIR, F.lit(1))
             counts = add_counts(self._summary.read(), taken.union(given), "trips")
             self._summary.replace(batch, counts)
 
-            pairs = lookup(fingerprinted(replaced, TRIP_ID, TRACKED), written, [TRIP_ID])
+            # Both sides have the size of one night, so a broadcast would spare little.
+            before = fingerprinted(replaced, TRIP_ID, TRACKED)
+            pairs = lookup(before, written.hint("merge"), [TRIP_ID])
             changed = pairs.where(has_changed(TRIP_ID, TRACKED))
             self._history.append(batch, history_rows(changed, TRIP_ID, TRACKED, night))
             # The trips go last: the other two can only be derived from their state before.

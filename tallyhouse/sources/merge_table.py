@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyhouse.functions.columns import column, columns, quote
 from tallyhouse.operators.change_feed import IS_DELETE, latest_per_key, newer_than
-from tallyhouse.operators.skew import with_keys_of, without_keys_of
+from tallyhouse.operators.skew import lookup, with_keys_of, without_keys_of
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.files import SUCCESS_MARKER, Location
 from tallyhouse.sources.stored_table import StoredTable
@@ -19,6 +19,10 @@ MAX_PENDING_BATCHES = 256
 # ... or once they take both this share of the base's bytes and this many bytes.
 MAX_PENDING_SHARE = 0.25
 MIN_COMPACTION_BYTES = 128 * 1024 * 1024
+# A broadcast gathers all pending keys on one machine, anew for every read. So they are joined by a
+# shuffle once the changes take both this share of the base's bytes and this many bytes.
+MIN_SHUFFLED_SHARE = 0.01
+MIN_SHUFFLED_BYTES = 8 * 1024 * 1024
 
 
 class MergeTable(StoredTable):
@@ -93,17 +97,18 @@ class MergeTable(StoredTable):
     def as_sql(self) -> str:
         names, key = (", ".join(map(quote, part)) for part in (self._stored.names, self.key))
         same_key = " AND ".join(f"base.{one} <=> changed.{one}" for one in map(quote, self.key))
+        hint = "/*+ MERGE(changed) */" if self._has_many_changes() else ""
         return f"""
             WITH base AS ({self._base.as_sql()}),
             changes AS ({self._pending().as_sql()}),
             changed AS (SELECT DISTINCT {key} FROM changes),
             contenders AS (
                 SELECT * FROM changes UNION ALL
-                SELECT * FROM base SEMI JOIN changed ON {same_key}
+                SELECT {hint} * FROM base SEMI JOIN changed ON {same_key}
                 WHERE {quote(self.sequence)} IS NOT NULL AND {self._compactions()} > 0
             ),
             reconciled AS (
-                SELECT * FROM base ANTI JOIN changed ON {same_key} UNION ALL
+                SELECT {hint} * FROM base ANTI JOIN changed ON {same_key} UNION ALL
                 SELECT latest.* FROM (
                     SELECT max_by(struct({names}), {quote(self.sequence)}) AS latest
                     FROM contenders GROUP BY {key}
@@ -112,9 +117,13 @@ class MergeTable(StoredTable):
             SELECT * EXCEPT ({IS_DELETE}) FROM reconciled WHERE NOT {IS_DELETE}
         """
 
-    def read(self, nearby: Column | None = None) -> DataFrame:
-        """The table's current rows, or just those whose key passes the filter ``nearby``."""
-        return self._reconciled(nearby).where(~F.col(IS_DELETE)).select(columns(self.schema.names))
+    def read(self, nearby: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or just those whose key passes the filter ``nearby``.
+
+        Given distinct ``keys``, only the rows of these are reconciled and returned.
+        """
+        current = self._reconciled(nearby, keys).where(~F.col(IS_DELETE))
+        return current.select(columns(self.schema.names))
 
     def compact(self) -> None:
         """Write a new base that includes the pending changes, so that reading needs no join."""
@@ -123,27 +132,32 @@ class MergeTable(StoredTable):
     def _replace_base(self, version: int, rows: DataFrame) -> None:
         self._base.replace(version, rows.orderBy(columns(self.key)) if self._is_sorted else rows)
 
-    def _reconciled(self, nearby: Column | None = None) -> DataFrame:
-        rows, pending = _narrowed(self._base.read(), nearby), self._pending()
+    def _reconciled(self, nearby: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        rows, pending = _narrowed(self._base.read(), nearby, keys), self._pending()
         if not pending.batches():
             return rows
-        changes = contenders = _narrowed(pending.read(), nearby)
+        changes = contenders = _narrowed(pending.read(), nearby, keys)
+        changed = changes.hint("merge") if keys is not None or self._has_many_changes() else changes
         if self._compactions():
             changed_before = rows.where(column(self.sequence).isNotNull())
-            contenders = changes.unionByName(with_keys_of(changed_before, changes, self.key))
+            contenders = changes.unionByName(with_keys_of(changed_before, changed, self.key))
         winners = latest_per_key(contenders, self.key, self.sequence)
         if self._base.version() is None:
             return winners
-        return without_keys_of(rows, changes, self.key).unionByName(winners)
+        return without_keys_of(rows, changed, self.key).unionByName(winners)
 
     def _needs_compaction(self) -> bool:
-        pending = self._pending().folder
-        if len(pending.names()) >= MAX_PENDING_BATCHES:
+        if len(self._pending().folder.names()) >= MAX_PENDING_BATCHES:
             return True
-        pending_bytes = pending.size()
-        if pending_bytes < MIN_COMPACTION_BYTES:
-            return False
-        return pending_bytes >= MAX_PENDING_SHARE * self._base.size()
+        return self._changes_take(MAX_PENDING_SHARE, MIN_COMPACTION_BYTES)
+
+    def _has_many_changes(self) -> bool:
+        return self._changes_take(MIN_SHUFFLED_SHARE, MIN_SHUFFLED_BYTES)
+
+    def _changes_take(self, share_of_base: float, least_bytes: int) -> bool:
+        pending = self._pending().folder
+        pending_bytes = pending.size() if pending.exists() else 0
+        return pending_bytes >= least_bytes and pending_bytes >= share_of_base * self._base.size()
 
     def _compactions(self) -> int:
         """How often the base was rewritten. Until the first time it holds no sequence."""
@@ -159,5 +173,8 @@ class MergeTable(StoredTable):
         return BatchTable(self.folder / "changes" / f"base={base}", self._stored)
 
 
-def _narrowed(rows: DataFrame, condition: Column | None) -> DataFrame:
-    return rows if condition is None else rows.where(condition)
+def _narrowed(
+    rows: DataFrame, condition: Column | None, keys: DataFrame | None = None
+) -> DataFrame:
+    passing = rows if condition is None else rows.where(condition)
+    return passing if keys is None else lookup(passing, keys, keys.columns, "left_semi")

@@ -15,7 +15,7 @@ from tallyhouse.operators.change_feed import IS_DELETE
 from tallyhouse.operators.counting import add_counts, count_by
 from tallyhouse.operators.history import snapshot_changes
 from tallyhouse.operators.pruning import in_ranges_of
-from tallyhouse.operators.skew import lookup, with_keys_of
+from tallyhouse.operators.skew import with_keys_of
 from tallyhouse.plans.trips import (
     HISTORY_SCHEMA,
     NEWER_SNAPSHOT_DATE,
@@ -127,7 +127,7 @@ def follow_revised_counts(feed: Feed, warehouse: Warehouse, snapshot: DataFrame)
         nearby = in_ranges_of(revisions, TRIP_ID)
         with scratch_tables(folder.spark) as keep:
             winners = keep(shares.effective(revisions, nearby))
-            replaced = lookup(shares.read(nearby), winners.select(TRIP_ID), [TRIP_ID], "left_semi")
+            replaced = shares.read(nearby, winners.select(TRIP_ID))
             taken = replaced.select(*STATION_PAIR, (-F.col("trips")).alias("trips"))
             given = winners.where(~F.col(IS_DELETE)).select(*STATION_PAIR, "trips")
             # The summary goes first: its amounts can only be derived from the unmerged shares.

@@ -12,7 +12,7 @@ from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.scratch import materialize, scratch_tables, shared_folder
 from tallyhouse.sources.versioned_table import KEPT_VERSIONS, VersionedTable
 from tests.support.failures import Stopped, stopping_after
-from tests.support.tables import as_dicts, assert_same_rows, file_times
+from tests.support.tables import as_dicts, assert_same_rows, file_times, final_plan
 
 ROW = "key int, value string, sequence bigint"
 CHANGE = f"{ROW}, is_delete boolean"
@@ -72,6 +72,38 @@ def test_the_greatest_sequence_wins_in_any_order(spark, folder, monkeypatch, com
     assert table.next_batch() == 5
 
 
+def test_pending_keys_are_broadcast_only_while_the_changes_are_small(spark, folder):
+    def rows(count, sequence, value="'short'"):
+        values = "int(id) key", f"{value} value", f"{sequence}L sequence", "false is_delete"
+        return spark.range(count).selectExpr(*values)
+
+    def broadcasts(result):
+        return "BroadcastExchange" in final_plan(result.select("key"))
+
+    table = MergeTable(folder, ROW, ["key"], "sequence")
+    table.create(rows(20_000, 0))
+    table.merge(0, rows(10, 1))
+    assert broadcasts(table.read()) and broadcasts(spark.sql(table.as_sql()))
+
+    noise = "array_join(transform(sequence(1, 10), n -> sha2(concat(id, ' ', n), 512)), '')"
+    table.merge(1, rows(10_000, 3, noise))
+    late = table.effective(rows(10_005, 2))
+    for result, count in (table.read(), 20_000), (spark.sql(table.as_sql()), 20_000), (late, 5):
+        assert not broadcasts(result) and result.count() == count
+
+
+def test_reading_some_keys_gives_just_their_current_rows(spark, folder):
+    table = MergeTable(folder, ROW, ["key"], "sequence")
+    table.create(spark.createDataFrame([(key, "start", None) for key in (1, 1, 2, 3, 4)], ROW))
+    table.merge(0, spark.createDataFrame([(2, "new", 5, False), (3, None, 6, True)], CHANGE))
+    table.compact()
+    late = [(key, "late", key - 2, False) for key in (2, 3, 5, 6)]
+    table.merge(1, spark.createDataFrame(late, CHANGE))
+    keys = spark.createDataFrame([(1,), (2,), (3,), (5,), (7,)], "key int")
+    found = sorted(table.read(keys=keys).select("key", "value").collect())
+    assert found == [(1, "start"), (1, "start"), (2, "new"), (5, "late")]
+
+
 def test_a_delete_outlives_compaction_and_a_failed_write_changes_nothing(spark, folder):
     table = MergeTable(folder, ROW, ["key"], "sequence")
     table.merge(0, spark.createDataFrame([(1, None, 9, True), (2, "kept", 3, False)], CHANGE))
