@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
@@ -33,3 +33,11 @@ def newer_than(
     is_newer = F.col("_reached").isNull() | (column(sequence) > F.col("_reached"))
     # Both sides are shuffled anyway, and a broadcast would gather all stored keys for each batch.
     return lookup(changes, reached.hint("merge"), key, "left").where(is_newer).drop("_reached")
+
+
+def not_overtaken(changes: DataFrame, key: Sequence[str], sequence: str, batch: str) -> DataFrame:
+    """Of changes that are one per key and batch, those newer than all of earlier batches."""
+    batches = Window.partitionBy(columns(key)).orderBy(column(batch))
+    reached = F.max(column(sequence)).over(batches.rowsBetween(Window.unboundedPreceding, -1))
+    is_newer = F.col("_reached").isNull() | (column(sequence) > F.col("_reached"))
+    return changes.withColumn("_reached", reached).where(is_newer).drop("_reached")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputChangedError
@@ -21,7 +21,7 @@ from tallyhouse.plans.trips import HISTORY_SCHEMA, STATION_PAIR, SUMMARY_SCHEMA,
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.datasets import SCHEMAS, conform
 from tallyhouse.sources.merge_table import MergeTable
-from tallyhouse.sources.scratch import scratch_tables
+from tallyhouse.sources.scratch import materialize_by, scratch_tables
 from tallyhouse.sources.versioned_table import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -63,39 +63,68 @@ class NightlyLoad:
         nights = pending_loads(self._revisions, self._totals.has)
         if nights and batch_number(nights[0]) < self._summary.version():
             raise InputChangedError(f"the load of {nights[0]} came after a later one was applied")
+        if nights:
+            self._run(nights)
+        else:
+            self._expose()
+        self._target.expose(TOTALS_TABLE, self._totals)
+        return self._totals.read()
+
+    def _run(self, nights: Sequence[date]) -> None:
+        winners, replaced = self._trip_changes(nights)
         waiting = self._mutations
         for night in nights:
+            of_night = F.col("load_date") == night
             is_due = F.col("mutated_at") < F.lit(night).cast("timestamp_ntz")
-            self._apply_revisions(night)
+            self._apply_revisions(night, winners.where(of_night), replaced.where(of_night))
             merge_mutations(self._notifications, waiting.where(is_due), batch_number(night))
             waiting = self._mutations.where(~is_due)
             self._expose()
             self._totals.append(batch_number(night), self._control_totals(night))
-        if not nights:
-            self._expose()
-        self._target.expose(TOTALS_TABLE, self._totals)
-        return self._totals.read()
 
-    def _apply_revisions(self, night: date) -> None:
-        batch, loaded = batch_number(night), self._revisions.where(F.col("load_date") == night)
+    def _trip_changes(self, nights: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+        """By ``load_date``, the revisions that take effect and the rows that they replace.
+
+        However many nights there are, they share one pass over the feed and the stored trips.
+        """
+        unmerged = [night for night in nights if not self._trips.has_merged(batch_number(night))]
+        loaded = self._revisions.where(F.col("load_date").isin(unmerged))
         nearby = in_ranges_of(loaded, TRIP_ID)
+        # A trip has one row per night here, so the window stays small however often it is revised.
+        turns = Window.partitionBy(TRIP_ID).orderBy("load_date")
+        effective = self._trips.effective(loaded, nearby, per="load_date").select(
+            "*",
+            F.lag("load_date").over(turns).isNull().alias("is_first"),
+            F.lead("load_date").over(turns).alias("replaced_on"),
+        )
+        winners = materialize_by(effective, "load_date")
+
+        # A trip's first winner replaces its stored rows, and each later one the winner before it.
+        needed = list(dict.fromkeys([TRIP_ID, *TRACKED, *STATION_PAIR]))
+        first = winners.where("is_first").select(TRIP_ID, "load_date")
+        superseded = winners.where(~F.col(IS_DELETE) & F.col("replaced_on").isNotNull())
+        of_feed = superseded.select(*needed, F.col("replaced_on").alias("load_date"))
         with scratch_tables(self._target.spark) as keep:
-            winners = keep(self._trips.effective(loaded, nearby))
-            written = winners.where(~F.col(IS_DELETE))
-            replaced = keep(self._trips.read(nearby, winners.select(TRIP_ID)))
-
-            taken = replaced.select(*STATION_PAIR, F.lit(-1).alias("trips"))
-            given = written.select(*STATION_PAIR, F.lit(1))
-            counts = add_counts(self._summary.read(), taken.union(given), "trips")
-            self._summary.replace(batch, counts)
-
-            # Both sides have the size of one night, so a broadcast would spare little.
-            before = fingerprinted(replaced, TRIP_ID, TRACKED)
-            pairs = lookup(before, written.hint("merge"), [TRIP_ID])
-            changed = pairs.where(has_changed(TRIP_ID, TRACKED))
-            self._history.append(batch, history_rows(changed, TRIP_ID, TRACKED, night))
-            # The trips go last: the other two can only be derived from their state before.
-            self._trips.commit(batch, winners)
+            stored = keep(self._trips.read(nearby, first.select(TRIP_ID)).select(needed))
+            of_table = lookup(stored, first.hint("merge"), [TRIP_ID])
+            # Otherwise every task of the join would also sort by night, and write a file for each.
+            replaced = of_table.unionByName(of_feed).hint("rebalance", "load_date")
+            return winners, materialize_by(replaced, "load_date")
+
+    def _apply_revisions(self, night: date, winners: DataFrame, replaced: DataFrame) -> None:
+        batch, written = batch_number(night), winners.where(~F.col(IS_DELETE))
+        taken = replaced.select(*STATION_PAIR, F.lit(-1).alias("trips"))
+        given = written.select(*STATION_PAIR, F.lit(1))
+        counts = add_counts(self._summary.read(), taken.union(given), "trips")
+        self._summary.replace(batch, counts)
+
+        # Both sides have the size of one night, so a broadcast would spare little.
+        before = fingerprinted(replaced, TRIP_ID, TRACKED)
+        pairs = lookup(before, written.hint("merge"), [TRIP_ID])
+        changed = pairs.where(has_changed(TRIP_ID, TRACKED))
+        self._history.append(batch, history_rows(changed, TRIP_ID, TRACKED, night))
+        # The trips go last: the other two can only be derived from their state before.
+        self._trips.commit(batch, winners)
 
     def _expose(self) -> None:
         tables = self._trips, self._summary, self._history, self._notifications

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyhouse.functions.columns import column, columns, quote
-from tallyhouse.operators.change_feed import IS_DELETE, latest_per_key, newer_than
+from tallyhouse.operators.change_feed import IS_DELETE, latest_per_key, newer_than, not_overtaken
 from tallyhouse.operators.skew import lookup, with_keys_of, without_keys_of
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.files import SUCCESS_MARKER, Location
@@ -83,16 +83,20 @@ class MergeTable(StoredTable):
         if self._needs_compaction():
             self.compact()
 
-    def effective(self, changes: DataFrame, nearby: Column | None = None) -> DataFrame:
+    def effective(
+        self, changes: DataFrame, nearby: Column | None = None, per: str | None = None
+    ) -> DataFrame:
         """The changes that would take effect: each key's latest, if newer than what is stored.
 
         ``nearby`` is a filter that all their keys pass, and spares reading the other stored rows.
+        With ``per``, that column's values are batches, judged as if merged in ascending order.
         """
-        latest = latest_per_key(changes, self.key, self.sequence)
+        latest = latest_per_key(changes, [*self.key, per] if per else self.key, self.sequence)
         stored = self._pending().read()
         if self._compactions():
             stored = stored.unionByName(self._base.read())
-        return newer_than(latest, _narrowed(stored, nearby), self.key, self.sequence)
+        newer = newer_than(latest, _narrowed(stored, nearby), self.key, self.sequence)
+        return not_overtaken(newer, self.key, self.sequence, per) if per else newer
 
     def as_sql(self) -> str:
         names, key = (", ".join(map(quote, part)) for part in (self._stored.names, self.key))

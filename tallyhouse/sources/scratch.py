@@ -59,6 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+def materialize_by(rows: DataFrame, partition: str) -> DataFrame:
+    """`materialize` with a folder per value of one column, so a filter on it skips the others."""
+    own_folder = shared_folder(rows.sparkSession) / unique_name("rows")
+    rows.write.partitionBy(partition).parquet(own_folder.path)
+    _remove_at_exit(own_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder.path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a block its own `materialize`, whose tables are removed when the block ends."""

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
@@ -9,10 +10,11 @@ from tallyhouse.errors import InputChangedError
 from tallyhouse.plans.core import nightly_load
 from tallyhouse.plans.core.nightly_load import CONTROL_AMOUNTS, warehouse_nightly_catalog
 from tallyhouse.plans.revisions.nightly import trip_history_append
+from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sql_definitions import sql_definition
 from tests.support.document_model import current_documents, subscription_mutations
 from tests.support.failures import Stopped, stopping_after
-from tests.support.tables import Tables, assert_same_rows, file_times
+from tests.support.tables import Tables, as_dicts, assert_same_rows, file_times
 
 
 def expected_totals(tables):
@@ -74,3 +76,41 @@ def test_names_show_only_finished_nights_and_a_repeat_changes_nothing(spark, war
     assert file_times(warehouse.folder.path) == files
     with pytest.raises(InputChangedError, match="2024-08-02"):
         warehouse_nightly_catalog(spark, nights(tmp_path, 2, 3, 4).dir, warehouse)
+
+
+def test_pending_nights_share_one_read_of_the_stored_trips(spark, warehouse, tmp_path):
+    # Made up for the test: late and repeated deliveries, deletes, revivals and rows of nulls.
+    names = "revision_id", "trip_id", "is_delete", "duration", "start_station"
+    feed = {
+        2: [(20, 1, False, 5, "A"), (21, 2, True, None, None)],
+        3: [(10, 1, False, 6, "B"), (11, 2, False, 6, "B"), *[(30, 3, False, None, None)] * 2],
+        4: [(40, 1, True, None, None), (12, 3, False, 7, "C"), (41, 9, False, 7, "")],
+        5: [(50, 1, False, 8, "D"), (13, 9, True, None, None), (51, 3, False, 8, "D")],
+    }
+    snapshot = [{"trip_id": one, "duration": at} for at, one in enumerate([1, 2, 3, 3, 4, None])]
+
+    def until(last):
+        revisions = [
+            dict(zip(names, row), load_date=date(2024, 8, day))
+            for day in range(2, last + 1)
+            for row in feed[day]
+        ]
+        return Tables.write(tmp_path / str(last), trip_data_new=snapshot, trip_revisions=revisions)
+
+    warehouse_nightly_catalog(spark, until(2).dir, warehouse)
+    tables = until(5)
+    with mock.patch.object(MergeTable, "read", autospec=True, side_effect=MergeTable.read) as read:
+        totals = warehouse_nightly_catalog(spark, tables.dir, warehouse)
+    assert_same_rows(totals, expected_totals(tables))
+    pairs = "start_station", "end_station"
+    counted = warehouse.read("trips").groupBy(*pairs).count().toDF(*pairs, "trips")
+    assert_same_rows(warehouse.read("trip_summary"), as_dicts(counted))
+    assert read.call_count == 1
+
+
+def test_a_night_that_stopped_after_its_trips_is_not_applied_twice(spark, warehouse, tmp_path):
+    both = nights(tmp_path, 3, 4)
+    with stopping_after(6), pytest.raises(Stopped):
+        warehouse_nightly_catalog(spark, both.dir, warehouse)
+    assert warehouse.folder.names("nightly/trips/changes/*/*/_SUCCESS")
+    assert_same_rows(warehouse_nightly_catalog(spark, both.dir, warehouse), expected_totals(both))
