trip_change_summary: count plain corrections without a second join

Symptom: The summary shuffled over three times the bytes of its input.
Evidence: Both versions of every corrected trip were shuffled again, stored and exploded per field into a join; on 0.06 GB the steps after the store alone took 50 of 193 MB.
Fix: Compare the fields of a trip with two versions in the window that already holds both; only trips with more versions go on to the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 473 -> 402 s, shuffle 2.15 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.40 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 675 -> 671 MB; at 6 GB of input CPU 1535 -> 1349 s, shuffle 12.89 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.37 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 440 -> 436 MB; with hot keys, at 1 GB of input CPU 761 -> 445 s, shuffle 3.61 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.40 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 822 -> 738 MB.

@@ -16,7 +16,7 @@ from tallyhouse.functions.fingerprints import row_fingerprint
 from tallyhouse.operators.counting import count_by
 from tallyhouse.operators.pairing import grid_join
 from tallyhouse.operators.skew import cluster_by_key, lookup
-from tallyhouse.operators.windows import SplitWindow, group_sum
+from tallyhouse.operators.windows import SplitWindow, group_sum, other_of_two
 from tallyhouse.sources.scratch import materialize
 
 IS_NEW = "is_new"
@@ -223,6 +223,12 @@ def change_counts(
     per_field = lookup(facets, agreeing, facet_key).select(
         column(by), "pos", differing.alias("differing")
     )
+    field_counts = [
+        sum_or_zero(
+            F.when(F.col("pos") == place, F.col("differing")).otherwise(column(f"{name}_changes"))
+        ).alias(f"{name}_changes")
+        for place, name in enumerate(tracked)
+    ]
     return (
         totals.drop("contested")
         .unionByName(per_field, allowMissingColumns=True)
@@ -230,12 +236,7 @@ def change_counts(
         .agg(
             F.sum("compared").alias("compared"),
             F.sum("changed").alias("changed"),
-            *[
-                sum_or_zero(F.when(F.col("pos") == place, F.col("differing"))).alias(
-                    f"{name}_changes"
-                )
-                for place, name in enumerate(tracked)
-            ],
+            *field_counts,
             sum_or_zero("net_change").cast("bigint").alias("net_change"),
         )
         .where(F.col("compared") > 0)
@@ -245,7 +246,10 @@ def change_counts(
 def _pair_totals(
     both: DataFrame, key: str, tracked: Sequence[str], by: str, amount: str
 ) -> DataFrame:
-    """Whole-row pair counts per ``by``; versions of keys with several stay, as ``contested``."""
+    """Pair counts per ``by``. A key's two versions are compared field by field as neighbours.
+
+    Versions of keys with more stay, as ``contested``, and their fields remain to be counted.
+    """
     both = both.select(*columns([key, *tracked]), IS_NEW)
     old_rows, new_rows, partners = F.col("old_rows"), F.col("new_rows"), F.col("partners")
     exact_amount = column(amount).cast("decimal(19,0)")
@@ -257,14 +261,23 @@ def _pair_totals(
         partners=group_sum(new_rows),
         measured=group_sum(F.when(exact_amount.isNotNull(), new_rows).otherwise(0)),
         new_amount=group_sum(F.coalesce(exact_amount * new_rows, F.lit(0))),
+        **{f"_other_{name}": other_of_two(name) for name in tracked},
     )
+    changed = old_rows * (partners - new_rows)
+    other = {name: column(f"_other_{name}") for name in tracked}
+    of_two = F.when(F.col("versions") == 2, changed)
+    field_counts = [
+        F.sum(F.when(differs(column(name), other[name]), of_two)).alias(f"{name}_changes")
+        for name in tracked
+    ]
     version = F.struct(*columns([key, *tracked]), old_rows, new_rows, partners)
     net_change = old_rows * (F.col("new_amount") - exact_amount * F.col("measured"))
     return versions.groupBy(
-        column(by), F.when(F.col("versions") > 1, version).alias("contested")
+        column(by), F.when(F.col("versions") > 2, version).alias("contested")
     ).agg(
         F.sum(old_rows * partners).alias("compared"),
-        F.sum(old_rows * (partners - new_rows)).alias("changed"),
+        F.sum(changed).alias("changed"),
+        *field_counts,
         F.sum(net_change).alias("net_change"),
     )
 

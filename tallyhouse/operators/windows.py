@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import columns
+from tallyhouse.functions.columns import column, columns
 from tallyhouse.operators.landmarks import Landmarks
 from tallyhouse.operators.skew import find_hot_keys, lookup, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
@@ -47,6 +47,20 @@ def following(*names: str) -> Measure:
     return _neighbour(F.struct(*columns(names)), F.lead, F.min_by)
 
 
+def other_of_two(name: str) -> Measure:
+    """The named column of the key's other row. Meaningless for a key with more than two rows."""
+
+    def beside(value: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.lag(value).over(window), F.lead(value).over(window))
+
+    return Measure(
+        within=lambda rows: beside(column(name), rows),
+        summarise=lambda position: F.max(column(name)),
+        carry=beside,
+        combine=F.coalesce,
+    )
+
+
 def running_sum(amount: Column) -> Measure:
     """The sum of a non-null amount over the key's rows up to and including this one."""
     return _sum(amount, Window.currentRow)
