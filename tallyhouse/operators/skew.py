@@ -101,14 +101,15 @@ def find_costly_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> H
     return HotKeys(bucket, costly, totals)
 
 
-def cluster_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def cluster_by_key(rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Partition the rows by key if no key is hot; otherwise return them as they are.
 
     Once clustered, every grouping that includes the key shares that one shuffle, and none wastes a
     partial aggregate on nearly unique keys. With a hot key they shuffle one by one instead, each
-    combining the key's rows before they move.
+    combining the key's rows before they move. Passing ``hot`` spares looking for hot keys again.
     """
-    return rows if find_hot_keys([rows], key) else rows.repartition(*columns(key))
+    hot = find_hot_keys([rows], key) if hot is None else hot
+    return rows if hot else rows.repartition(*columns(key))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

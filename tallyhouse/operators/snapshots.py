@@ -10,16 +10,21 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.columns import column, columns, differs, sum_or_zero
-from tallyhouse.functions.fingerprints import row_fingerprint
+from tallyhouse.functions.fingerprints import hash_bucket, row_fingerprint
 from tallyhouse.operators.counting import count_by
 from tallyhouse.operators.pairing import grid_join
-from tallyhouse.operators.skew import cluster_by_key, lookup
+from tallyhouse.operators.skew import cluster_by_key, find_hot_keys, lookup
 from tallyhouse.operators.windows import SplitWindow, group_sum, other_of_two
 from tallyhouse.sources.scratch import materialize
 
 IS_NEW = "is_new"
+# Keys are compared in at most this many blocks, which bounds a task's sums and the broadcast.
+MAX_BLOCKS = 65_536
+
+_BLOCK_DIFFERS = "_block_differs"
 
 
 def stacked(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -83,7 +88,10 @@ def changed_fields(before: Column, after: Column, names: Sequence[str], label: s
 def field_changes(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     """One row per changed field of the keys that have exactly one distinct row on each side."""
     fields = [name for name in older.columns if name != key]
-    both = cluster_by_key(_keyed(older, newer, key), [key])
+    keyed = _keyed(older, newer, key)
+    hot = find_hot_keys([keyed], [key])
+    candidates = _in_shared_blocks(keyed, key, sum(hot.totals)).where(_BLOCK_DIFFERS)
+    both = cluster_by_key(candidates.drop(_BLOCK_DIFFERS), [key], hot)
 
     def only_row(side: Column) -> Column:
         prints = F.when(side, F.col("_print"))
@@ -282,5 +290,27 @@ def _pair_totals(
     )
 
 
+def _in_shared_blocks(both: DataFrame, key: str, row_count: int) -> DataFrame:
+    """The `_keyed` rows whose block of keys is in both snapshots, and whether that block differs.
+
+    The blocks are compared by `partition_differences`, so no row is shuffled. Neighbouring integer
+    keys share a block, which leaves most blocks equal if changes are rare or lie close together.
+    """
+    if isinstance(both.schema[key].dataType, IntegralType):
+        # Blocks widen with the table, and leave most of their numbers free for gaps in the keys.
+        bits = (4 * row_count // MAX_BLOCKS).bit_length()
+        block = F.pmod(F.shiftright(column(key).cast("bigint"), bits), F.lit(MAX_BLOCKS))
+    else:
+        block = hash_bucket([column(key)], MAX_BLOCKS)
+    placed = both.withColumn("_block", block)
+    older, newer = (placed.where(F.col(IS_NEW) == side).drop(IS_NEW) for side in (False, True))
+    shared = (
+        partition_differences(older, newer, "_block")
+        .where((F.col("old_rows") > 0) & (F.col("new_rows") > 0))
+        .select("_block", F.col("differs").alias(_BLOCK_DIFFERS))
+    )
+    return placed.join(F.broadcast(materialize(shared)), "_block").drop("_block")
+
+
 def _keyed(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     return stacked(older, newer).where(column(key).isNotNull())

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.operators import skew, snapshots
 from tallyhouse.plans.snapshots.compare import trip_change_summary, trip_field_changes
 from tallyhouse.sql_definitions import sql_definition
-from tests.support.tables import Tables, assert_same_rows
+from tests.support.tables import Tables, as_dicts, assert_same_rows
 
 
 def corrected_snapshots(spark):
@@ -45,3 +45,21 @@ def test_a_plain_correction_is_counted_without_being_shuffled_again(spark):
         counts = counts_by_site(*corrected_snapshots(spark))
     assert counts.collect() == [("x", 10_000, 500, 0, 500, 500)]
     assert lookup.call_args.args[0].isEmpty()
+
+
+def test_field_changes_shuffle_only_the_blocks_of_keys_that_differ(spark):
+    with mock.patch.object(snapshots, "cluster_by_key", wraps=snapshots.cluster_by_key) as cluster:
+        changes = snapshots.field_changes(*corrected_snapshots(spark), "key")
+    expected = [(key, "amount", str(key), str(key + 1)) for key in range(0, 1000, 2)]
+    assert sorted(changes.collect()) == expected
+    assert cluster.call_args.args[0].count() <= 2_000
+
+
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_keys_that_crowd_into_few_blocks_lose_no_change(spark, monkeypatch, key_type):
+    monkeypatch.setattr(snapshots, "MAX_BLOCKS", 4)
+    older, newer = (
+        side.withColumn("key", side.key.cast(key_type)) for side in corrected_snapshots(spark)
+    )
+    changed = older.exceptAll(newer).select("key")
+    assert_same_rows(snapshots.field_changes(older, newer, "key").select("key"), as_dicts(changed))
